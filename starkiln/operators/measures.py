@@ -142,16 +142,16 @@ def evaluate_views(
         *(name for _, name in others),
         _selects_all(lead_list).alias("_any"),
         F.explode_outer(F.array_distinct(lead_list)).alias("_chosen"),
-    ).where("_any OR _chosen IS NOT NULL")
-    named_values = choices.where("NOT _any").selectExpr(f"_chosen AS {lead}", "_chosen AS _named").distinct()
+    )
+    named_values = choices.selectExpr(f"_chosen AS {lead}", "_chosen AS _named").distinct()
     cells = (
         _cells(lookup(rows, named_values, [lead]), tallies, ["_named", *rest])
         .groupingSets([["_named", *rest], rest], "_named", *rest)
-        .agg(F.grouping("_named").alias("_is_subtotal"), *_added_up(tallies))
-        .where("_is_subtotal = 1 OR _named IS NOT NULL")
+        .agg((F.grouping("_named") == 1).alias("_is_subtotal"), *_added_up(tallies))
+        .where("_is_subtotal OR _named IS NOT NULL")
     )
     conditions = {column: _selects_all(name) | F.array_contains(name, F.col(column)) for column, name in others}
-    matched = choices.join(cells, F.expr("_chosen <=> _named"), "left")
+    matched = choices.join(cells, F.expr("_any = _is_subtotal AND _chosen <=> _named"), "left")
     sums = matched.groupBy(view_key, *by).agg(*(_sum(tally, F.col(tally.name), conditions) for tally in tallies))
     return _finish(sums, measures, by, [view_key])
 
