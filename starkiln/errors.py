@@ -1,5 +1,10 @@
 """The failures that a job reports to whoever runs it."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
+
 
 class JobError(Exception):
     """A job cannot go on; the message says what to put right."""
@@ -19,3 +24,14 @@ class BadDataError(JobError, ValueError):
 
 class ConcurrentUpdateError(JobError):
     """Another job published to the same layer while this one was running."""
+
+
+@contextmanager
+def naming_missing_input(message: str) -> Iterator[None]:
+    """Turn Spark's error for a path that does not exist into a :class:`MissingInputError`."""
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise MissingInputError(message) from error

@@ -34,8 +34,11 @@ MISSING_MARKS = (
     "-1.#QNAN",
 )
 
-# An RFC 4180 field. Possessive quantifiers keep matching linear and off the stack, however long the line.
-_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# The two forms of an RFC 4180 field. Possessive quantifiers keep matching linear and off the stack on any line.
+_IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_BARE = r'[^",]*+'
+_FIELD = f'(?>"{_IN_QUOTES}"|{_BARE})'
+_COMMA_AND_CONTENT = f',"?+((?<="){_IN_QUOTES}|{_BARE})"?'
 
 _FITS_BIGINT, _FITS_DOUBLE, _FITS_BOOLEAN = 1, 2, 4
 
@@ -47,23 +50,23 @@ def is_well_quoted(line: ColumnOrName) -> Column:
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """The unquoted fields of a line. A line with broken quoting is simply cut at every comma."""
+    """The fields of a well-quoted line, without their outer quotes. Inner ones stay doubled until :func:`undouble`."""
     text = as_column(line)
-    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"))
-    return F.when(text.contains('"') & is_well_quoted(text), F.transform(raw_fields, _unquote)).otherwise(
-        F.split(text, ",")
-    )
+    contents = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_COMMA_AND_CONTENT))
+    return F.when(text.contains('"'), contents).otherwise(F.split(text, ","))
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def undouble(field: ColumnOrName) -> Column:
+    """Turn a field's doubled quotes into single ones."""
+    return F.replace(as_column(field), F.lit('""'), F.lit('"'))
 
 
 def null_if_missing(field: ColumnOrName) -> Column:
     """Null for a field that is exactly one of the missing marks."""
     text = as_column(field)
-    return F.when(~text.isin(*MISSING_MARKS), text)
+    # One literal instead of nineteen keeps the plan of a wide table small; Spark folds it into an array.
+    marks = F.split(F.lit(",".join(MISSING_MARKS)), ",")
+    return F.when(~F.array_contains(marks, text), text)
 
 
 def parse_field(field: ColumnOrName, data_type: DataType) -> Column:

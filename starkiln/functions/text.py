@@ -17,7 +17,10 @@ WHITE_SPACE = (
 
 def strip(column: ColumnOrName) -> Column:
     """The value as text without outer white space. Blank becomes empty and null stays null."""
-    return F.btrim(as_column(column).cast("string"), F.lit(WHITE_SPACE))
+    text = as_column(column).cast("string")
+    # Trimming by a set of characters is slow, and text with visible ASCII at both ends does not need it.
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def has_text(column: ColumnOrName) -> Column:

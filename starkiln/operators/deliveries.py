@@ -11,9 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
-from starkiln.functions.columns import any_of, first_label, named
-from starkiln.functions.csv_fields import is_well_quoted, narrowest_type, null_if_missing, parse_field, split_fields
+from starkiln.functions.columns import first_label, named
+from starkiln.functions.csv_fields import (
+    is_well_quoted,
+    narrowest_type,
+    null_if_missing,
+    parse_field,
+    split_fields,
+    undouble,
+)
 from starkiln.operators.joins import lookup
+from starkiln.operators.numbering import number_in_place
 from starkiln.sources.landing import CSV_SUFFIX
 from starkiln.sources.scratch import materialize
 
@@ -25,6 +33,7 @@ SURPLUS_FIELDS = "surplus_fields"
 BAD_NUMBER = "bad_number"
 
 EXTRA_COLUMNS = "extra_columns"
+_LINE_ORDER = ("file_name", "line_id")
 
 # The expected columns by their exact header names.
 Layout = Mapping[str, StructField]
@@ -34,6 +43,10 @@ def is_csv() -> Column:
     return F.col("file_name").endswith(CSV_SUFFIX)
 
 
+def is_accepted() -> Column:
+    return F.col("outcome") == ACCEPTED
+
+
 def is_rejected() -> Column:
     return ~F.col("outcome").isin(ACCEPTED, SKIPPED)
 
@@ -66,33 +79,21 @@ class Deliveries:
         line and missing marks are null. Fields of other names are kept as text in the map ``extra_columns``, so the
         table's schema stays the same whatever senders add. Only rejected lines keep their ``line_text``.
         """
-        header = F.col("header")
-        unknown = F.array_except(header, F.lit(list(layout)))
-        lines = self._split(
-            places=F.transform(F.lit(list(layout)), lambda name: _place(header, name)),
-            extra_places=F.map_from_arrays(unknown, F.transform(unknown, lambda name: _place(header, name))),
-        )
-        fields, places = F.col("fields"), F.col("places")
-        texts = {column.name: _field(fields, places[number]) for number, column in enumerate(layout.values())}
-        extra = F.transform_values("extra_places", lambda name, place: _field(fields, place))
-        lines = lines.select("line_id", "file_name", "line_text", "outcome", *named(texts), extra.alias(EXTRA_COLUMNS))
-
-        values = {column.name: parse_field(column.name, column.dataType) for column in layout.values()}
-        numbers = [column.name for column in layout.values() if isinstance(column.dataType, NumericType)]
-        typed = lines.select("*", *(value.alias(f"_{name}") for name, value in values.items()))
-        unreadable = any_of(F.expr(f"{name} IS NOT NULL AND _{name} IS NULL") for name in numbers)
-        outcome = F.coalesce("outcome", F.when(unreadable, BAD_NUMBER).otherwise(ACCEPTED))
-        judged = typed.withColumn("outcome", outcome).withColumn("line_text", F.when(is_rejected(), F.col("line_text")))
-        return judged.selectExpr(
-            "line_id", "file_name", "line_text", "outcome", *(f"_{name} AS {name}" for name in values), EXTRA_COLUMNS
-        )
+        return _typed(_split(self._with_header(**_places(layout))), layout)
+
+    def numbered_records(self, layout: Layout, name: str) -> DataFrame:
+        """Like :meth:`records`, stored, with the accepted lines numbered from 1 by file name and then in line order."""
+        # A range shuffle reads its input twice, once for a sample, so the costly parsing comes after it.
+        lines = self._with_header(**_places(layout)).repartitionByRange(*_LINE_ORDER)
+        records = _typed(_split(lines), layout).sortWithinPartitions(~is_accepted(), *_LINE_ORDER)
+        return number_in_place(records, name, only=is_accepted())
 
     def audit(self, layout: Layout) -> DataFrame:
         """One row per file: whether it is loaded, how its header differs from the layout, and its lines by outcome."""
         other_lines = self.lines.where(~is_csv()).selectExpr("file_name", "cast(NULL AS string) AS outcome")
         outcomes = self.records(layout).select("file_name", "outcome").union(other_lines)
         kinds = {
-            "accepted_lines": F.col("outcome") == ACCEPTED,
+            "accepted_lines": is_accepted(),
             "rejected_lines": is_rejected(),
             "skipped_lines": F.col("outcome") == SKIPPED,
         }
@@ -113,42 +114,73 @@ class Deliveries:
 
     def column_types(self) -> DataFrame:
         """One row per header field of each CSV file, with the narrowest type that fits all its values."""
-        cells = self._split(header=F.col("header")).select(
-            "file_name", "fields", F.isnull("outcome").alias("usable"), F.posexplode("header").alias("place", "name")
+        cells = _split(self._with_header(header=F.col("header"))).select(
+            "file_name", "fields", F.isnull("unusable").alias("usable"), F.posexplode("header").alias("place", "name")
         )
-        cells = cells.withColumn("text", _field(F.col("fields"), F.col("place")))
+        cells = cells.withColumn("text", _field(F.col("place")))
         return cells.groupBy("file_name", F.expr("place + 1 AS column_no"), F.expr("name AS column_name")).agg(
             narrowest_type("text").alias("inferred_type"),
             F.count("text").alias("present_values"),
             (F.count_if("usable") - F.count("text")).alias("missing_values"),
         )
 
-    def _split(self, **from_header: Column) -> DataFrame:
-        """CSV lines with what is derived from their header. A line has either ``fields`` or an ``outcome``."""
+    def _with_header(self, **from_header: Column) -> DataFrame:
+        """The CSV lines with ``is_skipped``, their header's ``width`` and whatever else is derived from it."""
         headers = self.headers.select("file_name", "header_text", F.size("header").alias("width"), *named(from_header))
         lines = lookup(self.lines.where(is_csv()), headers, ["file_name"], "inner")
-        outcome = first_label(
-            {
-                SKIPPED: F.expr("line_text = header_text OR trim(line_text) = ''"),
-                BROKEN_QUOTING: ~is_well_quoted("line_text"),
-                SURPLUS_FIELDS: F.expr("size(split) > width"),
-            }
-        )
-        judged = lines.withColumn("split", split_fields("line_text")).withColumn("fault", outcome)
-        # Inlining a single struct stops the optimizer from repeating all this in each filter that uses a field.
-        return judged.selectExpr("*", "inline(array(struct(fault AS outcome, nvl2(fault, NULL, split) AS fields)))")
+        return lines.selectExpr("* EXCEPT (header_text)", "line_text = header_text OR trim(line_text) = '' AS is_skipped")
 
 
 def find_headers(lines: DataFrame) -> DataFrame:
-    """One row per CSV file: ``file_name``, ``header_text`` and the array ``header``."""
+    """One row per CSV file: ``file_name``, ``header_text`` and the array ``header``. A broken header is cut at commas."""
     first_lines = lines.where(is_csv()).groupBy("file_name").agg(F.min_by("line_text", "line_id").alias("header_text"))
-    return first_lines.withColumn("header", split_fields("header_text"))
+    names = F.when(is_well_quoted("header_text"), F.transform(split_fields("header_text"), undouble))
+    return first_lines.withColumn("header", names.otherwise(F.split("header_text", ",")))
 
 
-def _place(header: Column, name: Column) -> Column:
+def _split(lines: DataFrame) -> DataFrame:
+    """Give each line either its ``fields`` or the outcome that makes it ``unusable``."""
+    unusable = first_label(
+        {
+            SKIPPED: F.col("is_skipped"),
+            BROKEN_QUOTING: ~is_well_quoted("line_text"),
+            SURPLUS_FIELDS: F.expr("size(split) > width"),
+        }
+    )
+    judged = lines.withColumn("split", split_fields("line_text")).withColumn("unusable", unusable)
+    return judged.withColumn("fields", F.expr("nvl2(unusable, NULL, split)"))
+
+
+def _typed(lines: DataFrame, layout: Layout) -> DataFrame:
+    types = {column.name: column.dataType for column in layout.values()}
+    numbers = [name for name, data_type in types.items() if isinstance(data_type, NumericType)]
+    texts = {f"_{name}": _field(F.expr(f"places[{place}]")) for place, name in enumerate(types)}
+    values = {name: parse_field(f"_{name}" if name in numbers else undouble(f"_{name}"), types[name]) for name in types}
+    extra = F.transform_values("extra_places", lambda name, place: undouble(_field(place))).alias(EXTRA_COLUMNS)
+    typed = lines.select("line_id", "file_name", "line_text", "unusable", extra, *named(texts)).withColumns(values)
+
+    unreadable = F.expr(" OR ".join(["false", *(f"{name} IS NULL AND _{name} IS NOT NULL" for name in numbers)]))
+    outcome = F.coalesce("unusable", F.when(unreadable, BAD_NUMBER).otherwise(ACCEPTED))
+    # Exploding a single element keeps the optimizer from repeating all this work inside a filter on the outcome.
+    judged = typed.withColumn("outcome", F.explode(F.array(outcome)))
+    line_text = F.when(is_rejected(), F.col("line_text")).alias("line_text")
+    return judged.select("line_id", "file_name", line_text, "outcome", *values, EXTRA_COLUMNS)
+
+
+def _places(layout: Layout) -> dict[str, Column]:
+    """Where a header has each of the layout's columns, and where it has which other names."""
+    expected = F.lit(list(layout))
+    unknown = F.array_except("header", expected)
+    return {
+        "places": F.transform(expected, _place),
+        "extra_places": F.map_from_arrays(unknown, F.transform(unknown, _place)),
+    }
+
+
+def _place(name: Column) -> Column:
     """The name's first index in the header, from 0; -1 if it is absent."""
-    return (F.array_position(header, name) - 1).cast("int")
+    return (F.array_position("header", name) - 1).cast("int")
 
 
-def _field(fields: Column, place: Column) -> Column:
-    return null_if_missing(F.get(fields, place))
+def _field(place: Column) -> Column:
+    return null_if_missing(F.get("fields", place))

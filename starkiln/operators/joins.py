@@ -1,6 +1,7 @@
 """Joins that broadcast only what they have measured, and that spread hot keys when they cannot broadcast."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +22,25 @@ _SALTS = 256
 _HOT_KEY_SAMPLE = 0.01
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure the table, uncompressed, against the session's ``spark.starkiln.broadcastBytes``."""
+class TableSize(NamedTuple):
+    rows: int
+    fits_broadcast: bool
+
+
+def measure(table: DataFrame) -> TableSize:
+    """Count the table's rows, and hold its uncompressed bytes against ``spark.starkiln.broadcastBytes``."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     widths = [f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)}L"] + [
         f"coalesce(octet_length(cast({quoted(field.name)} AS string)), 0)"
         for field in table.schema
         if isinstance(field.dataType, _VARIABLE_WIDTH)
     ]
-    return table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0] <= limit
+    rows, size = table.selectExpr("count(*)", f"coalesce(sum({' + '.join(widths)}), 0)").first()
+    return TableSize(rows, size <= limit)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    return measure(table).fits_broadcast
 
 
 def lookup(

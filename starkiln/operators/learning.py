@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import Literal
 
 from pyspark.ml.functions import array_to_vector
@@ -24,11 +25,44 @@ _RANK_ERROR = 0.002
 # Category values below about this share have no coefficient of their own, which also bounds the model's size.
 _LEVEL_SHARE = 0.01
 _RIDGE = 1e-4
+# Each step of a logistic fit is one scan. It converges quadratically, so after a step this small little is left.
+_TOLERANCE = 0.05
 # A group's effect is shrunk as if it had this many more rows without any.
 _PRIOR_ROWS = 25
 _SCORE_STEPS = 2000
 
 
+@dataclass(frozen=True)
+class _Encoding:
+    """How a row becomes a model's inputs: SQL for each number, then one indicator per level of each category."""
+
+    numbers: list[str]
+    levels: dict[str, list[str]]
+
+    def examples(self, rows: DataFrame, label: Column) -> DataFrame:
+        places = {f"_level_{number}": self._level(name) for number, name in enumerate(self.levels)}
+        indicators = [
+            f"if({place} = {level + 1}, 1D, 0D)"
+            for place, levels in zip(places, self.levels.values(), strict=True)
+            for level in range(len(levels))
+        ]
+        features = array_to_vector(F.expr(f"array({', '.join(self.numbers + indicators)})"))
+        return rows.withColumns(places).select(features.alias("features"), label.alias("label"))
+
+    def margin(self, intercept: float, coefficients: Sequence[float]) -> Column:
+        """The weighted sum as a plain expression, so that scoring needs no vectors."""
+        weights = iter(coefficients)
+        margin = F.expr(" + ".join([f"{intercept!r}D", *(f"({next(weights)!r}D) * ({sql})" for sql in self.numbers)]))
+        for name, levels in self.levels.items():
+            margin += F.lit([0.0, *islice(weights, len(levels))])[self._level(name)]
+        return margin
+
+    def _level(self, name: str) -> Column:
+        """The value's place among the category's levels, from 1; 0 for null and for rare or unseen values."""
+        place = F.array_position(F.lit(self.levels[name]), as_column(name).cast("string"))
+        return F.coalesce(place, F.lit(0)).cast("int")
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """A generalised linear model plus one effect per group. The effects are a table, as groups may be many."""
@@ -50,20 +84,19 @@ def fit_linear_model(
 ) -> LinearModel:
     """Learn everything, fill values included, from ``training``, which should be stored and have no null label."""
     target = as_column(label).cast("double")
-    (lowest, mean, highest), number_inputs, category_inputs = side_by_side(
+    (lowest, mean, highest), *inputs = side_by_side(
         training.sparkSession,
         lambda: training.agg(F.min(target), F.avg(target), F.max(target)).first(),
         lambda: _number_inputs(training, numbers),
-        lambda: _category_inputs(training, categories),
+        lambda: _category_levels(training, categories),
     )
-    inputs = number_inputs + category_inputs
-    if lowest == highest or not inputs:
+    if lowest == highest or not any(inputs):
         margin = F.lit(_constant_margin(family, mean))
     else:
-        examples = training.select(array_to_vector(F.array(*inputs)).alias("features"), target.alias("label"))
-        fitted = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-2).fit(examples)
-        terms = (value * float(weight) for value, weight in zip(inputs, fitted.coefficients, strict=True))
-        margin = sum(terms, F.lit(fitted.intercept))
+        encoding = _Encoding(*inputs)
+        regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=_TOLERANCE)
+        fitted = regression.fit(encoding.examples(training, target))
+        margin = encoding.margin(fitted.intercept, fitted.coefficients.toArray().tolist())
 
     # One Newton step per group on what the shared coefficients leave unexplained.
     explained = training.select(group, target.alias("label"), _expected(family, margin).alias("expected"))
@@ -83,18 +116,20 @@ def area_under_roc(rows: DataFrame, label: str, probability: str) -> float | Non
     return wins / (trues * falses) if trues and falses else None
 
 
-def _number_inputs(training: DataFrame, numbers: Sequence[str]) -> list[Column]:
+def _number_inputs(training: DataFrame, numbers: Sequence[str]) -> list[str]:
     found = zip(numbers, training.stat.approxQuantile(list(numbers), _CLIP_AND_FILL, _RANK_ERROR), strict=True)
     ranges = {name: quantiles for name, quantiles in found if quantiles and quantiles[0] < quantiles[-1]}
     return [
-        F.expr(f"greatest({low!r}D, least({high!r}D, coalesce(double({quoted(name)}), {fill!r}D))) - ({fill!r}D)")
+        f"greatest({low!r}D, least({high!r}D, coalesce(double({quoted(name)}), {fill!r}D))) - ({fill!r}D)"
         for name, (low, fill, high) in ranges.items()
     ]
 
 
-def _category_inputs(training: DataFrame, categories: Sequence[str]) -> list[Column]:
-    levels = sorted(frequent_values(training, categories, _LEVEL_SHARE).collect()) if categories else []
-    return [as_column(name).cast("string").eqNullSafe(value).cast("double") for name, value, _ in levels]
+def _category_levels(training: DataFrame, categories: Sequence[str]) -> dict[str, list[str]]:
+    levels = {}
+    for name, value, _ in sorted(frequent_values(training, categories, _LEVEL_SHARE).collect()) if categories else ():
+        levels.setdefault(name, []).append(value)
+    return levels
 
 
 def _constant_margin(family: Family, mean: float | None) -> float:

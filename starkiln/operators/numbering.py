@@ -1,8 +1,9 @@
 """Gap-free numbering of tables of any size."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.functions.columns import ColumnOrName
@@ -17,13 +18,22 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start
     """Add a first column that counts from ``start`` in the given order, which must have no ties.
 
     A window over the whole table would run in one task. Instead, a range sort gives every task an even stretch of
-    the order, however the values are spread. Each task counts its own rows, and one offset per task joins the
-    stretches. The sorted rows are stored first, so the numbers stay the same when a task is run again.
+    the order, however the values are spread.
     """
-    placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
-    sizes = dict(placed.groupBy(F.expr(_TASK)).count().collect())
-    offsets = [start]
-    for task in range(max(sizes, default=0)):
-        offsets.append(offsets[-1] + sizes.get(task, 0))
-    number = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[{_TASK}] + {_PLACE_IN_TASK}")
-    return placed.select(number.alias(name), "*").drop("_place")
+    return number_in_place(rows.orderBy(*order), name, start)
+
+
+def number_in_place(ordered: DataFrame, name: str, start: int = 1, only: Column | None = None) -> DataFrame:
+    """Number rows that are range partitioned and sorted. Rows that meet ``only`` must come first in each partition.
+
+    Each task counts its own rows, and one offset per task joins the stretches. The rows are stored first, so the
+    numbers stay the same when a task is run again. Rows that do not meet ``only`` stay, with a null number.
+    """
+    counted = F.lit(True) if only is None else only
+    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
+    number = F.expr(_PLACE_IN_TASK) + start
+    if len(placed.inputFiles()) > 1:
+        sizes = dict(placed.groupBy(F.expr(_TASK)).agg(F.count_if(counted)).collect())
+        offsets = accumulate((sizes.get(task, 0) for task in range(max(sizes, default=0))), initial=0)
+        number += F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[{_TASK}]")
+    return placed.select(F.when(counted, number).alias(name), "*").drop("_place")

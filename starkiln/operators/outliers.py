@@ -1,17 +1,17 @@
 """The quartile fence rule: a value is an outlier if it lies over 1.5 interquartile ranges beyond a quartile."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.functions.columns import ColumnOrName, any_of, as_column, named
+from starkiln.functions.columns import ColumnOrName, as_column
 from starkiln.functions.numbers import double_literal
+from starkiln.operators.group_quantiles import group_quantiles
 from starkiln.operators.joins import lookup
 from starkiln.operators.profiling import per_column
-from starkiln.operators.quantiles import column_quantiles, group_quantiles, stack_values, stacked_quantiles
+from starkiln.operators.quantiles import ValueRanks, column_quantiles
 from starkiln.sources.scratch import materialize
 
 FENCE_FACTOR = 1.5
@@ -122,58 +122,45 @@ def outliers_within_groups(
 
     Returns ``identifiers``, ``keys``, ``column_name``, ``reading``, ``lower_fence`` and ``upper_fence``.
     """
-    aliases = {name: f"_quartiles_{number}" for number, name in enumerate(columns)}
-    quartiles = materialize(group_quantiles(rows, keys, columns, (0.25, 0.75)).withColumnsRenamed(aliases))
-
-    def finding(name: str) -> Column:
-        reading, box = as_column(name).cast("double"), F.col(aliases[name])
-        lower, upper = fences(box[0], box[1])
-        fields = {"column_name": F.lit(name), "reading": reading, "lower_fence": lower, "upper_fence": upper}
-        return F.when((reading < lower) | (reading > upper), F.struct(*named(fields)))
-
-    findings = F.explode(F.array(*map(finding, columns))).alias("finding")
-    found = lookup(rows, quartiles, keys, "inner", null_safe=True).select(*identifiers, *keys, findings)
-    return found.where("finding IS NOT NULL").select(*identifiers, *keys, "finding.*")
-
-
-@dataclass
-class _Trimming:
-    low: float = -math.inf
-    high: float = math.inf
-    rounds: int = 0
-    quartiles: Quartiles = Quartiles()
+    quartiles = materialize(group_quantiles(rows, keys, columns, (0.25, 0.75)))
+    lower, upper = fences(F.expr("quantiles[column_no][0]"), F.expr("quantiles[column_no][1]"))
+    readings = F.posexplode(F.array(*(as_column(name).cast("double") for name in columns)))
+    return (
+        lookup(rows, quartiles, keys, "inner", null_safe=True)
+        .select(*identifiers, *keys, "quantiles", readings.alias("column_no", "reading"))
+        .withColumn("column_name", F.lit(list(columns))[F.col("column_no")])
+        .withColumns({"lower_fence": lower, "upper_fence": upper})
+        .where("reading < lower_fence OR reading > upper_fence")
+        .select(*identifiers, *keys, "column_name", "reading", "lower_fence", "upper_fence")
+    )
 
 
 def trim_until_stable(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Remove each column's outliers again and again until it has none, and describe what remains.
 
-    What remains of a column is always one range of values, so no rows are rewritten. All columns advance together,
-    on a table that holds each distinct value once. ``rounds`` counts the repetitions that removed something.
+    What remains of a column is always one span of its ranks, so no rows are rewritten, and all columns advance
+    together. ``rounds`` counts the repetitions that removed something. ``rows`` should be stored.
     """
-    frequencies = stack_values(rows, columns).groupBy("column_no", "value").agg(F.sum("weight").alias("weight"))
-    frequencies = materialize(frequencies)
-    states = [_Trimming() for _ in columns]
-    shrinking = dict(enumerate(states))
-    column_no, value = F.col("column_no"), F.col("value")
+    ranks = ValueRanks(rows, columns)
+    kept = {name: range(ranks.count(name)) for name in columns}
+    rounds, limits = dict.fromkeys(columns, 0), dict.fromkeys(columns, (None, None))
+    shrinking = {name: span for name, span in kept.items() if span}
     while shrinking:
-        remains = any_of((column_no == no) & value.between(state.low, state.high) for no, state in shrinking.items())
-        found = stacked_quantiles(frequencies.where(remains), len(shrinking), (0.0, *QUARTILES, 1.0))
+        latest = {name: fences(*box) for name, box in ranks.quantiles(shrinking, (0.25, 0.75)).items()}
+        limits.update(latest)
         shrinking = {}
-        for number, (smallest, *quartiles, largest) in found.items():
-            state = states[number]
-            state.quartiles = Quartiles(*quartiles)
-            lower, upper = state.quartiles.fences
-            state.low, state.high = max(smallest, lower), min(largest, upper)
-            if smallest < lower or largest > upper:
-                state.rounds += 1
-                shrinking[number] = state
+        for name, inside in ranks.spans_within(latest).items():
+            remaining = range(max(kept[name].start, inside.start), min(kept[name].stop, inside.stop))
+            if remaining != kept[name]:
+                kept[name] = shrinking[name] = remaining
+                rounds[name] += 1
+    extremes = ranks.quantiles(kept, (0, 1))
 
     def figures(name: str, value: Column) -> dict[str, Column]:
-        state = states[columns.index(name)]
-        lower, upper = map(double_literal, state.quartiles.fences)
-        is_kept = value.between(state.low, state.high)
+        lower, upper = map(double_literal, limits[name])
+        is_kept = value.between(*map(double_literal, extremes[name]))
         return {
-            "rounds": F.lit(state.rounds),
+            "rounds": F.lit(rounds[name]),
             "kept_count": F.count_if(is_kept),
             "removed_count": F.count_if(~is_kept),
             "lower_fence": lower,

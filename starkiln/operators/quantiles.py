@@ -4,148 +4,129 @@ Quantile ``p`` of ``n`` sorted values lies at position ``p * (n - 1)``, between
 ``percentile`` finds them by merging all distinct values in one task. Here they are found by narrowing histograms:
 
 1. Count the values in logarithmic cells, noting each cell's smallest and largest value.
-2. Keep the cells that hold a wanted rank. A cell is settled if all its values are equal, or the rank is at its end.
-3. Cut the kept cells into equal parts and count again, until all are settled.
+2. Find the cell that holds a wanted rank. It settles the rank if all its values are equal or the rank is at its end.
+3. Otherwise count that cell's values again in finer cells, and so on.
 
-Each pass is one scan with map-side aggregation, so only cell counts are shuffled and repeated values cost nothing.
-Measurements of a few digits take one or two passes; a double has too few bits to need more than five.
+Each pass is one scan with map-side aggregation, so only cell counts leave a task, and their number does not grow with
+the rows. Measurements of a few digits take one or two passes; a double has too few bits to need more than five.
 """
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+import math
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.functions.columns import quoted
-from starkiln.operators.joins import fits_broadcast, lookup
-from starkiln.sources.scratch import materialize
 
-# Groups up to this size are simply sorted, each within a task.
-SORTABLE_GROUP_ROWS = 20_000
+# SQL for the cell of ``value`` in each pass. The cells of one pass divide those of the pass before into at most 4,096.
+CELL_BY_PASS = (*(f"floor(ln(abs(value)) * {2**bits}D)" for bits in (9, 21, 33, 42)), "value")
 
-# First-pass cells are a thousandth of their value wide. No double has a logarithm below -745.
-_LOG_CELL = "CASE WHEN value = 0 THEN 0L ELSE floor(signum(value) * (ln(abs(value)) + 750) * 1024) END"
-_PART_OF_CELL = "CASE WHEN low = high THEN 0L ELSE floor((value - low) / (high - low) * 4096) END"
-_UNSETTLED = "exists(cells, c -> c.low < c.high AND exists(ranks, r -> r > c.below AND r < c.below + c.size - 1))"
-
-# Between passes there is one short row per series. Up to this many are kept in memory, more in a table.
-_SERIES_IN_MEMORY = 10_000
+_CELL = np.dtype([("low", "f8"), ("high", "f8"), ("size", "i8"), ("depth", "i1")])
 
 
 def column_quantiles(
     rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, list[float | None]]:
-    """The quantiles of each column's finite values; ``None`` where it has none. ``rows`` is read once per pass."""
-    found = stacked_quantiles(stack_values(rows, columns), len(columns), probabilities) if columns else {}
-    return {name: found.get(number, [None] * len(probabilities)) for number, name in enumerate(columns)}
+    """The quantiles of each column's finite values; ``None`` where it has none."""
+    ranks = ValueRanks(rows, columns)
+    return ranks.quantiles({name: range(ranks.count(name)) for name in columns}, probabilities)
 
 
-def group_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    probabilities: Sequence[float],
-    sortable_rows: int = SORTABLE_GROUP_ROWS,
-) -> DataFrame:
-    """One row per group: its ``keys`` and, under each column's name, the array of its quantiles or null.
+def stack_values(rows: DataFrame, values: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """One row per finite value of each SQL expression: ``keys``, ``column_no`` from 0, and ``value``."""
+    numbers = ", ".join(f"double({value})" for value in values)
+    stacked = rows.selectExpr(*map(quoted, keys), f"posexplode(array({numbers})) AS (column_no, value)")
+    return stacked.where("abs(value) < double('Infinity')")
 
-    Small groups are sorted where they are aggregated. Larger ones, however many, are narrowed by histograms.
-    """
-    large = materialize(rows.groupBy(*keys).count().where(F.col("count") > sortable_rows).select(*keys))
-    large_count = large.count()
-    if not large_count:
-        return _sorted_group_quantiles(rows, keys, columns, probabilities)
-
-    small = fits_broadcast(large)
-    in_small_groups = lookup(rows, large, keys, "left_anti", null_safe=True, small=small)
-    in_large_groups = lookup(rows, large, keys, "left_semi", null_safe=True, small=small)
-    values = stack_values(in_large_groups, columns, keys)
-    narrowed = _narrow(values, [*keys, "column_no"], large_count * len(columns), probabilities)
-    by_column = [F.expr(f"max(if(column_no = {no}, quantiles, NULL))").alias(name) for no, name in enumerate(columns)]
-    of_large_groups = narrowed.unionByName(large, allowMissingColumns=True).groupBy(*keys).agg(*by_column)
-    return _sorted_group_quantiles(in_small_groups, keys, columns, probabilities).unionByName(of_large_groups)
-
-
-def stack_values(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """One row per finite value: ``keys``, ``column_no`` from 0, ``value`` and a ``weight`` of 1."""
-    values = ", ".join(f"cast({quoted(name)} AS double)" for name in columns)
-    stacked = rows.selectExpr(*map(quoted, keys), f"posexplode(array({values})) AS (column_no, value)", "1L AS weight")
-    return stacked.where(_is_finite("value"))
-
-
-def stacked_quantiles(values: DataFrame, column_count: int, probabilities: Sequence[float]) -> dict[int, list[float]]:
-    """Quantiles by ``column_no`` of stacked values, each of which counts ``weight`` times."""
-    return dict(_narrow(values, ["column_no"], column_count, probabilities).collect())
-
-
-def _narrow(values: DataFrame, series: Sequence[str], series_count: int, probabilities: Sequence[float]) -> DataFrame:
-    in_memory = series_count <= _SERIES_IN_MEMORY
-    names = [quoted(name) for name in series]
-    settled = []
-    parts = values.selectExpr("*", "cast(NULL AS bigint) AS total", "0L AS start", f"{_LOG_CELL} AS part")
-    while True:
-        state = _cells_with_wanted_ranks(parts, names, probabilities)
-        state = values.sparkSession.createDataFrame(state.toArrow(), state.schema) if in_memory else materialize(state)
-        settled.append(state.where(f"NOT {_UNSETTLED}"))
-        unsettled = state.where(_UNSETTLED)
-        if unsettled.isEmpty():
-            break
-        cells = unsettled.selectExpr(*names, "total", "inline(cells)")
-        inside = lookup(values, cells, series, "inner", null_safe=True, small=in_memory or None)
-        parts = inside.where("value BETWEEN low AND high").selectExpr("*", "below AS start", f"{_PART_OF_CELL} AS part")
-
-    def value_at(rank: str) -> str:
-        holds_rank = f"{rank} >= c.below AND {rank} < c.below + c.size"
-        return f"transform(filter(cells, c -> {holds_rank}), c -> if({rank} = c.below, c.low, c.high))[0]"
-
-    quantiles = _interpolate(probabilities, "total", value_at)
-    return reduce(DataFrame.union, settled).selectExpr(*names, f"{quantiles} AS quantiles")
-
-
-def _cells_with_wanted_ranks(parts: DataFrame, series: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
-    """Count values by ``part`` of the cell that begins at rank ``start``, and return one row per series.
-
-    ``total`` is the number of values of the series; it is null in the first pass, which sees all of them.
+
+def count_cells(values: DataFrame, series: Sequence[str], depth: int) -> DataFrame:
+    """Per series, the ``size``, ``low`` and ``high`` of each occupied cell of a pass."""
+    cells = values.selectExpr("*", "signum(value) AS sign", f"{CELL_BY_PASS[depth]} AS cell")
+    figures = F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+    return cells.groupBy(*series, "sign", "cell").agg(*figures).drop("sign", "cell")
+
+
+class ValueRanks:
+    """Exact answers about the sorted finite values of some columns, with ranks counted from 0.
+
+    All columns share each pass over ``rows``, which should be stored. Cells that were narrowed once stay narrow, so
+    later questions about nearby ranks often need no pass at all.
     """
-    histogram = (
-        parts.groupBy(*series, "total", "start", "part")
-        .agg(F.sum("weight").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
-        .repartition(*series)
-    )
-    earlier_parts = Window.partitionBy(*series, "start").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    ranks = ", ".join(f"{side}({p!r}D * (total - 1))" for p in probabilities for side in ("floor", "ceil"))
-    return (
-        histogram.withColumn("below", F.col("start") + F.coalesce(F.sum("size").over(earlier_parts), F.lit(0)))
-        .withColumn("total", F.coalesce("total", F.sum("size").over(Window.partitionBy(*series))))
-        .withColumn("ranks", F.expr(f"array({ranks})"))
-        .where("exists(ranks, r -> r >= below AND r < below + size)")
-        .groupBy(*series, "total", "ranks")
-        .agg(F.collect_list(F.struct("below", "size", "low", "high")).alias("cells"))
-    )
-
-
-def _sorted_group_quantiles(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], probabilities: Sequence[float]
-) -> DataFrame:
-    names = [quoted(name) for name in columns]
-    lists = [f"sort_array(collect_list(if({_is_finite(name)}, double({name}), NULL))) AS {name}" for name in names]
-    # Lists do not shrink by partial aggregation, so the plain rows are shuffled and each list is built once.
-    groups = rows.repartition(*keys).groupBy(*keys).agg(*map(F.expr, lists))
-
-    def quantiles(name: str) -> str:
-        found = _interpolate(probabilities, f"size({name})", lambda rank: f"{name}[int({rank})]")
-        return f"if(size({name}) > 0, {found}, NULL) AS {name}"
-
-    return groups.selectExpr(*map(quoted, keys), *map(quantiles, names))
-
-
-def _interpolate(probabilities: Sequence[float], count: str, value_at: Callable[[str], str]) -> str:
-    """SQL for the array of quantiles, given SQL for the number of values and for the value of a rank."""
-    positions = ", ".join(f"{p!r}D * ({count} - 1)" for p in probabilities)
-    lower, upper = value_at("floor(_at)"), value_at("ceil(_at)")
-    return f"transform(array({positions}), _at -> {lower} + ({upper} - {lower}) * (_at - floor(_at)))"
-
-
-def _is_finite(value: str) -> str:
-    return f"abs(double({value})) < double('Infinity')"
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+        self._rows = rows
+        self._cells = self._count({name: quoted(name) for name in columns}, depth=0)
+
+    def count(self, column: str) -> int:
+        return int(self._cells[column]["size"].sum())
+
+    def quantiles(self, spans: Mapping[str, range], probabilities: Sequence[float]) -> dict[str, list[float | None]]:
+        """The quantiles of the values whose ranks lie in each column's span; ``None`` for an empty span."""
+        positions = {name: [p * (len(span) - 1) for p in probabilities] for name, span in spans.items() if span}
+        neighbours = {
+            name: [spans[name][side(position)] for position in wanted for side in (math.floor, math.ceil)]
+            for name, wanted in positions.items()
+        }
+        found = {name: [None] * len(probabilities) for name in spans}
+        for name, values in self._answer(neighbours, _value_at).items():
+            steps = zip(values[::2], values[1::2], positions[name], strict=True)
+            found[name] = [low + (high - low) * (position % 1) for low, high, position in steps]
+        return found
+
+    def spans_within(self, limits: Mapping[str, tuple[float, float]]) -> dict[str, range]:
+        """The ranks of the values from each column's lower to its upper limit, both included."""
+        bounds = {name: [lower, math.nextafter(upper, math.inf)] for name, (lower, upper) in limits.items()}
+        return {name: range(*counts) for name, counts in self._answer(bounds, _count_below).items()}
+
+    def _answer(self, questions: Mapping[str, Sequence], ask: Callable) -> dict[str, list]:
+        """``ask(cells, question)`` gives the cell that it looked at and the answer, or ``None`` if that is too wide."""
+        while True:
+            replies = {name: [ask(self._cells[name], item) for item in items] for name, items in questions.items()}
+            too_wide = {(name, at) for name, found in replies.items() for at, answer in found if answer is None}
+            if not too_wide:
+                return {name: [answer for _, answer in found] for name, found in replies.items()}
+            depth = min(self._cells[name]["depth"][at] for name, at in too_wide)
+            chosen = {}
+            for name, at in sorted(too_wide):
+                if self._cells[name]["depth"][at] == depth:
+                    chosen.setdefault(name, []).append(at)
+            self._split(chosen, depth + 1)
+
+    def _split(self, chosen: Mapping[str, Sequence[int]], depth: int) -> None:
+        def values_inside(name: str) -> str:
+            value = f"double({quoted(name)})"
+            ranges = self._cells[name][chosen[name]][["low", "high"]].tolist()
+            return f"if({' OR '.join(f'{value} BETWEEN {low!r}D AND {high!r}D' for low, high in ranges)}, {value}, NULL)"
+
+        for name, parts in self._count({name: values_inside(name) for name in chosen}, depth).items():
+            cells = np.concatenate([np.delete(self._cells[name], chosen[name]), parts])
+            self._cells[name] = cells[np.argsort(cells["low"])]
+
+    def _count(self, values: Mapping[str, str], depth: int) -> dict[str, np.ndarray]:
+        if not values:
+            return {}
+        counted = count_cells(stack_values(self._rows, list(values.values())), ["column_no"], depth)
+        counted = counted.toArrow().sort_by("low")
+        cells = np.empty(counted.num_rows, _CELL)
+        cells["depth"] = depth
+        for figure in ("low", "high", "size"):
+            cells[figure] = counted[figure].to_numpy()
+        column_no = counted["column_no"].to_numpy()
+        return {name: cells[column_no == number] for number, name in enumerate(values)}
+
+
+def _value_at(cells: np.ndarray, rank: int) -> tuple[int, float | None]:
+    ends = np.cumsum(cells["size"])
+    at = int(np.searchsorted(ends, rank, side="right"))
+    low, high, size, _ = cells[at].item()
+    if low == high or rank == ends[at] - size:
+        return at, low
+    return at, high if rank == ends[at] - 1 else None
+
+
+def _count_below(cells: np.ndarray, limit: float) -> tuple[int, int | None]:
+    at = int(np.searchsorted(cells["high"], limit))
+    cuts_a_cell = at < len(cells) and cells["low"][at] < limit
+    return at, None if cuts_a_cell else int(cells["size"][:at].sum())

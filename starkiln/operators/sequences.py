@@ -74,7 +74,8 @@ def along_timeline(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], period: Period = year_month, **folds: Fold
 ) -> DataFrame:
     """Add one column per fold. ``keys`` are never null; ``order`` begins with the time and has no ties in a key."""
-    rows = rows.withColumn("_period", period(order[0]))
+    # The windows and the summaries both start from this shuffle, so Spark computes what lies before it only once.
+    rows = rows.withColumn("_period", period(order[0])).repartition(*keys, "_period")
     within_period = Window.partitionBy(*keys, "_period").orderBy(*order)
     over_periods = Window.partitionBy(*keys).orderBy("_period")
 
@@ -86,7 +87,7 @@ def along_timeline(
     )
     inner = rows.withColumns({name: fold.across(fold.value, within_period) for name, fold in folds.items()})
     return (
-        inner.join(outer, [*keys, "_period"], "left")
+        inner.join(outer, [*keys, "_period"])
         .withColumns({name: fold.combine(F.col(name), F.col(f"_{name}")) for name, fold in folds.items()})
         .drop("_period", *(f"_{name}" for name in folds))
     )

@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from starkiln.errors import MissingInputError
 from starkiln.operators.deliveries import (
-    ACCEPTED,
     EXTRA_COLUMNS,
     Deliveries,
     first_csv_name,
+    is_accepted,
     is_rejected,
     rejected_lines,
 )
-from starkiln.operators.numbering import number_rows
 from starkiln.plans.logistics.schema import BRONZE_COLUMNS, EVENT_LAYOUT, LANDING_LINES, Warehouse
 from starkiln.session import side_by_side
 
@@ -49,7 +48,7 @@ def first_delivery(lines: DataFrame, location: str) -> DataFrame:
 def accepted_events(records: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """The accepted ones among parsed lines, stamped with their file and one UTC time for the whole run."""
     stamp = (run_time or datetime.now(UTC)).astimezone(UTC).isoformat(timespec="microseconds")
-    return records.where(F.col("outcome") == ACCEPTED).selectExpr(
+    return records.where(is_accepted()).selectExpr(
         f"* EXCEPT (line_id, file_name, line_text, outcome, {EXTRA_COLUMNS})",
         "file_name AS source_file",
         f"'{stamp}' AS ingested_at",
@@ -65,10 +64,8 @@ def load_bronze(
     ``row_id`` counts the accepted lines from 1, by file name and then in line order. ``source`` identifies the input,
     so that a later refresh can tell that this layer is up to date.
     """
-    records = Deliveries.of(lines).records(EVENT_LAYOUT)
-    # With the accepted lines sorted first, one stored pass serves both tables and the ids have no gaps.
-    records = number_rows(records, [F.col("outcome") != ACCEPTED, "file_name", "line_id"], "row_id")
-    figures = F.min("file_name"), F.max("file_name"), F.count_if(F.col("outcome") == ACCEPTED), F.count_if(is_rejected())
+    records = Deliveries.of(lines).numbered_records(EVENT_LAYOUT, "row_id")
+    figures = F.min("file_name"), F.max("file_name"), F.count_if(is_accepted()), F.count_if(is_rejected())
     with warehouse.bronze.update() as draft:
         draft.notes["source"] = source
         summary, *_ = side_by_side(

@@ -8,13 +8,13 @@ Each flagged reading is weighed on three kinds of evidence, each from 0 to 1:
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkiln.functions.columns import any_of, named
+from starkiln.functions.columns import any_of
 from starkiln.operators.joins import lookup
 from starkiln.operators.outliers import Quartiles, exact_quartiles
 from starkiln.operators.quantiles import stack_values
@@ -51,30 +51,28 @@ def score_outliers(events: DataFrame) -> DataFrame:
     events = materialize(events.select(*_IDENTIFIERS, *METRICS))
     quartiles = exact_quartiles(events, METRICS)
     is_flagged = any_of(box.is_outlier(name) for name, box in quartiles.items())
-    surprises, repeats = side_by_side(
+    (scores, weights), repeats = side_by_side(
         events.sparkSession,
-        lambda: _surprises(events.where(~is_flagged)),
+        lambda: _mutual_regressions(events.where(~is_flagged)),
         lambda: materialize(_repeated_values(events, quartiles)),
     )
-
-    def reading(number: int, name: str) -> Column:
-        fields = {
-            "column_no": F.lit(number),
-            "metric": F.lit(name),
-            "value": F.col(name).cast("double"),
-            "impossible": (~F.col(name).between(*POSSIBLE_RANGES[name])).cast("double"),
-            "unexplained": F.expr(f"1 - 1 / (1 + pow(({surprises[name]}) / {_EVEN_ODDS_DEVIATIONS}, 6))"),
-        }
-        return F.when(quartiles[name].is_outlier(name), F.struct(*named(fields)))
-
-    candidates = F.inline(F.array(*(reading(number, name) for number, name in enumerate(METRICS))))
-    readings = events.where(is_flagged).select(*_IDENTIFIERS, candidates).dropna(subset="metric")
-    weighed = lookup(readings, repeats, ["column_no", "value"]).fillna(0.0, "repeated")
+    flagged = events.where(is_flagged).withColumn("scores", F.expr(f"array({', '.join(scores)})"))
+    lower, upper = map(_of_metric, zip(*(quartiles[name].fences for name in METRICS), strict=True))
+    least, most = map(_of_metric, zip(*(POSSIBLE_RANGES[name] for name in METRICS), strict=True))
+    readings = stack_values(flagged, METRICS, [*_IDENTIFIERS, "scores"]).where(~F.col("value").between(lower, upper))
+
+    surprise = sum(_of_metric(column) * F.col("scores")[place] for place, column in enumerate(weights.T.tolist()))
+    evidence = {
+        "metric": F.lit(list(METRICS))[F.col("column_no")],
+        "impossible": (~F.col("value").between(least, most)).cast("double"),
+        "repeated": F.coalesce("repeated", F.lit(0.0)),
+        "unexplained": 1 - 1 / (1 + (surprise / _EVEN_ODDS_DEVIATIONS) ** 6),
+    }
+    weighed = lookup(readings, repeats, ["column_no", "value"]).withColumns(evidence)
     weighed = weighed.selectExpr(
         "*",
         "(1 - impossible) * (1 - repeated) * (1 - unexplained) AS trust",
-        "CASE WHEN impossible = 1 THEN 'impossible' WHEN repeated > unexplained THEN 'repeated' ELSE 'unexplained' END"
-        " AS evidence",
+        "if(impossible = 1, 'impossible', if(repeated > unexplained, 'repeated', 'unexplained')) AS evidence",
     )
     suspect = F.min(F.struct("trust", "column_no", "metric", "value", "evidence"))
     return weighed.groupBy(*_IDENTIFIERS).agg(
@@ -86,10 +84,17 @@ def score_outliers(events: DataFrame) -> DataFrame:
     )
 
 
-def _surprises(ordinary: DataFrame) -> dict[str, str]:
-    """SQL per metric for its distance from its linear prediction by all the others, in residual deviations.
+def _of_metric(numbers: Iterable[float | None]) -> Column:
+    """Of one number per metric, the one for the row's ``column_no``."""
+    literals = ", ".join("NULL" if number is None else f"double('{number}')" for number in numbers)
+    return F.expr(f"double(array({literals})[column_no])")
+
+
+def _mutual_regressions(ordinary: DataFrame) -> tuple[list[str], np.ndarray]:
+    """SQL for each metric's standard score, a missing one being 0, and a matrix of weights for those scores.
 
-    Row ``i`` of the inverse correlation matrix holds exactly that regression. A missing metric counts as average.
+    Weighted by row ``i``, they add up to metric ``i``'s distance from its linear prediction by all the others, in
+    residual deviations. The inverse of the correlation matrix holds exactly those regressions.
     """
     scaled = [f"asinh({name})" if name in _LONG_TAILED else f"double({name})" for name in METRICS]
     means, deviations = ordinary.selectExpr(
@@ -106,11 +111,7 @@ def _surprises(ordinary: DataFrame) -> dict[str, str]:
     correlation = np.eye(len(METRICS)) * 1.001
     correlation[rows, columns] = correlation[columns, rows] = products.first()
     precision = np.linalg.inv(correlation)
-    weights = (precision / np.sqrt(np.diag(precision))[:, None]).tolist()
-    return {
-        name: " + ".join(f"({weight!r}D) * {score}" for weight, score in zip(row, scores, strict=True))
-        for name, row in zip(METRICS, weights, strict=True)
-    }
+    return scores, precision / np.sqrt(np.abs(np.diag(precision)))[:, None]
 
 
 def _repeated_values(events: DataFrame, quartiles: Mapping[str, Quartiles]) -> DataFrame:
@@ -120,16 +121,20 @@ def _repeated_values(events: DataFrame, quartiles: Mapping[str, Quartiles]) -> D
     wide. In a real tail the band on the inner side is always the fuller one, so no value can make up half of them.
     """
     boxes = [quartiles[name] for name in METRICS]
-    by_metric = F.col("column_no")
-    median = F.lit([box.median or 0.0 for box in boxes])[by_metric]
-    width = F.lit([(box.q3 - box.q1) / 2 if box.q1 != box.q3 else 1.0 for box in boxes])[by_metric]
+    median = _of_metric(box.median for box in boxes)
+    width = _of_metric((box.q3 - box.q1) / 2 if box.q1 != box.q3 else 1.0 for box in boxes)
     banded = stack_values(events, METRICS).withColumn("band", F.rint((F.col("value") - median) / width))
     # Outliers lie at least three bands from the median, so the bulk of the values need not be counted.
     counts = banded.where("abs(band) >= 2").groupBy("column_no", "band", "value").count()
-    nearby = counts.selectExpr("column_no", "explode(array(band - 1, band, band + 1)) AS band", "count")
-    nearby = nearby.groupBy("column_no", "band").agg(F.sum("count").alias("nearby"))
-    peaks = counts.groupBy("column_no", "band").agg(F.max("count").alias("peak"), F.max_by("value", "count").alias("value"))
-    spikes = peaks.join(nearby, ["column_no", "band"])
+    bands = counts.groupBy("column_no", "band").agg(
+        F.sum("count").alias("readings"), F.max("count").alias("peak"), F.max_by("value", "count").alias("value")
+    )
+    spread = bands.withColumn("step", F.explode(F.lit([-1, 0, 1])))
+    spikes = spread.groupBy("column_no", F.col("band") + F.col("step")).agg(
+        F.sum("readings").alias("nearby"),
+        F.expr("max(peak) FILTER (WHERE step = 0) AS peak"),
+        F.expr("max(value) FILTER (WHERE step = 0) AS value"),
+    )
     return spikes.selectExpr("column_no", "value", "2 * peak / (nearby + 2) - 1 AS repeated").where("repeated > 0")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starkiln.functions.dates import calendar_attributes
 from starkiln.operators.cleaning import require_columns
 from starkiln.operators.dimensions import Dimension
-from starkiln.operators.joins import fits_broadcast, rows_not_in
+from starkiln.operators.joins import TableSize, measure, rows_not_in
 from starkiln.operators.relationships import Relationship, Tables, audit_relationships, resolve
 from starkiln.plans.logistics.schema import (
     EVENT_COLUMNS,
@@ -61,43 +61,42 @@ def load_gold(warehouse: Warehouse, on_written: Progress = log_progress) -> dict
     events = silver.read(SILVER_EVENTS)
     with warehouse.gold.update() as draft:
         if draft.notes.get("silver_build") == silver.notes["build"]:
-            extend_star(draft, events.where(F.col("load_no") > draft.notes["silver_loads"]), on_written)
+            events = events.where(F.col("load_no") > draft.notes["silver_loads"])
         else:
-            build_star(draft, events, on_written)
-        draft.notes.update(source=silver.version, silver_build=silver.notes["build"], silver_loads=silver.notes["loads"])
-    sizes = side_by_side(warehouse.spark, *(draft.read(table).count for table in GOLD_TABLES))
-    row_counts = dict(zip(GOLD_TABLES, sizes, strict=True))
+            draft.start_over()
+        row_counts = extend_star(draft, events, on_written)
+        draft.notes["source"] = silver.version
+        draft.notes.update(silver_build=silver.notes["build"], silver_loads=silver.notes["loads"])
     log.info("Gold row counts: %s", row_counts)
     return row_counts
 
 
-def build_star(draft: Draft, events: DataFrame, on_written: Progress = log_progress) -> None:
-    """Replace all six tables from clean events, which are read several times and should be stored."""
-    draft.start_over()
-    extend_star(draft, events, on_written)
+def extend_star(draft: Draft, events: DataFrame, on_written: Progress = log_progress) -> dict[str, int]:
+    """Add the events that the fact lacks and their new members, and return each table's row count.
 
-
-def extend_star(draft: Draft, events: DataFrame, on_written: Progress = log_progress) -> None:
-    """Add the events that the fact lacks, and their new members. Stored rows and keys never change."""
+    Stored rows and keys never change; on an empty draft this builds the star. ``events`` should be stored.
+    """
     require_columns(events, (*LOAD_ORDER, *EVENT_COLUMNS, MISMATCH_FLAG), "The silver table")
     known = dict(draft)
 
-    def add_members(dimension: Dimension) -> bool:
+    def add_members(dimension: Dimension) -> TableSize:
         draft.append(dimension.table, dimension.new_members(events, LOAD_ORDER, known.get(dimension.table)))
         on_written(dimension.table)
-        return fits_broadcast(dimension.key_map(draft.read(dimension.table)))
+        return measure(dimension.key_map(draft.read(dimension.table)))
 
-    facts, *fits = side_by_side(
+    facts, *measured = side_by_side(
         events.sparkSession,
         lambda: rows_not_in(events, known[FACT], ["row_id"]) if FACT in known else events,
         *(partial(add_members, dimension) for dimension in DIMENSIONS),
     )
+    sizes = dict(zip(DIMENSIONS, measured, strict=True))
     # Broadcast lookups come first: they swap texts for keys, so the joins that shuffle move narrower rows.
-    for dimension, small in sorted(zip(DIMENSIONS, fits, strict=True), key=lambda pair: not pair[1]):
-        facts = dimension.assign_keys(facts, draft.read(dimension.table), small)
+    for dimension in sorted(DIMENSIONS, key=lambda dimension: not sizes[dimension].fits_broadcast):
+        facts = dimension.assign_keys(facts, draft.read(dimension.table), sizes[dimension].fits_broadcast)
     load_no = draft.notes["loads"] = draft.notes.get("loads", 0) + 1
     draft.append(FACT, facts.select("row_id", *FOREIGN_KEYS, *METRICS, MISMATCH_FLAG, F.lit(load_no).alias("load_no")))
     on_written(FACT)
+    return {dimension.table: size.rows for dimension, size in sizes.items()} | {FACT: draft.read(FACT).count()}
 
 
 def star_columns(star: Tables, columns: Iterable[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from starkiln.operators.outliers import (
     outliers_within_groups,
     trim_until_stable,
 )
+from starkiln.operators.rollups import totals_by_level
 from starkiln.plans.logistics.schema import (
     EVENT_COLUMNS,
     EVENT_KEY,
@@ -30,19 +31,24 @@ from starkiln.sources.scratch import materialize
 def duplicate_conflicts(bronze: DataFrame) -> DataFrame:
     """One row per event that was sent more than once. ``variants`` is 1 for plain resends, and more if they disagree.
 
-    Equal records are merged before the shuffle. The distinct ones are spread by their whole content, and only
-    counts per file reach the event's own task, so even an event resent without end overloads none.
+    Only keys are shuffled to find the repeated events. Their records are then merged by content and by load, and just
+    counts reach the event's own task, so even an event that is resent without end overloads none.
     """
     typed = convert_types(bronze)
-    content = F.struct(*(name for name in EVENT_COLUMNS if name not in EVENT_KEY))
     repeated = materialize(typed.groupBy(*EVENT_KEY).count().where("count > 1").select(*EVENT_KEY))
-    resent = lookup(typed, repeated, EVENT_KEY, "left_semi", null_safe=True)
-    return resent.groupBy("asset_id", "event_time").agg(
-        F.count("*").alias("row_count"),
-        F.min_by("row_id", F.struct(*LOAD_ORDER)).alias("kept_row_id"),
-        F.count_distinct(content).alias("variants"),
+    merged = totals_by_level(
+        lookup(typed, repeated, EVENT_KEY, "left_semi", null_safe=True),
+        {"content": EVENT_COLUMNS, "load": (*EVENT_KEY, "source_file", "ingested_at")},
+        {"copies": F.count("*"), "row_id": F.min("row_id")},
+    )
+    is_load = F.col("total_level") == "load"
+    conflicts = merged.groupBy(*EVENT_KEY).agg(
+        F.sum(F.when(is_load, F.col("copies"))).alias("row_count"),
+        F.min_by("row_id", F.when(is_load, F.struct(*LOAD_ORDER))).alias("kept_row_id"),
+        F.count_if(~is_load).alias("variants"),
         F.count_distinct("source_file").alias("file_count"),
     )
+    return conflicts.selectExpr("asset_id", "* EXCEPT (asset_id)")
 
 
 def audit_by_file(bronze: DataFrame) -> DataFrame:

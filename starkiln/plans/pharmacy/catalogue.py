@@ -10,6 +10,7 @@ from starkiln.operators.sequences import as_of, versions
 from starkiln.plans.pharmacy.sales import PRODUCT_CHANGES, PRODUCT_TEXTS, PRODUCTS, periods, read_sales, sales_totals
 from starkiln.plans.pharmacy.warehouse import PRODUCT_DIMENSION, pharmacy_layer
 from starkiln.sources.layers import Layer
+from starkiln.sources.scratch import materialize
 
 PRODUCT_HISTORY = "dim_producto_historia"
 
@@ -51,7 +52,7 @@ def totals_by_historic_class(sales: DataFrame, products: DataFrame, changes: Dat
     classes = product_states(products, changes).selectExpr(
         "id_producto", "vigente_desde AS vendido_en", "laboratorio", "tipo"
     )
-    classed = as_of(moments, classes, ["id_producto"], "vendido_en", "class", date_key)
+    classed = as_of(materialize(moments), classes, ["id_producto"], "vendido_en", "class", date_key)
     quarters = classed.withColumns(periods("vendido_en")).groupBy("class.laboratorio", "class.tipo", "anio", "trimestre")
     return quarters.agg(F.sum("line_count").alias("line_count"), *named(sales_totals()))
 

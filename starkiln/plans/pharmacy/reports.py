@@ -13,7 +13,11 @@ from starkiln.functions.columns import named
 from starkiln.operators.joins import lookup
 from starkiln.operators.rollups import Levels, totals_by_level
 from starkiln.operators.sketches import distinct_estimate, distinct_sketch
-from starkiln.plans.pharmacy.sales import BRANCHES, PRODUCTS, read_sales, sales_totals
+from starkiln.plans.pharmacy.sales import BRANCH_TEXTS, BRANCHES, PRODUCTS, read_sales, sales_totals
+from starkiln.plans.pharmacy.warehouse import BRANCH_DIMENSION, FACT, PRODUCT_DIMENSION, read_flat
+from starkiln.sources.layers import Snapshot
+
+BREAKDOWNS = ("branch", "product", "class", "place")
 
 _MONTH = ("anio", "trimestre", "mes")
 
@@ -76,6 +80,17 @@ def customer_estimates(sales: DataFrame) -> DataFrame:
     return totals_by_level(monthly, _BRANCH_LEVELS, figures)
 
 
+def warehouse_totals(warehouse: Snapshot, by: str) -> DataFrame:
+    """The report for one of :data:`BREAKDOWNS`, from the daily fact of a stored star or snowflake."""
+    facts = read_flat(warehouse, FACT, ["id_producto", "id_sucursal", *_MONTH, *sales_totals()])
+    if by == "product":
+        return product_totals(facts)
+    if by == "class":
+        return class_totals(facts, read_flat(warehouse, PRODUCT_DIMENSION, ["id_producto", "laboratorio", "tipo"]))
+    branches = read_flat(warehouse, BRANCH_DIMENSION, ["id_sucursal", *BRANCH_TEXTS])
+    return {"branch": branch_totals, "place": place_totals}[by](facts, branches)
+
+
 def pharmacy_branch_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and amount per branch by month, quarter and year, up to the whole chain."""
     return branch_totals(read_sales(spark, data_dir), BRANCHES.read(spark, data_dir))

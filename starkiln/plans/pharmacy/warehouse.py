@@ -97,6 +97,11 @@ def merge_delivery(lines: DataFrame, layer: Layer) -> int:
     return draft.notes["loads"]
 
 
+def read_flat(warehouse: Snapshot, table: str, columns: Sequence[str]) -> DataFrame:
+    """Columns of a stored table and of the tables above it, whichever shape the warehouse has."""
+    return resolve(warehouse, table, [link for link in SNOWFLAKE if link.parent in warehouse], columns)
+
+
 def _start_over(draft: Draft, lines: DataFrame, master: MasterData, dimensions: Mapping[str, DataFrame]) -> None:
     draft.start_over()
     side_by_side(lines.sparkSession, partial(_add_lines, draft, lines, master), partial(draft.replace_all, dimensions))
@@ -128,7 +133,7 @@ def _stored_chain(
     with pharmacy_layer(spark).update() as draft:
         draft.replace_all(tables)
         require_unique_keys(draft, chain)
-    return resolve(draft, chain[0].child, chain, columns)
+    return read_flat(draft, chain[0].child, columns)
 
 
 def _loaded(spark: SparkSession, data_dir: str, load: Callable[[DataFrame, MasterData, Layer], None]) -> Snapshot:
@@ -140,17 +145,17 @@ def _loaded(spark: SparkSession, data_dir: str, load: Callable[[DataFrame, Maste
 def pharmacy_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star and return its stored fact, with the date beside its key."""
     columns = ("id_producto", "id_fecha", "fecha", "id_sucursal", *sales_totals())
-    return resolve(_loaded(spark, data_dir, load_star), FACT, STAR, columns)
+    return read_flat(_loaded(spark, data_dir, load_star), FACT, columns)
 
 
 def pharmacy_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star and read every fact back through its three flat dimensions."""
-    return resolve(_loaded(spark, data_dir, load_star), FACT, STAR, _WIDE_COLUMNS)
+    return read_flat(_loaded(spark, data_dir, load_star), FACT, _WIDE_COLUMNS)
 
 
 def pharmacy_snowflake_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the snowflake and read every fact back through its normalised dimensions."""
-    return resolve(_loaded(spark, data_dir, load_snowflake), FACT, SNOWFLAKE, _WIDE_COLUMNS)
+    return read_flat(_loaded(spark, data_dir, load_snowflake), FACT, _WIDE_COLUMNS)
 
 
 def pharmacy_fact_upsert(spark: SparkSession, data_dir: str, cutoff: str = "2024-07-01") -> DataFrame:
@@ -161,7 +166,7 @@ def pharmacy_fact_upsert(spark: SparkSession, data_dir: str, cutoff: str = "2024
     load = merge_delivery(lines.where(~is_early), layer)
     columns = ("id_producto", "fecha", "id_sucursal", *sales_totals())
     action = f"CASE {load} WHEN first_load THEN 'inserted' WHEN last_load THEN 'updated' ELSE 'unchanged' END"
-    facts = resolve(layer.current(), FACT, STAR, (*columns, "first_load", "last_load"))
+    facts = read_flat(layer.current(), FACT, (*columns, "first_load", "last_load"))
     return facts.selectExpr(*columns, f"{action} AS merge_action")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from starkiln.errors import naming_missing_input
 from starkiln.functions.columns import as_column, quoted
 from starkiln.functions.csv_fields import narrowest_type, null_if_missing, parse_field
 from starkiln.operators.cleaning import require_columns
@@ -27,7 +28,8 @@ def read_csv(
     narrowest type that fits all its values, at the cost of one more pass; dates and times then stay text.
     ``multi_line`` allows line breaks inside quotes, but keeps Spark from splitting a file over tasks.
     """
-    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
+    with naming_missing_input(f"There is no CSV file at {path}."):
+        raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
     raw = raw.withColumnsRenamed(dict(renames or {}))
     texts = raw.select(*(null_if_missing(name).alias(name) for name in raw.columns))
     fields = StructType.fromDDL(schema or _infer_schema(texts))

@@ -28,9 +28,11 @@ def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(_file_name(), "length", "modificationTime")
 
 
-def landing_version(spark: SparkSession, folder: str) -> str:
-    """A text that changes whenever a CSV file of the folder is added, removed or written to."""
+def landing_version(spark: SparkSession, folder: str, all_files: bool = False) -> str:
+    """A text that changes whenever a file that :func:`read_lines` would read is added, removed or written to."""
     files = list_csv_files(spark, folder)
+    if not all_files:
+        files = files.orderBy("file_name").limit(1)
     count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
     return f"{folder}:{count}:{digest}"
 

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starkiln.errors import naming_missing_input
+
 
 @dataclass(frozen=True)
 class SourceTable:
@@ -17,7 +19,12 @@ class SourceTable:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        return self.read_path(spark, self.path(data_dir))
+
+    def read_path(self, spark: SparkSession, path: str) -> DataFrame:
+        """Read rows of this source from any Parquet path, such as a later delivery."""
+        with naming_missing_input(f"There are no {self.name} at {path}."):
+            return spark.read.schema(self.schema).parquet(path)
 
     def watch(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
         """Stream the Parquet files of this source as they arrive in a folder."""
