@@ -45,6 +45,8 @@ def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
     """Count, mean, sample deviation, extremes and exact quartiles of the given or of all numeric columns."""
     if columns is None:
         columns = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    if not columns:
+        return describe(rows.sparkSession.range(0)).limit(0)
     quartiles = column_quantiles(rows, columns, (0.25, 0.5, 0.75))
     return per_column(rows, columns, lambda name, value: summary_figures(value, *quartiles[name]))
 

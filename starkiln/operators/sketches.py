@@ -49,12 +49,12 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
         value = quoted(name)
         return F.expr(f"approx_top_k_accumulate(string({value}), {tracked}) FILTER (WHERE {value} IS NOT NULL)")
 
-    def figures(name: str, part: Column) -> dict[str, Column]:
-        merged = f"approx_top_k_combine({quoted(name)}.sketch, {tracked})"
-        return {"value_count": _total(part), "top": F.expr(f"approx_top_k_estimate({merged}, {math.ceil(2 / share)})")}
-
     partial = _merge_groups(rows).agg(*(_with_count(name, sketch(name)) for name in columns))
-    candidates = per_column(partial, columns, figures).select("column_name", "value_count", F.inline("top"))
+    # Merging by group, since Spark fails to combine zero sketches, as an ungrouped task without input would have to.
+    parts = partial.unpivot([], [as_column(name) for name in columns], "column_name", "part").groupBy("column_name")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(part.sketch, {tracked}), {math.ceil(2 / share)})")
+    merged = parts.agg(_total(F.col("part")).alias("value_count"), top.alias("top"))
+    candidates = merged.select("column_name", "value_count", F.inline("top"))
     return candidates.where(F.col("count") >= 0.75 * share * F.col("value_count")).selectExpr(
         "column_name", "item AS frequent_value", "count AS count_estimate"
     )

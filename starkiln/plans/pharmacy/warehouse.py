@@ -84,7 +84,8 @@ def load_snowflake(lines: DataFrame, master: MasterData, layer: Layer) -> None:
     """Replace the warehouse with a snowflake, published only if every foreign key has exactly one parent."""
     with layer.update() as draft:
         _start_over(draft, lines, master, normalize_products(master.products) | normalize_branches(master.branches))
-        require_one_parent(draft, SNOWFLAKE)
+        checks = (partial(require, draft, SNOWFLAKE) for require in (require_unique_keys, require_one_parent))
+        side_by_side(layer.spark, *checks)
 
 
 def merge_delivery(lines: DataFrame, layer: Layer) -> int:

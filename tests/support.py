@@ -1,11 +1,49 @@
-"""Running SQL in DuckDB and comparing tables."""
+"""Building small inputs, running SQL in DuckDB and comparing tables."""
 
 import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from starkiln.sources.scratch import small_table
+from starkiln.sources.tables import SourceTable
+
+
+def source_rows(spark: SparkSession, source: SourceTable, rows: Sequence[Mapping]) -> DataFrame:
+    """Rows of a source from dictionaries; columns that one leaves out are null."""
+    names = StructType.fromDDL(source.schema).names
+    return small_table(spark, [[row.get(name) for name in names] for row in rows], source.schema)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def quantile(values: Sequence[float | None], p: float) -> float | None:
+    """The interpolated quantile of the finite values, by plain sorting."""
+    ordered = sorted(float(value) for value in values if value is not None and math.isfinite(value))
+    if not ordered:
+        return None
+    position = p * (len(ordered) - 1)
+    low, high = ordered[math.floor(position)], ordered[math.ceil(position)]
+    return low + (high - low) * (position - math.floor(position))
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -17,6 +55,16 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def write_landing_files(data_dir: str, folder: Path, keep: Callable[[str], bool] = bool) -> str:
+    """Write the landing lines of a source folder, or of some of its files, as the real files they stand for."""
+    folder.mkdir(exist_ok=True)
+    files = run_sql(data_dir, "SELECT file_name, list(line_text ORDER BY line_id) FROM landing_lines GROUP BY ALL")
+    for name, lines in rows_of(files):
+        if keep(name):
+            (folder / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    return str(folder)
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in an order that rounding errors do not change."""
     table = _arrow(table)
