@@ -29,14 +29,14 @@ def nearest_centre(x: str, y: str, centres: Sequence[Point]) -> Column:
 
 
 def find_centres(points: DataFrame, x: str, y: str, count: int, cell: float, tolerance: float) -> list[Point]:
-    """``count`` centres, fewer only if there are fewer distinct points. ``points`` should be stored.
+    """``count`` sorted centres, fewer only if there are fewer distinct points. ``points`` should be stored.
 
     Each centre is the nearest one for some points, and lies within ``tolerance`` of their mean. ``cell`` is the width
     of the grid for the start.
     """
     points = points.selectExpr(f"double({quoted(x)}) AS x", f"double({quoted(y)}) AS y")
     centres = _best_start(points, count, cell)
-    while centres:
+    while centres := sorted(centres):
         assigned = points.withColumn("cluster", nearest_centre("x", "y", centres))
         figures = F.avg("x").alias("x"), F.avg("y").alias("y"), F.expr("min(x) < max(x) OR min(y) < max(y) AS spread")
         clusters = sorted(assigned.groupBy("cluster").agg(*figures).collect())

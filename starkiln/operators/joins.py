@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from starkiln.functions.columns import quoted
+from starkiln.sources.scratch import small_table
 
 BROADCAST_BYTES_SETTING = "spark.starkiln.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -16,9 +17,8 @@ _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
-# Salting the thousand most frequent keys leaves no other key with more than a thousandth of the rows.
-_HOT_KEYS = 1000
-_SALTS = 256
+# A hot key is cut into pieces of a quarter of an average task, since several pieces may hash to the same task.
+_PIECES_PER_TASK = 4
 _HOT_KEY_SAMPLE = 0.01
 
 
@@ -53,37 +53,55 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, however skewed, to a ``table`` that has one or a few rows per key.
 
-    A table that fits is broadcast and the rows are not shuffled at all. Otherwise the most frequent keys of ``rows``
-    are salted over many tasks and only their table rows are copied. Both sides are read twice, so they should be
-    stored or cheap. Pass ``small`` where the table's size is already known.
+    A table that fits is broadcast and the rows are not shuffled at all. Otherwise each hot key of ``rows`` is
+    salted over as many tasks as its share calls for, and only its table rows are copied. Both sides are read twice, so
+    they should be stored or cheap. Pass ``small`` where the table's size is already known.
     """
     if fits_broadcast(table) if small is None else small:
         return _join(rows, F.broadcast(table), on, how, null_safe)
     # Equal keys must hash alike on both sides, also where one side has the wider type.
     key_types = rows.select(*on).union(table.select(*on)).dtypes
-    is_hot = _is_hot(rows, F.xxhash64(*(F.col(quoted(name)).cast(data_type) for name, data_type in key_types)))
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))))
+    key_hash = f"xxhash64({', '.join(f'cast({quoted(name)} AS {data_type})' for name, data_type in key_types)})"
+    hot = _hot_keys(rows, key_hash)
+    if not hot:
+        return _join(rows, table, on, how, null_safe)
+    pieces = F.broadcast(small_table(rows.sparkSession, hot, "_hash bigint, _pieces int"))
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(pieces, F.expr(f"{key_hash} = _hash"), "left").fillna(1, "_pieces")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_hash", "_pieces")
+
+    salted = with_salt(rows, "spark_partition_id() % _pieces")
+    copied = with_salt(table, "explode(sequence(0, _pieces - 1))")
     return _join(salted, copied, [*on, "_salt"], how, null_safe).drop("_salt")
 
 
-def rows_not_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not stored yet, with nulls equal. Keys are unique on both sides.
+def probe(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join new rows to a far larger stored table, with nulls equal. Keys are unique on both sides.
 
-    Where the new keys fit into a broadcast, the stored table is only scanned and never shuffled. ``rows`` is read
-    three times, so it should be stored or cached.
+    Where the new rows fit into a broadcast, the stored table is only scanned for their keys and never shuffled.
+    ``rows`` is read three times, so it should be stored.
     """
-    wanted, known = rows.select(*keys), stored.select(*keys)
+    wanted = rows.select(*keys)
     if fits_broadcast(wanted):
-        known = F.broadcast(_join(known, F.broadcast(wanted), keys, "left_semi", null_safe=True))
-    return _join(rows, known, keys, "left_anti", null_safe=True)
+        stored = _join(stored, F.broadcast(wanted), keys, "left_semi", null_safe=True)
+    return _join(rows, stored, keys, how, null_safe=True)
+
+
+def rows_not_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The new rows whose key is not stored yet."""
+    return probe(rows, stored.select(*keys), keys, "left_anti")
+
 
+def _hot_keys(rows: DataFrame, key_hash: str) -> list[tuple[int, int]]:
+    """The hashes of the keys that would overload a task, each with the number of pieces to cut it into.
 
-def _is_hot(rows: DataFrame, key_hash: Column) -> Column:
-    """The sample only decides which keys are spread. Every row is joined either way."""
-    counts = rows.select(key_hash.alias("key")).sample(_HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
-    hottest = counts.where("count > 1").orderBy(F.desc("count")).limit(_HOT_KEYS)
-    return key_hash.isin([row.key for row in hottest.collect()])
+    They are at most a few per task. The sample only decides how rows are spread; every row is joined either way.
+    """
+    all_pieces = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.selectExpr(f"{key_hash} AS key").sample(_HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
+    pieces = F.ceil(F.try_divide(F.col("count") * all_pieces, counts.agg(F.sum("count")).scalar()))
+    return counts.where("count > 1").select("key", pieces.alias("pieces")).where("pieces > 1").collect()
 
 
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:

@@ -71,12 +71,14 @@ class LinearModel:
     margin: Column
     group: str
     effects: DataFrame
+    label_range: tuple[float, float]
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the expected label, never null. A group that was not seen in training has no effect."""
+        """Add the expected label, never null or beyond the labels seen in training. An unseen group has no effect."""
         with_effect = lookup(rows, self.effects, [self.group])
-        margin = self.margin + F.coalesce("_effect", F.lit(0.0))
-        return with_effect.withColumn(name, _expected(self.family, margin)).drop("_effect")
+        expected = _expected(self.family, self.margin + F.coalesce("_effect", F.lit(0.0)))
+        lowest, highest = map(F.lit, self.label_range)
+        return with_effect.withColumn(name, F.greatest(lowest, F.least(highest, expected))).drop("_effect")
 
 
 def fit_linear_model(
@@ -102,7 +104,7 @@ def fit_linear_model(
     explained = training.select(group, target.alias("label"), _expected(family, margin).alias("expected"))
     weight, prior = ("expected * (1 - expected)", _PRIOR_ROWS / 4) if family == "binomial" else ("1", _PRIOR_ROWS)
     effects = explained.groupBy(group).agg(F.expr(f"sum(label - expected) / (sum({weight}) + {prior}D) AS _effect"))
-    return LinearModel(family, margin, group, materialize(effects))
+    return LinearModel(family, margin, group, materialize(effects), (lowest or 0.0, highest or 0.0))
 
 
 def area_under_roc(rows: DataFrame, label: str, probability: str) -> float | None:

@@ -1,34 +1,63 @@
-"""Merging new rows into a stored table.
+"""Merging new rows into a stored table, which need not exist yet.
 
 What a merge means is the caller's ``combine``, applied to stored and new rows together: keeping the first row of a key
-gives an upsert, and summing by key gives running totals.
+gives an upsert, and summing by key gives running totals. Rows that belong together must share their partition.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from starkiln.operators.cleaning import keep_first
+from starkiln.operators.joins import probe
 from starkiln.sources.layers import Draft
+from starkiln.sources.scratch import materialize
 
 Combine = Callable[[DataFrame], DataFrame]
 
+# Partitions up to this many times the size of the new rows are cheaper to rewrite than to search.
+_REWRITE_FACTOR = 4
 
-def partitions_of(rows: DataFrame, partition: Column) -> list[int]:
-    """The partitions, such as months, that the rows fall into."""
-    return [value for (value,) in rows.select(partition).distinct().collect()]
+
+def partition_sizes(rows: DataFrame, partition: Column) -> dict[int, int]:
+    """The partitions, such as months, that the rows fall into, with their numbers of rows."""
+    return dict(rows.groupBy(partition).count().collect())
 
 
 def merge_table(draft: Draft, table: str, rows: DataFrame, combine: Combine) -> None:
-    """Rewrite the whole table with the rows merged in. It need not exist yet."""
+    """Rewrite the whole table with the rows merged in."""
     draft.replace(table, combine(draft.read(table).unionByName(rows) if table in draft else rows))
 
 
-def merge_partitions(draft: Draft, table: str, rows: DataFrame, partition: Column, combine: Combine) -> DataFrame:
-    """Rewrite only the partitions that the rows fall into, and return those as they are now stored.
-
-    The cost follows the new rows rather than the table's whole history. Rows that ``combine`` brings together must
-    share their partition.
-    """
+def merge_partitions(draft: Draft, table: str, rows: DataFrame, partition: Column, combine: Combine) -> list[int]:
+    """Rewrite only the partitions that the rows fall into, and return which those are."""
     if table in draft:
-        rows = draft.read(table, partitions_of(rows, partition)).unionByName(rows)
+        rows = draft.read(table, partition_sizes(rows, partition)).unionByName(rows)
     return draft.replace_partitions(table, combine(rows), partition)
+
+
+def merge_first_rows(
+    draft: Draft, table: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], partition: Column
+) -> list[int]:
+    """Keep the first row of every key among stored and new rows, and return the partitions that the new ones touch.
+
+    The writing follows the size of the new rows. A small batch is looked up in the stored keys and its new keys are
+    appended; a partition is then rewritten only in the rare case that one of its rows loses its place.
+    """
+    first = partial(keep_first, keys=keys, order=order)
+    if table not in draft:
+        return draft.replace_partitions(table, first(rows), partition)
+    sizes = partition_sizes(rows, partition)
+    stored = draft.read(table, sizes)
+    if stored.count() <= _REWRITE_FACTOR * sum(sizes.values()):
+        return draft.replace_partitions(table, first(stored.unionByName(rows)), partition)
+
+    place = F.struct(*order)
+    compared = materialize(probe(materialize(first(rows)), stored.select(*keys, place.alias("_stored_place")), keys))
+    draft.append(table, compared.where("_stored_place IS NULL").drop("_stored_place"), partition)
+    earlier = compared.where(place < F.col("_stored_place")).drop("_stored_place")
+    if not earlier.isEmpty():
+        merge_partitions(draft, table, earlier, partition, first)
+    return list(sizes)

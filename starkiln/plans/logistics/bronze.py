@@ -22,6 +22,7 @@ from starkiln.operators.deliveries import (
 )
 from starkiln.plans.logistics.schema import BRONZE_COLUMNS, EVENT_LAYOUT, LANDING_LINES, Warehouse
 from starkiln.session import side_by_side
+from starkiln.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -56,6 +57,7 @@ def accepted_events(records: DataFrame, run_time: datetime | None = None) -> Dat
     )
 
 
+@scratch_scope()
 def load_bronze(
     lines: DataFrame, warehouse: Warehouse, run_time: datetime | None = None, source: str | None = None
 ) -> BronzeSummary:

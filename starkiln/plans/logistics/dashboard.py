@@ -18,7 +18,7 @@ from starkiln.plans.logistics.geography import map_grid
 from starkiln.plans.logistics.gold import ASSET, RELATIONSHIPS, star_columns, stored_star
 from starkiln.plans.logistics.schema import DASHBOARD_VIEWS, MISMATCH_FLAG, SHIPMENT_EVENTS, Warehouse
 from starkiln.plans.logistics.silver import convert_types, read_events
-from starkiln.sources.scratch import materialize
+from starkiln.sources.scratch import materialize, scratch_scope
 
 UTILIZATION_TARGET = 80.0
 
@@ -124,6 +124,7 @@ def cube(events: DataFrame) -> DataFrame:
     return m.evaluate_levels(events, [EVENTS, DELAYED_EVENTS, *MEANS], every_subset(list(VIEW_LISTS)), "grouped_by")
 
 
+@scratch_scope()
 def refresh_dashboard(warehouse: Warehouse, views: DataFrame | None = None) -> list[str]:
     """Recompute all panels from the stored star and publish them together. Returns the names of their tables."""
     star = warehouse.gold.current()

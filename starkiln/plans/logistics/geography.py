@@ -36,7 +36,7 @@ def map_grid(events: DataFrame) -> DataFrame:
 def operating_zones(events: DataFrame, zones: int = ZONES) -> DataFrame:
     """Cluster the positions by plain distance in degrees. Zones are numbered from south to north."""
     points = materialize(located(events).select("latitude", "longitude", "logistics_delay"))
-    centres = sorted(find_centres(points, "latitude", "longitude", zones, _SEED_CELL, _CENTRE_TOLERANCE))
+    centres = find_centres(points, "latitude", "longitude", zones, _SEED_CELL, _CENTRE_TOLERANCE)
     counts = points.groupBy(nearest_centre("latitude", "longitude", centres).alias("zone")).agg(
         F.count("*").alias("events"), F.count_if("logistics_delay").alias("delayed_events")
     )

@@ -27,7 +27,7 @@ from starkiln.plans.logistics.schema import (
 from starkiln.plans.logistics.silver import SILVER_EVENTS, read_events, write_unflagged_silver
 from starkiln.session import side_by_side
 from starkiln.sources.layers import Draft
-from starkiln.sources.scratch import materialize
+from starkiln.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -71,6 +71,7 @@ def load_gold(warehouse: Warehouse, on_written: Progress = log_progress) -> dict
     return row_counts
 
 
+@scratch_scope()
 def extend_star(draft: Draft, events: DataFrame, on_written: Progress = log_progress) -> dict[str, int]:
     """Add the events that the fact lacks and their new members, and return each table's row count.
 

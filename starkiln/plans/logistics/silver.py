@@ -35,7 +35,7 @@ from starkiln.plans.logistics.schema import (
 from starkiln.session import side_by_side
 from starkiln.sources.csv_files import write_report
 from starkiln.sources.layers import Draft
-from starkiln.sources.scratch import materialize
+from starkiln.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -119,6 +119,7 @@ def load_silver(warehouse: Warehouse) -> SilverSummary:
     return write_silver(bronze.read(BRONZE_EVENTS), warehouse, bronze.version)
 
 
+@scratch_scope()
 def write_silver(bronze: DataFrame, warehouse: Warehouse, source: str | None = None) -> SilverSummary:
     """Replace the silver table, outlier flags included, and its quality report. No count ever fails the run."""
     events = clean_events(bronze)
@@ -145,6 +146,7 @@ def write_unflagged_silver(bronze: DataFrame, warehouse: Warehouse) -> DataFrame
     return draft.read(SILVER_EVENTS)
 
 
+@scratch_scope()
 def merge_into_silver(bronze: DataFrame, warehouse: Warehouse, source: str | None = None) -> MergeSummary:
     """Add the events of later deliveries that silver does not hold yet, under the next ``load_no``.
 

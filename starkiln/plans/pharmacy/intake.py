@@ -1,23 +1,23 @@
 """Taking till lines into a layer exactly once, whichever delivery or batch brings their copies."""
 
 from collections.abc import Callable
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from starkiln.functions.dates import year_month
 from starkiln.operators.joins import rows_not_in
-from starkiln.operators.merging import partitions_of
+from starkiln.operators.merging import partition_sizes
 from starkiln.plans.pharmacy.sales import MasterData, accepted, rejected
 from starkiln.session import side_by_side
 from starkiln.sources.layers import Draft
-from starkiln.sources.scratch import staged
+from starkiln.sources.scratch import materialize, scratch_scope
 
 QUARANTINE = "rejected_lines"
 LEDGER = "loaded_lines"
 
 
+@scratch_scope()
 def take_in(draft: Draft, lines: DataFrame, master: MasterData, *consumers: Callable[[DataFrame], None]) -> None:
     """Hand the sales that the layer has not seen before to each consumer, and quarantine the new rejected lines.
 
@@ -25,14 +25,12 @@ def take_in(draft: Draft, lines: DataFrame, master: MasterData, *consumers: Call
     what the consumers write. Copies share their time of sale, so only the delivery's months of the ledger are read.
     """
     month = year_month("vendido_en")
-    with ExitStack() as stages:
-        checked = stages.enter_context(staged(master.check(lines)))
-        if LEDGER in draft:
-            seen = draft.read(LEDGER, partitions_of(checked, month))
-            checked = stages.enter_context(staged(rows_not_in(checked, seen, ["id_venta"])))
-        side_by_side(
-            lines.sparkSession,
-            partial(draft.append, LEDGER, checked.select("id_venta", "vendido_en"), month),
-            partial(draft.append, QUARANTINE, rejected(checked)),
-            *(partial(consume, accepted(checked)) for consume in consumers),
-        )
+    checked = materialize(master.check(lines))
+    if LEDGER in draft:
+        checked = materialize(rows_not_in(checked, draft.read(LEDGER, partition_sizes(checked, month)), ["id_venta"]))
+    side_by_side(
+        lines.sparkSession,
+        partial(draft.append, LEDGER, checked.select("id_venta", "vendido_en"), month),
+        partial(draft.append, QUARANTINE, rejected(checked)),
+        *(partial(consume, accepted(checked)) for consume in consumers),
+    )

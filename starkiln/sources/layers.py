@@ -131,11 +131,11 @@ class Draft(Snapshot):
         """Replace several tables, writing them side by side."""
         side_by_side(self.layer.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition: Column) -> DataFrame:
-        """Replace the partitions that occur in ``rows`` and keep all others. Returns the rows as they are stored."""
+    def replace_partitions(self, table: str, rows: DataFrame, partition: Column) -> list[int]:
+        """Replace the partitions that occur in ``rows``, keep all others, and return which were written."""
         stored, written = self._entry(table, rows)["folders"], self._write(table, rows, partition)
         stored.update(written)
-        return self.read(table, [int(name) for name in written])
+        return [int(name) for name in written]
 
     def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> None:
         """Add rows. Columns match by name, and those that only one side has are null in the other."""

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from starkiln.errors import JobError
 from starkiln.sources.files import SharedPath
 
+_scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new folder in the cluster's ``spark.checkpoint.dir``. It lasts until the application ends."""
@@ -33,23 +36,24 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a Parquet table in the shared folder, and go on from that table."""
-    return _store(rows, work_folder(rows.sparkSession, "stage"))
+    """Compute the rows once into a Parquet table in the shared folder, and go on from that table.
+
+    The table lasts until the enclosing :func:`scratch_scope` ends, or else the application.
+    """
+    spark = rows.sparkSession
+    folder = work_folder(spark, "stage")
+    if (scope := _scope.get(None)) is not None:
+        scope.callback(SharedPath(spark, folder).remove_temporary_folder)
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the table is removed after the block, so a stream does not pile them up."""
-    folder = work_folder(rows.sparkSession, "stage")
-    try:
-        yield _store(rows, folder)
-    finally:
-        SharedPath(rows.sparkSession, folder).remove_temporary_folder()
-
-
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that a block or decorated job materializes once it ends, so that they do not pile up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

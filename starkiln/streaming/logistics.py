@@ -6,17 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starkiln.functions.dates import hour_start, year_month
 from starkiln.operators.cleaning import keep_first
-from starkiln.operators.deliveries import Deliveries, find_headers, rejected_lines
+from starkiln.operators.deliveries import Deliveries, rejected_lines
 from starkiln.operators.measures import columns_read, evaluate
-from starkiln.operators.merging import merge_partitions, merge_table
+from starkiln.operators.merging import merge_first_rows, merge_table
 from starkiln.plans.logistics.bronze import BRONZE_EVENTS, QUARANTINE, accepted_events
 from starkiln.plans.logistics.dashboard import DELAYED_EVENTS, DELAYED_SHARE, EVENTS, MEAN_WAIT, TOTAL_AMOUNT
 from starkiln.plans.logistics.schema import EVENT_KEY, EVENT_LAYOUT, LOAD_ORDER
-from starkiln.plans.logistics.silver import SILVER_EVENTS, convert_types, deduplicate, flag_delay_rule
+from starkiln.plans.logistics.silver import SILVER_EVENTS, convert_types, flag_delay_rule
 from starkiln.session import side_by_side
 from starkiln.sources.landing import with_line_ids
 from starkiln.sources.layers import Draft, Layer
-from starkiln.sources.scratch import staged
+from starkiln.sources.scratch import materialize
 from starkiln.streaming.updates import keep_updated
 
 HOURLY_KPIS = "hourly_kpis"
@@ -42,13 +42,12 @@ def stream_bronze(lines: DataFrame, layer: Layer, every: str | None = None) -> S
     """Append CSV deliveries to bronze as they land, and quarantine their bad lines. A batch holds whole files."""
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        landed = with_line_ids(batch)
-        with staged(find_headers(landed)) as headers, staged(Deliveries(landed, headers).records(EVENT_LAYOUT)) as records:
-            side_by_side(
-                batch.sparkSession,
-                lambda: draft.append(BRONZE_EVENTS, accepted_events(records)),
-                lambda: draft.append(QUARANTINE, rejected_lines(records)),
-            )
+        records = materialize(Deliveries.of(with_line_ids(batch)).records(EVENT_LAYOUT))
+        side_by_side(
+            batch.sparkSession,
+            lambda: draft.append(BRONZE_EVENTS, accepted_events(records)),
+            lambda: draft.append(QUARANTINE, rejected_lines(records)),
+        )
 
     return keep_updated(lines, layer, append, every)
 
@@ -60,7 +59,7 @@ def stream_silver(bronze: DataFrame, layer: Layer, every: str | None = None) ->
     """
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        merge_partitions(draft, SILVER_EVENTS, batch, year_month("event_time"), deduplicate)
+        merge_first_rows(draft, SILVER_EVENTS, batch, EVENT_KEY, LOAD_ORDER, year_month("event_time"))
 
     return keep_updated(flag_delay_rule(convert_types(bronze)), layer, merge, every)
 
@@ -73,8 +72,8 @@ def stream_hourly_figures(bronze: DataFrame, layer: Layer, every: str | None = N
     """
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        events = merge_partitions(draft, COUNTED_EVENTS, batch, year_month("event_time"), deduplicate)
-        hours = events.withColumn("hour_start", hour_start("event_time"))
+        months = merge_first_rows(draft, COUNTED_EVENTS, batch, EVENT_KEY, LOAD_ORDER, year_month("event_time"))
+        hours = draft.read(COUNTED_EVENTS, months).withColumn("hour_start", hour_start("event_time"))
         figures = evaluate(hours, HOURLY_MEASURES, by=["hour_start", "traffic_status"])
         draft.replace_partitions(HOURLY_KPIS, figures, year_month("hour_start"))
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starkiln.errors import JobError
 from starkiln.sources.files import SharedPath
 from starkiln.sources.layers import Draft, Layer
+from starkiln.sources.scratch import scratch_scope
 
 _LAST_BATCH = "last_batch"
 
@@ -27,7 +28,7 @@ def keep_updated(
 
     def publish(batch: DataFrame, number: int) -> None:
         if number > layer.current().notes.get(_LAST_BATCH, -1):
-            with layer.update() as draft:
+            with scratch_scope(), layer.update() as draft:
                 apply(draft, batch)
                 draft.notes[_LAST_BATCH] = number
 

@@ -49,7 +49,7 @@ def test_a_lookup_that_cannot_broadcast_spreads_the_hot_key(spark, skewed, names
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         assert largest_task_share(skewed.join(names, "key", "left")) > 0.33
         joined = lookup(skewed, names, ["key"])
-        assert "Broadcast" not in physical_plan(joined)
+        assert "SortMergeJoin" in physical_plan(joined)
         assert largest_task_share(joined) < 0.12
 
 

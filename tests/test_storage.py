@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starkiln.errors import ConcurrentUpdateError, MissingInputError, SchemaError
-from starkiln.operators.merging import merge_partitions
+from starkiln.operators.merging import merge_first_rows, merge_partitions
+from starkiln.session import side_by_side
 from starkiln.sources.files import SharedPath
 from starkiln.sources.layers import Layer
-from starkiln.sources.scratch import materialize, staged
+from starkiln.sources.scratch import materialize, scratch_scope, small_table
 from tests.support import rows_of, settings
 
 
@@ -74,6 +75,23 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, layer):
     assert after.folders("tens", [2]) != before.folders("tens", [2])
 
 
+def test_a_small_batch_is_appended_unless_it_displaces_a_stored_row(spark, layer):
+    def merge(rows):
+        with layer.update() as draft:
+            batch = small_table(spark, rows, "key int, place int")
+            touched = merge_first_rows(draft, "firsts", batch, ["key"], ["place"], F.expr("coalesce(key DIV 100, 0)"))
+        return sorted(touched), draft
+
+    stored = [(key, 5) for key in (None, *range(0, 300, 2))]
+    _, before = merge(stored)
+    touched, after = merge([(1, 9), (1, 8), (2, 6), (None, 7), (100, 4), (101, 9)])
+    assert touched == [0, 1]
+    assert set(rows_of(after.read("firsts"))) == {*stored, (1, 8), (100, 4), (101, 9)} - {(100, 5)}
+    assert after.read("firsts").count() == len(stored) + 2
+    kept = [before.folders("firsts", [partition])[0] in after.folders("firsts") for partition in (0, 1, 2)]
+    assert kept == [True, False, True]
+
+
 def test_tables_can_be_queried_by_name(spark, layer):
     layer.current().register_views()
     assert spark.sql("SELECT count(*) FROM a JOIN b USING (id)").first() == (1,)
@@ -82,7 +100,8 @@ def test_tables_can_be_queried_by_name(spark, layer):
 def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-            with staged(spark.range(3)) as rows:
+            with scratch_scope():
+                (rows,) = side_by_side(spark, lambda: materialize(spark.range(3)))
                 assert rows.count() == 3 and len(list(tmp_path.iterdir())) == 1
             assert not list(tmp_path.iterdir())
             assert all(str(tmp_path) in path for path in materialize(spark.range(3)).inputFiles())
