@@ -15,6 +15,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_sql(text: str) -> str:
+    """The text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def as_column(column: ColumnOrName) -> Column:
     """Take a string as the exact name of a top-level column."""
     return F.col(quoted(column)) if isinstance(column, str) else column
@@ -30,11 +35,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True where at least one condition holds."""
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
 def first_label(conditions: Mapping[str, Column]) -> Column:
     """The key of the first condition that holds, or null."""
     return F.coalesce(*(F.when(condition, label) for label, condition in conditions.items()))

@@ -1,31 +1,28 @@
 """Numbers that may be missing, non-finite or still text."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starkiln.functions.columns import ColumnOrName, as_column
+from starkiln.functions.columns import ColumnOrName, as_column, quoted
 
 # Spark's casts also accept forms such as "1d", "0x1p3" and "Infinity", so text is matched before it is cast.
 _WHOLE_NUMBER = r"\A *+[+-]?+\d++ *+\z"
 _DECIMAL_LITERAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 
 
-def finite(column: ColumnOrName) -> Column:
+def finite(name: str) -> Column:
     """Null in place of NaN and the infinities. Spark would otherwise treat NaN as the largest number."""
-    number = as_column(column)
-    return F.when(F.abs(number) < math.inf, number)
+    return F.expr(f"if(abs(double({quoted(name)})) < double('Infinity'), {quoted(name)}, NULL)")
 
 
-def is_nonzero(column: ColumnOrName, if_missing: bool = True) -> Column:
+def is_nonzero(name: str, if_missing: bool = True) -> Column:
     """A numeric flag as a boolean that is never null: only zero is false."""
-    return F.coalesce(as_column(column).cast("boolean"), F.lit(if_missing))
+    return F.expr(f"coalesce(boolean({quoted(name)}), {if_missing})")
 
 
-def double_literal(number: float | None) -> Column:
-    """A constant of type double, also when it is null."""
-    return F.lit(number).cast("double")
+def double_sql(number: float | None) -> str:
+    """SQL for exactly this double, also when it is null or not finite."""
+    return "double(NULL)" if number is None else f"double('{float(number)!r}')"
 
 
 def parse_whole_number(column: ColumnOrName, data_type: str = "bigint") -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starkiln.functions.columns import ColumnOrName, as_column
+from starkiln.functions.columns import ColumnOrName, as_column, quoted
 
 # Unicode's White_Space characters and the separators U+001C to U+001F. Spark's own trim knows only U+0020.
 WHITE_SPACE = (
@@ -15,18 +15,17 @@ WHITE_SPACE = (
 )
 
 
-def strip(column: ColumnOrName) -> Column:
-    """The value as text without outer white space. Blank becomes empty and null stays null."""
-    text = as_column(column).cast("string")
+def strip(name: str) -> Column:
+    """The column as text without outer white space. Blank becomes empty and null stays null."""
+    text = f"string({quoted(name)})"
     # Trimming by a set of characters is slow, and text with visible ASCII at both ends does not need it.
-    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
-    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    is_bare = f"{text} BETWEEN '!' AND '~' AND substring({text}, -1) BETWEEN '!' AND '~'"
+    return F.expr(f"if({is_bare}, {text}, btrim({text}, '{WHITE_SPACE}'))")
 
 
-def has_text(column: ColumnOrName) -> Column:
-    """Whether the text is neither null nor empty. Never null."""
-    text = as_column(column)
-    return text.isNotNull() & (text != "")
+def has_text(name: str) -> Column:
+    """Whether the column is neither null nor empty. Never null."""
+    return F.expr(f"coalesce({quoted(name)} != '', false)")
 
 
 def recode(column: ColumnOrName, replacements: Mapping[str, str]) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.functions.columns import as_column, named
-from starkiln.functions.numbers import double_literal, finite
+from starkiln.functions.numbers import double_sql
 
 # Inputs count as linearly dependent where their correlation matrix is singular up to rounding.
 _SINGULAR_BELOW = 1e-12
@@ -30,9 +30,9 @@ def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
     moments = points.groupBy("a", "b").agg(
         F.count("x").alias("pair_count"),
         F.expr("min(x) < max(x) AND min(y) < max(y)").alias("both_vary"),
-        finite(F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))")).alias("r"),
+        F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))").alias("r"),
     )
-    correlation = "CASE WHEN both_vary AND r IS NOT NULL THEN if(a = b, 1D, greatest(-1D, least(1D, r))) END"
+    correlation = "CASE WHEN NOT both_vary OR isnan(r) THEN NULL WHEN a = b OR abs(r) > 1 THEN signum(r) ELSE r END"
     return moments.select(
         F.get(F.lit(names), F.col("a")).alias("column_a"),
         F.get(F.lit(names), F.col("b")).alias("column_b"),
@@ -49,7 +49,8 @@ def least_squares(rows: DataFrame, target: str, inputs: Sequence[str]) -> DataFr
     one the residuals, which would lose their digits if they were derived from the covariances of a close fit.
     """
     complete = rows.select(*(as_column(name).cast("double").alias(name) for name in (target, *inputs))).dropna()
-    intercept, *slopes = map(double_literal, _solve(complete, target, inputs) or [None] * (len(inputs) + 1))
+    solution = _solve(complete, target, inputs) or [None] * (len(inputs) + 1)
+    intercept, *slopes = (F.expr(double_sql(number)) for number in solution)
     actual = as_column(target)
     fitted = sum((slope * as_column(name) for slope, name in zip(slopes, inputs, strict=True)), intercept)
     mean_square = F.avg((actual - fitted) ** 2)

@@ -70,7 +70,7 @@ class Deliveries:
 
     @classmethod
     def of(cls, lines: DataFrame) -> "Deliveries":
-        return cls(lines, materialize(find_headers(lines)))
+        return cls(lines, materialize(_find_headers(lines)))
 
     def records(self, layout: Layout) -> DataFrame:
         """Every line of the CSV files with its ``outcome``, the layout's columns and ``extra_columns``.
@@ -81,12 +81,12 @@ class Deliveries:
         """
         return _typed(_split(self._with_header(**_places(layout))), layout)
 
-    def numbered_records(self, layout: Layout, name: str) -> DataFrame:
-        """Like :meth:`records`, stored, with the accepted lines numbered from 1 by file name and then in line order."""
+    def numbered_records(self, layout: Layout, name: str, start: int = 1) -> DataFrame:
+        """Like :meth:`records`, stored, with the accepted lines numbered by file name and then in line order."""
         # A range shuffle reads its input twice, once for a sample, so the costly parsing comes after it.
         lines = self._with_header(**_places(layout)).repartitionByRange(*_LINE_ORDER)
         records = _typed(_split(lines), layout).sortWithinPartitions(~is_accepted(), *_LINE_ORDER)
-        return number_in_place(records, name, only=is_accepted())
+        return number_in_place(records, name, start, only=is_accepted())
 
     def audit(self, layout: Layout) -> DataFrame:
         """One row per file: whether it is loaded, how its header differs from the layout, and its lines by outcome."""
@@ -131,7 +131,7 @@ class Deliveries:
         return lines.selectExpr("* EXCEPT (header_text)", "line_text = header_text OR trim(line_text) = '' AS is_skipped")
 
 
-def find_headers(lines: DataFrame) -> DataFrame:
+def _find_headers(lines: DataFrame) -> DataFrame:
     """One row per CSV file: ``file_name``, ``header_text`` and the array ``header``. A broken header is cut at commas."""
     first_lines = lines.where(is_csv()).groupBy("file_name").agg(F.min_by("line_text", "line_id").alias("header_text"))
     names = F.when(is_well_quoted("header_text"), F.transform(split_fields("header_text"), undouble))

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starkiln.functions.columns import as_column, quoted
+from starkiln.functions.columns import quoted
 from starkiln.functions.numbers import finite
 from starkiln.operators.joins import lookup, measure
 from starkiln.operators.quantiles import CELL_BY_PASS, count_cells, stack_values
@@ -49,7 +49,7 @@ def group_quantiles(
 def _by_sorting(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
-    lists = F.array(*(F.sort_array(F.collect_list(finite(as_column(name).cast("double")))) for name in columns))
+    lists = F.array(*(F.sort_array(F.collect_list(finite(name).cast("double"))) for name in columns))
     # Lists do not shrink by partial aggregation, so the plain rows are shuffled and each list is built once.
     groups = rows.repartition(*keys).groupBy(*keys).agg(lists.alias("lists"))
     found = _interpolate(probabilities, "size(v)", lambda rank: f"v[int({rank})]")

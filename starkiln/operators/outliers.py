@@ -1,25 +1,28 @@
 """The quartile fence rule: a value is an outlier if it lies over 1.5 interquartile ranges beyond a quartile."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.functions.columns import ColumnOrName, as_column
-from starkiln.functions.numbers import double_literal
+from starkiln.functions.columns import as_column, quoted
+from starkiln.functions.numbers import double_sql
 from starkiln.operators.group_quantiles import group_quantiles
 from starkiln.operators.joins import lookup
-from starkiln.operators.profiling import per_column
+from starkiln.operators.profiling import Figures, per_column
 from starkiln.operators.quantiles import ValueRanks, column_quantiles
 from starkiln.sources.scratch import materialize
 
 FENCE_FACTOR = 1.5
 QUARTILES = (0.25, 0.5, 0.75)
 
+Number = TypeVar("Number", float, Column)
 
-def fences(q1, q3):
-    """The lower and the upper fence, for quartiles that are both numbers or both columns."""
+
+def fences(q1: Number, q3: Number) -> tuple[Number, Number]:
+    """The lower and the upper fence."""
     reach = FENCE_FACTOR * (q3 - q1)
     return q1 - reach, q3 + reach
 
@@ -36,11 +39,15 @@ class Quartiles:
     def fences(self) -> tuple[float | None, float | None]:
         return (None, None) if self.q1 is None else fences(self.q1, self.q3)
 
-    def is_outlier(self, column: ColumnOrName) -> Column:
-        """Never null: a missing value is no outlier, and neither is one on a fence."""
-        lower, upper = map(double_literal, self.fences)
-        value = as_column(column)
-        return F.coalesce((value < lower) | (value > upper), F.lit(False))
+    def outlier_sql(self, name: str) -> str:
+        """A condition that is never null: a missing value is no outlier, and neither is one on a fence."""
+        lower, upper = map(double_sql, self.fences)
+        return f"coalesce({quoted(name)} < {lower} OR {quoted(name)} > {upper}, false)"
+
+
+def has_outlier(quartiles: Mapping[str, Quartiles]) -> Column:
+    """Whether a row is an outlier in any of the columns."""
+    return F.expr(" OR ".join(box.outlier_sql(name) for name, box in quartiles.items()))
 
 
 def exact_quartiles(rows: DataFrame, columns: Sequence[str]) -> dict[str, Quartiles]:
@@ -56,63 +63,61 @@ def estimated_quartiles(rows: DataFrame, columns: Sequence[str], rank_error: flo
 
 def flag_outliers(rows: DataFrame, quartiles: Mapping[str, Quartiles], prefix: str) -> DataFrame:
     """Add one flag per column, named ``prefix`` and the column's name. All rows stay."""
-    return rows.withColumns({prefix + name: box.is_outlier(name) for name, box in quartiles.items()})
+    return rows.withColumns({prefix + name: F.expr(box.outlier_sql(name)) for name, box in quartiles.items()})
 
 
 def fence_report(rows: DataFrame, quartiles: Mapping[str, Quartiles]) -> DataFrame:
     """One row per column: its quartiles and fences, and how many values lie beyond each fence."""
 
-    def figures(name: str, value: Column) -> dict[str, Column]:
+    def figures(name: str, value: str) -> Figures:
         box = quartiles[name]
-        lower, upper = map(double_literal, box.fences)
+        lower, upper = map(double_sql, box.fences)
         return {
-            "value_count": F.count(value),
-            "q1": double_literal(box.q1),
-            "q3": double_literal(box.q3),
+            "value_count": f"count({value})",
+            "q1": double_sql(box.q1),
+            "q3": double_sql(box.q3),
             "lower_fence": lower,
             "upper_fence": upper,
-            "low_outliers": F.count_if(value < lower),
-            "high_outliers": F.count_if(value > upper),
+            "low_outliers": f"count_if({value} < {lower})",
+            "high_outliers": f"count_if({value} > {upper})",
         }
 
-    return per_column(rows, list(quartiles), figures)
+    return per_column(rows, quartiles, figures)
 
 
 def box_plots(rows: DataFrame, quartiles: Mapping[str, Quartiles]) -> DataFrame:
     """One row per column with what a box plot draws. A whisker ends at the furthest value inside its fence."""
 
-    def figures(name: str, value: Column) -> dict[str, Column]:
-        box = quartiles[name]
-        q1, median, q3 = map(double_literal, (box.q1, box.median, box.q3))
-        is_outlier = box.is_outlier(value)
-        inlier = F.when(~is_outlier, value)
+    def figures(name: str, value: str) -> Figures:
+        q1, median, q3 = map(double_sql, astuple(quartiles[name]))
+        is_outlier = quartiles[name].outlier_sql(name)
         return {
             "q1": q1,
             "median": median,
             "q3": q3,
-            "whisker_low": F.least(F.min(inlier), q1),
-            "whisker_high": F.greatest(F.max(inlier), q3),
-            "outlier_count": F.count_if(is_outlier),
+            "whisker_low": f"least({q1}, min({value}) FILTER (WHERE NOT {is_outlier}))",
+            "whisker_high": f"greatest({q3}, max({value}) FILTER (WHERE NOT {is_outlier}))",
+            "outlier_count": f"count_if({is_outlier})",
         }
 
-    return per_column(rows, list(quartiles), figures)
+    return per_column(rows, quartiles, figures)
 
 
 def impact_report(rows: DataFrame, quartiles: Mapping[str, Quartiles]) -> DataFrame:
     """One row per column: count, mean and sample deviation with and without that column's outliers."""
 
-    def figures(name: str, value: Column) -> dict[str, Column]:
-        inlier = F.when(~quartiles[name].is_outlier(value), value)
+    def figures(name: str, value: str) -> Figures:
+        inlier = f"if({quartiles[name].outlier_sql(name)}, NULL, {value})"
         return {
-            "value_count": F.count(value),
-            "mean_all": F.avg(value),
-            "std_all": F.stddev_samp(value),
-            "inlier_count": F.count(inlier),
-            "mean_inliers": F.avg(inlier),
-            "std_inliers": F.stddev_samp(inlier),
+            "value_count": f"count({value})",
+            "mean_all": f"avg({value})",
+            "std_all": f"stddev_samp({value})",
+            "inlier_count": f"count({inlier})",
+            "mean_inliers": f"avg({inlier})",
+            "std_inliers": f"stddev_samp({inlier})",
         }
 
-    return per_column(rows, list(quartiles), figures)
+    return per_column(rows, quartiles, figures)
 
 
 def outliers_within_groups(
@@ -156,16 +161,16 @@ def trim_until_stable(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
                 rounds[name] += 1
     extremes = ranks.quantiles(kept, (0, 1))
 
-    def figures(name: str, value: Column) -> dict[str, Column]:
-        lower, upper = map(double_literal, limits[name])
-        is_kept = value.between(*map(double_literal, extremes[name]))
+    def figures(name: str, value: str) -> Figures:
+        lower, upper, smallest, largest = map(double_sql, (*limits[name], *extremes[name]))
+        is_kept = f"{value} BETWEEN {smallest} AND {largest}"
         return {
-            "rounds": F.lit(rounds[name]),
-            "kept_count": F.count_if(is_kept),
-            "removed_count": F.count_if(~is_kept),
+            "rounds": str(rounds[name]),
+            "kept_count": f"count_if({is_kept})",
+            "removed_count": f"count({value}) - count_if({is_kept})",
             "lower_fence": lower,
             "upper_fence": upper,
-            "mean_kept": F.avg(F.when(is_kept, value)),
+            "mean_kept": f"avg({value}) FILTER (WHERE {is_kept})",
         }
 
     return per_column(rows, columns, figures)

@@ -1,44 +1,49 @@
 """A first look at any table. NaN is an ordinary value to Spark, so pass the table through ``null_non_finite``."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from starkiln.functions.columns import ColumnOrName, as_column, named
-from starkiln.functions.numbers import double_literal
+from starkiln.functions.columns import ColumnOrName, as_column, named, quoted, text_sql
+from starkiln.functions.numbers import double_sql
 from starkiln.operators.quantiles import column_quantiles
 from starkiln.sources.scratch import small_table
 
+# SQL expressions by the name of the column that each gives.
+Figures = dict[str, str]
 
-def per_column(
-    rows: DataFrame, columns: Sequence[str], figures: Callable[[str, Column], Mapping[str, Column]]
-) -> DataFrame:
-    """One row per column: ``column_name`` and the aggregates that ``figures(name, column)`` gives.
 
-    All columns share one scan, and an empty table still gives every row.
+def aggregate_lines(rows: DataFrame, lines: Iterable[Figures]) -> DataFrame:
+    """One row per entry of ``lines``, each of which gives SQL aggregates or constants by column name.
+
+    All lines share one scan, and an empty table still gives every one of them.
     """
-    lines = [F.struct(F.lit(name).alias("column_name"), *named(figures(name, as_column(name)))) for name in columns]
-    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    structs = (", ".join(f"{sql} AS {quoted(name)}" for name, sql in line.items()) for line in lines)
+    together = ", ".join(f"struct({fields})" for fields in structs)
+    return rows.agg(F.expr(f"array({together}) AS lines")).selectExpr("inline(lines)")
+
+
+def per_column(rows: DataFrame, columns: Iterable[str], figures: Callable[[str, str], Figures]) -> DataFrame:
+    """One row per column: ``column_name`` and what ``figures`` gives for that name and its SQL identifier."""
+    return aggregate_lines(rows, ({"column_name": text_sql(name), **figures(name, quoted(name))} for name in columns))
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Each column's position, type and numbers of present and missing values."""
-    types = dict(rows.dtypes)
-    names = list(types)
-
-    def figures(name: str, value: Column) -> dict[str, Column]:
-        return {
-            "column_no": F.lit(names.index(name) + 1),
-            "data_type": F.lit(types[name]),
-            "row_count": F.count("*"),
-            "non_null_count": F.count(value),
+    lines = (
+        {
+            "column_no": str(number),
+            "column_name": text_sql(name),
+            "data_type": text_sql(data_type),
+            "row_count": "count(*)",
+            "non_null_count": f"count({quoted(name)})",
+            "null_count": f"count(*) - count({quoted(name)})",
         }
-
-    return per_column(rows, names, figures).selectExpr(
-        "column_no", "* EXCEPT (column_no)", "row_count - non_null_count AS null_count"
+        for number, (name, data_type) in enumerate(rows.dtypes, start=1)
     )
+    return aggregate_lines(rows, lines)
 
 
 def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -51,18 +56,17 @@ def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
     return per_column(rows, columns, lambda name, value: summary_figures(value, *quartiles[name]))
 
 
-def summary_figures(column: Column, q1: float | None, median: float | None, q3: float | None) -> dict[str, Column]:
+def summary_figures(value: str, q1: float | None, median: float | None, q3: float | None) -> Figures:
     """The aggregates of :func:`describe` for one column whose quartiles are known."""
-    value = column.cast("double")
     return {
-        "value_count": F.count(value),
-        "mean": F.avg(value),
-        "std": F.stddev_samp(value),
-        "min_value": F.min(value),
-        "q1": double_literal(q1),
-        "median": double_literal(median),
-        "q3": double_literal(q3),
-        "max_value": F.max(value),
+        "value_count": f"count({value})",
+        "mean": f"avg(double({value}))",
+        "std": f"stddev_samp({value})",
+        "min_value": f"double(min({value}))",
+        "q1": double_sql(q1),
+        "median": double_sql(median),
+        "q3": double_sql(q3),
+        "max_value": f"double(max({value}))",
     }
 
 

@@ -1,13 +1,13 @@
 """Estimates from mergeable sketches: one scan, with a fixed amount of state per column."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.functions.columns import ColumnOrName, as_column, quoted
-from starkiln.operators.profiling import per_column
+from starkiln.functions.columns import quoted
+from starkiln.operators.profiling import Figures, per_column
 
 # 2^14 registers give a standard error of 0.8%.
 _LOG_REGISTERS = 14
@@ -17,25 +17,26 @@ _MERGE_GROUPS = 256
 _TRACKED_PER_FREQUENT_VALUE = 20
 
 
-def distinct_sketch(column: ColumnOrName) -> Column:
-    """Aggregate: a HyperLogLog sketch of the non-null values, of any type."""
-    value = as_column(column)
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _LOG_REGISTERS)
+def distinct_sketch_sql(name: str) -> str:
+    """An aggregate: the HyperLogLog sketch of a column's non-null values, of any type."""
+    return f"hll_sketch_agg(nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL), {_LOG_REGISTERS})"
 
 
-def distinct_estimate(sketches: ColumnOrName) -> Column:
-    """Aggregate: the number of distinct values in all the sketches together."""
-    return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+def distinct_estimate_sql(sketches: str) -> str:
+    """An aggregate: the number of distinct values in all the sketches together."""
+    return f"hll_sketch_estimate(hll_union_agg({sketches}))"
 
 
 def estimate_cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column with its exact ``non_null_count`` and its ``distinct_estimate``."""
-    partial = _merge_groups(rows).agg(*(_with_count(name, distinct_sketch(name)) for name in columns))
-    return per_column(
-        partial,
-        columns,
-        lambda name, part: {"non_null_count": _total(part), "distinct_estimate": distinct_estimate(part["sketch"])},
-    )
+
+    def figures(name: str, part: str) -> Figures:
+        return {
+            "non_null_count": f"coalesce(sum({part}.value_count), 0)",
+            "distinct_estimate": distinct_estimate_sql(f"{part}.sketch"),
+        }
+
+    return per_column(_partial_sketches(rows, columns, distinct_sketch_sql), columns, figures)
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -45,28 +46,24 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     """
     tracked = math.ceil(_TRACKED_PER_FREQUENT_VALUE / share)
 
-    def sketch(name: str) -> Column:
-        value = quoted(name)
-        return F.expr(f"approx_top_k_accumulate(string({value}), {tracked}) FILTER (WHERE {value} IS NOT NULL)")
-
-    partial = _merge_groups(rows).agg(*(_with_count(name, sketch(name)) for name in columns))
-    # Merging by group, since Spark fails to combine zero sketches, as an ungrouped task without input would have to.
-    parts = partial.unpivot([], [as_column(name) for name in columns], "column_name", "part").groupBy("column_name")
-    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(part.sketch, {tracked}), {math.ceil(2 / share)})")
-    merged = parts.agg(_total(F.col("part")).alias("value_count"), top.alias("top"))
-    candidates = merged.select("column_name", "value_count", F.inline("top"))
-    return candidates.where(F.col("count") >= 0.75 * share * F.col("value_count")).selectExpr(
-        "column_name", "item AS frequent_value", "count AS count_estimate"
+    def sketch_sql(name: str) -> str:
+        return f"approx_top_k_accumulate(string({quoted(name)}), {tracked}) FILTER (WHERE {quoted(name)} IS NOT NULL)"
+
+    parts = _partial_sketches(rows, columns, sketch_sql).unpivot([], list(map(quoted, columns)), "column_name", "part")
+    top = f"approx_top_k_estimate(approx_top_k_combine(part.sketch, {tracked}), {math.ceil(2 / share)}) AS top"
+    # The merge is grouped, because Spark fails where an ungrouped task has no sketch at all to combine.
+    merged = parts.groupBy("column_name").agg(F.expr("sum(part.value_count) AS value_count"), F.expr(top))
+    return (
+        merged.selectExpr("column_name", "value_count", "inline(top)")
+        .where(F.col("count") >= 0.75 * share * F.col("value_count"))
+        .selectExpr("column_name", "item AS frequent_value", "count AS count_estimate")
     )
 
 
-def _merge_groups(rows: DataFrame) -> GroupedData:
-    return rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
-
-
-def _with_count(name: str, sketch: Column) -> Column:
-    return F.struct(F.count(as_column(name)).alias("count"), sketch.alias("sketch")).alias(name)
-
-
-def _total(part: Column) -> Column:
-    return F.coalesce(F.sum(part["count"]), F.lit(0))
+def _partial_sketches(rows: DataFrame, columns: Sequence[str], sketch_sql: Callable[[str], str]) -> DataFrame:
+    """One row per merge group, with each column's ``value_count`` and ``sketch`` in a struct of its name."""
+    parts = (
+        F.expr(f"struct(count({quoted(name)}) AS value_count, {sketch_sql(name)} AS sketch) AS {quoted(name)}")
+        for name in columns
+    )
+    return rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group").agg(*parts)

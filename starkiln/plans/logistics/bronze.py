@@ -22,6 +22,7 @@ from starkiln.operators.deliveries import (
 )
 from starkiln.plans.logistics.schema import BRONZE_COLUMNS, EVENT_LAYOUT, LANDING_LINES, Warehouse
 from starkiln.session import side_by_side
+from starkiln.sources.layers import Draft
 from starkiln.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
@@ -46,40 +47,42 @@ def first_delivery(lines: DataFrame, location: str) -> DataFrame:
     return lines.where(F.col("file_name") == name)
 
 
-def accepted_events(records: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """The accepted ones among parsed lines, stamped with their file and one UTC time for the whole run."""
-    stamp = (run_time or datetime.now(UTC)).astimezone(UTC).isoformat(timespec="microseconds")
-    return records.where(is_accepted()).selectExpr(
-        f"* EXCEPT (line_id, file_name, line_text, outcome, {EXTRA_COLUMNS})",
-        "file_name AS source_file",
-        f"'{stamp}' AS ingested_at",
-        EXTRA_COLUMNS,
-    )
-
-
-@scratch_scope()
 def load_bronze(
     lines: DataFrame, warehouse: Warehouse, run_time: datetime | None = None, source: str | None = None
 ) -> BronzeSummary:
     """Replace the bronze table and its quarantine with the CSV files among ``lines``.
 
-    ``row_id`` counts the accepted lines from 1, by file name and then in line order. ``source`` identifies the input,
-    so that a later refresh can tell that this layer is up to date.
+    ``source`` identifies the input, so that a later refresh can tell that this layer is up to date.
     """
-    records = Deliveries.of(lines).numbered_records(EVENT_LAYOUT, "row_id")
-    figures = F.min("file_name"), F.max("file_name"), F.count_if(is_accepted()), F.count_if(is_rejected())
     with warehouse.bronze.update() as draft:
+        draft.start_over()
         draft.notes["source"] = source
-        summary, *_ = side_by_side(
-            warehouse.spark,
-            lambda: BronzeSummary(*records.agg(*figures).first()),
-            lambda: draft.replace(BRONZE_EVENTS, accepted_events(records, run_time)),
-            lambda: draft.replace(QUARANTINE, rejected_lines(records)),
-        )
+        return append_deliveries(draft, lines, run_time)
+
+
+@scratch_scope()
+def append_deliveries(draft: Draft, lines: DataFrame, run_time: datetime | None = None) -> BronzeSummary:
+    """Add CSV files to a bronze layer. ``row_id`` goes on without gaps, by file name and then in line order."""
+    stored_rows = draft.notes.get("rows", 0)
+    records = Deliveries.of(lines).numbered_records(EVENT_LAYOUT, "row_id", stored_rows + 1)
+    figures = F.min("file_name"), F.max("file_name"), F.count_if(is_accepted()), F.count_if(is_rejected())
+    summary, *_ = side_by_side(
+        lines.sparkSession,
+        lambda: BronzeSummary(*records.agg(*figures).first()),
+        lambda: draft.append(BRONZE_EVENTS, _accepted_events(records, run_time or datetime.now(UTC))),
+        lambda: draft.append(QUARANTINE, rejected_lines(records)),
+    )
+    draft.notes["rows"] = stored_rows + summary.rows_ingested
     log.info("%s", summary)
     return summary
 
 
+def _accepted_events(records: DataFrame, run_time: datetime) -> DataFrame:
+    stamp = run_time.astimezone(UTC).isoformat(timespec="microseconds")
+    lineage = {"source_file": F.col("file_name"), "ingested_at": F.lit(stamp)}
+    return records.where(is_accepted()).withColumns(lineage).select(*BRONZE_COLUMNS, EXTRA_COLUMNS)
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the first CSV delivery into bronze and return the stored rows."""
     warehouse = Warehouse.temporary(spark)

@@ -14,9 +14,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkiln.functions.columns import any_of
+from starkiln.functions.numbers import double_sql
 from starkiln.operators.joins import lookup
-from starkiln.operators.outliers import Quartiles, exact_quartiles
+from starkiln.operators.outliers import Quartiles, exact_quartiles, has_outlier
 from starkiln.operators.quantiles import stack_values
 from starkiln.plans.logistics.schema import METRICS
 from starkiln.plans.logistics.silver import read_events
@@ -50,7 +50,7 @@ def score_outliers(events: DataFrame) -> DataFrame:
     """
     events = materialize(events.select(*_IDENTIFIERS, *METRICS))
     quartiles = exact_quartiles(events, METRICS)
-    is_flagged = any_of(box.is_outlier(name) for name, box in quartiles.items())
+    is_flagged = has_outlier(quartiles)
     (scores, weights), repeats = side_by_side(
         events.sparkSession,
         lambda: _mutual_regressions(events.where(~is_flagged)),
@@ -86,8 +86,7 @@ def score_outliers(events: DataFrame) -> DataFrame:
 
 def _of_metric(numbers: Iterable[float | None]) -> Column:
     """Of one number per metric, the one for the row's ``column_no``."""
-    literals = ", ".join("NULL" if number is None else f"double('{number}')" for number in numbers)
-    return F.expr(f"double(array({literals})[column_no])")
+    return F.expr(f"array({', '.join(map(double_sql, numbers))})[column_no]")
 
 
 def _mutual_regressions(ordinary: DataFrame) -> tuple[list[str], np.ndarray]:

@@ -59,14 +59,14 @@ def load_gold(warehouse: Warehouse, on_written: Progress = log_progress) -> dict
     """
     silver = warehouse.silver.current()
     events = silver.read(SILVER_EVENTS)
+    build = silver.notes.get("build")
     with warehouse.gold.update() as draft:
-        if draft.notes.get("silver_build") == silver.notes["build"]:
+        if build and build == draft.notes.get("silver_build"):
             events = events.where(F.col("load_no") > draft.notes["silver_loads"])
         else:
             draft.start_over()
         row_counts = extend_star(draft, events, on_written)
-        draft.notes["source"] = silver.version
-        draft.notes.update(silver_build=silver.notes["build"], silver_loads=silver.notes["loads"])
+        draft.notes.update(source=silver.version, silver_build=build, silver_loads=silver.notes.get("loads"))
     log.info("Gold row counts: %s", row_counts)
     return row_counts
 

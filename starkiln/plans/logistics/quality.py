@@ -5,12 +5,12 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkiln.functions.columns import any_of
 from starkiln.operators.correlation import correlations
 from starkiln.operators.joins import lookup
 from starkiln.operators.outliers import (
     exact_quartiles,
     fence_report,
+    has_outlier,
     impact_report,
     outliers_within_groups,
     trim_until_stable,
@@ -54,11 +54,10 @@ def duplicate_conflicts(bronze: DataFrame) -> DataFrame:
 def audit_by_file(bronze: DataFrame) -> DataFrame:
     """Rows and quality findings by the file that brought them. Duplicates and fences are those of the whole table."""
     events = materialize(clean_events(bronze).select("source_file", "event_time", MISMATCH_FLAG, *METRICS))
-    has_outlier = any_of(box.is_outlier(name) for name, box in exact_quartiles(events, METRICS).items())
     kept = events.groupBy("source_file").agg(
         F.count("*").alias("silver_rows"),
         F.count_if(MISMATCH_FLAG).alias("mismatch_rows"),
-        F.count_if(has_outlier).alias("outlier_rows"),
+        F.count_if(has_outlier(exact_quartiles(events, METRICS))).alias("outlier_rows"),
         F.min("event_time").alias("first_event"),
         F.max("event_time").alias("last_event"),
     )

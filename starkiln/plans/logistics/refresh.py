@@ -35,16 +35,24 @@ def refresh(
     existing silver table and extends the star, instead of replacing both.
     """
     done = []
-    if not _is_made_from(warehouse.bronze, source):
-        load_bronze(lines, warehouse, source=source)
-        done.append("bronze")
-    bronze = warehouse.bronze.current()
-    if not _is_made_from(warehouse.silver, bronze.version):
+
+    def update_silver() -> None:
+        bronze = warehouse.bronze.current()
+        if not bronze or _is_made_from(warehouse.silver, bronze.version):
+            return
         if incremental and SILVER_EVENTS in warehouse.silver.current():
             merge_into_silver(bronze.read(BRONZE_EVENTS), warehouse, bronze.version)
         else:
             load_silver(warehouse)
         done.append("silver")
+
+    if incremental:
+        # A stopped run may have left deliveries in bronze that silver never got, and bronze is about to be replaced.
+        update_silver()
+    if not _is_made_from(warehouse.bronze, source):
+        load_bronze(lines, warehouse, source=source)
+        done.append("bronze")
+    update_silver()
     if not _is_made_from(warehouse.gold, warehouse.silver.current().version):
         load_gold(warehouse, on_written)
         done.append("gold")

@@ -15,7 +15,9 @@ from starkiln.functions.numbers import is_nonzero
 from starkiln.functions.text import has_text, strip
 from starkiln.operators.cleaning import keep_first, null_non_finite, present_columns, require_columns
 from starkiln.operators.joins import rows_not_in
+from starkiln.operators.merging import merge_table
 from starkiln.operators.outliers import Quartiles, exact_quartiles, flag_outliers
+from starkiln.operators.profiling import aggregate_lines
 from starkiln.plans.logistics.bronze import BRONZE_EVENTS, load_bronze
 from starkiln.plans.logistics.schema import (
     BRONZE_COLUMNS,
@@ -106,11 +108,11 @@ def quality_report(silver: DataFrame, bronze_rows: int) -> DataFrame:
         checks[f"nulls_{HEADER_NAMES[column]}"] = f"count_if({column} IS NULL)"
         if column in METRICS:
             checks[f"outliers_{HEADER_NAMES[column]}"] = f"count_if({OUTLIER_PREFIX}{column})"
-    lines = ", ".join(
-        f"struct({number} AS check_no, '{name}' AS check_name, {count} AS check_count)"
+    lines = (
+        {"check_no": str(number), "check_name": f"'{name}'", "check_count": count}
         for number, (name, count) in enumerate(checks.items(), start=1)
     )
-    return silver.selectExpr(f"array({lines}) AS lines").selectExpr("inline(lines)")
+    return aggregate_lines(silver, lines)
 
 
 def load_silver(warehouse: Warehouse) -> SilverSummary:
@@ -151,7 +153,7 @@ def merge_into_silver(bronze: DataFrame, warehouse: Warehouse, source: str | Non
     """Add the events of later deliveries that silver does not hold yet, under the next ``load_no``.
 
     A stored row was loaded first and so always wins, which makes the merge an append: no stored file is rewritten.
-    New rows get ids beyond the stored ones, and are flagged by the fences of the last full build.
+    New rows get ids beyond the stored ones, are flagged by the fences of the last full build, and add to its report.
     """
     with warehouse.silver.update() as draft:
         stored = draft.read(SILVER_EVENTS)
@@ -166,7 +168,11 @@ def merge_into_silver(bronze: DataFrame, warehouse: Warehouse, source: str | Non
         new = flag_outliers(rows_not_in(incoming, stored, EVENT_KEY), quartiles, OUTLIER_PREFIX)
         draft.append(SILVER_EVENTS, new.withColumns({"row_id": new.row_id + last_row_id, "load_no": F.lit(load_no)}))
         draft.notes.update(source=source, loads=load_no)
-    inserted = draft.read(SILVER_EVENTS).where(F.col("load_no") == load_no).count()
+        added = draft.read(SILVER_EVENTS).where(F.col("load_no") == load_no)
+        if QUALITY_REPORT in draft:
+            merge_table(draft, QUALITY_REPORT, quality_report(added, bronze_rows), _add_up_checks)
+            _export_report(draft, warehouse)
+    inserted = added.count()
     summary = MergeSummary(load_no, inserted, bronze_rows - inserted)
     log.info("%s", summary)
     return summary
@@ -179,6 +185,10 @@ def _start_table(draft: Draft, silver: DataFrame, source: str | None, quartiles:
     draft.notes.update(source=source, build=draft.version, loads=1, quartiles=fences)
 
 
+def _add_up_checks(reports: DataFrame) -> DataFrame:
+    return reports.groupBy("check_no", "check_name").agg(F.sum("check_count").alias("check_count"))
+
+
 def _export_report(draft: Draft, warehouse: Warehouse) -> dict[str, int]:
     counts = {name: count for _, name, count in sorted(draft.read(QUALITY_REPORT).collect())}
     write_report(warehouse.spark, warehouse.quality_report_file, ("check", "count"), counts.items())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starkiln.functions.columns import named
 from starkiln.operators.joins import lookup
 from starkiln.operators.rollups import Levels, totals_by_level
-from starkiln.operators.sketches import distinct_estimate, distinct_sketch
+from starkiln.operators.sketches import distinct_estimate_sql, distinct_sketch_sql
 from starkiln.plans.pharmacy.sales import BRANCH_TEXTS, BRANCHES, PRODUCTS, read_sales, sales_totals
 from starkiln.plans.pharmacy.warehouse import BRANCH_DIMENSION, FACT, PRODUCT_DIMENSION, read_flat
 from starkiln.sources.layers import Snapshot
@@ -74,9 +74,9 @@ def place_totals(sales: DataFrame, branches: DataFrame) -> DataFrame:
 def customer_estimates(sales: DataFrame) -> DataFrame:
     """Distinct customers per branch and period. The counts do not add up, but their monthly sketches do."""
     monthly = sales.groupBy("id_sucursal", *_MONTH).agg(
-        F.count("*").alias("line_count"), distinct_sketch("id_cliente").alias("customers")
+        F.count("*").alias("line_count"), F.expr(distinct_sketch_sql("id_cliente")).alias("customers")
     )
-    figures = {"line_count": F.sum("line_count"), "customer_estimate": distinct_estimate("customers")}
+    figures = {"line_count": F.sum("line_count"), "customer_estimate": F.expr(distinct_estimate_sql("customers"))}
     return totals_by_level(monthly, _BRANCH_LEVELS, figures)
 
 

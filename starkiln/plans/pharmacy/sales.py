@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starkiln.functions.columns import first_label
 from starkiln.operators.joins import fits_broadcast, lookup
+from starkiln.operators.profiling import aggregate_lines
 from starkiln.session import side_by_side
 from starkiln.sources.tables import SourceTable
 
@@ -128,12 +129,11 @@ def _length_rules(columns: Sequence[str]) -> dict[tuple[str, str], str]:
 
 
 def _violations(source: SourceTable, rows: DataFrame, rules: Mapping[tuple[str, str], str]) -> DataFrame:
-    findings = ", ".join(
-        f"struct('{column}' AS column_name, '{rule}' AS rule_name, {count} AS violations)"
+    lines = (
+        {"table_name": f"'{source.name}'", "column_name": f"'{column}'", "rule_name": f"'{rule}'", "violations": count}
         for (column, rule), count in rules.items()
     )
-    counted = rows.selectExpr(f"array({findings}) AS findings")
-    return counted.selectExpr(f"'{source.name}' AS table_name", "inline(findings)")
+    return aggregate_lines(rows, lines)
 
 
 def pharmacy_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:

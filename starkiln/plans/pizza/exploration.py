@@ -1,7 +1,6 @@
 """Exploring the till export. Every row counts as it came, copies and bad dates included, unless said otherwise."""
 
 import logging
-from collections.abc import Mapping
 from functools import reduce
 from itertools import product
 
@@ -12,7 +11,7 @@ from starkiln.functions.dates import weekday_name
 from starkiln.functions.text import recode
 from starkiln.operators import profiling
 from starkiln.operators.correlation import correlations, least_squares
-from starkiln.operators.outliers import box_plots, exact_quartiles
+from starkiln.operators.outliers import box_plots, exact_quartiles, has_outlier
 from starkiln.plans.pizza.export import SIZE_NAMES, read_lines, repair, spell_out_sizes
 
 log = logging.getLogger(__name__)
@@ -25,21 +24,21 @@ _REPORT_ITEMS = {"value_count": "count", "min_value": "min", "max_value": "max"}
 
 def eda_report(lines: DataFrame) -> DataFrame:
     """The whole exploration as one table of ``section``, ``item`` and ``figure``."""
-    sections: dict[str, Mapping[str, Column]] = {
-        "overview": {"rows": F.count("*"), "columns": F.lit(len(lines.columns))},
-        "nulls": {name: F.count_if(F.isnull(name)) for name in lines.columns},
+    sections = {
+        "overview": {"rows": "count(*)", "columns": str(len(lines.columns))},
+        "nulls": {name: f"count_if({name} IS NULL)" for name in lines.columns},
     }
     for price, box in exact_quartiles(lines, PRICES).items():
-        summary = profiling.summary_figures(F.col(price), box.q1, box.median, box.q3)
-        summary["outliers"] = F.count_if(box.is_outlier(price))
+        summary = profiling.summary_figures(price, box.q1, box.median, box.q3)
+        summary["outliers"] = f"count_if({box.outlier_sql(price)})"
         sections[price] = {_REPORT_ITEMS.get(name, name): figure for name, figure in summary.items()}
-    entries = [
-        F.struct(F.lit(section).alias("section"), F.lit(item).alias("item"), figure.cast("double").alias("figure"))
+    entries = (
+        {"section": f"'{section}'", "item": f"'{item}'", "figure": f"double({figure})"}
         for section, figures in sections.items()
         for item, figure in figures.items()
-    ]
+    )
     parts = [
-        lines.agg(F.array(*entries).alias("entries")).select(F.inline("entries")),
+        profiling.aggregate_lines(lines, entries),
         profiling.duplicate_rows(lines).selectExpr("'overview'", "'duplicate_rows'", "coalesce(sum(extra_copies), 0)"),
         correlations(lines, [(factor, "total_price") for factor in PRICE_FACTORS]).selectExpr(
             "'correlation'", "column_a", "correlation"
@@ -53,7 +52,7 @@ def eda_report(lines: DataFrame) -> DataFrame:
 
 def is_price_outlier(lines: DataFrame) -> Column:
     """Whether a line's total lies outside the quartile fences of all totals."""
-    return exact_quartiles(lines, ["total_price"])["total_price"].is_outlier("total_price")
+    return has_outlier(exact_quartiles(lines, ["total_price"]))
 
 
 def _price_by_size(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.operators.cleaning import null_non_finite
-from starkiln.operators.profiling import per_column
+from starkiln.operators.profiling import Figures, per_column
 from starkiln.sources.csv_files import read_csv
 from starkiln.sources.tables import SourceTable
 
@@ -31,15 +31,11 @@ def read_shapes_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def null_counts(shapes: DataFrame) -> DataFrame:
     """Each column's nulls before and after the labels are filled, from one scan."""
-    both = shapes.withColumn("_original", F.struct("*")).fillna(FILL_LABELS)
-    return per_column(
-        both,
-        shapes.columns,
-        lambda name, filled: {
-            "nulls_before": F.count_if(F.col("_original")[name].isNull()),
-            "nulls_after": F.count_if(filled.isNull()),
-        },
-    )
+
+    def figures(name: str, value: str) -> Figures:
+        return {"nulls_before": f"count_if(original.{value} IS NULL)", "nulls_after": f"count_if({value} IS NULL)"}
+
+    return per_column(shapes.withColumn("original", F.struct("*")).fillna(FILL_LABELS), shapes.columns, figures)
 
 
 def color_report(shapes: DataFrame) -> DataFrame:

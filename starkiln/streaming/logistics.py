@@ -6,17 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starkiln.functions.dates import hour_start, year_month
 from starkiln.operators.cleaning import keep_first
-from starkiln.operators.deliveries import Deliveries, rejected_lines
 from starkiln.operators.measures import columns_read, evaluate
 from starkiln.operators.merging import merge_first_rows, merge_table
-from starkiln.plans.logistics.bronze import BRONZE_EVENTS, QUARANTINE, accepted_events
+from starkiln.plans.logistics.bronze import append_deliveries
 from starkiln.plans.logistics.dashboard import DELAYED_EVENTS, DELAYED_SHARE, EVENTS, MEAN_WAIT, TOTAL_AMOUNT
-from starkiln.plans.logistics.schema import EVENT_KEY, EVENT_LAYOUT, LOAD_ORDER
+from starkiln.plans.logistics.schema import EVENT_KEY, LOAD_ORDER
 from starkiln.plans.logistics.silver import SILVER_EVENTS, convert_types, flag_delay_rule
-from starkiln.session import side_by_side
 from starkiln.sources.landing import with_line_ids
 from starkiln.sources.layers import Draft, Layer
-from starkiln.sources.scratch import materialize
 from starkiln.streaming.updates import keep_updated
 
 HOURLY_KPIS = "hourly_kpis"
@@ -40,16 +37,7 @@ STATE_COLUMNS = (
 
 def stream_bronze(lines: DataFrame, layer: Layer, every: str | None = None) -> StreamingQuery:
     """Append CSV deliveries to bronze as they land, and quarantine their bad lines. A batch holds whole files."""
-
-    def append(draft: Draft, batch: DataFrame) -> None:
-        records = materialize(Deliveries.of(with_line_ids(batch)).records(EVENT_LAYOUT))
-        side_by_side(
-            batch.sparkSession,
-            lambda: draft.append(BRONZE_EVENTS, accepted_events(records)),
-            lambda: draft.append(QUARANTINE, rejected_lines(records)),
-        )
-
-    return keep_updated(lines, layer, append, every)
+    return keep_updated(lines, layer, lambda draft, batch: append_deliveries(draft, with_line_ids(batch)), every)
 
 
 def stream_silver(bronze: DataFrame, layer: Layer, every: str | None = None) -> StreamingQuery:

@@ -14,7 +14,7 @@ _LAST_BATCH = "last_batch"
 
 
 def keep_updated(
-    stream: DataFrame, layer: Layer, apply: Callable[[Draft, DataFrame], None], every: str | None = None
+    stream: DataFrame, layer: Layer, apply: Callable[[Draft, DataFrame], object], every: str | None = None
 ) -> StreamingQuery:
     """Start or resume a query that publishes what ``apply`` writes for each batch.
 

@@ -4,10 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from starkiln.operators.joins import BROADCAST_BYTES_SETTING
 from starkiln.session import build_session
 from tests import awkward
-from tests.support import settings
+from tests.support import LIKE_A_CLUSTER, settings
 
 
 @pytest.fixture(scope="session")
@@ -29,14 +28,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def like_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Treat every table as large: nothing is broadcast, and shuffles keep several partitions."""
-    large = {
-        BROADCAST_BYTES_SETTING: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    with settings(spark, large):
+    with settings(spark, LIKE_A_CLUSTER):
         yield
 
 

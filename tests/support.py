@@ -10,9 +10,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starkiln.operators.joins import BROADCAST_BYTES_SETTING
 from starkiln.sources.scratch import small_table
 from starkiln.sources.tables import SourceTable
 
+# These settings treat every table as large: nothing is broadcast, and shuffles keep several partitions.
+LIKE_A_CLUSTER = {
+    BROADCAST_BYTES_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 
 def source_rows(spark: SparkSession, source: SourceTable, rows: Sequence[Mapping]) -> DataFrame:
     """Rows of a source from dictionaries; columns that one leaves out are null."""

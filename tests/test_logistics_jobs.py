@@ -125,6 +125,13 @@ def test_an_incremental_refresh_keeps_stored_rows_keys_and_fences(spark, land, w
     assert run() == run() == [("A", 2, 2), ("B", 1, 1), ("C", 3, 900)]
     flagged = warehouse.silver.read(silver.SILVER_EVENTS).select("row_id", "asset_id", "dq_outlier_waiting_time")
     assert rows_of(flagged) == [(1, "B", False), (2, "A", False), (3, "C", True)]
+    assert "outliers_Waiting_Time,1" in Path(warehouse.quality_report_file).read_text().splitlines()
+
+
+def test_an_incremental_refresh_first_finishes_a_delivery_that_stopped_in_bronze(spark, land, warehouse):
+    bronze.load_bronze(read_lines(spark, land("a.csv", "Asset_ID,Waiting_Time", "stopped,1")), warehouse)
+    refresh.refresh(read_lines(spark, land("a.csv", "Asset_ID,Waiting_Time", "next,2")), warehouse, incremental=True)
+    assert trucks(warehouse) == [("next", 2, 2), ("stopped", 1, 1)]
 
 
 def test_merging_or_extending_twice_changes_nothing(spark, small_dir, warehouse):

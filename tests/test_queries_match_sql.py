@@ -1,60 +1,62 @@
 """Every query whose result SQL can state returns exactly that, on ordinary, awkward and empty tables."""
 
 import importlib
+import inspect
 import pkgutil
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from starkiln import plans
 from starkiln.plans.logistics import bronze, bronze_sql
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, physical_plan, run_sql, settings
 
 
-def stated_queries() -> list:
-    """Each constant of a ``_sql`` module that is named after a query of the module beside it."""
-    pairs = []
+def stated_queries() -> dict[str, tuple[Callable, str]]:
+    """Each query that has a constant of its name in the ``_sql`` module beside it, with that SQL."""
+    stated = {}
     for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
         if found.name.endswith("_sql"):
-            queries = vars(importlib.import_module(found.name.removesuffix("_sql")))
-            for name, sql in vars(importlib.import_module(found.name)).items():
-                if name.isupper() and callable(queries.get(name.lower())) and _takes_a_folder(queries[name.lower()]):
-                    pairs.append(pytest.param(queries[name.lower()], sql, id=name.lower()))
-    return pairs
+            constants = vars(importlib.import_module(found.name))
+            module = importlib.import_module(found.name.removesuffix("_sql"))
+            for name, query in inspect.getmembers(module, inspect.isfunction):
+                if name.upper() in constants and "data_dir" in inspect.signature(query).parameters:
+                    stated[name] = query, constants[name.upper()]
+    return stated
 
 
-def _takes_a_folder(query) -> bool:
-    return query.__code__.co_varnames[:2] == ("spark", "data_dir")
-
-
-def _without_run_time(query):
+def without_run_time(query: Callable) -> Callable:
     return lambda spark, folder: query(spark, folder).drop("ingested_at")
 
 
-QUERIES = [
-    *stated_queries(),
-    pytest.param(_without_run_time(bronze.bronze_ingest), bronze_sql.FIRST_FILE_ROWS, id="bronze_ingest"),
-    pytest.param(_without_run_time(bronze.bronze_ingest_all_files), bronze_sql.ALL_FILE_ROWS, id="bronze_all_files"),
-]
+QUERIES = {
+    **stated_queries(),
+    "bronze_ingest": (without_run_time(bronze.bronze_ingest), bronze_sql.FIRST_FILE_ROWS),
+    "bronze_ingest_all_files": (without_run_time(bronze.bronze_ingest_all_files), bronze_sql.ALL_FILE_ROWS),
+}
 
 
-def test_queries_are_found():
-    assert len(QUERIES) >= 75
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
+def outcomes(spark, request):
+    """Run the selected queries a few at a time, since on such small tables each mostly waits for Spark to plan."""
+    folder = request.getfixturevalue(request.param)
+    selected = {test.callspec.params["name"] for test in request.session.items if "outcomes" in test.fixturenames}
 
+    def run(query: Callable):
+        result = query(spark, folder)
+        return folder, result.toArrow(), physical_plan(result)
 
-@pytest.mark.parametrize(("query", "sql"), QUERIES)
-def test_ordinary_tables(spark, small_dir, query, sql):
-    result = query(spark, small_dir)
-    assert_same_rows(result, run_sql(small_dir, sql))
-    plan = physical_plan(result)
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
+    with settings(spark, LIKE_A_CLUSTER if request.param == "awkward_dir" else {}), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, query) for name, (query, _) in QUERIES.items() if name in selected}
 
 
-@pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize(("query", "sql"), QUERIES)
-def test_awkward_tables_without_broadcasts(spark, awkward_dir, query, sql):
-    assert_same_rows(query(spark, awkward_dir), run_sql(awkward_dir, sql))
+def test_queries_are_found():
+    assert len(QUERIES) >= 75
 
 
-@pytest.mark.parametrize(("query", "sql"), QUERIES)
-def test_empty_tables(spark, empty_dir, query, sql):
-    assert_same_rows(query(spark, empty_dir), run_sql(empty_dir, sql))
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_equals_its_sql_and_pairs_no_rows_blindly(outcomes, name):
+    folder, rows, plan = outcomes[name].result()
+    assert_same_rows(rows, run_sql(folder, QUERIES[name][1]))
+    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))

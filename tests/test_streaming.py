@@ -8,8 +8,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from starkiln.errors import JobError
-from starkiln.plans.logistics import bronze, bronze_sql
-from starkiln.plans.logistics.schema import SHIPMENT_EVENTS
+from starkiln.plans.logistics import bronze, bronze_sql, gold, gold_sql
+from starkiln.plans.logistics.schema import SHIPMENT_EVENTS, Warehouse
 from starkiln.plans.logistics.silver import SILVER_EVENTS
 from starkiln.plans.logistics.silver_sql import CLEAN_EVENTS
 from starkiln.plans.pharmacy import intake, sales_sql
@@ -39,9 +39,12 @@ def replay(spark, awkward_dir, tmp_path):
     return run
 
 
-def test_silver(awkward_dir, layer, replay):
-    replay(SHIPMENT_EVENTS, lambda events: logistics.stream_silver(events, layer))
-    assert_same_rows(layer.read(SILVER_EVENTS), run_sql(awkward_dir, f"WITH {CLEAN_EVENTS} FROM events"))
+def test_silver_and_a_star_built_on_it(spark, awkward_dir, tmp_path, replay):
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    replay(SHIPMENT_EVENTS, lambda events: logistics.stream_silver(events, warehouse.silver))
+    assert_same_rows(warehouse.silver.read(SILVER_EVENTS), run_sql(awkward_dir, f"WITH {CLEAN_EVENTS} FROM events"))
+    gold.load_gold(warehouse)
+    assert_same_rows(warehouse.gold.read(gold.FACT).drop("load_no"), run_sql(awkward_dir, gold_sql.GOLD_STAR_BUILD))
 
 
 def test_hourly_figures(awkward_dir, layer, replay):
@@ -85,6 +88,7 @@ def test_a_watched_folder_loads_each_file_once_however_old_its_date(spark, data_
     expected = run_sql(data_dir, bronze_sql.ALL_FILE_ROWS).drop_columns("row_id")
     stored = layer.read(bronze.BRONZE_EVENTS)
     assert_same_rows(stored.select(*expected.column_names), expected)
+    assert sorted(row.row_id for row in stored.collect()) == list(range(1, expected.num_rows + 1))
     assert stored.groupBy("source_file").agg(F.count_distinct("ingested_at").alias("times")).where("times > 1").isEmpty()
     rejected = run_sql(data_dir, bronze_sql.LANDING_REJECTED_LINES).drop_columns("line_id")
     assert_same_rows(layer.read(bronze.QUARANTINE).drop("line_id"), rejected)
