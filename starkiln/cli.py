@@ -211,7 +211,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=["bronze", *_EVENT_STREAMS, "pharmacy-totals"])
     command.add_argument("inbox")
     command.add_argument("layer")
-    command.add_argument("--every", help="keep running at an interval such as '5 minutes'; by default, catch up and end")
+    command.add_argument("--every", help="keep running, say every '5 minutes'; by default, catch up and end")
     command.add_argument("--files-per-batch", type=int)
     command.add_argument("--master-data", help="for pharmacy-totals, the source folder of products and branches")
 

@@ -128,11 +128,12 @@ class Deliveries:
         """The CSV lines with ``is_skipped``, their header's ``width`` and whatever else is derived from it."""
         headers = self.headers.select("file_name", "header_text", F.size("header").alias("width"), *named(from_header))
         lines = lookup(self.lines.where(is_csv()), headers, ["file_name"], "inner")
-        return lines.selectExpr("* EXCEPT (header_text)", "line_text = header_text OR trim(line_text) = '' AS is_skipped")
+        is_skipped = F.expr("line_text = header_text OR trim(line_text) = ''")
+        return lines.withColumn("is_skipped", is_skipped).drop("header_text")
 
 
 def _find_headers(lines: DataFrame) -> DataFrame:
-    """One row per CSV file: ``file_name``, ``header_text`` and the array ``header``. A broken header is cut at commas."""
+    """Each CSV file's ``header_text`` and the array ``header`` of its names. A broken header is cut at commas."""
     first_lines = lines.where(is_csv()).groupBy("file_name").agg(F.min_by("line_text", "line_id").alias("header_text"))
     names = F.when(is_well_quoted("header_text"), F.transform(split_fields("header_text"), undouble))
     return first_lines.withColumn("header", names.otherwise(F.split("header_text", ",")))

@@ -1,7 +1,7 @@
 """Exact quantiles per group, for any number of groups of any size.
 
-A small group is sorted within a task. Larger ones are narrowed by the histograms of :mod:`starkiln.operators.quantiles`,
-but since they may be many, their cells stay in Spark tables between the passes.
+A small group is sorted within a task. Larger ones are narrowed by histograms, as whole columns are, but since they may
+be many, their cells stay in Spark tables between the passes.
 """
 
 from collections.abc import Callable, Sequence

@@ -91,7 +91,7 @@ def grouped_mean(rows: DataFrame, key: str, column: str) -> DataFrame:
 
 
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int, rank: str) -> DataFrame:
-    """The first ``count`` rows of an order, numbered from 1. Each task keeps only its own best, so nothing is sorted."""
+    """The first ``count`` rows of an order, numbered from 1. Each task passes on only its own best."""
     return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
 
 

@@ -98,7 +98,8 @@ class ValueRanks:
         def values_inside(name: str) -> str:
             value = f"double({quoted(name)})"
             ranges = self._cells[name][chosen[name]][["low", "high"]].tolist()
-            return f"if({' OR '.join(f'{value} BETWEEN {low!r}D AND {high!r}D' for low, high in ranges)}, {value}, NULL)"
+            is_inside = " OR ".join(f"{value} BETWEEN {low!r}D AND {high!r}D" for low, high in ranges)
+            return f"if({is_inside}, {value}, NULL)"
 
         for name, parts in self._count({name: values_inside(name) for name in chosen}, depth).items():
             cells = np.concatenate([np.delete(self._cells[name], chosen[name]), parts])

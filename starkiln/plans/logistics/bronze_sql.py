@@ -10,7 +10,8 @@ _NUMBER_SHAPES = {"bigint": r" *[+-]?[0-9]+ *", "double": r" *[+-]?([0-9]+\.?[0-
 
 
 def _number(text: str, data_type: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '{_NUMBER_SHAPES[data_type]}') THEN TRY_CAST({text} AS {data_type}) END"
+    shape = _NUMBER_SHAPES[data_type]
+    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN TRY_CAST({text} AS {data_type}) END"
 
 
 def _text(header: str) -> str:

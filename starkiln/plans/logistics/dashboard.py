@@ -72,7 +72,8 @@ def query_star(
     if "asset_id" in by:
         fleet_size = F.col("asset_id").isNotNull().cast("bigint")
     else:
-        fleet_size = m.evaluate(star[ASSET.table], [TOTAL_ASSETS], slicers={"asset_id": slicers.get("asset_id")}).scalar()
+        fleet = m.apply_slicers(star[ASSET.table], {"asset_id": slicers.get("asset_id")})
+        fleet_size = m.evaluate(fleet, [TOTAL_ASSETS]).scalar()
     return answer.withColumn(TOTAL_ASSETS.name, fleet_size).select(*by, *names)
 
 

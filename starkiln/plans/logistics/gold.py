@@ -39,7 +39,6 @@ DELAY = Dimension("dim_demora", "delay_key", ("logistics_delay", "logistics_dela
 
 DIMENSIONS = (TIME, ASSET, SHIPMENT_STATUS, TRAFFIC_STATUS, DELAY)
 FACT = "fact_envio_evento"
-GOLD_TABLES = (*(dimension.table for dimension in DIMENSIONS), FACT)
 FOREIGN_KEYS = tuple(dimension.key for dimension in DIMENSIONS)
 RELATIONSHIPS = tuple(Relationship(FACT, dimension.key, dimension.table) for dimension in DIMENSIONS)
 

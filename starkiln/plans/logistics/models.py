@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starkiln.operators.learning import area_under_roc, fit_linear_model
 from starkiln.operators.quantiles import column_quantiles
-from starkiln.plans.logistics.schema import METRICS
+from starkiln.plans.logistics.schema import EVENT_KEY, METRICS
 from starkiln.plans.logistics.silver import read_events
 from starkiln.session import side_by_side
 from starkiln.sources.scratch import materialize
@@ -77,7 +77,7 @@ def score_waiting_time(events: DataFrame, scored_from: str = SCORED_FROM) -> tup
 
 def _split(events: DataFrame, scored_from: str) -> tuple[DataFrame, DataFrame]:
     """The events before the date and those from it on, with the inputs that derive from their time."""
-    stored = materialize(events.select("row_id", "event_time", "asset_id", "traffic_status", "logistics_delay", *METRICS))
+    stored = materialize(events.select("row_id", *EVENT_KEY, "traffic_status", "logistics_delay", *METRICS))
     angle = F.dayofyear("event_time") * (2 * math.pi / 365.25)
     inputs = stored.withColumns({"hour": F.hour("event_time"), "season_sin": F.sin(angle), "season_cos": F.cos(angle)})
     is_early = F.col("event_time") < F.lit(scored_from).cast("timestamp_ntz")

@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from starkiln.operators.cleaning import present_columns
 from starkiln.plans.logistics.bronze import BRONZE_EVENTS, QUARANTINE, first_delivery, load_bronze
-from starkiln.plans.logistics.gold import DIMENSIONS, FACT, FOREIGN_KEYS, Progress, load_gold, log_progress, star_columns
+from starkiln.plans.logistics.gold import (
+    DIMENSIONS,
+    FACT,
+    FOREIGN_KEYS,
+    Progress,
+    load_gold,
+    log_progress,
+    star_columns,
+)
 from starkiln.plans.logistics.schema import EVENT_COLUMNS, LANDING_LINES, MISMATCH_FLAG, OUTLIER_FLAGS, Warehouse
 from starkiln.plans.logistics.silver import SILVER_EVENTS, load_silver, merge_into_silver
 from starkiln.sources.layers import Layer

@@ -53,7 +53,8 @@ def totals_by_historic_class(sales: DataFrame, products: DataFrame, changes: Dat
         "id_producto", "vigente_desde AS vendido_en", "laboratorio", "tipo"
     )
     classed = as_of(materialize(moments), classes, ["id_producto"], "vendido_en", "class", date_key)
-    quarters = classed.withColumns(periods("vendido_en")).groupBy("class.laboratorio", "class.tipo", "anio", "trimestre")
+    dated = classed.withColumns(periods("vendido_en"))
+    quarters = dated.groupBy("class.laboratorio", "class.tipo", "anio", "trimestre")
     return quarters.agg(F.sum("line_count").alias("line_count"), *named(sales_totals()))
 
 

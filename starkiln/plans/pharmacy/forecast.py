@@ -56,7 +56,9 @@ def forecast_units(
     every_branch = monthly.unionByName(branches.select("id_sucursal"), allowMissingColumns=True)
     by_branch = every_branch.groupBy("id_sucursal").agg(F.expr(f"array({months}) AS months"))
     forecasts = by_branch.select("id_sucursal", F.inline("months"))
-    errors = forecasts.selectExpr(*(f"sum(pow(actual_units - {guess}, 2))" for guess in ("forecast_units", "last_year")))
+    errors = forecasts.selectExpr(
+        "sum(pow(actual_units - forecast_units, 2))", "sum(pow(actual_units - last_year, 2))"
+    )
     return forecasts.drop("last_year"), ForecastErrors(*errors.first())
 
 

@@ -21,7 +21,9 @@ _PROFILE = "\nUNION ALL\n".join(
 
 PIZZA_COLUMN_PROFILE = f"{_LINES} {_PROFILE}"
 
-PIZZA_PREVIEW = f"{_LINES} SELECT (row_number() OVER (ORDER BY pizza_id))::INT AS row_no, * FROM raw QUALIFY row_no <= 5"
+PIZZA_PREVIEW = f"""{_LINES}
+SELECT (row_number() OVER (ORDER BY pizza_id))::INT AS row_no, * FROM raw QUALIFY row_no <= 5
+"""
 
 PIZZA_DESCRIBE = f"""{_LINES}, {boxes("raw", [name for name, data_type in _TYPES.items() if data_type != "string"])}
 SELECT name AS column_name, count(value) AS value_count, avg(value) AS mean, stddev_samp(value) AS std,

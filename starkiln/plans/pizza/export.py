@@ -54,7 +54,7 @@ def rejected(lines: DataFrame) -> DataFrame:
 
 
 def clean_export(lines: DataFrame, layer: Layer, strict: bool = False) -> None:
-    """Store the repaired lines and the quarantine. ``strict`` fails instead on any bad date or time, storing nothing."""
+    """Store the repaired lines and the quarantine. ``strict`` fails instead on any bad date or time."""
     with layer.update() as draft:
         draft.replace(QUARANTINE, rejected(lines))
         if strict:

@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starkiln.errors import ConcurrentUpdateError, MissingInputError, SchemaError

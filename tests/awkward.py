@@ -1,4 +1,4 @@
-"""Small source tables in which almost every row is odd. All of it, the corrupted lines too, is made up for the tests."""
+"""Small source tables in which almost every row is odd. All of it, corrupted lines too, is made up for the tests."""
 
 import math
 from datetime import datetime
@@ -20,15 +20,15 @@ from starkiln.sources.tables import SourceTable
 HEADER = ",".join(EVENT_LAYOUT)
 
 TIMES = [
-    *(f"{year}-{month:02}-{day:02} 10:{day:02}:00" for year in (2023, 2024) for month in (1, 6, 7) for day in (1, 2, 30)),
+    *(f"{year}-0{month}-{day:02} 10:{day:02}:00" for year in (2023, 2024) for month in (1, 6, 7) for day in (1, 2, 30)),
     *("2024-03-10 02:30:00", "2024-11-03 01:30:00", "2024-07-01 00:00:00", "2024-02-29 23:59:59"),
     *("0001-01-01 00:00:00", "1582-10-10 12:00:00", "1969-12-31 23:59:59", "9999-12-31 23:59:59"),
     *(None, "", "2024-01-01", "2023-02-29 10:00:00", "2024-01-01 24:00:00", "2024-01-01 10:00:60"),
     *(" 2024-01-01 10:01:00", "2024-01-01T10:01:00", "2024-1-1 10:01:00", "0000-01-01 00:00:00", "٢٠٢٤-01-01 10:01:00"),
 ]
-TRUCKS = ["T1", "T1", "T1", " T1", "T1　", "\x1fT1\x85", "t1", "T1​", "T2", "T3", "Ñ4", "", " ", None]
+TRUCKS = ["T1", "T1", "T1", " T1", "T1\u3000", "\x1fT1\x85", "t1", "T1\u200b", "T2", "T3", "Ñ4", "", " ", None]
 STATUSES = ["Delivered", "Delivered", "In Transit", "Delayed", " Delayed\t", "delivered", "", None]
-TRAFFIC = ["Fluido", "Denso", "Desvío", "Desvío", "\xa0", None]
+TRAFFIC = ["Fluido", "Denso", "Desvío", "Desvi\u0301o", "\xa0", None]
 REASONS = [None, None, "", " ", "Storm", "storm", 'Said "no", left', "x" * 3000]
 NON_FINITE = [None, math.nan, math.inf, -math.inf]
 
@@ -91,8 +91,8 @@ def _shipment_events(random: Random) -> list[tuple]:
 
 
 def _landing_lines(random: Random) -> list[tuple]:
-    odd_numbers = ["NA", '"null"', '""', " 7 ", "+7", "007", "7.", ".5", "1e3", "1e999", " NA", " ", "\t7", "7d", "0x1A"]
-    odd_numbers += ["Infinity", "1_000", '"21,5"', "9223372036854775807", "9223372036854775808", "٧", "TRUE"]
+    odd_numbers = ["NA", '"null"', '""', " 7 ", "+7", "007", "7.", ".5", "1e3", "1e999", " NA", " ", "\t7"]
+    odd_numbers += ["7d", "0x1A", "Infinity", "1_000", '"21,5"', str(2**63 - 1), str(2**63), "٧", "TRUE"]
 
     def field(value: object) -> str:
         text = "" if value is None or value in (math.inf, -math.inf) else str(value)
@@ -115,7 +115,7 @@ def _landing_lines(random: Random) -> list[tuple]:
         "few.csv": ('"Asset_ID",Waiting_Time,Timestamp', 40),
         "only_header.csv": (HEADER, 0),
         "reversed.csv": (",".join(reversed(EVENT_LAYOUT)), 40),
-        "～.csv": ("nothing,known", 5),
+        "\uff5e.csv": ("nothing,known", 5),
         "\U0001f69a.csv": (HEADER, 5),
     }
     rows, line_ids = [], random.sample(range(-500, 2**50, 1009), 500)
@@ -147,10 +147,11 @@ def _with_copies(random: Random, rows: list[tuple]) -> list[tuple]:
 
 def _pizza_lines(random: Random) -> list[tuple]:
     dates = ["5/3/2024", "05-03-2024", "10/3-2024", "29/2/2024", "1/1/0001", "10/10/1582", "3/11/2024"] * 3
-    dates += [None, "", "29/2/2023", "12/25/2023", "2024-03-05", "5/3/24", " 5/3/2024", "5/3/2024\n", "0/1/2024", "1/1/0000"]
+    dates += [None, "", "29/2/2023", "12/25/2023", "2024-03-05", "5/3/24", " 5/3/2024"]
+    dates += ["5/3/2024\n", "0/1/2024", "1/1/0000"]
     times = ["9:05:00", "09:05:00", "0:00:00", "2:30:00", "23:59:59"] * 3
     times += [None, "", "24:00:00", "9:05", "9:5:00", "9:05:60", "9:05:00 ", "9:05:00\n"]
-    sizes = ["S", "M", "L", "XL", "XXL", "l", " M", "Large", "", None, "～", "\U0001f355"]
+    sizes = ["S", "M", "L", "XL", "XXL", "l", " M", "Large", "", None, "\uff5e", "\U0001f355"]
 
     def row(number: int) -> tuple:
         quantity = random.choice([1, 1, 1, 2, 3, 40, 0, None])
@@ -206,7 +207,8 @@ def _product_texts(random: Random) -> tuple:
 
 
 def _product_changes(random: Random) -> list[tuple]:
-    rows = [(number, random.choice([1, 1, 1, 2, 3, 77]), _moment(random), *_product_texts(random)) for number in range(60)]
+    products = [1, 1, 1, 2, 3, 77]
+    rows = [(number, random.choice(products), _moment(random), *_product_texts(random)) for number in range(60)]
     return _with_copies(random, [*rows, (60, 78, _moment(random), None, None, None)])
 
 

@@ -24,7 +24,8 @@ def write(tmp_path):
 
 def test_the_till_export_survives_a_trip_through_csv(spark, small_dir, write):
     lines = export.read_lines(spark, small_dir).replace("", None)
-    assert_same_rows(export.read_export(spark, write(lines.columns[::-1], *(row[::-1] for row in lines.collect()))), lines)
+    with_reversed_columns = write(lines.columns[::-1], *(row[::-1] for row in lines.collect()))
+    assert_same_rows(export.read_export(spark, with_reversed_columns), lines)
 
 
 def test_types_are_inferred_from_all_values_and_times_stay_text(spark, write):

@@ -25,7 +25,8 @@ def assert_near_rank(estimate, values, p, error):
 
 
 def test_fences(spark, folder):
-    events, report = run_sql(folder, silver_sql.SILVER_DEDUPLICATE), estimates.approx_outlier_fences(spark, folder).collect()
+    events = run_sql(folder, silver_sql.SILVER_DEDUPLICATE)
+    report = estimates.approx_outlier_fences(spark, folder).collect()
     assert [row.metric for row in report] == list(METRICS)
     for row in report:
         values = events[row.metric].drop_null().to_pylist()
@@ -41,7 +42,8 @@ def test_fences(spark, folder):
 
 def test_waiting_time_per_truck(spark, folder):
     waits = defaultdict(list)
-    for truck, wait in rows_of(run_sql(folder, silver_sql.SILVER_DEDUPLICATE).select(["asset_id", "waiting_time"]).drop_null()):
+    events = run_sql(folder, silver_sql.SILVER_DEDUPLICATE)
+    for truck, wait in rows_of(events.select(["asset_id", "waiting_time"]).drop_null()):
         waits[truck].append(wait)
     report = estimates.approx_asset_wait_quartiles(spark, folder).collect()
     assert sorted(row.asset_id for row in report) == sorted(waits)
@@ -53,16 +55,19 @@ def test_waiting_time_per_truck(spark, folder):
 
 
 def test_cardinalities(spark, folder):
-    raw, report = run_sql(folder, "FROM shipment_events"), estimates.approx_column_cardinalities(spark, folder).collect()
+    raw = run_sql(folder, "FROM shipment_events")
+    report = estimates.approx_column_cardinalities(spark, folder).collect()
     assert [row.column_name for row in report] == list(EVENT_COLUMNS)
     for name, count, estimate in report:
-        values = [value for value in raw[name].drop_null().to_pylist() if isinstance(value, str) or math.isfinite(value)]
+        present = raw[name].drop_null().to_pylist()
+        values = [value for value in present if isinstance(value, str) or math.isfinite(value)]
         assert (count, estimate) == (len(values), pytest.approx(len(set(values)), rel=0.05))
 
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_frequent_values(spark, folder):
-    typed, report = run_sql(folder, silver_sql.SILVER_CONVERT_TYPES), estimates.approx_frequent_values(spark, folder).collect()
+    typed = run_sql(folder, silver_sql.SILVER_CONVERT_TYPES)
+    report = estimates.approx_frequent_values(spark, folder).collect()
     for column in CATEGORIES:
         counts = Counter(typed[column].drop_null().to_pylist())
         found = {value: estimate for name, value, estimate in report if name == column}

@@ -59,9 +59,10 @@ def test_decimal_literals(check):
 
 
 def test_timestamps_must_be_real_and_in_the_exact_format(check):
-    refused = ["2024-01-01", "2023-02-29 10:00:00", "2024-01-01 24:00:00", "2024-01-01T10:00:00", "2024-01-01 10:00:00\n"]
+    refused = ["2024-01-01", "2023-02-29 10:00:00", "2024-01-01 24:00:00", "2024-01-01T10:00:00"]
+    refused += ["2024-01-01 10:00:00\n", "0000-01-01 00:00:00", None]
     in_daylight_saving_gap = {"2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30)}
-    check(dates.parse_timestamp, in_daylight_saving_gap | dict.fromkeys([*refused, "0000-01-01 00:00:00", None]))
+    check(dates.parse_timestamp, in_daylight_saving_gap | dict.fromkeys(refused))
 
 
 def test_timestamps_in_another_pattern(check):
@@ -111,4 +112,5 @@ def test_very_long_lines_do_not_overflow_the_stack(apply):
 
 def test_missing_marks_match_exactly(check):
     assert len(set(csv_fields.MISSING_MARKS)) == 19
-    check(csv_fields.null_if_missing, dict.fromkeys(csv_fields.MISSING_MARKS) | {"none": "none", " NA": " NA", " ": " "})
+    kept = {value: value for value in ("none", " NA", " ")}
+    check(csv_fields.null_if_missing, dict.fromkeys(csv_fields.MISSING_MARKS) | kept)

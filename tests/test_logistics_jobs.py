@@ -28,12 +28,13 @@ def land(tmp_path):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize(("all_files", "sql"), [(False, bronze_sql.FIRST_FILE_ROWS), (True, bronze_sql.ALL_FILE_ROWS)], ids=["first", "all"])
-def test_files_split_over_many_tasks_keep_their_line_order(spark, data_dir, tmp_path, warehouse, all_files, sql):
+@pytest.mark.parametrize("all_files", [False, True])
+def test_files_split_over_many_tasks_keep_their_line_order(spark, data_dir, tmp_path, warehouse, all_files):
     landing = write_landing_files(data_dir, tmp_path / "landing")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.maxPartitionNum": "12"}):
         bronze.load_bronze(read_lines(spark, landing, all_files), warehouse)
     stored = warehouse.bronze.read(bronze.BRONZE_EVENTS).select(*BRONZE_COLUMNS)
+    sql = bronze_sql.ALL_FILE_ROWS if all_files else bronze_sql.FIRST_FILE_ROWS
     assert_same_rows(stored.drop("ingested_at"), run_sql(data_dir, sql))
 
 
@@ -67,7 +68,8 @@ def test_a_landing_folder_without_csv_files_is_named(spark, land):
 
 
 def test_a_layer_run_too_early_names_the_job_before_it(warehouse):
-    for job, missing in ((silver.load_silver, "bronze"), (gold.load_gold, "silver"), (dashboard.refresh_dashboard, "gold")):
+    needed_by = {"bronze": silver.load_silver, "silver": gold.load_gold, "gold": dashboard.refresh_dashboard}
+    for missing, job in needed_by.items():
         with pytest.raises(MissingInputError, match=f"Run the {missing} job first"):
             job(warehouse)
 
@@ -145,7 +147,8 @@ def test_merging_or_extending_twice_changes_nothing(spark, small_dir, warehouse)
     with warehouse.gold.update() as draft:
         row_counts = gold.extend_star(draft, events)
         assert gold.extend_star(draft, events) == row_counts
-    assert list(row_counts) == list(gold.GOLD_TABLES) and row_counts[gold.FACT] == stored + new
+    assert row_counts == {table: rows.count() for table, rows in draft.items()}
+    assert row_counts[gold.FACT] == stored + new
 
 
 def test_the_dashboard_job_stores_every_panel_and_refuses_a_broken_star(spark, small_dir, warehouse):

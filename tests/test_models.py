@@ -1,6 +1,7 @@
 """Models are judged on held-out rows, and must give every row an answer however little there is to learn from."""
 
 import math
+from collections import Counter
 from datetime import datetime
 
 import numpy as np
@@ -34,7 +35,8 @@ def test_waiting_time_beats_the_median_and_ignores_later_waits(spark, data_dir):
     scored, quality = models.score_waiting_time(events)
     _, actual, expected = np.array(scored.dropna().collect()).T
     median = np.median(events.where(f"NOT {LATER}").select("waiting_time").dropna().collect())
-    assert (quality.model_error, quality.median_error) == pytest.approx([abs(actual - guess).mean() for guess in (expected, median)])
+    assert quality.model_error == pytest.approx(abs(actual - expected).mean())
+    assert quality.median_error == pytest.approx(abs(actual - median).mean())
     assert quality.model_error < 0.93 * quality.median_error
 
     blind, _ = models.score_waiting_time(events.withColumn("waiting_time", F.expr(f"if({LATER}, 0, waiting_time)")))
@@ -46,7 +48,7 @@ def test_waiting_time_beats_the_median_and_ignores_later_waits(spark, data_dir):
 def test_every_later_event_gets_a_usable_score(spark, request, folder, query, highest):
     folder = request.getfixturevalue(folder)
     scored = query(spark, folder).collect()
-    later = run_sql(folder, f"WITH {silver_sql.CLEAN_EVENTS} SELECT row_id FROM events WHERE event_time >= '2024-07-01'")
+    later = run_sql(folder, f"WITH {silver_sql.CLEAN_EVENTS} FROM events WHERE event_time >= '2024-07-01'")
     assert sorted(row.row_id for row in scored) == sorted(later["row_id"].to_pylist())
     assert all(0 <= row[-1] <= highest for row in scored)
 
@@ -62,12 +64,12 @@ def test_models_cope_with_next_to_no_training_events(spark, small_dir, score, hi
 def test_the_forecast_beats_last_year_and_ignores_later_sales(spark, data_dir):
     sales, branches = read_sales(spark, data_dir), BRANCHES.read(spark, data_dir)
     forecasts, errors = forecast.forecast_units(sales, branches, 2024, 10)
-    monthly = run_sql(data_dir, f"WITH {sales_sql.SALES} SELECT id_sucursal, anio, mes, {sales_sql.TOTALS} FROM sales GROUP BY ALL")
-    units = {row[:3]: row[3] or 0 for row in rows_of(monthly)}
+    monthly = f"WITH {sales_sql.SALES} SELECT id_sucursal, anio, mes, {sales_sql.TOTALS} FROM sales GROUP BY ALL"
+    units = Counter({row[:3]: row[3] or 0 for row in rows_of(run_sql(data_dir, monthly))})
     rows = forecasts.collect()
-    assert len(rows) == 3 * branches.count() and all(row.actual_units == units.get(row[:3], 0) for row in rows)
+    assert len(rows) == 3 * branches.count() and all(row.actual_units == units[row[:3]] for row in rows)
     assert errors.forecast == pytest.approx(sum((row.actual_units - row.forecast_units) ** 2 for row in rows))
-    assert errors.last_year == sum((row.actual_units - units.get((row.id_sucursal, 2023, row.mes), 0)) ** 2 for row in rows)
+    assert errors.last_year == sum((row.actual_units - units[row.id_sucursal, 2023, row.mes]) ** 2 for row in rows)
     assert errors.forecast < 0.7 * errors.last_year
 
     blind, _ = forecast.forecast_units(sales.where("anio * 100 + mes < 202410"), branches, 2024, 10)
@@ -127,8 +129,10 @@ def test_planted_errors_score_above_real_extremes(spark):
     values["temperature"][1:31] = 0
     values["inventory_level"][31], values["asset_utilization"][31] = 310, 50
     values["inventory_level"][32], values["asset_utilization"][32] = 310.1, 62
-    rows = [(row_id, "T", datetime(2024, 1, 1), *metrics) for row_id, metrics in enumerate(zip(*values.values(), strict=True))]
-    schema = "row_id bigint, asset_id string, event_time timestamp_ntz, " + ", ".join(f"{name} double" for name in values)
+    readings = np.column_stack(list(values.values())).tolist()
+    rows = [(row_id, "T", datetime(2024, 1, 1), *metrics) for row_id, metrics in enumerate(readings)]
+    metric_columns = ", ".join(f"{name} double" for name in values)
+    schema = f"row_id bigint, asset_id string, event_time timestamp_ntz, {metric_columns}"
     scored = {row.row_id: row for row in error_scoring.score_outliers(small_table(spark, rows, schema)).collect()}
 
     assert [(scored[row_id].suspect_metric, scored[row_id].evidence) for row_id in (0, 1, 31)] == [

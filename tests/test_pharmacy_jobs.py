@@ -51,7 +51,7 @@ def test_a_repeated_or_null_dimension_key_publishes_nothing(lines, master, layer
     assert not layer.current()
 
 
-def test_overlapping_repeated_and_stopped_deliveries_count_each_line_once(awkward_dir, lines, master, layer, monkeypatch):
+def test_overlapping_repeated_and_stopped_deliveries_count_once(awkward_dir, lines, master, layer, monkeypatch):
     jobs.load_snowflake(lines.where("id_venta < 2500"), master, layer)
     later, before = lines.where("id_venta > 1500"), rows_of(layer.read(jobs.FACT))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
@@ -79,7 +79,11 @@ def test_reports_from_the_stored_snowflake_equal_those_from_the_lines(awkward_di
     ("query", "source", "keys"),
     [
         (jobs.pharmacy_normalize_products, PRODUCTS, {"id_tipo": ["tipo"], "id_laboratorio": ["laboratorio"]}),
-        (jobs.pharmacy_normalize_branches, BRANCHES, {"id_ciudad": ["ciudad", "provincia"], "id_provincia": ["provincia"]}),
+        (
+            jobs.pharmacy_normalize_branches,
+            BRANCHES,
+            {"id_ciudad": ["ciudad", "provincia"], "id_provincia": ["provincia"]},
+        ),
     ],
 )
 def test_normalising_is_lossless_and_gives_each_member_one_lasting_key(spark, awkward_dir, query, source, keys):

@@ -58,7 +58,8 @@ def test_ranks_of_limits_include_both_ends(spark):
 def test_group_quantiles(spark, sortable_rows):
     columns, random = distributions(), Random(5)
     groups = [random.choice([1.0, None, float(random.randrange(2, 300))]) for _ in range(ROWS)]
-    found = group_quantiles(table(spark, {"group": groups, **columns}), ["group"], list(columns), (0.25, 0.75), sortable_rows)
+    rows = table(spark, {"group": groups, **columns})
+    found = group_quantiles(rows, ["group"], list(columns), (0.25, 0.75), sortable_rows)
 
     def expected(group, values):
         own = [value for key, value in zip(groups, values, strict=True) if key == group]
@@ -89,7 +90,7 @@ def trimmed(values: list) -> tuple:
 
 def test_trimming_has_no_limit_on_its_repetitions(spark):
     columns = {"doubling": [2.0**power for power in range(200)], "mostly_equal": [5.0] * 190 + list(range(10))}
-    found = {name: tuple(figures) for name, *figures in trim_until_stable(table(spark, columns), list(columns)).collect()}
+    found = {row[0]: row[1:] for row in trim_until_stable(table(spark, columns), list(columns)).collect()}
     assert found == {name: trimmed(values) for name, values in columns.items()}
     assert found["doubling"][0] > 10
 
@@ -98,5 +99,5 @@ def test_trimming_has_no_limit_on_its_repetitions(spark):
 def test_trimming_of_the_event_metrics(spark, request, folder):
     folder = request.getfixturevalue(folder)
     events = run_sql(folder, SILVER_DEDUPLICATE)
-    found = {name: tuple(figures) for name, *figures in iterative_outlier_trimming(spark, folder).collect()}
+    found = {row[0]: row[1:] for row in iterative_outlier_trimming(spark, folder).collect()}
     assert found == {name: trimmed(events[name].to_pylist()) for name in METRICS}

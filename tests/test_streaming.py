@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from starkiln.errors import JobError
 from starkiln.plans.logistics import bronze, bronze_sql, gold, gold_sql
@@ -61,9 +60,9 @@ def test_hourly_figures(awkward_dir, layer, replay):
 
 def test_latest_state(awkward_dir, layer, replay):
     replay(SHIPMENT_EVENTS, lambda events: logistics.stream_latest_state(events, layer))
-    latest = "SELECT asset_id, arg_max(row_id, event_time) AS row_id FROM events WHERE asset_id IS NOT NULL GROUP BY ALL"
+    latest = "SELECT asset_id, arg_max(row_id, event_time) AS row_id FROM events GROUP BY ALL"
     stored = layer.read(logistics.LATEST_STATE).select("asset_id", "row_id")
-    assert_same_rows(stored, run_sql(awkward_dir, f"WITH {CLEAN_EVENTS} {latest}"))
+    assert_same_rows(stored, run_sql(awkward_dir, f"WITH {CLEAN_EVENTS} {latest}").drop_null())
 
 
 def test_pharmacy_totals(spark, awkward_dir, layer, replay):
@@ -89,7 +88,8 @@ def test_a_watched_folder_loads_each_file_once_however_old_its_date(spark, data_
     stored = layer.read(bronze.BRONZE_EVENTS)
     assert_same_rows(stored.select(*expected.column_names), expected)
     assert sorted(row.row_id for row in stored.collect()) == list(range(1, expected.num_rows + 1))
-    assert stored.groupBy("source_file").agg(F.count_distinct("ingested_at").alias("times")).where("times > 1").isEmpty()
+    load_times = set(rows_of(stored.select("source_file", "ingested_at")))
+    assert len(load_times) == len(dict(load_times))
     rejected = run_sql(data_dir, bronze_sql.LANDING_REJECTED_LINES).drop_columns("line_id")
     assert_same_rows(layer.read(bronze.QUARANTINE).drop("line_id"), rejected)
 
