@@ -40,6 +40,8 @@ POSSIBLE_RANGES = {
 _LONG_TAILED = ("waiting_time", "user_transaction_amount", "user_purchase_frequency")
 # A reading this many deviations from its prediction is taken to be an error as likely as not.
 _EVEN_ODDS_DEVIATIONS = 8
+# The odds of an error grow with this power of the distance, as they would under a heavy-tailed law for real values.
+_STEEPNESS = 6
 _IDENTIFIERS = ("row_id", "asset_id", "event_time")
 
 
@@ -48,28 +50,7 @@ def score_outliers(events: DataFrame) -> DataFrame:
 
     ``suspect_metric``, its ``reading`` and ``evidence`` name the strongest single finding behind the score.
     """
-    events = materialize(events.select(*_IDENTIFIERS, *METRICS))
-    quartiles = exact_quartiles(events, METRICS)
-    is_flagged = has_outlier(quartiles)
-    (scores, weights), repeats = side_by_side(
-        events.sparkSession,
-        lambda: _mutual_regressions(events.where(~is_flagged)),
-        lambda: materialize(_repeated_values(events, quartiles)),
-    )
-    flagged = events.where(is_flagged).withColumn("scores", F.expr(f"array({', '.join(scores)})"))
-    lower, upper = map(_of_metric, zip(*(quartiles[name].fences for name in METRICS), strict=True))
-    least, most = map(_of_metric, zip(*(POSSIBLE_RANGES[name] for name in METRICS), strict=True))
-    readings = stack_values(flagged, METRICS, [*_IDENTIFIERS, "scores"]).where(~F.col("value").between(lower, upper))
-
-    surprise = sum(_of_metric(column) * F.col("scores")[place] for place, column in enumerate(weights.T.tolist()))
-    evidence = {
-        "metric": F.lit(list(METRICS))[F.col("column_no")],
-        "impossible": (~F.col("value").between(least, most)).cast("double"),
-        "repeated": F.coalesce("repeated", F.lit(0.0)),
-        "unexplained": 1 - 1 / (1 + (surprise / _EVEN_ODDS_DEVIATIONS) ** 6),
-    }
-    weighed = lookup(readings, repeats, ["column_no", "value"]).withColumns(evidence)
-    weighed = weighed.selectExpr(
+    weighed = _weigh_flagged_readings(materialize(events.select(*_IDENTIFIERS, *METRICS))).selectExpr(
         "*",
         "(1 - impossible) * (1 - repeated) * (1 - unexplained) AS trust",
         "if(impossible = 1, 'impossible', if(repeated > unexplained, 'repeated', 'unexplained')) AS evidence",
@@ -84,6 +65,35 @@ def score_outliers(events: DataFrame) -> DataFrame:
     )
 
 
+def _weigh_flagged_readings(events: DataFrame) -> DataFrame:
+    """One row per event and metric in which it is an outlier, with the three kinds of evidence."""
+    quartiles = exact_quartiles(events, METRICS)
+    (scores, weights), repeats = side_by_side(
+        events.sparkSession,
+        lambda: _mutual_regressions(events.where(~has_outlier(quartiles))),
+        lambda: materialize(_repeated_values(events, quartiles)),
+    )
+    flagged = events.where(has_outlier(quartiles)).withColumn("scores", F.expr(f"array({', '.join(scores)})"))
+    readings = stack_values(flagged, METRICS, [*_IDENTIFIERS, "scores"])
+    outliers = readings.where(_is_outside(quartiles[name].fences for name in METRICS))
+
+    surprise = sum(_of_metric(weights[:, other]) * F.col("scores")[other] for other in range(len(METRICS)))
+    return lookup(outliers, repeats, ["column_no", "value"]).withColumns(
+        {
+            "metric": F.lit(list(METRICS))[F.col("column_no")],
+            "impossible": _is_outside(POSSIBLE_RANGES[name] for name in METRICS).cast("double"),
+            "repeated": F.coalesce("repeated", F.lit(0.0)),
+            "unexplained": 1 - 1 / (1 + (surprise / _EVEN_ODDS_DEVIATIONS) ** _STEEPNESS),
+        }
+    )
+
+
+def _is_outside(ranges: Iterable[tuple[float | None, float | None]]) -> Column:
+    """Whether the row's ``value`` lies outside its own metric's range."""
+    lows, highs = zip(*ranges, strict=True)
+    return ~F.col("value").between(_of_metric(lows), _of_metric(highs))
+
+
 def _of_metric(numbers: Iterable[float | None]) -> Column:
     """Of one number per metric, the one for the row's ``column_no``."""
     return F.expr(f"array({', '.join(map(double_sql, numbers))})[column_no]")

@@ -7,6 +7,7 @@ in place or deleted. A layer takes one writer at a time and any number of reader
 
 import copy
 import json
+import re
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
@@ -23,6 +24,7 @@ from starkiln.sources.files import SharedPath
 _VERSIONS = "_versions"
 _PARTITION = "_partition"
 _WHOLE_TABLE = "all"
+_WRITE_NAME = re.compile(r"\d{6,}-[0-9a-f]{12}")
 
 
 @dataclass(frozen=True)
@@ -57,15 +59,15 @@ class Layer:
 
     def unlisted_folders(self) -> list[str]:
         """Folders that the current tables no longer use, for a retention policy to clear while no job is running."""
-        tables = self.current().tables
-        used = {
-            tuple(folder.split("/")[:2])
-            for table in tables.values()
-            for folders in table["folders"].values()
-            for folder in folders
-        }
-        written = [(table, name) for table in sorted(tables) for name in self._path(table).child_names()]
-        return [f"{self.folder}/{table}/{name}" for table, name in written if (table, name) not in used]
+        current = self.current()
+        used = {folder for table in current for folder in current.folders(table)}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        unlisted = []
+        for table in self._path(".").child_names():
+            for name in filter(_WRITE_NAME.fullmatch, self._path(table).child_names()):
+                folder = f"{self.folder}/{table}/{name}"
+                unlisted += _partition_folders(self.spark, folder).values() if folder in partly_used else [folder]
+        return [folder for folder in unlisted if folder not in used]
 
     def _path(self, relative: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.folder}/{relative}")
@@ -161,6 +163,11 @@ class Draft(Snapshot):
             return {_WHOLE_TABLE: [folder]}
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
-        prefix = f"{_PARTITION}="
-        names = SharedPath(self.layer.spark, path).child_names()
-        return {name.removeprefix(prefix): [f"{folder}/{name}"] for name in names if name.startswith(prefix)}
+        written = _partition_folders(self.layer.spark, path)
+        return {name: [inner.removeprefix(f"{self.layer.folder}/")] for name, inner in written.items()}
+
+
+def _partition_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    prefix = f"{_PARTITION}="
+    names = SharedPath(spark, path).child_names()
+    return {name.removeprefix(prefix): f"{path}/{name}" for name in names if name.startswith(prefix)}

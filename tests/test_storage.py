@@ -72,7 +72,14 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, layer):
     before, after = merge(spark.range(25)), merge(spark.range(22, 33))
     assert sorted(rows_of(after.read("tens"))) == [(number,) for number in range(33)]
     assert after.folders("tens", [0, 1]) == before.folders("tens", [0, 1])
-    assert after.folders("tens", [2]) != before.folders("tens", [2])
+    assert layer.unlisted_folders() == before.folders("tens", [2])
+
+
+def test_dropped_tables_are_listed_as_unused(layer):
+    before = layer.current()
+    with layer.update() as draft:
+        draft.start_over()
+    assert layer.unlisted_folders() == before.folders("a") + before.folders("b")
 
 
 def test_a_small_batch_is_appended_unless_it_displaces_a_stored_row(spark, layer):
