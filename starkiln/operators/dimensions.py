@@ -40,9 +40,9 @@ class Dimension:
         """The columns of the dimension table that a fact load needs."""
         return members.select(self.key, *self.natural_key)
 
-    def assign_keys(self, rows: DataFrame, members: DataFrame, small: bool | None = None) -> DataFrame:
+    def assign_keys(self, rows: DataFrame, key_map: DataFrame, small: bool | None = None) -> DataFrame:
         """Put the surrogate key in place of the natural key. ``small`` says whether the key map may be broadcast."""
-        keyed = lookup(rows, self.key_map(members), self.natural_key, null_safe=self.keeps_nulls, small=small)
+        keyed = lookup(rows, key_map, self.natural_key, null_safe=self.keeps_nulls, small=small)
         return keyed.drop(*self.natural_key)
 
 

@@ -12,16 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.functions.columns import as_column, quoted
+from starkiln.functions.numbers import double_sql
 from starkiln.operators.joins import lookup
+from starkiln.operators.outliers import fences, find_quartiles
 from starkiln.operators.sketches import frequent_values
 from starkiln.session import side_by_side
 from starkiln.sources.scratch import materialize
 
 Family = Literal["gaussian", "binomial"]
 
-# Numbers are clipped to the outer two quantiles, which disarms sentinels such as 9999, and filled with the middle one.
-_CLIP_AND_FILL = [0.005, 0.5, 0.995]
-_RANK_ERROR = 0.002
+# Numbers are clipped this many interquartile ranges beyond their quartiles, which disarms sentinels such as 9999.
+_CLIP_FACTOR = 3
+_RANK_ERROR = 0.01
 # Category values below about this share have no coefficient of their own, which also bounds the model's size.
 _LEVEL_SHARE = 0.01
 _RIDGE = 1e-4
@@ -119,12 +121,14 @@ def area_under_roc(rows: DataFrame, label: str, probability: str) -> float | Non
 
 
 def _number_inputs(training: DataFrame, numbers: Sequence[str]) -> list[str]:
-    found = zip(numbers, training.stat.approxQuantile(list(numbers), _CLIP_AND_FILL, _RANK_ERROR), strict=True)
-    ranges = {name: quantiles for name, quantiles in found if quantiles and quantiles[0] < quantiles[-1]}
-    return [
-        f"greatest({low!r}D, least({high!r}D, coalesce(double({quoted(name)}), {fill!r}D))) - ({fill!r}D)"
-        for name, (low, fill, high) in ranges.items()
-    ]
+    """SQL for each number's clipped distance from its median, which is 0 for a missing one. Flat ones are left out."""
+    inputs = []
+    for name, box in find_quartiles(training, numbers, _RANK_ERROR).items():
+        if box.q1 != box.q3:
+            low, high = map(double_sql, fences(box.q1, box.q3, _CLIP_FACTOR))
+            median = double_sql(box.median)
+            inputs.append(f"greatest({low}, least({high}, coalesce({quoted(name)}, {median}))) - {median}")
+    return inputs
 
 
 def _category_levels(training: DataFrame, categories: Sequence[str]) -> dict[str, list[str]]:

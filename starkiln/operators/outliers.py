@@ -21,9 +21,9 @@ QUARTILES = (0.25, 0.5, 0.75)
 Number = TypeVar("Number", float, Column)
 
 
-def fences(q1: Number, q3: Number) -> tuple[Number, Number]:
+def fences(q1: Number, q3: Number, factor: float = FENCE_FACTOR) -> tuple[Number, Number]:
     """The lower and the upper fence."""
-    reach = FENCE_FACTOR * (q3 - q1)
+    reach = factor * (q3 - q1)
     return q1 - reach, q3 + reach
 
 
@@ -50,15 +50,9 @@ def has_outlier(quartiles: Mapping[str, Quartiles]) -> Column:
     return F.expr(" OR ".join(box.outlier_sql(name) for name, box in quartiles.items()))
 
 
-def exact_quartiles(rows: DataFrame, columns: Sequence[str]) -> dict[str, Quartiles]:
-    """Exact quartiles of all columns together. ``rows`` is read several times, so it should be stored."""
-    return {name: Quartiles(*found) for name, found in column_quantiles(rows, columns, QUARTILES).items()}
-
-
-def estimated_quartiles(rows: DataFrame, columns: Sequence[str], rank_error: float) -> dict[str, Quartiles]:
-    """Quartiles from one pass of mergeable sketches, each within ``rank_error`` of its true rank."""
-    found = rows.stat.approxQuantile(list(columns), list(QUARTILES), rank_error)
-    return {name: Quartiles(*estimates) for name, estimates in zip(columns, found, strict=True)}
+def find_quartiles(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0) -> dict[str, Quartiles]:
+    """The quartiles of all columns, exact unless a ``rank_error`` is allowed. ``rows`` should be stored."""
+    return {name: Quartiles(*found) for name, found in column_quantiles(rows, columns, QUARTILES, rank_error).items()}
 
 
 def flag_outliers(rows: DataFrame, quartiles: Mapping[str, Quartiles], prefix: str) -> DataFrame:
@@ -106,14 +100,15 @@ def box_plots(rows: DataFrame, quartiles: Mapping[str, Quartiles]) -> DataFrame:
 def impact_report(rows: DataFrame, quartiles: Mapping[str, Quartiles]) -> DataFrame:
     """One row per column: count, mean and sample deviation with and without that column's outliers."""
 
+    # The means reuse the counts, because Spark stops generating code for an aggregate of over a hundred fields.
     def figures(name: str, value: str) -> Figures:
         inlier = f"if({quartiles[name].outlier_sql(name)}, NULL, {value})"
         return {
             "value_count": f"count({value})",
-            "mean_all": f"avg({value})",
+            "mean_all": f"try_divide(sum(double({value})), count({value}))",
             "std_all": f"stddev_samp({value})",
             "inlier_count": f"count({inlier})",
-            "mean_inliers": f"avg({inlier})",
+            "mean_inliers": f"try_divide(sum(double({inlier})), count({inlier}))",
             "std_inliers": f"stddev_samp({inlier})",
         }
 

@@ -13,6 +13,7 @@ the rows. Measurements of a few digits take one or two passes; a double has too
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,11 +28,14 @@ _CELL = np.dtype([("low", "f8"), ("high", "f8"), ("size", "i8"), ("depth", "i1")
 
 
 def column_quantiles(
-    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
+    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float = 0.0
 ) -> dict[str, list[float | None]]:
-    """The quantiles of each column's finite values; ``None`` where it has none."""
+    """The quantiles of each column's finite values; ``None`` where it has none.
+
+    They are exact unless ``rank_error`` lets them lie that share of the values away, which can spare later passes.
+    """
     ranks = ValueRanks(rows, columns)
-    return ranks.quantiles({name: range(ranks.count(name)) for name in columns}, probabilities)
+    return ranks.quantiles({name: range(ranks.count(name)) for name in columns}, probabilities, rank_error)
 
 
 def stack_values(rows: DataFrame, values: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -62,7 +66,9 @@ class ValueRanks:
     def count(self, column: str) -> int:
         return int(self._cells[column]["size"].sum())
 
-    def quantiles(self, spans: Mapping[str, range], probabilities: Sequence[float]) -> dict[str, list[float | None]]:
+    def quantiles(
+        self, spans: Mapping[str, range], probabilities: Sequence[float], rank_error: float = 0.0
+    ) -> dict[str, list[float | None]]:
         """The quantiles of the values whose ranks lie in each column's span; ``None`` for an empty span."""
         positions = {name: [p * (len(span) - 1) for p in probabilities] for name, span in spans.items() if span}
         neighbours = {
@@ -70,7 +76,7 @@ class ValueRanks:
             for name, wanted in positions.items()
         }
         found = {name: [None] * len(probabilities) for name in spans}
-        for name, values in self._answer(neighbours, _value_at).items():
+        for name, values in self._answer(neighbours, partial(_value_at, rank_error=rank_error)).items():
             steps = zip(values[::2], values[1::2], positions[name], strict=True)
             found[name] = [low + (high - low) * (position % 1) for low, high, position in steps]
         return found
@@ -118,13 +124,12 @@ class ValueRanks:
         return {name: cells[column_no == number] for number, name in enumerate(values)}
 
 
-def _value_at(cells: np.ndarray, rank: int) -> tuple[int, float | None]:
+def _value_at(cells: np.ndarray, rank: int, rank_error: float) -> tuple[int, float | None]:
     ends = np.cumsum(cells["size"])
     at = int(np.searchsorted(ends, rank, side="right"))
     low, high, size, _ = cells[at].item()
-    if low == high or rank == ends[at] - size:
-        return at, low
-    return at, high if rank == ends[at] - 1 else None
+    distance, nearer_end = min((rank - (ends[at] - size), low), (ends[at] - 1 - rank, high))
+    return at, nearer_end if low == high or distance <= rank_error * ends[-1] else None
 
 
 def _count_below(cells: np.ndarray, limit: float) -> tuple[int, int | None]:

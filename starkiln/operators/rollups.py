@@ -16,7 +16,7 @@ def totals_by_level(
 ) -> DataFrame:
     """Aggregate by the columns of each level. ``label`` names the level, telling a rolled-up null from a real one.
 
-    Spark copies every row once per level, so pass rows that are already aggregated to the finest one.
+    Spark copies every row once per level, so it usually pays to aggregate to the finest one first.
     """
     columns = level_columns(levels)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starkiln.functions.numbers import double_sql
 from starkiln.operators.joins import lookup
-from starkiln.operators.outliers import Quartiles, exact_quartiles, has_outlier
+from starkiln.operators.outliers import Quartiles, find_quartiles, has_outlier
 from starkiln.operators.quantiles import stack_values
 from starkiln.plans.logistics.schema import METRICS
 from starkiln.plans.logistics.silver import read_events
@@ -67,7 +67,7 @@ def score_outliers(events: DataFrame) -> DataFrame:
 
 def _weigh_flagged_readings(events: DataFrame) -> DataFrame:
     """One row per event and metric in which it is an outlier, with the three kinds of evidence."""
-    quartiles = exact_quartiles(events, METRICS)
+    quartiles = find_quartiles(events, METRICS)
     (scores, weights), repeats = side_by_side(
         events.sparkSession,
         lambda: _mutual_regressions(events.where(~has_outlier(quartiles))),
@@ -110,7 +110,7 @@ def _mutual_regressions(ordinary: DataFrame) -> tuple[list[str], np.ndarray]:
         *(f"array({', '.join(f'coalesce({figure}({value}), 0)' for value in scaled)})" for figure in ("avg", "stddev"))
     ).first()
     scores = [
-        f"coalesce(({value} - ({mean!r}D)) / {deviation or 1.0!r}D, 0)"
+        f"coalesce(({value} - {double_sql(mean)}) / {double_sql(deviation or 1)}, 0)"
         for value, mean, deviation in zip(scaled, means, deviations, strict=True)
     ]
     rows, columns = np.triu_indices(len(METRICS), 1)

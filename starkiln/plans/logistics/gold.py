@@ -77,12 +77,13 @@ def extend_star(draft: Draft, events: DataFrame, on_written: Progress = log_prog
     Stored rows and keys never change; on an empty draft this builds the star. ``events`` should be stored.
     """
     require_columns(events, (*LOAD_ORDER, *EVENT_COLUMNS, MISMATCH_FLAG), "The silver table")
-    known = dict(draft)
+    known, key_maps = dict(draft), {}
 
     def add_members(dimension: Dimension) -> TableSize:
         draft.append(dimension.table, dimension.new_members(events, LOAD_ORDER, known.get(dimension.table)))
         on_written(dimension.table)
-        return measure(dimension.key_map(draft.read(dimension.table)))
+        key_maps[dimension] = dimension.key_map(draft.read(dimension.table))
+        return measure(key_maps[dimension])
 
     facts, *measured = side_by_side(
         events.sparkSession,
@@ -92,7 +93,7 @@ def extend_star(draft: Draft, events: DataFrame, on_written: Progress = log_prog
     sizes = dict(zip(DIMENSIONS, measured, strict=True))
     # Broadcast lookups come first: they swap texts for keys, so the joins that shuffle move narrower rows.
     for dimension in sorted(DIMENSIONS, key=lambda dimension: not sizes[dimension].fits_broadcast):
-        facts = dimension.assign_keys(facts, draft.read(dimension.table), sizes[dimension].fits_broadcast)
+        facts = dimension.assign_keys(facts, key_maps[dimension], sizes[dimension].fits_broadcast)
     load_no = draft.notes["loads"] = draft.notes.get("loads", 0) + 1
     draft.append(FACT, facts.select("row_id", *FOREIGN_KEYS, *METRICS, MISMATCH_FLAG, F.lit(load_no).alias("load_no")))
     on_written(FACT)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from starkiln.operators.correlation import correlations
 from starkiln.operators.joins import lookup
 from starkiln.operators.outliers import (
-    exact_quartiles,
     fence_report,
+    find_quartiles,
     has_outlier,
     impact_report,
     outliers_within_groups,
@@ -57,7 +57,7 @@ def audit_by_file(bronze: DataFrame) -> DataFrame:
     kept = events.groupBy("source_file").agg(
         F.count("*").alias("silver_rows"),
         F.count_if(MISMATCH_FLAG).alias("mismatch_rows"),
-        F.count_if(has_outlier(exact_quartiles(events, METRICS))).alias("outlier_rows"),
+        F.count_if(has_outlier(find_quartiles(events, METRICS))).alias("outlier_rows"),
         F.min("event_time").alias("first_event"),
         F.max("event_time").alias("last_event"),
     )
@@ -100,13 +100,13 @@ def load_audit_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, fences and outlier counts of every metric."""
     metrics = stored_metrics(spark, data_dir)
-    return by_metric(fence_report(metrics, exact_quartiles(metrics, METRICS)))
+    return by_metric(fence_report(metrics, find_quartiles(metrics, METRICS)))
 
 
 def outlier_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far its outliers move each metric's mean and spread."""
     metrics = stored_metrics(spark, data_dir)
-    return by_metric(impact_report(metrics, exact_quartiles(metrics, METRICS)))
+    return by_metric(impact_report(metrics, find_quartiles(metrics, METRICS)))
 
 
 def iterative_outlier_trimming(spark: SparkSession, data_dir: str) -> DataFrame:

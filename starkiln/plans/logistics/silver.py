@@ -16,7 +16,7 @@ from starkiln.functions.text import has_text, strip
 from starkiln.operators.cleaning import keep_first, null_non_finite, present_columns, require_columns
 from starkiln.operators.joins import rows_not_in
 from starkiln.operators.merging import merge_table
-from starkiln.operators.outliers import Quartiles, exact_quartiles, flag_outliers
+from starkiln.operators.outliers import Quartiles, find_quartiles, flag_outliers
 from starkiln.operators.profiling import aggregate_lines
 from starkiln.plans.logistics.bronze import BRONZE_EVENTS, load_bronze
 from starkiln.plans.logistics.schema import (
@@ -126,7 +126,7 @@ def write_silver(bronze: DataFrame, warehouse: Warehouse, source: str | None = N
     """Replace the silver table, outlier flags included, and its quality report. No count ever fails the run."""
     events = clean_events(bronze)
     events, bronze_rows = side_by_side(warehouse.spark, lambda: materialize(events), bronze.count)
-    quartiles = exact_quartiles(events, present_columns(events, METRICS))
+    quartiles = find_quartiles(events, present_columns(events, METRICS))
     silver = flag_outliers(events, quartiles, OUTLIER_PREFIX)
     with warehouse.silver.update() as draft:
         side_by_side(
@@ -220,7 +220,7 @@ def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze, warehouse = SHIPMENT_EVENTS.read(spark, data_dir), Warehouse.temporary(spark)
     checked = clean_events(bronze).select(*EVENT_COLUMNS, MISMATCH_FLAG)
     events, bronze_rows = side_by_side(spark, lambda: materialize(checked), bronze.count)
-    flagged = flag_outliers(events, exact_quartiles(events, METRICS), OUTLIER_PREFIX)
+    flagged = flag_outliers(events, find_quartiles(events, METRICS), OUTLIER_PREFIX)
     with warehouse.silver.update() as draft:
         draft.replace(QUALITY_REPORT, quality_report(flagged, bronze_rows))
         _export_report(draft, warehouse)

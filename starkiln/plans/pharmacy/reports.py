@@ -1,6 +1,6 @@
 """Units and amounts sold, by branch, product, class and place, and by month, quarter and year.
 
-Every report first sums the sales to its finest level. That aggregation combines before its shuffle, which takes the
+A report first sums the sales to its finest level. That aggregation combines before its shuffle, which takes the
 weight off busy branches and best sellers, and all coarser levels are then added up from its much smaller result.
 """
 
@@ -49,8 +49,10 @@ def branch_totals(sales: DataFrame, branches: DataFrame) -> DataFrame:
 
 def product_totals(sales: DataFrame) -> DataFrame:
     """Each product's totals over all branches by period, with the exact number of branches that sold it."""
-    figures = {**sales_totals(), "branch_count": F.count_distinct("id_sucursal")}
-    return totals_by_level(monthly_totals(sales, ["id_producto", "id_sucursal"]), period_levels("id_producto"), figures)
+    # Few sales share product, branch and month, so here a first step to that level would only cost a shuffle.
+    by_branch = totals_by_level(sales, period_levels("id_producto", "id_sucursal"), sales_totals())
+    figures = {**sales_totals(), "branch_count": F.count("*")}
+    return by_branch.groupBy("total_level", "id_producto", *_MONTH).agg(*named(figures))
 
 
 def class_totals(sales: DataFrame, products: DataFrame) -> DataFrame:

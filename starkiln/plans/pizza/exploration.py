@@ -11,7 +11,7 @@ from starkiln.functions.dates import weekday_name
 from starkiln.functions.text import recode
 from starkiln.operators import profiling
 from starkiln.operators.correlation import correlations, least_squares
-from starkiln.operators.outliers import box_plots, exact_quartiles, has_outlier
+from starkiln.operators.outliers import box_plots, find_quartiles, has_outlier
 from starkiln.plans.pizza.export import SIZE_NAMES, read_lines, repair, spell_out_sizes
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ def eda_report(lines: DataFrame) -> DataFrame:
         "overview": {"rows": "count(*)", "columns": str(len(lines.columns))},
         "nulls": {name: f"count_if({name} IS NULL)" for name in lines.columns},
     }
-    for price, box in exact_quartiles(lines, PRICES).items():
+    for price, box in find_quartiles(lines, PRICES).items():
         summary = profiling.summary_figures(price, box.q1, box.median, box.q3)
         summary["outliers"] = f"count_if({box.outlier_sql(price)})"
         sections[price] = {_REPORT_ITEMS.get(name, name): figure for name, figure in summary.items()}
@@ -52,7 +52,7 @@ def eda_report(lines: DataFrame) -> DataFrame:
 
 def is_price_outlier(lines: DataFrame) -> Column:
     """Whether a line's total lies outside the quartile fences of all totals."""
-    return has_outlier(exact_quartiles(lines, ["total_price"]))
+    return has_outlier(find_quartiles(lines, ["total_price"]))
 
 
 def _price_by_size(lines: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def pizza_demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def pizza_price_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box plot figures of total price and unit price."""
     lines = read_lines(spark, data_dir)
-    return box_plots(lines, exact_quartiles(lines, PRICES))
+    return box_plots(lines, find_quartiles(lines, PRICES))
 
 
 def pizza_price_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:

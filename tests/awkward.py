@@ -33,8 +33,8 @@ REASONS = [None, None, "", " ", "Storm", "storm", 'Said "no", left', "x" * 3000]
 NON_FINITE = [None, math.nan, math.inf, -math.inf]
 
 
-def tables() -> dict[SourceTable, list[tuple]]:
-    random = Random(7)
+def tables(seed: int = 7) -> dict[SourceTable, list[tuple]]:
+    random = Random(seed)
     return {
         SHIPMENT_EVENTS: _shipment_events(random),
         LANDING_LINES: _landing_lines(random),

@@ -53,6 +53,12 @@ def test_every_later_event_gets_a_usable_score(spark, request, folder, query, hi
     assert all(0 <= row[-1] <= highest for row in scored)
 
 
+def test_frequent_absurd_readings_do_not_spoil_a_model(spark, data_dir):
+    absurd = F.expr("CASE row_id % 20 WHEN 0 THEN 1e308 WHEN 1 THEN -1e308 ELSE humidity END")
+    _, quality = models.score_delay_risk(read_events(spark, data_dir).withColumn("humidity", absurd))
+    assert quality.area_under_roc > 0.75
+
+
 @pytest.mark.parametrize("training_rows", [0, 1, 3])
 @pytest.mark.parametrize(("score", "highest"), [(models.score_delay_risk, 1), (models.score_waiting_time, 1e6)])
 def test_models_cope_with_next_to_no_training_events(spark, small_dir, score, highest, training_rows):

@@ -7,7 +7,7 @@ from statistics import fmean
 import pytest
 
 from starkiln.operators.group_quantiles import group_quantiles
-from starkiln.operators.outliers import exact_quartiles, flag_outliers, trim_until_stable
+from starkiln.operators.outliers import find_quartiles, flag_outliers, trim_until_stable
 from starkiln.operators.quantiles import ValueRanks, column_quantiles
 from starkiln.plans.logistics.quality import iterative_outlier_trimming
 from starkiln.plans.logistics.schema import METRICS
@@ -46,6 +46,15 @@ def test_quantiles_equal_those_of_sorting_to_the_last_bit(spark):
     assert column_quantiles(table(spark, columns), list(columns), PROBABILITIES) == expected
 
 
+def test_an_allowed_rank_error_is_never_exceeded(spark):
+    columns = distributions()
+    del columns["missing"]
+    for name, found in column_quantiles(table(spark, columns), list(columns), (0.25, 0.4), rank_error=0.3).items():
+        values = columns[name]
+        assert quantile(values, 0) <= found[0] <= quantile(values, 0.55)
+        assert max(found[0], quantile(values, 0.1)) <= found[1] <= quantile(values, 0.7)
+
+
 def test_ranks_of_limits_include_both_ends(spark):
     values = distributions()["narrow"]
     lower, upper = sorted(values[:2])
@@ -70,7 +79,7 @@ def test_group_quantiles(spark, sortable_rows):
 
 def test_a_value_on_the_fence_is_no_outlier(spark):
     rows = table(spark, {"on": [1, 2, 3, 4, 7, None], "beyond": [1, 2, 3, 4, 8, None]})
-    flagged = flag_outliers(rows, exact_quartiles(rows, rows.columns), "is_").orderBy("on").collect()
+    flagged = flag_outliers(rows, find_quartiles(rows, rows.columns), "is_").orderBy("on").collect()
     assert [(row.is_on, row.is_beyond) for row in flagged] == [(False, False)] * 5 + [(False, True)]
 
 
