@@ -57,9 +57,9 @@ def year_month(column: ColumnOrName) -> Column:
 
 
 def date_key(column: ColumnOrName) -> Column:
-    """The day as a number such as 20240305, and 0 for a missing time."""
+    """The day as a number such as 20240305."""
     time = as_column(column)
-    return F.coalesce(F.year(time) * 10_000 + F.month(time) * 100 + F.dayofmonth(time), F.lit(0))
+    return F.year(time) * 10_000 + F.month(time) * 100 + F.dayofmonth(time)
 
 
 def weekday_name(column: ColumnOrName) -> Column:

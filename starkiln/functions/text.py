@@ -5,22 +5,20 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starkiln.functions.columns import ColumnOrName, as_column, quoted
+from starkiln.functions.columns import ColumnOrName, as_column, quoted, text_sql
 
 # Unicode's White_Space characters and the separators U+001C to U+001F. Spark's own trim knows only U+0020.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+# The look-behind tries each inner run of white space only once, so long texts take linear time.
+_OUTER_SPACE = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
 
 
 def strip(name: str) -> Column:
     """The column as text without outer white space. Blank becomes empty and null stays null."""
     text = f"string({quoted(name)})"
-    # Trimming by a set of characters is slow, and text with visible ASCII at both ends does not need it.
+    # The pattern is slow, and text with visible ASCII at both ends does not need it.
     is_bare = f"{text} BETWEEN '!' AND '~' AND substring({text}, -1) BETWEEN '!' AND '~'"
-    return F.expr(f"if({is_bare}, {text}, btrim({text}, '{WHITE_SPACE}'))")
+    return F.expr(f"if({is_bare}, {text}, regexp_replace({text}, {text_sql(_OUTER_SPACE)}, ''))")
 
 
 def has_text(name: str) -> Column:

@@ -1,7 +1,8 @@
 """Work along each key's timeline without ever putting a key's whole history into one task.
 
-A timeline is cut into periods. Windows run within a period, and what they need from other periods comes from one
-summary row per period. A task thus holds one period of a key, or that key's summaries, and nothing more.
+A timeline is first cut into periods, by :func:`in_months` or :func:`in_even_stretches`. Windows run within a period,
+and what they need from other periods comes from one summary row per period. A task thus holds one period of a key, or
+that key's summaries, and nothing more.
 """
 
 import operator
@@ -15,8 +16,20 @@ from starkiln.functions.columns import named
 from starkiln.functions.dates import year_month
 from starkiln.sources.scratch import materialize
 
-# Maps a time column to a non-null value that rises with time, such as its month.
-Period = Callable[[str], Column]
+# The column that numbers a row's period. It is never null and, within a key, never falls as time goes on.
+PERIOD = "_period"
+
+
+def in_months(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Cut by calendar month. That is the cheaper way, but safe only where a key's rows per month have a known bound."""
+    # The windows and the summaries both start from this shuffle, so Spark computes what lies before it only once.
+    return rows.withColumn(PERIOD, year_month(time)).repartition(*keys, PERIOD)
+
+
+def in_even_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str], length: int = 50_000) -> DataFrame:
+    """Cut after every ``length`` rows, however they crowd in time. That costs a range sort and a stored table."""
+    stretch = F.expr(f"monotonically_increasing_id() DIV {length}")
+    return materialize(rows.orderBy(*keys, *order).withColumn(PERIOD, stretch))
 
 
 @dataclass(frozen=True)
@@ -70,43 +83,37 @@ def rows_after() -> Fold:
     return Fold(F.lit(1), across=sum_after, summary=lambda order: F.count("*"), combine=operator.add)
 
 
-def along_timeline(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], period: Period = year_month, **folds: Fold
-) -> DataFrame:
-    """Add one column per fold. ``keys`` are never null; ``order`` begins with the time and has no ties in a key."""
-    # The windows and the summaries both start from this shuffle, so Spark computes what lies before it only once.
-    rows = rows.withColumn("_period", period(order[0])).repartition(*keys, "_period")
-    within_period = Window.partitionBy(*keys, "_period").orderBy(*order)
-    over_periods = Window.partitionBy(*keys).orderBy("_period")
+def along_timeline(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
+    """Add one column per fold to rows that are cut into periods. ``keys`` are never null, and ``order`` has no ties."""
+    within_period = Window.partitionBy(*keys, PERIOD).orderBy(*order)
+    over_periods = Window.partitionBy(*keys).orderBy(PERIOD)
 
-    summaries = rows.groupBy(*keys, "_period").agg(
+    summaries = rows.groupBy(*keys, PERIOD).agg(
         *named({name: fold.summary(F.struct(*order)) for name, fold in folds.items()})
     )
     outer = summaries.select(
-        *keys, "_period", *(fold.across(F.col(name), over_periods).alias(f"_{name}") for name, fold in folds.items())
+        *keys, PERIOD, *(fold.across(F.col(name), over_periods).alias(f"_{name}") for name, fold in folds.items())
     )
     inner = rows.withColumns({name: fold.across(fold.value, within_period) for name, fold in folds.items()})
     return (
-        inner.join(outer, [*keys, "_period"])
+        inner.join(outer, [*keys, PERIOD])
         .withColumns({name: fold.combine(F.col(name), F.col(f"_{name}")) for name, fold in folds.items()})
-        .drop("_period", *(f"_{name}" for name in folds))
+        .drop(*(f"_{name}" for name in folds))
     )
 
 
-def versions(
-    states: DataFrame, keys: Sequence[str], time: str, attributes: Sequence[str], period: Period = year_month
-) -> DataFrame:
-    """Turn observed states, one per key and time, into a slowly changing dimension of type 2.
+def versions(states: DataFrame, keys: Sequence[str], time: str, attributes: Sequence[str]) -> DataFrame:
+    """Turn observed states, one per key and time and cut into periods, into a slowly changing dimension of type 2.
 
     A version is an unbroken run of equal ``attributes``, with nulls equal. It is valid from its first time until
     the next version's, exclusive. A null time comes before all others. ``state_count`` is the length of the run.
     """
     state = F.struct(*attributes)
     observed = along_timeline(
-        states.select(*keys, time, *attributes), keys, [time], period, before=previous(state), later=rows_after()
+        states.select(*keys, PERIOD, time, *attributes), keys, [time], before=previous(state), later=rows_after()
     )
     openings = materialize(observed.where(~F.col("before").eqNullSafe(state)).drop("before"))
-    linked = along_timeline(openings, keys, [time], period, earlier=rows_before(), next=following(time, "later"))
+    linked = along_timeline(openings, keys, [time], earlier=rows_before(), next=following(time, "later"))
     return linked.select(
         *keys,
         (F.col("earlier") + 1).alias("version_no"),
@@ -118,19 +125,19 @@ def versions(
     )
 
 
-def as_of(
-    facts: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, name: str, period: Period = year_month
-) -> DataFrame:
+def as_of(facts: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, fact_id: str, name: str) -> DataFrame:
     """Give every fact the latest change of its key at or before its time, as a struct; null if there is none.
 
-    Both tables have one row per ``keys`` and ``time``. They are merged into one timeline, so the work is linear
-    even for a key with very many facts and very many changes, where a range join would pair them all.
+    ``fact_id`` is unique and never null, and there is one change per ``keys`` and ``time``. Both tables are merged
+    into one timeline, so the work is linear even where a range join would pair many facts with many changes.
     """
     attributes = [column for column in changes.columns if column not in (*keys, time)]
-    marks = changes.select(*keys, time, F.lit(False).alias("_is_fact"), F.struct(*attributes).alias("_attributes"))
-    timeline = facts.withColumn("_is_fact", F.lit(True)).unionByName(marks, allowMissingColumns=True)
-    filled = along_timeline(timeline, keys, [time, "_is_fact"], period, **{name: previous(F.col("_attributes"))})
-    return filled.where("_is_fact").select(*facts.columns, name)
+    marks = changes.select(*keys, time, F.struct(*attributes).alias("_attributes"))
+    # A change has a null id, which sorts it before the facts of its own instant.
+    order = [time, fact_id]
+    timeline = in_even_stretches(facts.unionByName(marks, allowMissingColumns=True), keys, order)
+    filled = along_timeline(timeline, keys, order, **{name: previous(F.col("_attributes"))})
+    return filled.dropna(subset=fact_id).select(*facts.columns, name)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

@@ -7,14 +7,14 @@ Clean events have one row per truck and second at most. A month of even the busi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkiln.operators.sequences import along_timeline, previous, versions
+from starkiln.operators.sequences import along_timeline, in_months, previous, versions
 from starkiln.plans.logistics.schema import EVENT_KEY
 from starkiln.plans.logistics.silver import read_events
 
 
 def status_history(events: DataFrame) -> DataFrame:
     """Each truck's unbroken runs of one shipment status, with their validity periods."""
-    runs = versions(events.dropna(subset=list(EVENT_KEY)), ["asset_id"], "event_time", ["shipment_status"])
+    runs = versions(_timeline(events), ["asset_id"], "event_time", ["shipment_status"])
     return runs.withColumnRenamed("state_count", "events")
 
 
@@ -23,13 +23,18 @@ def early_warnings(events: DataFrame) -> DataFrame:
 
     Events without a reason form the null row, the baseline against which a reason may count as a warning.
     """
-    timeline = events.dropna(subset=list(EVENT_KEY)).select(*EVENT_KEY, "logistics_delay", "logistics_delay_reason")
     before = previous(F.struct("logistics_delay", "logistics_delay_reason"))
-    steps = along_timeline(timeline, ["asset_id"], ["event_time"], before=before).where("NOT before.logistics_delay")
-    counts = steps.groupBy(F.expr("nullif(before.logistics_delay_reason, '') AS logistics_delay_reason")).agg(
-        F.count("*").alias("events"), F.count_if("logistics_delay").alias("next_delayed")
+    return (
+        along_timeline(_timeline(events), ["asset_id"], ["event_time"], before=before)
+        .where("NOT before.logistics_delay")
+        .groupBy(F.expr("nullif(before.logistics_delay_reason, '') AS logistics_delay_reason"))
+        .agg(F.count("*").alias("events"), F.count_if("logistics_delay").alias("next_delayed"))
+        .withColumn("next_delayed_share", F.col("next_delayed") / F.col("events"))
     )
-    return counts.withColumn("next_delayed_share", F.col("next_delayed") / F.col("events"))
+
+
+def _timeline(events: DataFrame) -> DataFrame:
+    return in_months(events.dropna(subset=list(EVENT_KEY)), ["asset_id"], "event_time")
 
 
 def asset_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

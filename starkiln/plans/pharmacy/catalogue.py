@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.functions.columns import named
-from starkiln.functions.dates import date_key
 from starkiln.operators.cleaning import keep_first, require_columns
-from starkiln.operators.sequences import as_of, versions
+from starkiln.operators.sequences import as_of, in_even_stretches, versions
 from starkiln.plans.pharmacy.sales import PRODUCT_CHANGES, PRODUCT_TEXTS, PRODUCTS, periods, read_sales, sales_totals
 from starkiln.plans.pharmacy.warehouse import PRODUCT_DIMENSION, pharmacy_layer
 from starkiln.sources.layers import Layer
-from starkiln.sources.scratch import materialize
+from starkiln.sources.scratch import scratch_scope
 
 PRODUCT_HISTORY = "dim_producto_historia"
 
@@ -38,24 +37,25 @@ def apply_changes(changes: DataFrame, layer: Layer) -> None:
         draft.replace(PRODUCT_DIMENSION, keep_first(states, ["id_producto"], latest_first))
 
 
+@scratch_scope()
 def write_history(products: DataFrame, changes: DataFrame, layer: Layer) -> None:
     """Store one row per product and version, with its validity period. A change that changes nothing opens none."""
-    history = versions(product_states(products, changes), ["id_producto"], "vigente_desde", PRODUCT_TEXTS, date_key)
+    states = in_even_stretches(product_states(products, changes), ["id_producto"], ["vigente_desde"])
+    history = versions(states, ["id_producto"], "vigente_desde", PRODUCT_TEXTS)
     with layer.update() as draft:
         draft.replace(PRODUCT_HISTORY, history.drop("state_count"))
 
 
 def totals_by_historic_class(sales: DataFrame, products: DataFrame, changes: DataFrame) -> DataFrame:
     """Quarterly totals by the laboratory and type that each product had at the moment of sale."""
-    # One row per product and moment keeps even a best seller's day short enough for one task.
-    moments = sales.groupBy("id_producto", "vendido_en").agg(F.count("*").alias("line_count"), *named(sales_totals()))
+    lines = sales.select("id_venta", "id_producto", "vendido_en", *sales_totals())
     classes = product_states(products, changes).selectExpr(
         "id_producto", "vigente_desde AS vendido_en", "laboratorio", "tipo"
     )
-    classed = as_of(materialize(moments), classes, ["id_producto"], "vendido_en", "class", date_key)
+    classed = as_of(lines, classes, ["id_producto"], "vendido_en", "id_venta", "class")
     dated = classed.withColumns(periods("vendido_en"))
     quarters = dated.groupBy("class.laboratorio", "class.tipo", "anio", "trimestre")
-    return quarters.agg(F.sum("line_count").alias("line_count"), *named(sales_totals()))
+    return quarters.agg(F.count("*").alias("line_count"), *named(sales_totals()))
 
 
 def pharmacy_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

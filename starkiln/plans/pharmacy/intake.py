@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from starkiln.functions.dates import year_month
 from starkiln.operators.joins import rows_not_in
 from starkiln.operators.merging import partition_sizes
-from starkiln.plans.pharmacy.sales import MasterData, accepted, rejected
+from starkiln.plans.pharmacy.sales import MasterData, accepted, rejected, without_copies
 from starkiln.session import side_by_side
 from starkiln.sources.layers import Draft
 from starkiln.sources.scratch import materialize, scratch_scope
@@ -25,7 +25,7 @@ def take_in(draft: Draft, lines: DataFrame, master: MasterData, *consumers: Call
     what the consumers write. Copies share their time of sale, so only the delivery's months of the ledger are read.
     """
     month = year_month("vendido_en")
-    checked = materialize(master.check(lines))
+    checked = materialize(master.check(without_copies(lines)))
     if LEDGER in draft:
         checked = materialize(rows_not_in(checked, draft.read(LEDGER, partition_sizes(checked, month)), ["id_venta"]))
     side_by_side(

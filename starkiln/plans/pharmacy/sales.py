@@ -54,10 +54,7 @@ class MasterData:
         return lines
 
     def check(self, lines: DataFrame) -> DataFrame:
-        """Every till line once, with the ``reason`` to reject it, which is null for a sale.
-
-        Copies of a line are equal in all columns, so any one may stay, and most go before the shuffle.
-        """
+        """Add the ``reason`` to reject a till line, which is null for a sale."""
         reason = first_label(
             {
                 "missing_time": F.isnull("vendido_en"),
@@ -67,7 +64,7 @@ class MasterData:
                 "unknown_branch": F.isnull("known_branch"),
             }
         )
-        return self.mark_known(lines).dropDuplicates(["id_venta"]).select(*lines.columns, reason.alias("reason"))
+        return self.mark_known(lines).select(*lines.columns, reason.alias("reason"))
 
     @cached_property
     def _known_keys(self) -> list[tuple[DataFrame, bool]]:
@@ -80,6 +77,11 @@ class MasterData:
         return list(zip(tables, fits, strict=True))
 
 
+def without_copies(lines: DataFrame) -> DataFrame:
+    """Each till line once. Copies are equal in all columns, so any one may stay, and most go before the shuffle."""
+    return lines.dropDuplicates(["id_venta"])
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     """The sales among checked lines."""
     return checked.where("reason IS NULL").drop("reason")
@@ -100,10 +102,14 @@ def sales_totals() -> dict[str, Column]:
     return {"unidades": F.sum("unidades"), "monto_vendido": F.sum("monto_vendido").cast("decimal(28,2)")}
 
 
+def read_checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The till lines of a source folder, copies included, checked against its products and branches."""
+    return MasterData.read(spark, data_dir).check(TILL_LINES.read(spark, data_dir))
+
+
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales of a source folder with their month, quarter and year."""
-    checked = MasterData.read(spark, data_dir).check(TILL_LINES.read(spark, data_dir))
-    return accepted(checked).withColumns(periods("vendido_en"))
+    """The sales of a source folder, each once, with their month, quarter and year."""
+    return without_copies(accepted(read_checked_lines(spark, data_dir))).withColumns(periods("vendido_en"))
 
 
 def audit_constraints(lines: DataFrame, master: MasterData) -> DataFrame:
@@ -143,4 +149,4 @@ def pharmacy_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pharmacy_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The till lines that no total includes, each once and with the first reason that applies."""
-    return rejected(MasterData.read(spark, data_dir).check(TILL_LINES.read(spark, data_dir)))
+    return without_copies(rejected(read_checked_lines(spark, data_dir)))

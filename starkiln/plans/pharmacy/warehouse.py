@@ -16,7 +16,16 @@ from starkiln.operators.dimensions import split_off_parent
 from starkiln.operators.merging import merge_partitions, merge_table
 from starkiln.operators.relationships import Relationship, require_one_parent, require_unique_keys, resolve
 from starkiln.plans.pharmacy.intake import take_in
-from starkiln.plans.pharmacy.sales import BRANCHES, PRODUCTS, TILL_LINES, MasterData, periods, read_sales, sales_totals
+from starkiln.plans.pharmacy.sales import (
+    BRANCHES,
+    PRODUCTS,
+    TILL_LINES,
+    MasterData,
+    accepted,
+    periods,
+    read_checked_lines,
+    sales_totals,
+)
 from starkiln.session import side_by_side
 from starkiln.sources.layers import Draft, Layer, Snapshot
 from starkiln.sources.scratch import work_folder
@@ -173,7 +182,7 @@ def pharmacy_fact_upsert(spark: SparkSession, data_dir: str, cutoff: str = "2024
 
 def pharmacy_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days with sales, with their month, quarter and year."""
-    return date_dimension(read_sales(spark, data_dir))
+    return date_dimension(accepted(read_checked_lines(spark, data_dir)))
 
 
 def pharmacy_normalize_products(spark: SparkSession, data_dir: str) -> DataFrame:

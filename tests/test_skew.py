@@ -1,6 +1,7 @@
 """A key that holds a third of the rows is spread or reduced before it reaches any one task."""
 
 from datetime import datetime, timedelta
+from functools import partial
 from random import Random
 
 import pytest
@@ -94,13 +95,24 @@ def test_a_timeline_computes_its_input_once(spark, small_dir):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_folds_over_periods_equal_windows_over_whole_keys(spark):
+def test_stretches_bound_even_a_hot_key(skewed):
+    stretches = sequences.in_even_stretches(skewed, ["key"], ["id"], length=500).groupBy("key", sequences.PERIOD)
+    assert stretches.count().agg(F.max("count")).first()[0] == 500
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize(
+    "cut",
+    [partial(sequences.in_months, time="time"), partial(sequences.in_even_stretches, order=["time"], length=7)],
+    ids=["months", "even_stretches"],
+)
+def test_folds_over_periods_equal_windows_over_whole_keys(spark, cut):
     random = Random(1)
     times = [datetime(2020, 1, 1) + timedelta(days=day) for day in random.sample(range(3000), 400)]
     rows = [(random.choice("aaabcdef"), time, random.choice([None, None, None, 1, 2])) for time in [None, *times]]
     timeline = small_table(spark, rows, "key string, time timestamp_ntz, value int")
     folded = sequences.along_timeline(
-        timeline,
+        cut(timeline, ["key"]),
         ["key"],
         ["time"],
         before=sequences.previous(F.col("value")),
@@ -116,4 +128,4 @@ def test_folds_over_periods_equal_windows_over_whole_keys(spark):
         "earlier": F.count("*").over(past),
         "later": F.count("*").over(future),
     }
-    assert_same_rows(folded, timeline.withColumns(expected))
+    assert_same_rows(folded.drop(sequences.PERIOD), timeline.withColumns(expected))
