@@ -77,7 +77,7 @@ def parse_field(field: ColumnOrName, data_type: DataType) -> Column:
     if isinstance(data_type, FractionalType):
         return parse_decimal_literal(text, data_type.simpleString())
     if isinstance(data_type, BooleanType):
-        return F.when(F.lower(text).isin("true", "false"), F.lower(text) == "true")
+        return F.when(text.rlike(r"(?i)\A(?:true|false)\z"), text.cast("boolean"))
     return text.try_cast(data_type)
 
 

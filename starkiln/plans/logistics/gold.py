@@ -24,7 +24,7 @@ from starkiln.plans.logistics.schema import (
     SHIPMENT_EVENTS,
     Warehouse,
 )
-from starkiln.plans.logistics.silver import SILVER_EVENTS, read_events, write_unflagged_silver
+from starkiln.plans.logistics.silver import SILVER_EVENTS, convert_types, read_events, write_unflagged_silver
 from starkiln.session import side_by_side
 from starkiln.sources.layers import Draft
 from starkiln.sources.scratch import materialize, scratch_scope
@@ -139,14 +139,19 @@ def gold_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_relationships(stored_star(spark, data_dir), RELATIONSHIPS)
 
 
+def _key_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+    """The row in which a time or a truck first appears always survives deduplication, so that shuffle is spared."""
+    return dimension.new_members(convert_types(SHIPMENT_EVENTS.read(spark, data_dir)), LOAD_ORDER)
+
+
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """One member per distinct event time, with its calendar attributes."""
-    return TIME.new_members(read_events(spark, data_dir), LOAD_ORDER)
+    return _key_dimension(spark, data_dir, TIME)
 
 
 def dim_asset(spark: SparkSession, data_dir: str) -> DataFrame:
     """One member per truck."""
-    return ASSET.new_members(read_events(spark, data_dir), LOAD_ORDER)
+    return _key_dimension(spark, data_dir, ASSET)
 
 
 def dim_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -211,8 +211,9 @@ def silver_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the silver job on the raw events and return the stored table with all its flags."""
     warehouse = Warehouse.temporary(spark)
-    write_silver(SHIPMENT_EVENTS.read(spark, data_dir), warehouse)
-    return warehouse.silver.read(SILVER_EVENTS).select(*BRONZE_COLUMNS, MISMATCH_FLAG, *OUTLIER_FLAGS)
+    write_silver(SHIPMENT_EVENTS.read_as_stored(spark, SHIPMENT_EVENTS.path(data_dir)), warehouse)
+    silver = warehouse.silver.read(SILVER_EVENTS)
+    return silver.select(*present_columns(silver, (*BRONZE_COLUMNS, MISMATCH_FLAG, *OUTLIER_FLAGS)))
 
 
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

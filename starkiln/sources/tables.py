@@ -3,13 +3,15 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starkiln.errors import naming_missing_input
+from starkiln.operators.cleaning import require_columns
 
 
 @dataclass(frozen=True)
 class SourceTable:
-    """A source's name and its schema as DDL. Declaring the schema spares every job the inference pass."""
+    """A source's name and its schema as DDL."""
 
     name: str
     schema: str
@@ -22,9 +24,15 @@ class SourceTable:
         return self.read_path(spark, self.path(data_dir))
 
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read rows of this source from any Parquet path, such as a later delivery."""
+        """Read rows of this source from any Parquet path. An absent column fails here, where Spark would null it."""
+        stored, declared = self.read_as_stored(spark, path), StructType.fromDDL(self.schema)
+        require_columns(stored, declared.names, path)
+        return stored.to(declared)
+
+    def read_as_stored(self, spark: SparkSession, path: str) -> DataFrame:
+        """Read whatever columns the path has, for a job that copes with absent and unknown ones itself."""
         with naming_missing_input(f"There are no {self.name} at {path}."):
-            return spark.read.schema(self.schema).parquet(path)
+            return spark.read.parquet(path)
 
     def watch(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
         """Stream the Parquet files of this source as they arrive in a folder."""

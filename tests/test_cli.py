@@ -54,9 +54,11 @@ def test_pharmacy_commands(spark, small_dir, tmp_path, run):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/report"), expected)
 
 
-def test_a_stream_catches_up_and_ends(small_dir, tmp_path, run):
+def test_streams_catch_up_and_one_can_feed_another(small_dir, tmp_path, run):
     run("stream", "bronze", write_landing_files(small_dir, tmp_path / "landing"), tmp_path / "bronze")
     assert "bronze_events\t" in run("tables", tmp_path / "bronze")
+    run("stream", "latest-state", tmp_path / "bronze" / "bronze_events" / "*", tmp_path / "map")
+    assert "asset_latest_state\t" in run("tables", tmp_path / "map")
     assert "--master-data" in run("stream", "pharmacy-totals", tmp_path, tmp_path / "totals", status=1)
 
 

@@ -1,4 +1,4 @@
-"""Layers and scratch space."""
+"""Source tables, layers and scratch space."""
 
 from pathlib import Path
 
@@ -11,6 +11,7 @@ from starkiln.session import side_by_side
 from starkiln.sources.files import SharedPath
 from starkiln.sources.layers import Layer
 from starkiln.sources.scratch import materialize, scratch_scope, small_table
+from starkiln.sources.tables import SourceTable
 from tests.support import rows_of, settings
 
 
@@ -26,6 +27,14 @@ def sizes(snapshot) -> dict[str, int]:
     return {name: rows.count() for name, rows in snapshot.items()}
 
 
+def test_a_source_is_brought_to_its_declared_schema_or_refused(spark, tmp_path):
+    spark.sql("SELECT 'x' AS other, 'a' AS name, 1 AS id").write.parquet(f"{tmp_path}/things.parquet")
+    things = SourceTable("things", "id bigint, name string").read(spark, str(tmp_path))
+    assert (things.dtypes, things.collect()) == ([("id", "bigint"), ("name", "string")], [(1, "a")])
+    with pytest.raises(SchemaError, match="price"):
+        SourceTable("things", "id bigint, price double").read(spark, str(tmp_path))
+
+
 def test_a_missing_table_names_the_job_to_run(layer):
     with pytest.raises(MissingInputError, match="no table c. Run the numbers job first"):
         layer.read("c")
