@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.operators.joins import lookup, rows_not_in
+from starkiln.operators.joins import TableSize, lookup, rows_not_in
 from starkiln.operators.numbering import number_rows
 from starkiln.sources.scratch import materialize
 
@@ -40,10 +40,17 @@ class Dimension:
         """The columns of the dimension table that a fact load needs."""
         return members.select(self.key, *self.natural_key)
 
-    def assign_keys(self, rows: DataFrame, key_map: DataFrame, small: bool | None = None) -> DataFrame:
-        """Put the surrogate key in place of the natural key. ``small`` says whether the key map may be broadcast."""
-        keyed = lookup(rows, key_map, self.natural_key, null_safe=self.keeps_nulls, small=small)
-        return keyed.drop(*self.natural_key)
+
+def assign_keys(rows: DataFrame, key_maps: Mapping[Dimension, tuple[DataFrame, TableSize]]) -> DataFrame:
+    """Put each dimension's surrogate key in place of its natural key, given its measured key map."""
+    keyed = rows
+    # Broadcast lookups come first: they swap texts for keys, so the joins that shuffle move narrower rows.
+    for small in (True, False):
+        for dimension, (key_map, size) in key_maps.items():
+            if size.fits_broadcast == small:
+                on = dimension.natural_key
+                keyed = lookup(keyed, key_map, on, "left", dimension.keeps_nulls, small, keys_from=rows).drop(*on)
+    return keyed
 
 
 def hash_key(columns: Sequence[str]) -> Column:

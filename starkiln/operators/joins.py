@@ -50,19 +50,23 @@ def lookup(
     how: str = "left",
     null_safe: bool = False,
     small: bool | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, however skewed, to a ``table`` that has one or a few rows per key.
 
     A table that fits is broadcast and the rows are not shuffled at all. Otherwise each hot key of ``rows`` is
     salted over as many tasks as its share calls for, and only its table rows are copied. Both sides are read twice, so
-    they should be stored or cheap. Pass ``small`` where the table's size is already known.
+    they should be stored or cheap. Pass ``small`` where the table's size is already known. In a chain of joins, pass
+    the first table as ``keys_from``, so that looking for hot keys does not repeat the joins before.
     """
-    if fits_broadcast(table) if small is None else small:
+    if small is None:
+        small = fits_broadcast(table)
+    if small:
         return _join(rows, F.broadcast(table), on, how, null_safe)
     # Equal keys must hash alike on both sides, also where one side has the wider type.
     key_types = rows.select(*on).union(table.select(*on)).dtypes
     key_hash = f"xxhash64({', '.join(f'cast({quoted(name)} AS {data_type})' for name, data_type in key_types)})"
-    hot = _hot_keys(rows, key_hash)
+    hot = _hot_keys(rows if keys_from is None else keys_from, key_hash)
     if not hot:
         return _join(rows, table, on, how, null_safe)
     pieces = F.broadcast(small_table(rows.sparkSession, hot, "_hash bigint, _pieces int"))

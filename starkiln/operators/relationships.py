@@ -33,7 +33,8 @@ def resolve(tables: Tables, fact: str, relationships: Sequence[Relationship], co
     wanted = list(dict.fromkeys(columns))
 
     def flatten(table: str) -> DataFrame:
-        rows, parents = tables[table], {}
+        rows = stored = tables[table]
+        parents = {}
         for link in (link for link in relationships if link.child == table):
             parent = flatten(link.parent)
             useful = [name for name in wanted if name in parent.columns and name not in rows.columns]
@@ -42,7 +43,7 @@ def resolve(tables: Tables, fact: str, relationships: Sequence[Relationship], co
         fits = side_by_side(rows.sparkSession, *(partial(fits_broadcast, parent) for parent in parents.values()))
         # Joins that shuffle come first, while the rows are still narrow.
         for small, key in sorted(zip(fits, parents, strict=True)):
-            rows = lookup(rows, parents[key], [key], small=small)
+            rows = lookup(rows, parents[key], [key], small=small, keys_from=stored)
         return rows
 
     wide = flatten(fact)

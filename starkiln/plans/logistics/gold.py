@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starkiln.functions.dates import calendar_attributes
 from starkiln.operators.cleaning import require_columns
-from starkiln.operators.dimensions import Dimension
+from starkiln.operators.dimensions import Dimension, assign_keys
 from starkiln.operators.joins import TableSize, measure, rows_not_in
 from starkiln.operators.relationships import Relationship, Tables, audit_relationships, resolve
 from starkiln.plans.logistics.schema import (
@@ -77,27 +77,25 @@ def extend_star(draft: Draft, events: DataFrame, on_written: Progress = log_prog
     Stored rows and keys never change; on an empty draft this builds the star. ``events`` should be stored.
     """
     require_columns(events, (*LOAD_ORDER, *EVENT_COLUMNS, MISMATCH_FLAG), "The silver table")
-    known, key_maps = dict(draft), {}
+    known = dict(draft)
 
-    def add_members(dimension: Dimension) -> TableSize:
+    def add_members(dimension: Dimension) -> tuple[DataFrame, TableSize]:
         draft.append(dimension.table, dimension.new_members(events, LOAD_ORDER, known.get(dimension.table)))
         on_written(dimension.table)
-        key_maps[dimension] = dimension.key_map(draft.read(dimension.table))
-        return measure(key_maps[dimension])
+        key_map = dimension.key_map(draft.read(dimension.table))
+        return key_map, measure(key_map)
 
-    facts, *measured = side_by_side(
+    new_events, *measured = side_by_side(
         events.sparkSession,
         lambda: rows_not_in(events, known[FACT], ["row_id"]) if FACT in known else events,
         *(partial(add_members, dimension) for dimension in DIMENSIONS),
     )
-    sizes = dict(zip(DIMENSIONS, measured, strict=True))
-    # Broadcast lookups come first: they swap texts for keys, so the joins that shuffle move narrower rows.
-    for dimension in sorted(DIMENSIONS, key=lambda dimension: not sizes[dimension].fits_broadcast):
-        facts = dimension.assign_keys(facts, key_maps[dimension], sizes[dimension].fits_broadcast)
-    load_no = draft.notes["loads"] = draft.notes.get("loads", 0) + 1
-    draft.append(FACT, facts.select("row_id", *FOREIGN_KEYS, *METRICS, MISMATCH_FLAG, F.lit(load_no).alias("load_no")))
+    key_maps = dict(zip(DIMENSIONS, measured, strict=True))
+    facts = assign_keys(new_events, key_maps).select("row_id", *FOREIGN_KEYS, *METRICS, MISMATCH_FLAG)
+    draft.notes["loads"] = draft.notes.get("loads", 0) + 1
+    draft.append(FACT, facts.withColumn("load_no", F.lit(draft.notes["loads"])))
     on_written(FACT)
-    return {dimension.table: size.rows for dimension, size in sizes.items()} | {FACT: draft.read(FACT).count()}
+    return {dimension.table: size.rows for dimension, (_, size) in key_maps.items()} | {FACT: draft.read(FACT).count()}
 
 
 def star_columns(star: Tables, columns: Iterable[str]) -> DataFrame:

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from starkiln.functions.columns import named
 from starkiln.operators.cleaning import keep_first, require_columns
 from starkiln.operators.sequences import as_of, in_even_stretches, versions
-from starkiln.plans.pharmacy.sales import PRODUCT_CHANGES, PRODUCT_TEXTS, PRODUCTS, periods, read_sales, sales_totals
+from starkiln.plans.pharmacy.sales import (
+    AMOUNTS,
+    PRODUCT_CHANGES,
+    PRODUCT_TEXTS,
+    PRODUCTS,
+    periods,
+    read_sales,
+    sales_totals,
+)
 from starkiln.plans.pharmacy.warehouse import PRODUCT_DIMENSION, pharmacy_layer
 from starkiln.sources.layers import Layer
 from starkiln.sources.scratch import scratch_scope
@@ -48,7 +56,7 @@ def write_history(products: DataFrame, changes: DataFrame, layer: Layer) -> None
 
 def totals_by_historic_class(sales: DataFrame, products: DataFrame, changes: DataFrame) -> DataFrame:
     """Quarterly totals by the laboratory and type that each product had at the moment of sale."""
-    lines = sales.select("id_venta", "id_producto", "vendido_en", *sales_totals())
+    lines = sales.select("id_venta", "id_producto", "vendido_en", *AMOUNTS)
     classes = product_states(products, changes).selectExpr(
         "id_producto", "vigente_desde AS vendido_en", "laboratorio", "tipo"
     )

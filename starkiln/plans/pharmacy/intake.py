@@ -16,6 +16,9 @@ from starkiln.sources.scratch import materialize, scratch_scope
 QUARANTINE = "rejected_lines"
 LEDGER = "loaded_lines"
 
+# With the reason in the key, a line that was rejected counts when it is sent again after its product became known.
+_LEDGER_KEY = ("id_venta", "reason")
+
 
 @scratch_scope()
 def take_in(draft: Draft, lines: DataFrame, master: MasterData, *consumers: Callable[[DataFrame], None]) -> None:
@@ -27,10 +30,11 @@ def take_in(draft: Draft, lines: DataFrame, master: MasterData, *consumers: Call
     month = year_month("vendido_en")
     checked = materialize(master.check(without_copies(lines)))
     if LEDGER in draft:
-        checked = materialize(rows_not_in(checked, draft.read(LEDGER, partition_sizes(checked, month)), ["id_venta"]))
+        seen = draft.read(LEDGER, partition_sizes(checked, month))
+        checked = materialize(rows_not_in(checked, seen, _LEDGER_KEY))
     side_by_side(
         lines.sparkSession,
-        partial(draft.append, LEDGER, checked.select("id_venta", "vendido_en"), month),
+        partial(draft.append, LEDGER, checked.select(*_LEDGER_KEY, "vendido_en"), month),
         partial(draft.append, QUARANTINE, rejected(checked)),
         *(partial(consume, accepted(checked)) for consume in consumers),
     )

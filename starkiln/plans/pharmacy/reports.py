@@ -13,7 +13,7 @@ from starkiln.functions.columns import named
 from starkiln.operators.joins import lookup
 from starkiln.operators.rollups import Levels, totals_by_level
 from starkiln.operators.sketches import distinct_estimate_sql, distinct_sketch_sql
-from starkiln.plans.pharmacy.sales import BRANCH_TEXTS, BRANCHES, PRODUCTS, read_sales, sales_totals
+from starkiln.plans.pharmacy.sales import AMOUNTS, BRANCH_TEXTS, BRANCHES, PRODUCTS, read_sales, sales_totals
 from starkiln.plans.pharmacy.warehouse import BRANCH_DIMENSION, FACT, PRODUCT_DIMENSION, read_flat
 from starkiln.sources.layers import Snapshot
 
@@ -44,7 +44,7 @@ def branch_totals(sales: DataFrame, branches: DataFrame) -> DataFrame:
     """Totals per branch by month, quarter and year, over all time, and for the whole chain."""
     totals = totals_by_level(monthly_totals(sales, ["id_sucursal"]), _BRANCH_LEVELS, sales_totals())
     with_names = lookup(totals, branches.select("id_sucursal", "nombre_sucursal"), ["id_sucursal"])
-    return with_names.select("total_level", "id_sucursal", "nombre_sucursal", *_MONTH, *sales_totals())
+    return with_names.select("total_level", "id_sucursal", "nombre_sucursal", *_MONTH, *AMOUNTS)
 
 
 def product_totals(sales: DataFrame) -> DataFrame:
@@ -59,11 +59,11 @@ def class_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Totals by laboratory and by product type, per branch and period."""
     classed = lookup(sales, products.select("id_producto", "laboratorio", "tipo"), ["id_producto"])
     by_class = monthly_totals(classed, ["laboratorio", "tipo", "id_sucursal"]).unpivot(
-        ["id_sucursal", *_MONTH, *sales_totals()], ["laboratorio", "tipo"], "class_kind", "class_name"
+        ["id_sucursal", *_MONTH, *AMOUNTS], ["laboratorio", "tipo"], "class_kind", "class_name"
     )
     keys = ("class_kind", "class_name", "id_sucursal")
     totals = totals_by_level(by_class, period_levels(*keys), sales_totals())
-    return totals.select(*keys, "total_level", *_MONTH, *sales_totals())
+    return totals.select(*keys, "total_level", *_MONTH, *AMOUNTS)
 
 
 def place_totals(sales: DataFrame, branches: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def customer_estimates(sales: DataFrame) -> DataFrame:
 
 def warehouse_totals(warehouse: Snapshot, by: str) -> DataFrame:
     """The report for one of :data:`BREAKDOWNS`, from the daily fact of a stored star or snowflake."""
-    facts = read_flat(warehouse, FACT, ["id_producto", "id_sucursal", *_MONTH, *sales_totals()])
+    facts = read_flat(warehouse, FACT, ["id_producto", "id_sucursal", *_MONTH, *AMOUNTS])
     if by == "product":
         return product_totals(facts)
     if by == "class":

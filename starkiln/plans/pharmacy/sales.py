@@ -30,6 +30,7 @@ BRANCHES = SourceTable(
     "pharmacy_branches", "id_sucursal bigint, nombre_sucursal string, provincia string, ciudad string"
 )
 
+AMOUNTS = ("unidades", "monto_vendido")
 PRODUCT_TEXTS = ("nombre_producto", "laboratorio", "tipo")
 BRANCH_TEXTS = ("nombre_sucursal", "provincia", "ciudad")
 # The warehouse model declares its texts as VARCHAR(50). Longer ones are reported but never cut.
@@ -49,9 +50,10 @@ class MasterData:
 
     def mark_known(self, lines: DataFrame) -> DataFrame:
         """Add ``known_product`` and ``known_branch``, each true or null."""
+        marked = lines
         for known, small in self._known_keys:
-            lines = lookup(lines, known, known.columns[:1], small=small)
-        return lines
+            marked = lookup(marked, known, known.columns[:1], small=small, keys_from=lines)
+        return marked
 
     def check(self, lines: DataFrame) -> DataFrame:
         """Add the ``reason`` to reject a till line, which is null for a sale."""

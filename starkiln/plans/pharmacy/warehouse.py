@@ -17,6 +17,7 @@ from starkiln.operators.merging import merge_partitions, merge_table
 from starkiln.operators.relationships import Relationship, require_one_parent, require_unique_keys, resolve
 from starkiln.plans.pharmacy.intake import take_in
 from starkiln.plans.pharmacy.sales import (
+    AMOUNTS,
     BRANCHES,
     PRODUCTS,
     TILL_LINES,
@@ -51,10 +52,8 @@ BRANCH_CHAIN = (
 SNOWFLAKE = (*STAR, *PRODUCT_CHAIN, *BRANCH_CHAIN)
 
 _GRAIN = tuple(link.key for link in STAR)
-_WIDE_COLUMNS = (
-    "id_producto fecha id_sucursal nombre_producto tipo laboratorio nombre_sucursal ciudad provincia"
-    " mes trimestre anio unidades monto_vendido"
-).split()
+_TEXTS = ("nombre_producto", "tipo", "laboratorio", "nombre_sucursal", "ciudad", "provincia")
+_WIDE_COLUMNS = ("id_producto", "fecha", "id_sucursal", *_TEXTS, "mes", "trimestre", "anio", *AMOUNTS)
 
 
 def pharmacy_layer(spark: SparkSession, folder: str | None = None) -> Layer:
@@ -122,7 +121,7 @@ def _add_lines(draft: Draft, lines: DataFrame, master: MasterData) -> None:
 
     def add_facts(sales: DataFrame) -> None:
         dated = sales.withColumn("id_fecha", date_key("vendido_en"))
-        facts = dated.selectExpr(*_GRAIN, *sales_totals(), f"{load} AS first_load", f"{load} AS last_load")
+        facts = dated.selectExpr(*_GRAIN, *AMOUNTS, f"{load} AS first_load", f"{load} AS last_load")
         merge_partitions(draft, FACT, facts, F.expr("id_fecha DIV 100"), _daily_totals)
 
     def add_dates(sales: DataFrame) -> None:
@@ -154,7 +153,7 @@ def _loaded(spark: SparkSession, data_dir: str, load: Callable[[DataFrame, Maste
 
 def pharmacy_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star and return its stored fact, with the date beside its key."""
-    columns = ("id_producto", "id_fecha", "fecha", "id_sucursal", *sales_totals())
+    columns = ("id_producto", "id_fecha", "fecha", "id_sucursal", *AMOUNTS)
     return read_flat(_loaded(spark, data_dir, load_star), FACT, columns)
 
 
@@ -174,7 +173,7 @@ def pharmacy_fact_upsert(spark: SparkSession, data_dir: str, cutoff: str = "2024
     is_early = F.col("recibido_en") < F.lit(cutoff).cast("timestamp_ntz")
     load_star(lines.where(is_early), MasterData.read(spark, data_dir), layer)
     load = merge_delivery(lines.where(~is_early), layer)
-    columns = ("id_producto", "fecha", "id_sucursal", *sales_totals())
+    columns = ("id_producto", "fecha", "id_sucursal", *AMOUNTS)
     action = f"CASE {load} WHEN first_load THEN 'inserted' WHEN last_load THEN 'updated' ELSE 'unchanged' END"
     facts = read_flat(layer.current(), FACT, (*columns, "first_load", "last_load"))
     return facts.selectExpr(*columns, f"{action} AS merge_action")

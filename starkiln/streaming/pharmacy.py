@@ -8,7 +8,7 @@ from starkiln.functions.columns import named
 from starkiln.operators.joins import fits_broadcast, lookup
 from starkiln.operators.merging import merge_table
 from starkiln.plans.pharmacy.intake import take_in
-from starkiln.plans.pharmacy.sales import MasterData, periods, sales_totals
+from starkiln.plans.pharmacy.sales import AMOUNTS, MasterData, periods, sales_totals
 from starkiln.sources.layers import Draft, Layer
 from starkiln.streaming.updates import keep_updated
 
@@ -27,7 +27,7 @@ def stream_monthly_totals(
     def add(draft: Draft, batch: DataFrame) -> None:
         def add_sales(sales: DataFrame) -> None:
             typed = lookup(sales, types, ["id_producto"], small=types_fit).withColumns(periods("vendido_en"))
-            merge_table(draft, MONTHLY_TOTALS, typed.selectExpr(*_GRAIN, "1L AS line_count", *sales_totals()), _add_up)
+            merge_table(draft, MONTHLY_TOTALS, typed.selectExpr(*_GRAIN, "1L AS line_count", *AMOUNTS), _add_up)
 
         take_in(draft, batch, master, add_sales)
 

@@ -7,7 +7,7 @@ from starkiln.errors import BadDataError, SchemaError
 from starkiln.plans.pharmacy import catalogue, catalogue_sql, intake, reports, reports_sql, sales_sql, warehouse_sql
 from starkiln.plans.pharmacy import warehouse as jobs
 from starkiln.plans.pharmacy.sales import BRANCHES, PRODUCT_CHANGES, PRODUCTS, TILL_LINES, MasterData
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, source_rows
 
 
 @pytest.fixture
@@ -63,6 +63,16 @@ def test_overlapping_repeated_and_stopped_deliveries_count_once(awkward_dir, lin
         assert_holds_all_lines(layer, awkward_dir)
 
 
+def test_a_rejected_line_counts_once_its_product_is_known(spark, lines, master, layer):
+    of_new_product = lines.where("id_producto = 99 AND id_sucursal = 1 AND vendido_en IS NOT NULL")
+    jobs.load_star(of_new_product, master, layer)
+    assert layer.read(jobs.FACT).isEmpty()
+    catalogue.apply_changes(source_rows(spark, PRODUCT_CHANGES, [{"id_cambio": 1, "id_producto": 99}]), layer)
+    jobs.merge_delivery(of_new_product, layer)
+    assert_same_rows(layer.read(jobs.FACT).agg(F.sum("unidades")), of_new_product.distinct().agg(F.sum("unidades")))
+    assert not layer.read(jobs.FACT).isEmpty()
+
+
 def test_reports_from_the_stored_snowflake_equal_those_from_the_lines(awkward_dir, lines, master, layer):
     jobs.load_snowflake(lines, master, layer)
     expected = {
