@@ -6,12 +6,13 @@ straight from clean events, which spares a single question the building of a sta
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starkiln.errors import SchemaError
 from starkiln.functions.dates import calendar_attributes
 from starkiln.operators import measures as m
+from starkiln.operators.cleaning import present_columns
 from starkiln.operators.relationships import Tables, require_unique_keys
 from starkiln.operators.rollups import every_subset
 from starkiln.plans.logistics.geography import map_grid
@@ -69,12 +70,15 @@ def query_star(
         raise SchemaError(f"Unknown measure(s) {', '.join(unknown)}. Choose from {', '.join(MEASURES)}.")
     chosen = [measure for measure in EVENT_MEASURES if measure.name in names]
     answer = m.evaluate(star_columns(star, [*by, *slicers, *m.columns_read(chosen)]), chosen, by, slicers)
-    if "asset_id" in by:
-        fleet_size = F.col("asset_id").isNotNull().cast("bigint")
-    else:
-        fleet = m.apply_slicers(star[ASSET.table], {"asset_id": slicers.get("asset_id")})
-        fleet_size = m.evaluate(fleet, [TOTAL_ASSETS]).scalar()
-    return answer.withColumn(TOTAL_ASSETS.name, fleet_size).select(*by, *names)
+    return answer.withColumn(TOTAL_ASSETS.name, _fleet_size(star[ASSET.table], by, slicers)).select(*by, *names)
+
+
+def _fleet_size(assets: DataFrame, by: Sequence[str], slicers: m.Slicers) -> Column:
+    """The trucks that a row of the answer sees: its own if it is grouped by truck, and else all that are selected."""
+    if by_truck := present_columns(assets, by):
+        return F.isnotnull(by_truck[0]).cast("bigint")
+    selected = m.apply_slicers(assets, {column: slicers[column] for column in present_columns(assets, slicers)})
+    return m.evaluate(selected, [TOTAL_ASSETS]).scalar()
 
 
 def view_measures(events: DataFrame, assets: DataFrame, views: DataFrame) -> DataFrame:

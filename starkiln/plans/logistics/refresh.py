@@ -22,8 +22,15 @@ from starkiln.plans.logistics.gold import (
     log_progress,
     star_columns,
 )
-from starkiln.plans.logistics.schema import EVENT_COLUMNS, LANDING_LINES, MISMATCH_FLAG, OUTLIER_FLAGS, Warehouse
-from starkiln.plans.logistics.silver import SILVER_EVENTS, load_silver, merge_into_silver
+from starkiln.plans.logistics.schema import (
+    EVENT_COLUMNS,
+    LANDING_LINES,
+    MISMATCH_FLAG,
+    OUTLIER_FLAGS,
+    SHIPMENT_EVENTS,
+    Warehouse,
+)
+from starkiln.plans.logistics.silver import SILVER_EVENTS, load_silver, merge_into_silver, write_silver
 from starkiln.sources.layers import Layer
 
 log = logging.getLogger(__name__)
@@ -132,6 +139,15 @@ def logistics_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_layers(warehouse)
 
 
+def logistics_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver and gold from the raw events, add all landed deliveries to both, and audit the stored tables."""
+    warehouse = Warehouse.temporary(spark)
+    write_silver(SHIPMENT_EVENTS.read(spark, data_dir), warehouse)
+    load_gold(warehouse)
+    refresh(LANDING_LINES.read(spark, data_dir), warehouse, incremental=True)
+    return audit_layers(warehouse)
+
+
 def logistics_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact, resolved through its dimensions, after a refresh that stopped among the gold writes and resumed."""
     warehouse, location = Warehouse.temporary(spark), LANDING_LINES.path(data_dir)

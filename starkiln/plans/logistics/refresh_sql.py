@@ -1,31 +1,48 @@
-"""A full refresh from the landing lines in DuckDB SQL."""
+"""Refreshes from the landing lines in DuckDB SQL."""
 
 from starkiln.operators.outliers_sql import boxes
 from starkiln.plans.logistics.bronze_sql import PARSED_LINES
 from starkiln.plans.logistics.gold_sql import KEYED_EVENTS, KEYS
 from starkiln.plans.logistics.schema import EVENT_COLUMNS, METRICS
-from starkiln.plans.logistics.silver_sql import cleaning
+from starkiln.plans.logistics.silver_sql import MERGED_EVENTS, cleaning
 
-_LAYERS = f"WITH {PARSED_LINES}, {cleaning('first_bronze')}, {KEYED_EVENTS}"
 
-LOGISTICS_FULL_REFRESH = f"""{_LAYERS}, {boxes("events", METRICS)}
+def _audit(lines: str, silver: str, added: str) -> str:
+    """The audit after loading ``lines``, which ``added`` some rows to ``silver``. The fences are in ``boxes``."""
+    reading = " ".join(f"WHEN '{name}' THEN {name}::DOUBLE" for name in METRICS)
+    return f"""
 SELECT 'bronze' AS table_name, count(*) FILTER (outcome = 'accepted') AS row_count,
     count(*) FILTER (outcome NOT IN ('accepted', 'skipped')) AS rows_dropped,
     NULL::BIGINT AS mismatch_rows, NULL::BIGINT AS outlier_rows, NULL::BIGINT AS null_key_rows
-FROM parsed WHERE file_name = (SELECT min(file_name) FROM parsed)
+FROM {lines}
 UNION ALL
-SELECT 'silver', count(*), (SELECT count(*) FROM typed) - count(*), count(*) FILTER (dq_delay_reason_mismatch),
-    (SELECT count(DISTINCT row_id) FROM judged WHERE is_outlier), NULL
-FROM events
-UNION ALL SELECT 'dim_tiempo', count(DISTINCT time_id), NULL, NULL, NULL, NULL FROM keyed
-UNION ALL SELECT 'dim_activo', count(DISTINCT asset_key), NULL, NULL, NULL, NULL FROM keyed
-UNION ALL SELECT 'dim_estado_envio', count(DISTINCT shipment_status_key), NULL, NULL, NULL, NULL FROM keyed
-UNION ALL SELECT 'dim_trafico', count(DISTINCT traffic_status_key), NULL, NULL, NULL, NULL FROM keyed
-UNION ALL SELECT 'dim_demora', count(DISTINCT delay_key), NULL, NULL, NULL, NULL FROM keyed
+SELECT 'silver', count(*), (SELECT count(*) FILTER (outcome = 'accepted') FROM {lines}) - count(*) FILTER ({added}),
+    count(*) FILTER (dq_delay_reason_mismatch), count(*) FILTER (has_outlier), NULL
+FROM (
+    SELECT *, EXISTS (FROM boxes WHERE CASE name {reading} END NOT BETWEEN lower_fence AND upper_fence) AS has_outlier
+    FROM {silver}
+)
+UNION ALL SELECT 'dim_tiempo', count(DISTINCT event_time), NULL, NULL, NULL, NULL FROM {silver}
+UNION ALL SELECT 'dim_activo', count(DISTINCT asset_id), NULL, NULL, NULL, NULL FROM {silver}
+UNION ALL SELECT 'dim_estado_envio', count(DISTINCT shipment_status), NULL, NULL, NULL, NULL FROM {silver}
+UNION ALL SELECT 'dim_trafico', count(DISTINCT traffic_status), NULL, NULL, NULL, NULL FROM {silver}
+UNION ALL
+SELECT 'dim_demora', count(DISTINCT row(logistics_delay, logistics_delay_reason)), NULL, NULL, NULL, NULL FROM {silver}
 UNION ALL
 SELECT 'fact_envio_evento', count(*), NULL, count(*) FILTER (dq_delay_reason_mismatch), NULL,
-    count(*) - count({" + ".join(KEYS)})
-FROM keyed
+    count(*) FILTER (event_time IS NULL OR asset_id IS NULL OR shipment_status IS NULL OR traffic_status IS NULL)
+FROM {silver}
+"""
+
+
+_FIRST_FILE = f"WITH {PARSED_LINES}, {cleaning('first_bronze')}"
+
+LOGISTICS_FULL_REFRESH = f"""{_FIRST_FILE}, {boxes("events", METRICS)}
+{_audit("parsed WHERE file_name = (SELECT min(file_name) FROM parsed)", "events", added="true")}
+"""
+
+LOGISTICS_INCREMENTAL_REFRESH = f"""
+WITH {MERGED_EVENTS}, {boxes("events", METRICS)} {_audit("parsed", "merged", added="is_new")}
 """
 
-LOGISTICS_REFRESH_RESTART = f"{_LAYERS} SELECT row_id, {', '.join(KEYS + EVENT_COLUMNS)} FROM keyed"
+LOGISTICS_REFRESH_RESTART = f"{_FIRST_FILE}, {KEYED_EVENTS} SELECT row_id, {', '.join(KEYS + EVENT_COLUMNS)} FROM keyed"

@@ -64,11 +64,13 @@ SILVER_QUALITY_REPORT = f"WITH {JUDGED_METRICS}\n" + "\nUNION ALL\n".join(
     for number, (name, rows) in enumerate(_checks().items(), start=1)
 )
 
-_MERGED_COLUMNS = ", ".join((*EVENT_COLUMNS, "source_file", "dq_delay_reason_mismatch"))
+# ``merged`` has the stored ``events`` and those of the landed deliveries that are new.
+MERGED_EVENTS = f"""{CLEAN_EVENTS}, {PARSED_LINES}, {cleaning("bronze", "new_")},
+merged AS (
+    FROM (SELECT *, false AS is_new FROM events UNION ALL BY NAME SELECT *, true AS is_new FROM new_events)
+    QUALIFY row_number() OVER (PARTITION BY asset_id, event_time ORDER BY is_new) = 1
+)"""
 
 SILVER_INCREMENTAL_MERGE = f"""
-WITH {CLEAN_EVENTS}, {PARSED_LINES}, {cleaning("bronze", "new_")}
-SELECT {_MERGED_COLUMNS}, is_new
-FROM (SELECT *, false AS is_new FROM events UNION ALL BY NAME SELECT *, true AS is_new FROM new_events)
-QUALIFY row_number() OVER (PARTITION BY asset_id, event_time ORDER BY is_new) = 1
+WITH {MERGED_EVENTS} SELECT {", ".join(EVENT_COLUMNS)}, source_file, dq_delay_reason_mismatch, is_new FROM merged
 """

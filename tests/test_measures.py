@@ -54,6 +54,7 @@ def test_a_measure_replaces_both_grouping_and_slicer_on_its_column(star):
 def test_grouping_by_truck(star):
     answer = query_star(star, ["total_assets", "events"], ["asset_id"])
     assert rows_of(answer) == [("A", 1, 2), ("B", 1, 1), (None, 0, 1)]
+    assert query_star(star, ["total_assets"], slicers={"asset_key": [2]}).collect() == [(1,)]
 
 
 def test_only_the_dimensions_that_a_question_needs_are_read(star):
