@@ -22,6 +22,8 @@ from starkiln.operators.deliveries import (
 )
 from starkiln.plans.logistics.schema import BRONZE_COLUMNS, EVENT_LAYOUT, LANDING_LINES, Warehouse
 from starkiln.session import side_by_side
+from starkiln.sources.files import SharedPath
+from starkiln.sources.landing import read_lines
 from starkiln.sources.layers import Draft
 from starkiln.sources.scratch import scratch_scope
 
@@ -47,6 +49,15 @@ def first_delivery(lines: DataFrame, location: str) -> DataFrame:
     return lines.where(F.col("file_name") == name)
 
 
+def read_deliveries(spark: SparkSession, data_dir: str, all_files: bool = True) -> DataFrame:
+    """The landed lines of a source folder: its table of lines, or else the CSV files in its ``landing`` subfolder."""
+    table = LANDING_LINES.path(data_dir)
+    if not SharedPath(spark, table).exists():
+        return read_lines(spark, f"{data_dir}/landing", all_files)
+    lines = LANDING_LINES.read(spark, data_dir)
+    return lines if all_files else first_delivery(lines, table)
+
+
 def load_bronze(
     lines: DataFrame, warehouse: Warehouse, run_time: datetime | None = None, source: str | None = None
 ) -> BronzeSummary:
@@ -86,25 +97,25 @@ def _accepted_events(records: DataFrame, run_time: datetime) -> DataFrame:
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the first CSV delivery into bronze and return the stored rows."""
     warehouse = Warehouse.temporary(spark)
-    load_bronze(first_delivery(LANDING_LINES.read(spark, data_dir), LANDING_LINES.path(data_dir)), warehouse)
+    load_bronze(read_deliveries(spark, data_dir, all_files=False), warehouse)
     return warehouse.bronze.read(BRONZE_EVENTS).select(*BRONZE_COLUMNS)
 
 
 def bronze_ingest_all_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every CSV delivery, each by its own header, into one bronze table and return the stored rows."""
     warehouse = Warehouse.temporary(spark)
-    load_bronze(LANDING_LINES.read(spark, data_dir), warehouse)
+    load_bronze(read_deliveries(spark, data_dir), warehouse)
     return warehouse.bronze.read(BRONZE_EVENTS).select(*BRONZE_COLUMNS)
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every landed file before loading: is it taken, does its header fit, and how many lines are usable?"""
-    return Deliveries.of(LANDING_LINES.read(spark, data_dir)).audit(EVENT_LAYOUT)
+    return Deliveries.of(read_deliveries(spark, data_dir)).audit(EVENT_LAYOUT)
 
 
 def landing_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines of all CSV deliveries that cannot be loaded, each with its reason, and return them."""
-    records = Deliveries.of(LANDING_LINES.read(spark, data_dir)).records(EVENT_LAYOUT)
+    records = Deliveries.of(read_deliveries(spark, data_dir)).records(EVENT_LAYOUT)
     with Warehouse.temporary(spark).bronze.update() as draft:
         draft.replace(QUARANTINE, rejected_lines(records))
     return draft.read(QUARANTINE)
@@ -112,4 +123,4 @@ def landing_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer every column's type in every delivery from all its values, which shows where a type has drifted."""
-    return Deliveries.of(LANDING_LINES.read(spark, data_dir)).column_types()
+    return Deliveries.of(read_deliveries(spark, data_dir)).column_types()

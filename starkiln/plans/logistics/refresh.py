@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.operators.cleaning import present_columns
-from starkiln.plans.logistics.bronze import BRONZE_EVENTS, QUARANTINE, first_delivery, load_bronze
+from starkiln.plans.logistics.bronze import BRONZE_EVENTS, QUARANTINE, load_bronze, read_deliveries
 from starkiln.plans.logistics.gold import (
     DIMENSIONS,
     FACT,
@@ -22,14 +22,7 @@ from starkiln.plans.logistics.gold import (
     log_progress,
     star_columns,
 )
-from starkiln.plans.logistics.schema import (
-    EVENT_COLUMNS,
-    LANDING_LINES,
-    MISMATCH_FLAG,
-    OUTLIER_FLAGS,
-    SHIPMENT_EVENTS,
-    Warehouse,
-)
+from starkiln.plans.logistics.schema import EVENT_COLUMNS, MISMATCH_FLAG, OUTLIER_FLAGS, SHIPMENT_EVENTS, Warehouse
 from starkiln.plans.logistics.silver import SILVER_EVENTS, load_silver, merge_into_silver, write_silver
 from starkiln.sources.layers import Layer
 
@@ -135,7 +128,7 @@ def rehearse_restart(lines: DataFrame, warehouse: Warehouse, source: str, stop_a
 def logistics_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the first landed delivery through all three layers, and audit the stored tables."""
     warehouse = Warehouse.temporary(spark)
-    refresh(first_delivery(LANDING_LINES.read(spark, data_dir), LANDING_LINES.path(data_dir)), warehouse)
+    refresh(read_deliveries(spark, data_dir, all_files=False), warehouse)
     return audit_layers(warehouse)
 
 
@@ -144,13 +137,12 @@ def logistics_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFra
     warehouse = Warehouse.temporary(spark)
     write_silver(SHIPMENT_EVENTS.read(spark, data_dir), warehouse)
     load_gold(warehouse)
-    refresh(LANDING_LINES.read(spark, data_dir), warehouse, incremental=True)
+    refresh(read_deliveries(spark, data_dir), warehouse, incremental=True)
     return audit_layers(warehouse)
 
 
 def logistics_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact, resolved through its dimensions, after a refresh that stopped among the gold writes and resumed."""
-    warehouse, location = Warehouse.temporary(spark), LANDING_LINES.path(data_dir)
-    lines = first_delivery(LANDING_LINES.read(spark, data_dir), location)
-    rehearse_restart(lines, warehouse, location, stop_after=DIMENSIONS[0].table)
+    warehouse, lines = Warehouse.temporary(spark), read_deliveries(spark, data_dir, all_files=False)
+    rehearse_restart(lines, warehouse, data_dir, stop_after=DIMENSIONS[0].table)
     return star_columns(warehouse.gold.current(), ("row_id", *FOREIGN_KEYS, *EVENT_COLUMNS))

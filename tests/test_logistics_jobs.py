@@ -7,7 +7,7 @@ import pytest
 
 from starkiln.errors import BadDataError, MissingInputError, SchemaError
 from starkiln.plans.logistics import bronze, bronze_sql, dashboard, dashboard_sql, gold, refresh, silver, silver_sql
-from starkiln.plans.logistics.schema import BRONZE_COLUMNS, DASHBOARD_VIEWS, LANDING_LINES, SHIPMENT_EVENTS, Warehouse
+from starkiln.plans.logistics.schema import DASHBOARD_VIEWS, LANDING_LINES, SHIPMENT_EVENTS, Warehouse
 from starkiln.sources.landing import landing_version, read_lines
 from tests.support import assert_same_rows, rows_of, run_sql, settings, source_rows, write_landing_files
 
@@ -29,11 +29,11 @@ def land(tmp_path):
 
 @pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize("all_files", [False, True])
-def test_files_split_over_many_tasks_keep_their_line_order(spark, data_dir, tmp_path, warehouse, all_files):
-    landing = write_landing_files(data_dir, tmp_path / "landing")
+def test_files_split_over_many_tasks_keep_their_line_order(spark, data_dir, tmp_path, all_files):
+    write_landing_files(data_dir, tmp_path / "landing")
+    ingest = bronze.bronze_ingest_all_files if all_files else bronze.bronze_ingest
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.maxPartitionNum": "12"}):
-        bronze.load_bronze(read_lines(spark, landing, all_files), warehouse)
-    stored = warehouse.bronze.read(bronze.BRONZE_EVENTS).select(*BRONZE_COLUMNS)
+        stored = ingest(spark, str(tmp_path))
     sql = bronze_sql.ALL_FILE_ROWS if all_files else bronze_sql.FIRST_FILE_ROWS
     assert_same_rows(stored.drop("ingested_at"), run_sql(data_dir, sql))
 
