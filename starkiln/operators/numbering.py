@@ -1,13 +1,13 @@
-"""Gap-free numbering of tables of any size."""
+"""Gap-free numbering and running totals of tables of any size."""
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starkiln.functions.columns import ColumnOrName
-from starkiln.sources.scratch import materialize
+from starkiln.functions.columns import ColumnOrName, as_column
+from starkiln.sources.scratch import materialize, small_table
 
 # Spark's increasing id holds the task's number above bit 33, and the row's place in the task below it.
 _TASK = "cast(shiftright(_place, 33) AS int)"
@@ -24,16 +24,40 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start
 
 
 def number_in_place(ordered: DataFrame, name: str, start: int = 1, only: Column | None = None) -> DataFrame:
-    """Number rows that are range partitioned and sorted. Rows that meet ``only`` must come first in each partition.
+    """Number rows partition by partition, as they lie. Rows that meet ``only`` must come first in each partition.
 
-    Each task counts its own rows, and one offset per task joins the stretches. The rows are stored first, so the
-    numbers stay the same when a task is run again. Rows that do not meet ``only`` stay, with a null number.
+    Each task counts its own rows, and a table of one offset per task joins the stretches. The rows are stored first,
+    so the numbers stay the same when a task is run again. Rows that do not meet ``only`` stay, with a null number.
     """
     counted = F.lit(True) if only is None else only
     placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
     number = F.expr(_PLACE_IN_TASK) + start
     if len(placed.inputFiles()) > 1:
-        sizes = dict(placed.groupBy(F.expr(_TASK)).agg(F.count_if(counted)).collect())
-        offsets = accumulate((sizes.get(task, 0) for task in range(max(sizes, default=0))), initial=0)
-        number += F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[{_TASK}]")
-    return placed.select(F.when(counted, number).alias(name), "*").drop("_place")
+        sizes = dict(sorted(placed.groupBy(F.expr(_TASK)).agg(F.count_if(counted)).collect()))
+        offsets = zip(sizes, accumulate(sizes.values(), initial=0), strict=False)
+        by_task = small_table(placed.sparkSession, offsets, "_task int, _task_offset bigint")
+        placed = placed.join(F.broadcast(by_task), F.expr(f"{_TASK} = _task"), "left")
+        number += F.col("_task_offset")
+    return placed.select(F.when(counted, number).alias(name), "*").drop("_place", "_task", "_task_offset")
+
+
+def running_total(
+    rows: DataFrame, order: Sequence[ColumnOrName], amount: ColumnOrName, name: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the sum of ``amount`` over the earlier rows of the same group. ``rows`` is read twice.
+
+    No task holds a whole group: the order is cut into even stretches, and each stretch starts from the totals of those
+    before it. Null keys form a group, null amounts count as 0, and tied rows follow each other in any order.
+    """
+    stretched = rows.withColumn("_amount", F.coalesce(as_column(amount), F.lit(0))).repartitionByRange(*by, *order)
+    placed = materialize(stretched.withColumn("_stretch", F.spark_partition_id()))
+
+    def before(window: Window) -> Column:
+        return F.sum("_amount").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_amount")
+
+    totals = placed.groupBy(*by, "_stretch").agg(F.sum("_amount").alias("_amount"))
+    carried = totals.withColumn("_amount", before(Window.partitionBy(*by).orderBy("_stretch")))
+    # What a stretch carries over enters its window as one more row, ahead of all others.
+    both = placed.withColumn("_real", F.lit(True)).unionByName(carried, allowMissingColumns=True)
+    in_stretch = Window.partitionBy(*by, "_stretch").orderBy(F.asc_nulls_first("_real"), *order)
+    return both.withColumn(name, before(in_stretch)).where("_real").drop("_amount", "_stretch", "_real")

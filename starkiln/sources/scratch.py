@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,10 @@ from pyspark.sql.types import StructType
 from starkiln.errors import JobError
 from starkiln.sources.files import SharedPath
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
+_folders: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -29,23 +34,36 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise JobError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starkiln-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="starkiln-")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a Parquet table in the shared folder, and go on from that table.
 
-    The table lasts until the enclosing :func:`scratch_scope` ends, or else the application.
+    The table lasts until it is discarded or the enclosing :func:`scratch_scope` ends, or else the application.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "stage")
+    path = SharedPath(spark, folder)
     if (scope := _scope.get(None)) is not None:
-        scope.callback(SharedPath(spark, folder).remove_temporary_folder)
+        scope.callback(path.remove_temporary_folder)
     rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` returned and that nothing will read again."""
+    for table in tables:
+        _folders.pop(table).remove_temporary_folder()
 
 
 @contextmanager
@@ -56,6 +74,20 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in a block as it ends, and not at some later collection.
+
+    A job that stores every step then needs the disk of its largest step instead of the sum of all.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python tuples as a table. Passed through Arrow they become part of the plan and need no Python worker."""
     struct = StructType.fromDDL(schema)
