@@ -10,6 +10,10 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def address(self) -> str:
+        """The path in full, with its scheme, as any machine of the cluster would name it."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
