@@ -23,9 +23,11 @@ from starkiln.plans.shapes import report as shapes
 from starkiln.session import build_session
 from starkiln.sources import landing
 from starkiln.sources.csv_files import read_csv
+from starkiln.sources.exports import export_layer
 from starkiln.sources.layers import Layer
 from starkiln.streaming import logistics as event_streams
 from starkiln.streaming.pharmacy import stream_monthly_totals
+from starkiln.streaming.updates import follow
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -35,6 +37,8 @@ def run_refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
     source = None if args.force else landing.landing_version(spark, args.landing, args.all_files)
     refresh.refresh(landing.read_lines(spark, args.landing, args.all_files), warehouse, source, args.incremental)
+    if args.export:
+        export_layer(warehouse.gold.current(), args.export)
     return refresh.audit_layers(warehouse)
 
 
@@ -52,12 +56,15 @@ def run_silver(spark: SparkSession, args: Namespace) -> None:
 
 def run_gold(spark: SparkSession, args: Namespace) -> None:
     """Model the stored silver rows as a star."""
-    gold.load_gold(Warehouse(spark, args.warehouse))
+    warehouse = Warehouse(spark, args.warehouse)
+    gold.load_gold(warehouse)
+    if args.export:
+        export_layer(warehouse.gold.current(), args.export)
 
 
 def run_landing_audit(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Check the headers and lines of all landed CSV files without loading them."""
-    deliveries = Deliveries.of(landing.read_lines(spark, args.landing, all_files=True))
+    """List all landed files, and check the headers and lines of the CSV ones without loading them."""
+    deliveries = Deliveries.of(landing.read_every_file(spark, args.landing))
     return deliveries.column_types() if args.types else deliveries.audit(EVENT_LAYOUT)
 
 
@@ -81,7 +88,7 @@ def run_profile(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_pizza_clean(spark: SparkSession, args: Namespace) -> None:
     """Repair a till export's dates and sizes, and quarantine the rows that cannot be repaired."""
-    export.clean_export(export.read_export(spark, args.csv), Layer(spark, args.layer, "pizza-clean"), args.strict)
+    export.clean_csv(spark, args.csv, Layer(spark, args.layer, "pizza-clean"), args.strict)
 
 
 def run_pizza_report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -119,7 +126,7 @@ def run_pharmacy_report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def run_stream(spark: SparkSession, args: Namespace) -> None:
-    """Keep a layer up to date from the files that arrive in a folder: CSV for bronze, Parquet for the others."""
+    """Keep a layer up to date from an inbox: CSV files for bronze, and Parquet files or a bronze layer for others."""
     layer = Layer(spark, args.layer, "stream")
     if args.job == "bronze":
         lines = landing.watch_lines(spark, args.inbox, args.files_per_batch)
@@ -130,13 +137,22 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
         lines = sales.TILL_LINES.watch(spark, args.inbox, args.files_per_batch)
         query = stream_monthly_totals(lines, sales.MasterData.read(spark, args.master_data), layer, args.every)
     else:
-        events = SHIPMENT_EVENTS.watch(spark, args.inbox, args.files_per_batch)
+        source = Layer(spark, args.inbox, "bronze")
+        if source.current():
+            events = follow(source, bronze.BRONZE_EVENTS)
+        else:
+            events = SHIPMENT_EVENTS.watch(spark, args.inbox, args.files_per_batch)
         query = _EVENT_STREAMS[args.job](events, layer, args.every)
     query.awaitTermination()
 
 
+def run_export(spark: SparkSession, args: Namespace) -> None:
+    """Put a layer's current tables under their plain names into a folder whose path stays the same."""
+    export_layer(Layer(spark, args.layer, "loading").current(), args.folder)
+
+
 def run_tables(spark: SparkSession, args: Namespace) -> None:
-    """Print the Parquet folders of a layer's current tables, for other tools to read."""
+    """Print the Parquet folders that make up a layer's current tables."""
     layer = Layer(spark, args.layer, "loading")
     current = layer.current()
     listed = [f"{table}\t{folder}" for table in current for folder in current.folders(table)]
@@ -182,13 +198,15 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(name, action="store_true", help=meaning)
 
     all_files = "--all-files", "load every CSV file, each by its own header, and not only the first"
+    export_help = "afterwards, put the star's six tables into this folder for other tools"
     command = add(run_refresh, "landing", "warehouse", gives_table=True)
     flag(command, *all_files)
-    flag(command, "--incremental", "add to the stored silver table and star instead of replacing them")
+    flag(command, "--incremental", "add the files that are new to all three layers instead of replacing them")
+    command.add_argument("--export", help=export_help)
     flag(command, "--force", "redo layers that are up to date")
     flag(add(run_bronze, "landing", "warehouse"), *all_files)
     add(run_silver, "warehouse")
-    add(run_gold, "warehouse")
+    add(run_gold, "warehouse").add_argument("--export", help=export_help)
     flag(add(run_landing_audit, "landing", gives_table=True), "--types", "infer each file's column types instead")
     add(run_dashboard, "warehouse").add_argument("--views", help="a Parquet table of saved slicer settings")
     command = add(run_kpi, "warehouse", gives_table=True)
@@ -197,7 +215,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--slicer", nargs="+", action="append", default=[], metavar=("COLUMN", "VALUE"))
 
     flag(add(run_profile, "csv", gives_table=True), "--numbers", "describe the numeric columns instead")
-    flag(add(run_pizza_clean, "csv", "layer"), "--strict", "fail on any bad date or time")
+    flag(add(run_pizza_clean, "csv", "layer"), "--strict", "fail on any malformed line, bad date or bad time")
     add(run_pizza_report, "csv", gives_table=True)
     add(run_shapes_report, "csv", gives_table=True)
 
@@ -215,6 +233,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--files-per-batch", type=int)
     command.add_argument("--master-data", help="for pharmacy-totals, the source folder of products and branches")
 
+    add(run_export, "layer", "folder")
     flag(add(run_tables, "layer"), "--unused", "print the folders that no current table uses instead")
     add(run_query, "name", "data_dir", gives_table=True)
     return parser

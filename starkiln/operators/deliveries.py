@@ -34,6 +34,7 @@ BAD_NUMBER = "bad_number"
 
 EXTRA_COLUMNS = "extra_columns"
 _LINE_ORDER = ("file_name", "line_id")
+_IDENTITY = ("file_name", "fingerprint")
 
 # The expected columns by their exact header names.
 Layout = Mapping[str, StructField]
@@ -72,6 +73,14 @@ class Deliveries:
     def of(cls, lines: DataFrame) -> "Deliveries":
         return cls(lines, materialize(_find_headers(lines)))
 
+    def fingerprints(self) -> DataFrame:
+        """Each CSV file's ``file_name`` and a ``fingerprint`` of its lines."""
+        return self.headers.select(*_IDENTITY)
+
+    def without(self, loaded: DataFrame) -> "Deliveries":
+        """Leave out the files that are among earlier :meth:`fingerprints`. A file that has changed is a new one."""
+        return Deliveries(self.lines, materialize(self.headers.join(loaded, list(_IDENTITY), "left_anti")))
+
     def records(self, layout: Layout) -> DataFrame:
         """Every line of the CSV files with its ``outcome``, the layout's columns and ``extra_columns``.
 
@@ -133,8 +142,12 @@ class Deliveries:
 
 
 def _find_headers(lines: DataFrame) -> DataFrame:
-    """Each CSV file's ``header_text`` and the array ``header`` of its names. A broken header is cut at commas."""
-    first_lines = lines.where(is_csv()).groupBy("file_name").agg(F.min_by("line_text", "line_id").alias("header_text"))
+    """Each CSV file's ``fingerprint``, ``header_text`` and the ``header``'s names. A broken one is cut at commas."""
+    first_lines = lines.where(is_csv()).groupBy("file_name")
+    first_lines = first_lines.agg(
+        F.min_by("line_text", "line_id").alias("header_text"),
+        F.expr("xxhash64(count(*), sum(hash(line_text)), bit_xor(xxhash64(line_text))) AS fingerprint"),
+    )
     names = F.when(is_well_quoted("header_text"), F.transform(split_fields("header_text"), undouble))
     return first_lines.withColumn("header", names.otherwise(F.split("header_text", ",")))
 

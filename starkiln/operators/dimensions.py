@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.operators.joins import TableSize, lookup, rows_not_in
+from starkiln.operators.joins import TableSize, lookup, probe
 from starkiln.operators.numbering import number_rows
 from starkiln.sources.scratch import materialize
 
@@ -25,21 +25,33 @@ class Dimension:
     keeps_nulls: bool = False
     attributes: Callable[[], Mapping[str, Column]] = dict
 
-    def new_members(self, rows: DataFrame, order: Sequence[str], stored: DataFrame | None = None) -> DataFrame:
-        """The members in ``rows`` that are not ``stored`` yet, with the next free keys and without gaps."""
-        candidates = rows if self.keeps_nulls else rows.dropna(subset=list(self.natural_key))
-        members = candidates.groupBy(*self.natural_key).agg(F.min(F.struct(*order)).alias("_first"))
-        last_key = 0
-        if stored is not None:
-            members = rows_not_in(materialize(members), stored, self.natural_key)
-            last_key = stored.agg(F.max(self.key)).first()[0] or 0
-        numbered = number_rows(members, [F.col("_first")[name] for name in order], self.key, last_key + 1)
-        return numbered.drop("_first").withColumns(dict(self.attributes()))
+    def members(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """The whole dimension of ``rows``, with keys from 1 and without gaps."""
+        return self._numbered(self._first_appearances(rows, order), order, 0)
+
+    def sort_out(
+        self, rows: DataFrame, order: Sequence[str], stored: DataFrame, last_key: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The key map of the members in ``rows`` that are stored, and the others with the keys after ``last_key``.
+
+        The stored dimension is read once, and both results are only as large as ``rows``.
+        """
+        wanted = materialize(self._first_appearances(rows, order))
+        probed, is_new = materialize(probe(wanted, self.key_map(stored), self.natural_key)), F.isnull(self.key)
+        return self.key_map(probed.where(~is_new)), self._numbered(probed.where(is_new).drop(self.key), order, last_key)
 
     def key_map(self, members: DataFrame) -> DataFrame:
         """The columns of the dimension table that a fact load needs."""
         return members.select(self.key, *self.natural_key)
 
+    def _first_appearances(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        candidates = rows if self.keeps_nulls else rows.dropna(subset=list(self.natural_key))
+        return candidates.groupBy(*self.natural_key).agg(F.min(F.struct(*order)).alias("_first"))
+
+    def _numbered(self, members: DataFrame, order: Sequence[str], last_key: int) -> DataFrame:
+        numbered = number_rows(members, [F.col("_first")[name] for name in order], self.key, last_key + 1)
+        return numbered.drop("_first").withColumns(dict(self.attributes()))
+
 
 def assign_keys(rows: DataFrame, key_maps: Mapping[Dimension, tuple[DataFrame, TableSize]]) -> DataFrame:
     """Put each dimension's surrogate key in place of its natural key, given its measured key map."""

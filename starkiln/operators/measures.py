@@ -14,8 +14,8 @@ from starkiln.functions.columns import all_of
 from starkiln.operators.joins import lookup
 from starkiln.operators.rollups import Levels, level_columns, totals_by_level
 
-# Chosen values by column. No values means everything, and a null among them matches nothing.
-Slicers = Mapping[str, Collection | None]
+# The chosen value or values by column. None or no values mean everything, and a null among them matches nothing.
+Slicers = Mapping[str, object]
 
 
 @dataclass(frozen=True)
@@ -82,15 +82,19 @@ def apply_slicers(rows: DataFrame, slicers: Slicers) -> DataFrame:
     return rows.where(all_of(_conditions(slicers).values()))
 
 
+def shared_conditions(measures: Sequence[Measure], slicers: Slicers) -> dict[str, Column]:
+    """The slicers that all measures obey, which can reach the scan. The others apply inside the aggregates."""
+    tallies, conditions = _tallies(measures), _conditions(slicers)
+    return {column: conditions[column] for column in conditions if all(tally.obeys(column) for tally in tallies)}
+
+
 def evaluate(
     rows: DataFrame, measures: Sequence[Measure], by: Sequence[str] = (), slicers: Slicers | None = None
 ) -> DataFrame:
     """The measures for every group that has selected rows; exactly one row if there is no grouping."""
     tallies = _tallies(measures)
     conditions = _conditions(slicers or {})
-    # A slicer that all measures obey can reach the scan. The others are applied inside the aggregates.
-    shared = [column for column in conditions if all(tally.obeys(column) for tally in tallies)]
-    rows = rows.where(all_of(conditions.pop(column) for column in shared))
+    rows = rows.where(all_of(conditions.pop(column) for column in shared_conditions(measures, slicers or {})))
     sums = rows.groupBy(*by).agg(*(_sum(tally, F.expr(tally.term), conditions) for tally in tallies))
     return _finish(sums, measures, by)
 
@@ -161,7 +165,14 @@ def _tallies(measures: Iterable[Measure]) -> list[Tally]:
 
 
 def _conditions(slicers: Slicers) -> dict[str, Column]:
-    return {column: F.col(column).isin(*values) for column, values in slicers.items() if values}
+    lists = {column: _as_list(chosen) for column, chosen in slicers.items()}
+    return {column: F.col(column).isin(*values) for column, values in lists.items() if values}
+
+
+def _as_list(chosen: object) -> list:
+    if isinstance(chosen, Collection) and not isinstance(chosen, str | bytes):
+        return list(chosen)
+    return [] if chosen is None else [chosen]
 
 
 def _selects_all(list_column: str) -> Column:

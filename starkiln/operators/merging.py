@@ -1,17 +1,19 @@
 """Merging new rows into a stored table, which need not exist yet.
 
 What a merge means is the caller's ``combine``, applied to stored and new rows together: keeping the first row of a key
-gives an upsert, and summing by key gives running totals. Rows that belong together must share their partition.
+gives an upsert, and summing by key gives running totals. ``partition`` names the table's partition column, a non-null
+integer such as a month, which all rows of a key must share. Only the partitions that new rows fall into are read.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starkiln.functions.columns import ColumnOrName, as_column
 from starkiln.operators.cleaning import keep_first
-from starkiln.operators.joins import probe
+from starkiln.operators.joins import fits_broadcast, lookup, probe
 from starkiln.sources.layers import Draft
 from starkiln.sources.scratch import materialize
 
@@ -21,43 +23,66 @@ Combine = Callable[[DataFrame], DataFrame]
 _REWRITE_FACTOR = 4
 
 
-def partition_sizes(rows: DataFrame, partition: Column) -> dict[int, int]:
+def partition_sizes(rows: DataFrame, partition: ColumnOrName) -> dict[int, int]:
     """The partitions, such as months, that the rows fall into, with their numbers of rows."""
     return dict(rows.groupBy(partition).count().collect())
 
 
+def in_partitions(table: DataFrame, partition: ColumnOrName, values: Collection[int]) -> DataFrame:
+    """The rows of some partitions. Spark opens no file of the others."""
+    return table.where(as_column(partition).isin(*values))
+
+
 def merge_table(draft: Draft, table: str, rows: DataFrame, combine: Combine) -> None:
     """Rewrite the whole table with the rows merged in."""
     draft.replace(table, combine(draft.read(table).unionByName(rows) if table in draft else rows))
 
 
-def merge_partitions(draft: Draft, table: str, rows: DataFrame, partition: Column, combine: Combine) -> list[int]:
-    """Rewrite only the partitions that the rows fall into, and return which those are."""
+def merge_by_key(
+    draft: Draft, table: str, rows: DataFrame, keys: Sequence[str], partition: str, combine: Combine
+) -> None:
+    """Combine the rows with the stored rows of their own keys. All other stored rows stay out of the aggregation."""
     if table in draft:
-        rows = draft.read(table, partition_sizes(rows, partition)).unionByName(rows)
-    return draft.replace_partitions(table, combine(rows), partition)
+        rows = materialize(combine(rows))
+        stored = in_partitions(draft.read(table), partition, partition_sizes(rows, partition))
+        met = materialize(lookup(stored, rows.select(*keys), keys, "left_semi", null_safe=True))
+        remove_keys(draft, table, met, keys, partition)
+        rows = rows.unionByName(met)
+    draft.append(table, combine(rows), [partition])
+
+
+def remove_keys(draft: Draft, table: str, unwanted: DataFrame, keys: Sequence[str], partition: str) -> None:
+    """Copy the partitions of some keys without them. If the keys fit into a broadcast, no stored row is shuffled."""
+    touched = partition_sizes(unwanted, partition)
+    if touched and table in draft:
+        unwanted, stored = unwanted.select(*keys), in_partitions(draft.read(table), partition, touched)
+        small = fits_broadcast(unwanted)
+        kept = lookup(stored, unwanted, keys, "left_anti", null_safe=True, small=small)
+        draft.drop_partitions(table, partition, touched)
+        draft.append(table, kept, [partition], gather=not small)
 
 
 def merge_first_rows(
-    draft: Draft, table: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], partition: Column
-) -> list[int]:
-    """Keep the first row of every key among stored and new rows, and return the partitions that the new ones touch.
+    draft: Draft, table: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], partition: str
+) -> None:
+    """Keep the first row of every key among stored and new rows.
 
     The writing follows the size of the new rows. A small batch is looked up in the stored keys and its new keys are
-    appended; a partition is then rewritten only in the rare case that one of its rows loses its place.
+    appended; a partition is then copied only in the rare case that one of its rows loses its place.
     """
     first = partial(keep_first, keys=keys, order=order)
     if table not in draft:
-        return draft.replace_partitions(table, first(rows), partition)
+        draft.append(table, first(rows), [partition])
+        return
     sizes = partition_sizes(rows, partition)
-    stored = draft.read(table, sizes)
+    stored = in_partitions(draft.read(table), partition, sizes)
     if stored.count() <= _REWRITE_FACTOR * sum(sizes.values()):
-        return draft.replace_partitions(table, first(stored.unionByName(rows)), partition)
+        draft.drop_partitions(table, partition, sizes)
+        draft.append(table, first(stored.unionByName(rows)), [partition])
+        return
 
     place = F.struct(*order)
-    compared = materialize(probe(materialize(first(rows)), stored.select(*keys, place.alias("_stored_place")), keys))
-    draft.append(table, compared.where("_stored_place IS NULL").drop("_stored_place"), partition)
-    earlier = compared.where(place < F.col("_stored_place")).drop("_stored_place")
-    if not earlier.isEmpty():
-        merge_partitions(draft, table, earlier, partition, first)
-    return list(sizes)
+    compared = probe(materialize(first(rows)), stored.select(*keys, place.alias("_stored_place")), keys)
+    winners = materialize(compared.where(F.isnull("_stored_place") | (place < F.col("_stored_place"))))
+    remove_keys(draft, table, winners.where("_stored_place IS NOT NULL"), keys, partition)
+    draft.append(table, winners.drop("_stored_place"), [partition])

@@ -4,10 +4,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.errors import BadDataError, SchemaError
+from starkiln.functions.columns import all_of
 from starkiln.operators.joins import fits_broadcast, lookup
 from starkiln.session import side_by_side
 from starkiln.sources.scratch import small_table
@@ -24,29 +25,40 @@ class Relationship:
     parent: str
 
 
-def resolve(tables: Tables, fact: str, relationships: Sequence[Relationship], columns: Iterable[str]) -> DataFrame:
+def resolve(
+    tables: Tables,
+    fact: str,
+    relationships: Sequence[Relationship],
+    columns: Iterable[str],
+    conditions: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """One row per fact row with the given columns, from whichever table holds them. Null keys give nulls.
 
     Spark keeps a left join even if nothing uses it, so only the tables on the way to a wanted column are joined.
     In a snowflake, parents are joined to their dimension first, and the fact is joined once per dimension.
+    ``conditions`` select rows by one wanted column each and never by a null. They cut a table down before it is measured.
     """
-    wanted = list(dict.fromkeys(columns))
+    wanted, conditions = list(dict.fromkeys(columns)), conditions or {}
 
-    def flatten(table: str) -> DataFrame:
-        rows = stored = tables[table]
+    def flatten(table: str, needed: Sequence[str]) -> DataFrame:
+        stored = tables[table]
+        lacking = [name for name in needed if name not in stored.columns]
+        own = [conditions[name] for name in needed if name in conditions and name not in lacking]
+        rows = stored = stored.where(all_of(own)) if own else stored
         parents = {}
         for link in (link for link in relationships if link.child == table):
-            parent = flatten(link.parent)
-            useful = [name for name in wanted if name in parent.columns and name not in rows.columns]
-            if useful:
+            parent = flatten(link.parent, lacking)
+            if useful := [name for name in lacking if name in parent.columns]:
                 parents[link.key] = parent.select(link.key, *useful)
         fits = side_by_side(rows.sparkSession, *(partial(fits_broadcast, parent) for parent in parents.values()))
-        # Joins that shuffle come first, while the rows are still narrow.
-        for small, key in sorted(zip(fits, parents, strict=True)):
-            rows = lookup(rows, parents[key], [key], small=small, keys_from=stored)
+        # Broadcasts that drop rows come first, and then the joins that shuffle, while the rows are still narrow.
+        filters = [not conditions.keys().isdisjoint(parent.columns[1:]) for parent in parents.values()]
+        joins = sorted(zip(fits, filters, parents, strict=True), key=lambda join: (not all(join[:2]), join))
+        for small, is_filter, key in joins:
+            rows = lookup(rows, parents[key], [key], "inner" if is_filter else "left", small=small, keys_from=stored)
         return rows
 
-    wide = flatten(fact)
+    wide = flatten(fact, wanted)
     unknown = [name for name in wanted if name not in wide.columns]
     if unknown:
         raise SchemaError(f"Neither {fact} nor its dimensions have the column(s) {', '.join(unknown)}.")

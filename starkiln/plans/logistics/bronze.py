@@ -1,7 +1,8 @@
 """Bronze: CSV deliveries as a Parquet table, with a row number and the origin of every row.
 
 Text is stored exactly as it came. Only numbers are typed, and a line that cannot be read is set aside whole, so that
-its sender can repair it.
+its sender can repair it. Bronze holds every delivery since it was last replaced, so silver can always be rebuilt from
+it and traced back to it. Its notes name that ``build`` and the ``last_row_id`` so far.
 """
 
 import logging
@@ -23,7 +24,7 @@ from starkiln.operators.deliveries import (
 from starkiln.plans.logistics.schema import BRONZE_COLUMNS, EVENT_LAYOUT, LANDING_LINES, Warehouse
 from starkiln.session import side_by_side
 from starkiln.sources.files import SharedPath
-from starkiln.sources.landing import read_lines
+from starkiln.sources.landing import read_every_file, read_lines
 from starkiln.sources.layers import Draft
 from starkiln.sources.scratch import scratch_scope
 
@@ -31,6 +32,7 @@ log = logging.getLogger(__name__)
 
 BRONZE_EVENTS = "bronze_events"
 QUARANTINE = "rejected_lines"
+LOADED_FILES = "loaded_files"
 
 
 @dataclass(frozen=True)
@@ -51,11 +53,14 @@ def first_delivery(lines: DataFrame, location: str) -> DataFrame:
 
 def read_deliveries(spark: SparkSession, data_dir: str, all_files: bool = True) -> DataFrame:
     """The landed lines of a source folder: its table of lines, or else the CSV files in its ``landing`` subfolder."""
-    table = LANDING_LINES.path(data_dir)
-    if not SharedPath(spark, table).exists():
-        return read_lines(spark, f"{data_dir}/landing", all_files)
+    if folder := _landing_folder(spark, data_dir):
+        return read_lines(spark, folder, all_files)
     lines = LANDING_LINES.read(spark, data_dir)
-    return lines if all_files else first_delivery(lines, table)
+    return lines if all_files else first_delivery(lines, LANDING_LINES.path(data_dir))
+
+
+def _landing_folder(spark: SparkSession, data_dir: str) -> str | None:
+    return None if SharedPath(spark, LANDING_LINES.path(data_dir)).exists() else f"{data_dir}/landing"
 
 
 def load_bronze(
@@ -71,19 +76,44 @@ def load_bronze(
         return append_deliveries(draft, lines, run_time)
 
 
+def adopt_events(events: DataFrame, warehouse: Warehouse) -> None:
+    """Replace bronze with raw events that were loaded elsewhere. They keep their ids, and deliveries count on."""
+    with warehouse.bronze.update() as draft:
+        draft.start_over()
+        no_extras = F.lit(None).cast("map<string, string>").alias(EXTRA_COLUMNS)
+        stored = draft.append(BRONZE_EVENTS, events.select(*BRONZE_COLUMNS, no_extras))
+        draft.notes.update(build=draft.version, last_row_id=stored.agg(F.max("row_id")).first()[0] or 0)
+
+
+def extend_bronze(lines: DataFrame, warehouse: Warehouse, run_time: datetime | None = None) -> BronzeSummary:
+    """Add the CSV files among ``lines`` that bronze does not hold yet. Without any, it stays as it is."""
+    with warehouse.bronze.update() as draft:
+        summary = append_deliveries(draft, lines, run_time)
+        if summary.first_file:
+            draft.notes["source"] = None
+    return summary
+
+
 @scratch_scope()
 def append_deliveries(draft: Draft, lines: DataFrame, run_time: datetime | None = None) -> BronzeSummary:
-    """Add CSV files to a bronze layer. ``row_id`` goes on without gaps, by file name and then in line order."""
-    stored_rows = draft.notes.get("rows", 0)
-    records = Deliveries.of(lines).numbered_records(EVENT_LAYOUT, "row_id", stored_rows + 1)
+    """Add the CSV files that are new by name or content. ``row_id`` goes on without gaps, by file and then by line."""
+    deliveries = Deliveries.of(lines)
+    if LOADED_FILES in draft:
+        deliveries = deliveries.without(draft.read(LOADED_FILES))
+        if deliveries.headers.isEmpty():
+            return BronzeSummary(None, None, 0, 0)
+    last_row_id = draft.notes.get("last_row_id", 0)
+    records = deliveries.numbered_records(EVENT_LAYOUT, "row_id", last_row_id + 1)
     figures = F.min("file_name"), F.max("file_name"), F.count_if(is_accepted()), F.count_if(is_rejected())
     summary, *_ = side_by_side(
         lines.sparkSession,
         lambda: BronzeSummary(*records.agg(*figures).first()),
         lambda: draft.append(BRONZE_EVENTS, _accepted_events(records, run_time or datetime.now(UTC))),
         lambda: draft.append(QUARANTINE, rejected_lines(records)),
+        lambda: draft.append(LOADED_FILES, deliveries.fingerprints()),
     )
-    draft.notes["rows"] = stored_rows + summary.rows_ingested
+    draft.notes.setdefault("build", draft.version)
+    draft.notes["last_row_id"] = last_row_id + summary.rows_ingested
     log.info("%s", summary)
     return summary
 
@@ -110,7 +140,9 @@ def bronze_ingest_all_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every landed file before loading: is it taken, does its header fit, and how many lines are usable?"""
-    return Deliveries.of(read_deliveries(spark, data_dir)).audit(EVENT_LAYOUT)
+    folder = _landing_folder(spark, data_dir)
+    lines = read_every_file(spark, folder) if folder else LANDING_LINES.read(spark, data_dir)
+    return Deliveries.of(lines).audit(EVENT_LAYOUT)
 
 
 def landing_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

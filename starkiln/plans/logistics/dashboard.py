@@ -69,7 +69,8 @@ def query_star(
     if unknown:
         raise SchemaError(f"Unknown measure(s) {', '.join(unknown)}. Choose from {', '.join(MEASURES)}.")
     chosen = [measure for measure in EVENT_MEASURES if measure.name in names]
-    answer = m.evaluate(star_columns(star, [*by, *slicers, *m.columns_read(chosen)]), chosen, by, slicers)
+    events = star_columns(star, [*by, *slicers, *m.columns_read(chosen)], m.shared_conditions(chosen, slicers))
+    answer = m.evaluate(events, chosen, by, slicers)
     return answer.withColumn(TOTAL_ASSETS.name, _fleet_size(star[ASSET.table], by, slicers)).select(*by, *names)
 
 

@@ -2,19 +2,21 @@
 
 The time dimension has a row per timestamp and is nearly as large as the fact. Trucks and free-text reasons grow with
 the data too. No dimension is therefore assumed to be small: each is numbered in parallel and measured before its join.
+The fact is partitioned by ``year`` and ``month``, so a question about some months reads only those, and no time dimension.
 """
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkiln.functions.dates import calendar_attributes
+from starkiln.functions.dates import calendar_attributes, year_month
 from starkiln.operators.cleaning import require_columns
 from starkiln.operators.dimensions import Dimension, assign_keys
 from starkiln.operators.joins import TableSize, measure, rows_not_in
+from starkiln.operators.merging import partition_sizes
 from starkiln.operators.relationships import Relationship, Tables, audit_relationships, resolve
 from starkiln.plans.logistics.schema import (
     EVENT_COLUMNS,
@@ -40,6 +42,7 @@ DELAY = Dimension("dim_demora", "delay_key", ("logistics_delay", "logistics_dela
 DIMENSIONS = (TIME, ASSET, SHIPMENT_STATUS, TRAFFIC_STATUS, DELAY)
 FACT = "fact_envio_evento"
 FOREIGN_KEYS = tuple(dimension.key for dimension in DIMENSIONS)
+FACT_COLUMNS = ("row_id", *FOREIGN_KEYS, *METRICS, MISMATCH_FLAG)
 RELATIONSHIPS = tuple(Relationship(FACT, dimension.key, dimension.table) for dimension in DIMENSIONS)
 
 # Called with a table's name once that table is written, and before any of them is published.
@@ -77,30 +80,49 @@ def extend_star(draft: Draft, events: DataFrame, on_written: Progress = log_prog
     Stored rows and keys never change; on an empty draft this builds the star. ``events`` should be stored.
     """
     require_columns(events, (*LOAD_ORDER, *EVENT_COLUMNS, MISMATCH_FLAG), "The silver table")
-    known = dict(draft)
+    known, row_counts = dict(draft), draft.notes.setdefault("row_counts", {})
+    if known:
+        months = partition_sizes(events, year_month("event_time"))
+        known.update({table: known[table].where(_in_months(months)) for table in (FACT, TIME.table)})
 
     def add_members(dimension: Dimension) -> tuple[DataFrame, TableSize]:
-        draft.append(dimension.table, dimension.new_members(events, LOAD_ORDER, known.get(dimension.table)))
-        on_written(dimension.table)
-        key_map = dimension.key_map(draft.read(dimension.table))
-        return key_map, measure(key_map)
+        """Returns the keys of just the members that the events have."""
+        table = dimension.table
+        if table in known:
+            found, new = dimension.sort_out(events, LOAD_ORDER, known[table], last_key=row_counts[table])
+            added = draft.append(table, new)
+            row_counts[table] += added.count()
+            key_map = found.union(dimension.key_map(added))
+        else:
+            key_map = dimension.key_map(draft.append(table, dimension.members(events, LOAD_ORDER)))
+        on_written(table)
+        size = measure(key_map)
+        row_counts.setdefault(table, size.rows)
+        return key_map, size
 
     new_events, *measured = side_by_side(
         events.sparkSession,
         lambda: rows_not_in(events, known[FACT], ["row_id"]) if FACT in known else events,
         *(partial(add_members, dimension) for dimension in DIMENSIONS),
     )
-    key_maps = dict(zip(DIMENSIONS, measured, strict=True))
-    facts = assign_keys(new_events, key_maps).select("row_id", *FOREIGN_KEYS, *METRICS, MISMATCH_FLAG)
-    draft.notes["loads"] = draft.notes.get("loads", 0) + 1
-    draft.append(FACT, facts.withColumn("load_no", F.lit(draft.notes["loads"])))
+    load_no = draft.notes["loads"] = draft.notes.get("loads", 0) + 1
+    stamps = {"load_no": F.lit(load_no), "year": F.year("event_time"), "month": F.month("event_time")}
+    keyed = assign_keys(new_events.withColumns(stamps), dict(zip(DIMENSIONS, measured, strict=True)))
+    added = draft.append(FACT, keyed.select(*FACT_COLUMNS, *stamps), ["year", "month"])
+    row_counts[FACT] = row_counts.get(FACT, 0) + added.count()
     on_written(FACT)
-    return {dimension.table: size.rows for dimension, (_, size) in key_maps.items()} | {FACT: draft.read(FACT).count()}
+    return dict(row_counts)
+
+
+def _in_months(months: Iterable[int]) -> Column:
+    """A condition that prunes both partitions and Parquet row groups. Month 0 stands for a missing time."""
+    each = (f"year = {month // 100} AND month = {month % 100}" if month else "year IS NULL" for month in months)
+    return F.expr(" OR ".join(["false", *each]))
 
 
-def star_columns(star: Tables, columns: Iterable[str]) -> DataFrame:
+def star_columns(star: Tables, columns: Iterable[str], conditions: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per event with the given fact and dimension columns; only the dimensions they need are joined."""
-    return resolve(star, FACT, RELATIONSHIPS, columns)
+    return resolve(star, FACT, RELATIONSHIPS, columns, conditions)
 
 
 def stored_star(spark: SparkSession, data_dir: str) -> Tables:
@@ -113,7 +135,7 @@ def stored_star(spark: SparkSession, data_dir: str) -> Tables:
 
 def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star and return its fact."""
-    return stored_star(spark, data_dir)[FACT].drop("load_no")
+    return stored_star(spark, data_dir)[FACT].select(*FACT_COLUMNS)
 
 
 def gold_incremental_load(spark: SparkSession, data_dir: str, cutoff: str = "2024-07-01") -> DataFrame:
@@ -139,7 +161,7 @@ def gold_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _key_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     """The row in which a time or a truck first appears always survives deduplication, so that shuffle is spared."""
-    return dimension.new_members(convert_types(SHIPMENT_EVENTS.read(spark, data_dir)), LOAD_ORDER)
+    return dimension.members(convert_types(SHIPMENT_EVENTS.read(spark, data_dir)), LOAD_ORDER)
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +176,7 @@ def dim_asset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """One member per observed pair of delay flag and reason, those without a reason included."""
-    return DELAY.new_members(read_events(spark, data_dir), LOAD_ORDER)
+    return DELAY.members(read_events(spark, data_dir), LOAD_ORDER)
 
 
 def dim_status_lookups(
@@ -164,7 +186,7 @@ def dim_status_lookups(
     events = materialize(read_events(spark, data_dir).select(*columns, *LOAD_ORDER))
 
     def members(column: str) -> DataFrame:
-        numbered = Dimension(column, "member_key", (column,)).new_members(events, LOAD_ORDER)
+        numbered = Dimension(column, "member_key", (column,)).members(events, LOAD_ORDER)
         return numbered.select(F.lit(column).alias("dimension_name"), "member_key", F.col(column).alias("member"))
 
     return reduce(DataFrame.union, side_by_side(spark, *(partial(members, column) for column in columns)))

@@ -11,8 +11,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkiln.errors import JobError
 from starkiln.operators.cleaning import present_columns
-from starkiln.plans.logistics.bronze import BRONZE_EVENTS, QUARANTINE, load_bronze, read_deliveries
+from starkiln.plans.logistics.bronze import (
+    BRONZE_EVENTS,
+    QUARANTINE,
+    adopt_events,
+    extend_bronze,
+    load_bronze,
+    read_deliveries,
+)
 from starkiln.plans.logistics.gold import (
     DIMENSIONS,
     FACT,
@@ -23,7 +31,7 @@ from starkiln.plans.logistics.gold import (
     star_columns,
 )
 from starkiln.plans.logistics.schema import EVENT_COLUMNS, MISMATCH_FLAG, OUTLIER_FLAGS, SHIPMENT_EVENTS, Warehouse
-from starkiln.plans.logistics.silver import SILVER_EVENTS, load_silver, merge_into_silver, write_silver
+from starkiln.plans.logistics.silver import SILVER_EVENTS, export_report, load_silver, merge_into_silver, origin_of
 from starkiln.sources.layers import Layer
 
 log = logging.getLogger(__name__)
@@ -39,28 +47,28 @@ def refresh(
     """Run bronze, silver and gold in order, stopping at the first that fails. Returns the layers that were run.
 
     ``source`` identifies the content of ``lines``. With it, complete layers are skipped, so a stopped run is resumed
-    by starting it again; without it, everything is redone. ``incremental`` merges the new bronze rows into an
-    existing silver table and extends the star, instead of replacing both.
+    by starting it again; without it, everything is redone. ``incremental`` replaces nothing: it appends the files that
+    bronze does not hold yet, merges their rows into silver, and extends the star.
     """
-    done = []
-
-    def update_silver() -> None:
-        bronze = warehouse.bronze.current()
-        if not bronze or _is_made_from(warehouse.silver, bronze.version):
-            return
-        if incremental and SILVER_EVENTS in warehouse.silver.current():
-            merge_into_silver(bronze.read(BRONZE_EVENTS), warehouse, bronze.version)
-        else:
-            load_silver(warehouse)
-        done.append("silver")
-
+    done, silver = [], warehouse.silver.current()
+    merged = silver.notes.get("origin")
+    if incremental and SILVER_EVENTS in silver and not merged:
+        raise JobError(f"{warehouse.silver.folder} holds events that are not in bronze, so it cannot be extended.")
     if incremental:
-        # A stopped run may have left deliveries in bronze that silver never got, and bronze is about to be replaced.
-        update_silver()
-    if not _is_made_from(warehouse.bronze, source):
+        if extend_bronze(lines, warehouse).first_file:
+            done.append("bronze")
+    elif not _is_made_from(warehouse.bronze, source):
         load_bronze(lines, warehouse, source=source)
         done.append("bronze")
-    update_silver()
+
+    origin = origin_of(warehouse.bronze.current())
+    if merged == origin:
+        # The last run may have stopped between publishing silver and writing its report.
+        export_report(warehouse)
+    else:
+        can_merge = incremental and merged and merged["build"] == origin["build"]
+        (merge_into_silver if can_merge else load_silver)(warehouse)
+        done.append("silver")
     if not _is_made_from(warehouse.gold, warehouse.silver.current().version):
         load_gold(warehouse, on_written)
         done.append("gold")
@@ -92,8 +100,7 @@ def audit_layers(warehouse: Warehouse) -> DataFrame:
             "silver",
             silver,
             row_count="count(*)",
-            # Bronze holds the latest load only, so what silver dropped is measured against that load.
-            rows_dropped=f"-count_if(load_no = {warehouse.silver.current().notes['loads']})",
+            rows_dropped="-count(*)",
             mismatch_rows=mismatches,
             outlier_rows=f"count_if({any_outlier})",
         ),
@@ -133,9 +140,10 @@ def logistics_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistics_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver and gold from the raw events, add all landed deliveries to both, and audit the stored tables."""
+    """Build all layers from the raw events, add all landed deliveries to each, and audit the stored tables."""
     warehouse = Warehouse.temporary(spark)
-    write_silver(SHIPMENT_EVENTS.read(spark, data_dir), warehouse)
+    adopt_events(SHIPMENT_EVENTS.read(spark, data_dir), warehouse)
+    load_silver(warehouse)
     load_gold(warehouse)
     refresh(read_deliveries(spark, data_dir), warehouse, incremental=True)
     return audit_layers(warehouse)

@@ -7,16 +7,16 @@ from starkiln.plans.logistics.schema import EVENT_COLUMNS, METRICS
 from starkiln.plans.logistics.silver_sql import MERGED_EVENTS, cleaning
 
 
-def _audit(lines: str, silver: str, added: str) -> str:
-    """The audit after loading ``lines``, which ``added`` some rows to ``silver``. The fences are in ``boxes``."""
+def _audit(lines: str, silver: str, earlier_rows: str) -> str:
+    """The audit after adding ``lines`` to so many earlier bronze rows, which gave ``silver``. Fences are in ``boxes``."""
     reading = " ".join(f"WHEN '{name}' THEN {name}::DOUBLE" for name in METRICS)
     return f"""
-SELECT 'bronze' AS table_name, count(*) FILTER (outcome = 'accepted') AS row_count,
+SELECT 'bronze' AS table_name, {earlier_rows} + count(*) FILTER (outcome = 'accepted') AS row_count,
     count(*) FILTER (outcome NOT IN ('accepted', 'skipped')) AS rows_dropped,
     NULL::BIGINT AS mismatch_rows, NULL::BIGINT AS outlier_rows, NULL::BIGINT AS null_key_rows
 FROM {lines}
 UNION ALL
-SELECT 'silver', count(*), (SELECT count(*) FILTER (outcome = 'accepted') FROM {lines}) - count(*) FILTER ({added}),
+SELECT 'silver', count(*), {earlier_rows} + (SELECT count(*) FILTER (outcome = 'accepted') FROM {lines}) - count(*),
     count(*) FILTER (dq_delay_reason_mismatch), count(*) FILTER (has_outlier), NULL
 FROM (
     SELECT *, EXISTS (FROM boxes WHERE CASE name {reading} END NOT BETWEEN lower_fence AND upper_fence) AS has_outlier
@@ -38,11 +38,11 @@ FROM {silver}
 _FIRST_FILE = f"WITH {PARSED_LINES}, {cleaning('first_bronze')}"
 
 LOGISTICS_FULL_REFRESH = f"""{_FIRST_FILE}, {boxes("events", METRICS)}
-{_audit("parsed WHERE file_name = (SELECT min(file_name) FROM parsed)", "events", added="true")}
+{_audit("parsed WHERE file_name = (SELECT min(file_name) FROM parsed)", "events", "0")}
 """
 
 LOGISTICS_INCREMENTAL_REFRESH = f"""
-WITH {MERGED_EVENTS}, {boxes("events", METRICS)} {_audit("parsed", "merged", added="is_new")}
+WITH {MERGED_EVENTS}, {boxes("events", METRICS)} {_audit("parsed", "merged", "(SELECT count(*) FROM shipment_events)")}
 """
 
 LOGISTICS_REFRESH_RESTART = f"{_FIRST_FILE}, {KEYED_EVENTS} SELECT row_id, {', '.join(KEYS + EVENT_COLUMNS)} FROM keyed"

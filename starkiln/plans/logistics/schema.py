@@ -50,6 +50,9 @@ EVENT_KEY = ("event_time", "asset_id")
 LOAD_ORDER = ("ingested_at", "row_id")
 BRONZE_COLUMNS = ("row_id", *EVENT_COLUMNS, "source_file", "ingested_at")
 
+# Stored events are partitioned by the month of their time, as a number such as 202403, or 0 if they have none.
+EVENT_MONTH = "event_month"
+
 MISMATCH_FLAG = "dq_delay_reason_mismatch"
 OUTLIER_PREFIX = "dq_outlier_"
 OUTLIER_FLAGS = tuple(OUTLIER_PREFIX + metric for metric in METRICS)

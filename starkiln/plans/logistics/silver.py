@@ -2,6 +2,8 @@
 
 The order of the steps matters. Keys are cleaned before deduplication, so that a padded id is the same truck. Flags
 and counts come after it, so that an event sent twice is not judged twice.
+
+The table is partitioned by event month and by load. Every row keeps the ``row_id`` of its bronze row.
 """
 
 import logging
@@ -10,22 +12,23 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkiln.functions.dates import parse_timestamp
+from starkiln.errors import JobError
+from starkiln.functions.dates import parse_timestamp, year_month
 from starkiln.functions.numbers import is_nonzero
 from starkiln.functions.text import has_text, strip
 from starkiln.operators.cleaning import keep_first, null_non_finite, present_columns, require_columns
 from starkiln.operators.joins import rows_not_in
-from starkiln.operators.merging import merge_table
+from starkiln.operators.merging import in_partitions, merge_table, partition_sizes
 from starkiln.operators.outliers import Quartiles, find_quartiles, flag_outliers
 from starkiln.operators.profiling import aggregate_lines
-from starkiln.plans.logistics.bronze import BRONZE_EVENTS, load_bronze
+from starkiln.plans.logistics.bronze import BRONZE_EVENTS, adopt_events, extend_bronze, read_deliveries
 from starkiln.plans.logistics.schema import (
     BRONZE_COLUMNS,
     CATEGORIES,
     EVENT_COLUMNS,
     EVENT_KEY,
+    EVENT_MONTH,
     HEADER_NAMES,
-    LANDING_LINES,
     LOAD_ORDER,
     METRICS,
     MISMATCH_FLAG,
@@ -36,7 +39,7 @@ from starkiln.plans.logistics.schema import (
 )
 from starkiln.session import side_by_side
 from starkiln.sources.csv_files import write_report
-from starkiln.sources.layers import Draft
+from starkiln.sources.layers import Draft, Snapshot
 from starkiln.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -45,6 +48,7 @@ SILVER_EVENTS = "silver_events"
 QUALITY_REPORT = "dq_report"
 
 _REQUIRED = (*EVENT_KEY, "logistics_delay", "logistics_delay_reason")
+_PARTITIONS = (EVENT_MONTH, "load_no")
 
 
 @dataclass(frozen=True)
@@ -115,14 +119,19 @@ def quality_report(silver: DataFrame, bronze_rows: int) -> DataFrame:
     return aggregate_lines(silver, lines)
 
 
+def origin_of(bronze: Snapshot) -> dict:
+    """Which rows a bronze layer holds. Silver notes this as its ``origin``."""
+    return {name: bronze.notes.get(name) for name in ("build", "last_row_id")}
+
+
 def load_silver(warehouse: Warehouse) -> SilverSummary:
     """Rebuild the silver layer from the stored bronze table."""
     bronze = warehouse.bronze.current()
-    return write_silver(bronze.read(BRONZE_EVENTS), warehouse, bronze.version)
+    return write_silver(bronze.read(BRONZE_EVENTS), warehouse, origin_of(bronze))
 
 
 @scratch_scope()
-def write_silver(bronze: DataFrame, warehouse: Warehouse, source: str | None = None) -> SilverSummary:
+def write_silver(bronze: DataFrame, warehouse: Warehouse, origin: dict | None = None) -> SilverSummary:
     """Replace the silver table, outlier flags included, and its quality report. No count ever fails the run."""
     events = clean_events(bronze)
     events, bronze_rows = side_by_side(warehouse.spark, lambda: materialize(events), bronze.count)
@@ -131,68 +140,78 @@ def write_silver(bronze: DataFrame, warehouse: Warehouse, source: str | None = N
     with warehouse.silver.update() as draft:
         side_by_side(
             warehouse.spark,
-            lambda: _start_table(draft, silver, source, quartiles),
+            lambda: _start_table(draft, silver, origin, quartiles),
             lambda: draft.replace(QUALITY_REPORT, quality_report(silver, bronze_rows)),
         )
-        counts = _export_report(draft, warehouse)
+    counts = export_report(warehouse)
     removed = counts["duplicates_removed"]
     summary = SilverSummary(bronze_rows - removed, removed, counts["delay_reason_rule_mismatches"])
     log.info("%s", summary)
     return summary
 
 
-def write_unflagged_silver(bronze: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the silver table with the clean events alone, which is all that the star needs, and return it."""
+def write_unflagged_silver(bronze: DataFrame, warehouse: Warehouse, origin: dict | None = None) -> DataFrame:
+    """Replace the silver layer with the clean events alone, which is all that the star needs, and return them."""
     with warehouse.silver.update() as draft:
-        _start_table(draft, clean_events(bronze), None, {})
+        draft.start_over()
+        _start_table(draft, clean_events(bronze), origin, {})
     return draft.read(SILVER_EVENTS)
 
 
 @scratch_scope()
-def merge_into_silver(bronze: DataFrame, warehouse: Warehouse, source: str | None = None) -> MergeSummary:
-    """Add the events of later deliveries that silver does not hold yet, under the next ``load_no``.
+def merge_into_silver(warehouse: Warehouse) -> MergeSummary:
+    """Take in the rows that bronze has gained, under the next ``load_no``. Without any, nothing changes.
 
-    A stored row was loaded first and so always wins, which makes the merge an append: no stored file is rewritten.
-    New rows get ids beyond the stored ones, are flagged by the fences of the last full build, and add to its report.
+    A stored row was loaded first and so always wins, which makes the merge an append. Only the months of the new rows
+    are read. They are flagged by the fences of the last full build, and add to its report.
     """
+    bronze = warehouse.bronze.current()
     with warehouse.silver.update() as draft:
-        stored = draft.read(SILVER_EVENTS)
-        incoming, bronze_rows, last_row_id = side_by_side(
-            warehouse.spark,
-            lambda: materialize(clean_events(bronze)),
-            bronze.count,
-            lambda: stored.agg(F.max("row_id")).first()[0] or 0,
-        )
+        stored, merged, origin = draft.read(SILVER_EVENTS), draft.notes.get("origin"), origin_of(bronze)
+        if not merged or merged["build"] != origin["build"]:
+            raise JobError(f"{warehouse.silver.folder} was not made from this bronze table. Run the silver job first.")
         load_no = draft.notes["loads"] + 1
+        if merged == origin:
+            return MergeSummary(load_no, 0, 0)
+        gained = bronze.read(BRONZE_EVENTS).where(F.col("row_id") > merged["last_row_id"])
+        incoming = materialize(_as_load(clean_events(gained), load_no))
+        stored = in_partitions(stored, EVENT_MONTH, partition_sizes(incoming, EVENT_MONTH))
         quartiles = {name: Quartiles(*values) for name, values in draft.notes["quartiles"].items()}
         new = flag_outliers(rows_not_in(incoming, stored, EVENT_KEY), quartiles, OUTLIER_PREFIX)
-        draft.append(SILVER_EVENTS, new.withColumns({"row_id": new.row_id + last_row_id, "load_no": F.lit(load_no)}))
-        draft.notes.update(source=source, loads=load_no)
-        added = draft.read(SILVER_EVENTS).where(F.col("load_no") == load_no)
+        added, bronze_rows = draft.append(SILVER_EVENTS, new, _PARTITIONS), origin["last_row_id"] - merged["last_row_id"]
+        draft.notes.update(origin=origin, loads=load_no)
         if QUALITY_REPORT in draft:
             merge_table(draft, QUALITY_REPORT, quality_report(added, bronze_rows), _add_up_checks)
-            _export_report(draft, warehouse)
+    export_report(warehouse)
     inserted = added.count()
     summary = MergeSummary(load_no, inserted, bronze_rows - inserted)
     log.info("%s", summary)
     return summary
 
 
-def _start_table(draft: Draft, silver: DataFrame, source: str | None, quartiles: dict[str, Quartiles]) -> None:
+def export_report(warehouse: Warehouse) -> dict[str, int]:
+    """Write the published quality report, if there is one, as a CSV file, and return its counts."""
+    silver = warehouse.silver.current()
+    if QUALITY_REPORT not in silver:
+        return {}
+    counts = {name: count for _, name, count in sorted(silver.read(QUALITY_REPORT).collect())}
+    write_report(warehouse.spark, warehouse.quality_report_file, ("check", "count"), counts.items())
+    return counts
+
+
+def _start_table(draft: Draft, silver: DataFrame, origin: dict | None, quartiles: dict[str, Quartiles]) -> None:
     """``build`` stays the same through later merges, so gold can tell more rows from a table that was replaced."""
-    draft.replace(SILVER_EVENTS, silver.withColumn("load_no", F.lit(1)))
+    draft.replace(SILVER_EVENTS, _as_load(silver, 1), _PARTITIONS)
     fences = {name: astuple(box) for name, box in quartiles.items()}
-    draft.notes.update(source=source, build=draft.version, loads=1, quartiles=fences)
+    draft.notes.update(origin=origin, build=draft.version, loads=1, quartiles=fences)
 
 
-def _add_up_checks(reports: DataFrame) -> DataFrame:
-    return reports.groupBy("check_no", "check_name").agg(F.sum("check_count").alias("check_count"))
+def _as_load(events: DataFrame, load_no: int) -> DataFrame:
+    return events.withColumns({EVENT_MONTH: year_month("event_time"), "load_no": F.lit(load_no)})
 
 
-def _export_report(draft: Draft, warehouse: Warehouse) -> dict[str, int]:
-    counts = {name: count for _, name, count in sorted(draft.read(QUALITY_REPORT).collect())}
-    write_report(warehouse.spark, warehouse.quality_report_file, ("check", "count"), counts.items())
-    return counts
+def _add_up_checks(reports: DataFrame) -> DataFrame:
+    return reports.groupBy("check_no", "check_name").agg(F.sum("check_count").alias("check_count"))
 
 
 def silver_convert_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,18 +243,20 @@ def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = flag_outliers(events, find_quartiles(events, METRICS), OUTLIER_PREFIX)
     with warehouse.silver.update() as draft:
         draft.replace(QUALITY_REPORT, quality_report(flagged, bronze_rows))
-        _export_report(draft, warehouse)
+    export_report(warehouse)
     return draft.read(QUALITY_REPORT)
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver from the raw events, merge the landed deliveries into it, and mark the rows that are new."""
     warehouse = Warehouse.temporary(spark)
+    adopt_events(SHIPMENT_EVENTS.read(spark, data_dir), warehouse)
+    history = warehouse.bronze.current()
     side_by_side(
         spark,
-        lambda: write_unflagged_silver(SHIPMENT_EVENTS.read(spark, data_dir), warehouse),
-        lambda: load_bronze(LANDING_LINES.read(spark, data_dir), warehouse),
+        lambda: write_unflagged_silver(history.read(BRONZE_EVENTS), warehouse, origin_of(history)),
+        lambda: extend_bronze(read_deliveries(spark, data_dir), warehouse),
     )
-    merge = merge_into_silver(warehouse.bronze.read(BRONZE_EVENTS), warehouse)
+    merge = merge_into_silver(warehouse)
     is_new = (F.col("load_no") == merge.load_no).alias("is_new")
     return warehouse.silver.read(SILVER_EVENTS).select(*EVENT_COLUMNS, "source_file", MISMATCH_FLAG, is_new)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from starkiln.functions.dates import year_month
 from starkiln.operators.joins import rows_not_in
-from starkiln.operators.merging import partition_sizes
+from starkiln.operators.merging import in_partitions, partition_sizes
 from starkiln.plans.pharmacy.sales import MasterData, accepted, rejected, without_copies
 from starkiln.session import side_by_side
 from starkiln.sources.layers import Draft
@@ -15,6 +15,8 @@ from starkiln.sources.scratch import materialize, scratch_scope
 
 QUARANTINE = "rejected_lines"
 LEDGER = "loaded_lines"
+# The ledger and the fact are partitioned by the month of sale, as a number such as 202403.
+SALE_MONTH = "anio_mes"
 
 # With the reason in the key, a line that was rejected counts when it is sent again after its product became known.
 _LEDGER_KEY = ("id_venta", "reason")
@@ -27,14 +29,15 @@ def take_in(draft: Draft, lines: DataFrame, master: MasterData, *consumers: Call
     Sums cannot tell a copy from a new line, so the layer keeps a ledger of line ids and publishes it together with
     what the consumers write. Copies share their time of sale, so only the delivery's months of the ledger are read.
     """
-    month = year_month("vendido_en")
-    checked = materialize(master.check(without_copies(lines)))
+    month = year_month("vendido_en").alias(SALE_MONTH)
+    # Checking first lets the lookups sample the lines as they lie, instead of deduplicating them once more each.
+    checked = materialize(without_copies(master.check(lines)))
     if LEDGER in draft:
-        seen = draft.read(LEDGER, partition_sizes(checked, month))
+        seen = in_partitions(draft.read(LEDGER), SALE_MONTH, partition_sizes(checked, month))
         checked = materialize(rows_not_in(checked, seen, _LEDGER_KEY))
     side_by_side(
         lines.sparkSession,
-        partial(draft.append, LEDGER, checked.select(*_LEDGER_KEY, "vendido_en"), month),
+        partial(draft.append, LEDGER, checked.select(*_LEDGER_KEY, month), [SALE_MONTH]),
         partial(draft.append, QUARANTINE, rejected(checked)),
         *(partial(consume, accepted(checked)) for consume in consumers),
     )

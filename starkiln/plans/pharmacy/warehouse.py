@@ -1,7 +1,7 @@
 """The pharmacy warehouse: daily sales per product and branch, as a star or as a snowflake.
 
 Both shapes share the fact and the date dimension, so later deliveries are merged into either in the same way. The fact
-is stored by month of sale, and a merge rewrites only the months that its lines fall into.
+is stored by month of sale. A merge sums only its own keys, and copies only the months in which a stored row changes.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.functions.columns import named
-from starkiln.functions.dates import date_key
+from starkiln.functions.dates import date_key, year_month
 from starkiln.operators.dimensions import split_off_parent
-from starkiln.operators.merging import merge_partitions, merge_table
+from starkiln.operators.merging import merge_by_key, merge_table
 from starkiln.operators.relationships import Relationship, require_one_parent, require_unique_keys, resolve
-from starkiln.plans.pharmacy.intake import take_in
+from starkiln.plans.pharmacy.intake import SALE_MONTH, take_in
 from starkiln.plans.pharmacy.sales import (
     AMOUNTS,
     BRANCHES,
@@ -120,9 +120,9 @@ def _add_lines(draft: Draft, lines: DataFrame, master: MasterData) -> None:
     load = draft.notes["loads"] = draft.notes.get("loads", 0) + 1
 
     def add_facts(sales: DataFrame) -> None:
-        dated = sales.withColumn("id_fecha", date_key("vendido_en"))
-        facts = dated.selectExpr(*_GRAIN, *AMOUNTS, f"{load} AS first_load", f"{load} AS last_load")
-        merge_partitions(draft, FACT, facts, F.expr("id_fecha DIV 100"), _daily_totals)
+        dated = sales.withColumns({"id_fecha": date_key("vendido_en"), SALE_MONTH: year_month("vendido_en")})
+        facts = dated.selectExpr(*_GRAIN, SALE_MONTH, *AMOUNTS, f"{load} AS first_load", f"{load} AS last_load")
+        merge_by_key(draft, FACT, facts, _GRAIN, SALE_MONTH, _daily_totals)
 
     def add_dates(sales: DataFrame) -> None:
         merge_table(draft, DATE_DIMENSION, date_dimension(sales), lambda dates: dates.distinct())
@@ -132,7 +132,7 @@ def _add_lines(draft: Draft, lines: DataFrame, master: MasterData) -> None:
 
 def _daily_totals(facts: DataFrame) -> DataFrame:
     loads = {"first_load": F.min("first_load"), "last_load": F.max("last_load")}
-    return facts.groupBy(*_GRAIN).agg(*named(sales_totals() | loads))
+    return facts.groupBy(*_GRAIN, SALE_MONTH).agg(*named(sales_totals() | loads))
 
 
 def _stored_chain(

@@ -8,7 +8,7 @@ from starkiln.functions.columns import first_label
 from starkiln.functions.dates import at_clock_time, is_clock_time, parse_day_first_date
 from starkiln.functions.text import recode
 from starkiln.operators.cleaning import null_non_finite
-from starkiln.sources.csv_files import read_csv
+from starkiln.sources.csv_files import parse_csv, read_csv
 from starkiln.sources.layers import Layer
 from starkiln.sources.scratch import work_folder
 from starkiln.sources.tables import SourceTable
@@ -53,10 +53,19 @@ def rejected(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", _reason()).dropna(subset="reason")
 
 
-def clean_export(lines: DataFrame, layer: Layer, strict: bool = False) -> None:
+def clean_csv(spark: SparkSession, path: str, layer: Layer, strict: bool = False) -> None:
+    """Like :func:`clean_export`, from CSV. A malformed line is quarantined as its text, or fails in ``strict`` mode."""
+    records = parse_csv(spark, path, PIZZA_LINES.schema)
+    clean_export(null_non_finite(records.all_rows() if strict else records.rows), layer, strict, records.rejected)
+
+
+def clean_export(lines: DataFrame, layer: Layer, strict: bool = False, malformed: DataFrame | None = None) -> None:
     """Store the repaired lines and the quarantine. ``strict`` fails instead on any bad date or time."""
+    quarantine = rejected(lines)
+    if malformed is not None:
+        quarantine = quarantine.unionByName(malformed, allowMissingColumns=True)
     with layer.update() as draft:
-        draft.replace(QUARANTINE, rejected(lines))
+        draft.replace(QUARANTINE, quarantine)
         if strict:
             for bad in draft.read(QUARANTINE).orderBy("pizza_id").take(1):
                 raise BadDataError(f"Line {bad.pizza_id} has a {bad.reason}: {bad.order_date!r} {bad.order_time!r}.")

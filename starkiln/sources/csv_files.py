@@ -1,18 +1,48 @@
-"""Headed CSV files: exports to analyse, and short reports for people."""
+"""Headed CSV files: exports to analyse, and short reports for people.
+
+Spark's own reader would cut off surplus fields and repair broken quoting without a word. Here every record is either
+read exactly or rejected with its reason.
+"""
 
 import csv
 import io
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import FractionalType, StructField, StructType
 
-from starkiln.errors import naming_missing_input
-from starkiln.functions.columns import as_column, quoted
-from starkiln.functions.csv_fields import narrowest_type, null_if_missing, parse_field
+from starkiln.errors import BadDataError, SchemaError, naming_missing_input
+from starkiln.functions.columns import first_label, quoted
+from starkiln.functions.csv_fields import (
+    is_well_quoted,
+    narrowest_type,
+    null_if_missing,
+    parse_field,
+    split_fields,
+    undouble,
+)
 from starkiln.operators.cleaning import require_columns
+from starkiln.operators.numbering import running_total
 from starkiln.sources.files import SharedPath
+from starkiln.sources.landing import as_lines
+from starkiln.sources.scratch import materialize
+
+_INFINITY = r"(?i)\A *+[+-]?+inf(?:inity)?+ *+\z"
+
+
+class CsvRecords(NamedTuple):
+    """Each record is among the ``rows``, or ``rejected`` with ``file_name``, ``line_text``, ``reason`` and ``detail``."""
+
+    rows: DataFrame
+    rejected: DataFrame
+
+    def all_rows(self) -> DataFrame:
+        """The rows, or an error that names the first rejected record."""
+        for bad in self.rejected.orderBy("file_name", "line_id").take(1):
+            raise BadDataError(f"{bad.file_name} has a line with {bad.reason}: {bad.line_text!r}. {bad.detail or ''}")
+        return self.rows
 
 
 def read_csv(
@@ -22,34 +52,85 @@ def read_csv(
     renames: Mapping[str, str] | None = None,
     multi_line: bool = False,
 ) -> DataFrame:
-    """Read UTF-8 CSV files that share one header. Missing marks become null, and an unreadable value fails the job.
+    """The rows of :func:`parse_csv`. A record that cannot be read fails the job."""
+    return parse_csv(spark, path, schema, renames, multi_line).all_rows()
+
+
+def parse_csv(
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    renames: Mapping[str, str] | None = None,
+    multi_line: bool = False,
+) -> CsvRecords:
+    """Parse UTF-8 CSV files that share one header, once, and store the outcome. Blank lines are no records.
 
-    Columns of ``schema`` are found by header name, after ``renames``. Without a schema, each column gets the
-    narrowest type that fits all its values, at the cost of one more pass; dates and times then stay text.
-    ``multi_line`` allows line breaks inside quotes, but keeps Spark from splitting a file over tasks.
+    Missing marks, infinite numbers and the fields that a short line lacks become null. Columns of ``schema`` are found
+    by header name, after ``renames``. Without a schema, each column gets the narrowest type that fits all its values,
+    at the cost of one more pass; dates and times then stay text. ``multi_line`` allows line breaks inside quotes.
     """
     with naming_missing_input(f"There is no CSV file at {path}."):
-        raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
-    raw = raw.withColumnsRenamed(dict(renames or {}))
-    texts = raw.select(*(null_if_missing(name).alias(name) for name in raw.columns))
+        lines = as_lines(spark.read.text(path))
+    lines = (_join_quoted_lines(lines) if multi_line else lines).where("trim(line_text) <> ''")
+    header = _shared_header(lines, path)
+    names = [(renames or {}).get(name, name) for name in next(csv.reader([header]))]
+    records = lines.where(F.col("line_text") != header).withColumn("fields", split_fields("line_text"))
+    malformed = {"broken_quoting": ~is_well_quoted("line_text"), "surplus_fields": F.size("fields") > len(names)}
+    cells = (null_if_missing(undouble(F.get("fields", names.index(name)))).alias(name) for name in dict.fromkeys(names))
+    records = records.withColumns({"reason": first_label(malformed), "texts": F.struct(*cells)})
+
+    texts = records.where("reason IS NULL").select("texts.*")
     fields = StructType.fromDDL(schema or _infer_schema(texts))
     require_columns(texts, fields.names, path)
-    return texts.select(*(_typed(field).alias(field.name) for field in fields))
+    typed = records.withColumn("row", F.struct(*(parse_field(_text(one), one.dataType).alias(one.name) for one in fields)))
+    judged = typed.withColumn("detail", F.when(F.isnull("reason"), F.coalesce(*map(_complaint, fields))))
+    judged = judged.withColumn("reason", F.expr("nvl2(detail, 'bad_value', reason)"))
+    why = ("file_name", "line_id", "line_text", "reason", "detail")
+    stored = materialize(judged.select("row", F.when(F.isnotnull("reason"), F.struct(*why)).alias("rejected")))
+    return CsvRecords(stored.where("rejected IS NULL").select("row.*"), stored.dropna(subset="rejected").select("rejected.*"))
+
+
+def _shared_header(lines: DataFrame, path: str) -> str:
+    first_lines = lines.groupBy("file_name").agg(F.min_by("line_text", "line_id").alias("header"))
+    headers = first_lines.groupBy("header").agg(F.min("file_name")).take(2)
+    if not headers:
+        raise SchemaError(f"{path} has no header line.")
+    if len(headers) > 1:
+        raise SchemaError(f"{headers[0][1]} and {headers[1][1]} in {path} have different headers.")
+    return headers[0].header
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record. A line starts one if the quotes before it in its file are even in number."""
+    quotes = F.regexp_count("line_text", F.lit('"'))
+    counted = running_total(materialize(lines), ["line_id"], quotes, "quotes_before", by=["file_name"])
+    ends_record = ((F.col("quotes_before") + quotes) % 2 == 0).cast("int")
+    numbered = running_total(counted, ["line_id"], ends_record, "record", by=["file_name"])
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"], "\n")
+    return numbered.groupBy("file_name", "record").agg(F.min("line_id").alias("line_id"), text.alias("line_text"))
 
 
 def _infer_schema(texts: DataFrame) -> str:
-    types = texts.agg(*map(narrowest_type, texts.columns)).first()
+    as_numbers = (F.regexp_replace(quoted(name), _INFINITY, "0.0") for name in texts.columns)
+    types = texts.agg(*map(narrowest_type, as_numbers)).first()
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in zip(texts.columns, types, strict=True))
 
 
-def _typed(field: StructField) -> Column:
-    text = as_column(field.name)
-    problem = F.concat(F.lit(f"Column {field.name} holds a value that is no {field.dataType.simpleString()}: "), text)
-    return F.when(text.isNotNull(), F.coalesce(parse_field(text, field.dataType), F.raise_error(problem)))
+def _text(field: StructField) -> Column:
+    return F.col("texts")[field.name]
+
+
+def _complaint(field: StructField) -> Column:
+    """What is wrong with a field that has a text but no value, unless that text is an infinite number."""
+    unread = F.col("row")[field.name].isNull()
+    if isinstance(field.dataType, FractionalType):
+        unread &= ~_text(field).rlike(_INFINITY)
+    problem = f"Column {field.name} holds a value that is no {field.dataType.simpleString()}: "
+    return F.when(unread, F.concat(F.lit(problem), _text(field)))
 
 
 def write_report(spark: SparkSession, path: str, header: Sequence[str], lines: Iterable[Sequence]) -> None:
-    """Write a few figures, in order, as one headed CSV file."""
+    """Write a few figures, in order, as one headed CSV file. A reader sees the old report or the new one, whole."""
     text = io.StringIO()
     csv.writer(text, lineterminator="\n").writerows([header, *lines])
-    SharedPath(spark, path).write_text(text.getvalue())
+    SharedPath(spark, path).replace_text(text.getvalue())

@@ -1,13 +1,23 @@
 """Small files and folder listings, through the Hadoop file system that Spark itself uses for a path."""
 
+import re
+import uuid
+
 from pyspark.sql import SparkSession
 
 
+def escape_glob(name: str) -> str:
+    """A Hadoop glob that matches exactly this name."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", name)
+
+
 class SharedPath:
     """A path on local disk, HDFS or an object store. Meant for metadata and reports, never for table rows."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._spark = spark
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(location)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def address(self) -> str:
@@ -17,11 +27,25 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._system.getFileStatus(self._path).isFile()
+
+    def status(self) -> tuple[int, int]:
+        """The file's length, and when it was last written in milliseconds."""
+        status = self._system.getFileStatus(self._path)
+        return status.getLen(), status.getModificationTime()
+
     def child_names(self) -> list[str]:
         """The names in this folder, sorted; none if it does not exist."""
         entries = self._system.listStatus(self._path) if self.exists() else ()
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob, relative to it and sorted."""
+        found = self._system.globStatus(self._hadoop.Path(f"{escape_glob(self._path.toString())}/{pattern}"))
+        depth = pattern.count("/") + 1
+        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found or ())
+
     def last_match(self) -> str | None:
         """Take this path as a glob and return the name that sorts last among its matches."""
         matches = self._system.globStatus(self._path)
@@ -44,6 +68,19 @@ class SharedPath:
         finally:
             stream.close()
 
+    def replace_text(self, text: str) -> None:
+        """Write under another name first, so that nobody reads half of the text."""
+        pending = SharedPath(self._spark, f"{self._path.toString()}.{uuid.uuid4().hex}.pending")
+        pending.write_text(text)
+        mode = self._hadoop.Options.Rename
+        overwrite = self._spark.sparkContext._gateway.new_array(mode, 1)
+        overwrite[0] = mode.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        context.rename(pending._path, self._path, overwrite)
+
+    def copy_to(self, target: "SharedPath") -> None:
+        self._hadoop.FileUtil.copy(self._system, self._path, target._system, target._path, False, self._system.getConf())
+
     def rename_if_free(self, target: "SharedPath") -> bool:
         """Give this file another name, unless that name is taken."""
         return not target.exists() and self._system.rename(self._path, target._path)

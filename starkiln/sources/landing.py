@@ -1,36 +1,47 @@
 """A landing folder as a table of lines: ``line_id``, ``file_name`` and ``line_text``.
 
 ``line_id`` orders the lines of one file and may have gaps. Files are split over tasks like any text input, so one
-very large delivery is read as quickly as many small ones. Spark skips names that begin with ``_`` or ``.``.
+very large delivery is read as quickly as many small ones. Spark hides some names, such as those that begin with ``_``
+or ``.``. No delivery is passed over for that: a load reads it through a copy, and a stream stops and names it.
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkiln.errors import MissingInputError
-from starkiln.sources.files import SharedPath
+from starkiln.errors import JobError, MissingInputError
+from starkiln.sources.files import SharedPath, escape_glob
+from starkiln.sources.scratch import small_table, work_folder
+from starkiln.sources.tables import Feed
 
 CSV_SUFFIX = ".csv"
 
+# The names that Spark's file sources leave out, and a glob that finds at least those.
+_HIDDEN_NAME = re.compile(r"(?!_metadata|_common_metadata)(?:_[^=]*|\..*|.*\._COPYING_)", re.S)
+_MAYBE_HIDDEN = "{_*,.*,*._COPYING_}"
+_COPY_PREFIX = "copy-"
+
 # The low 33 bits of Spark's increasing id count the rows of a task.
 _ROWS_PER_TASK = 1 << 33
 # A task may read several splits, so each byte of a split leaves room for this many line ids.
 _IDS_PER_BYTE = 1 << 16
 
 
-def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's CSV files as ``file_name``, ``length`` and ``modificationTime``. Their content is not read."""
+def list_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """The folder's files as ``file_name``, ``length`` and ``modified`` in milliseconds. Their content is not read."""
     if not SharedPath(spark, folder).exists():
         raise MissingInputError(f"The landing folder {folder} does not exist.")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{CSV_SUFFIX}").load(folder)
-    return files.select(_file_name(), "length", "modificationTime")
+    visible = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
+    files = visible.select(_file_name(), "length", F.unix_millis("modificationTime").alias("modified"))
+    hidden = [(name, *SharedPath(spark, f"{folder}/{name}").status()) for name in _hidden_files(spark, folder, suffix)]
+    return files.union(small_table(spark, hidden, files.schema.toDDL())) if hidden else files
 
 
 def landing_version(spark: SparkSession, folder: str, all_files: bool = False) -> str:
     """A text that changes whenever a file that :func:`read_lines` would read is added, removed or written to."""
-    files = list_csv_files(spark, folder)
+    files = list_files(spark, folder, CSV_SUFFIX)
     if not all_files:
         files = files.orderBy("file_name").limit(1)
     count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
@@ -39,26 +50,62 @@ def landing_version(spark: SparkSession, folder: str, all_files: bool = False) -
 
 def read_lines(spark: SparkSession, folder: str, all_files: bool = False) -> DataFrame:
     """The lines of the folder's first CSV file by name, or of all its CSV files."""
-    first = list_csv_files(spark, folder).agg(F.min("file_name")).first()[0]
+    first = list_files(spark, folder, CSV_SUFFIX).agg(F.min("file_name")).first()[0]
     if first is None:
         raise MissingInputError(f"The landing folder {folder} holds no CSV file.")
-    pattern = f"*{CSV_SUFFIX}" if all_files else re.sub(r"([\\*?\[\]{}])", r"\\\1", first)
-    return with_line_ids(_with_position(spark.read.option("pathGlobFilter", pattern).text(folder)))
+    hidden = [name for name in _hidden_files(spark, folder, CSV_SUFFIX) if all_files or name == first]
+    return _read(spark, folder, f"*{CSV_SUFFIX}" if all_files else escape_glob(first), hidden)
+
+
+def read_every_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all the folder's files, CSV or not. A file of no bytes has no lines."""
+    if not SharedPath(spark, folder).exists():
+        raise MissingInputError(f"The landing folder {folder} does not exist.")
+    return _read(spark, folder, "*", _hidden_files(spark, folder))
+
+
+def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> Feed:
+    """Stream the lines of CSV files as they land whole. The start and every batch fail while one has a hidden name."""
 
+    def refuse_hidden() -> None:
+        if hidden := _hidden_files(spark, folder, CSV_SUFFIX):
+            raise JobError(f"A stream cannot see {', '.join(hidden)} in {folder}. Drop the leading _ or . and go on.")
 
-def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the lines of CSV files as they land whole. Each batch gets its ids from :func:`with_line_ids`."""
+    def lines(batch: DataFrame) -> DataFrame:
+        refuse_hidden()
+        return _with_line_ids(batch)
+
+    refuse_hidden()
     # Spark would ignore a file that is a week older than the newest, and copied deliveries often keep their date.
     reader = spark.readStream.option("pathGlobFilter", f"*{CSV_SUFFIX}").option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_position(reader.text(folder))
+    return Feed(_with_position(reader.text(folder)), lines)
+
+
+def as_lines(text: DataFrame) -> DataFrame:
+    """Turn a scan of Spark's text source into a table of lines."""
+    return _with_line_ids(_with_position(text))
+
 
+def _hidden_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
+    names = filter(_HIDDEN_NAME.fullmatch, SharedPath(spark, folder).matches(_MAYBE_HIDDEN))
+    return [name for name in names if name.endswith(suffix) and SharedPath(spark, f"{folder}/{name}").is_file()]
 
-def with_line_ids(lines: DataFrame) -> DataFrame:
-    """Order freshly scanned lines by their split and their place in it, without a shuffle. Existing ids stay."""
-    if "line_id" in lines.columns:
+
+def _read(spark: SparkSession, folder: str, pattern: str, hidden: Sequence[str]) -> DataFrame:
+    lines = as_lines(spark.read.option("pathGlobFilter", pattern).text(folder))
+    if not hidden:
         return lines
+    copies = work_folder(spark, "landing")
+    for number, name in enumerate(hidden):
+        SharedPath(spark, f"{folder}/{name}").copy_to(SharedPath(spark, f"{copies}/{_COPY_PREFIX}{number}"))
+    number = F.substring("file_name", len(_COPY_PREFIX) + 1, 10).cast("int")
+    return lines.union(as_lines(spark.read.text(copies)).withColumn("file_name", F.lit(list(hidden))[number]))
+
+
+def _with_line_ids(lines: DataFrame) -> DataFrame:
+    """Order freshly scanned lines by their split and their place in it, without a shuffle."""
     line_id = F.col("split_start") * _IDS_PER_BYTE + F.monotonically_increasing_id().bitwiseAND(_ROWS_PER_TASK - 1)
     return lines.select(line_id.alias("line_id"), "file_name", "line_text")
 

@@ -3,28 +3,29 @@
 An update writes new folders beside the old ones, and then publishes one small JSON file that lists the folders of
 every table. A job that stops halfway has published nothing, so it can simply be run again. Nothing is ever changed
 in place or deleted. A layer takes one writer at a time and any number of readers.
+
+The folders are ordinary Spark partitions, ``<table>/_write=<id>/<column>=<value>``, so Spark prunes them by itself.
 """
 
 import copy
 import json
-import re
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starkiln.errors import ConcurrentUpdateError, MissingInputError, SchemaError
+from starkiln.functions.columns import quoted
 from starkiln.session import side_by_side
 from starkiln.sources.files import SharedPath
 
-_VERSIONS = "_versions"
-_PARTITION = "_partition"
-_WHOLE_TABLE = "all"
-_WRITE_NAME = re.compile(r"\d{6,}-[0-9a-f]{12}")
+VERSIONS = "_versions"
+
+_WRITE = "_write"
 
 
 @dataclass(frozen=True)
@@ -37,10 +38,12 @@ class Layer:
 
     def current(self) -> "Snapshot":
         """The tables as last published. The snapshot stays the same whatever is published later."""
-        latest = self._path(f"{_VERSIONS}/*.json").last_match()
-        if latest is None:
-            return Snapshot(self)
-        return Snapshot(self, **json.loads(self._path(f"{_VERSIONS}/{latest}").read_text()))
+        latest = self._path(f"{VERSIONS}/*.json").last_match()
+        return self.as_of(int(latest.removesuffix(".json")) if latest else 0)
+
+    def as_of(self, number: int) -> "Snapshot":
+        """The tables after so many updates."""
+        return Snapshot(self, **json.loads(self._listing(number).read_text())) if number else Snapshot(self)
 
     def read(self, table: str) -> DataFrame:
         return self.current().read(table)
@@ -49,25 +52,31 @@ class Layer:
     def update(self) -> Iterator["Draft"]:
         """Publish all that the block writes if it ends without an error, and otherwise nothing."""
         base = self.current()
-        draft = Draft(self, base.number + 1, uuid.uuid4().hex, copy.deepcopy(base.tables), dict(base.notes))
+        draft = Draft(self, base.number + 1, uuid.uuid4().hex, *copy.deepcopy((base.tables, base.notes)))
         yield draft
+        if (draft.tables, draft.notes) == (base.tables, base.notes):
+            return
         listing = {"number": draft.number, "version": draft.version, "tables": draft.tables, "notes": draft.notes}
-        pending = self._path(f"{_VERSIONS}/{draft.version}.pending")
+        pending = self._path(f"{VERSIONS}/{draft.version}.pending")
         pending.write_text(json.dumps(listing, indent=1))
-        if not pending.rename_if_free(self._path(f"{_VERSIONS}/{draft.number:012d}.json")):
+        if not pending.rename_if_free(self._listing(draft.number)):
             raise ConcurrentUpdateError(f"Another job changed {self.folder} meanwhile. Run this one again.")
 
     def unlisted_folders(self) -> list[str]:
         """Folders that the current tables no longer use, for a retention policy to clear while no job is running."""
-        current = self.current()
-        used = {folder for table in current for folder in current.folders(table)}
-        partly_used = {folder.rpartition("/")[0] for folder in used}
-        unlisted = []
-        for table in self._path(".").child_names():
-            for name in filter(_WRITE_NAME.fullmatch, self._path(table).child_names()):
-                folder = f"{self.folder}/{table}/{name}"
-                unlisted += _partition_folders(self.spark, folder).values() if folder in partly_used else [folder]
-        return [folder for folder in unlisted if folder not in used]
+        used = {folder for table in self.current().tables.values() for folder in table["folders"]}
+        above_used = {folder[:at] for folder in used for at, character in enumerate(folder) if character == "/"}
+        pending, unlisted = self._path(".").matches(f"*/{_WRITE}=*"), []
+        while pending:
+            folder = pending.pop()
+            if folder in above_used:
+                pending += [f"{folder}/{inner}" for inner in self._path(folder).matches("*=*")]
+            elif folder not in used:
+                unlisted.append(f"{self.folder}/{folder}")
+        return sorted(unlisted)
+
+    def _listing(self, number: int) -> SharedPath:
+        return self._path(f"{VERSIONS}/{number:012d}.json")
 
     def _path(self, relative: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.folder}/{relative}")
@@ -82,6 +91,7 @@ class Snapshot(Mapping[str, DataFrame]):
     version: str | None = None
     tables: dict[str, dict] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    _opened: dict[tuple[str, ...], DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def __contains__(self, table: object) -> bool:
         return table in self.tables
@@ -95,17 +105,22 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.tables)
 
-    def folders(self, table: str, partitions: Collection[int] | None = None) -> list[str]:
-        """The plain Parquet folders that hold a table or some of its partitions; any tool can read them."""
+    def folders(self, table: str) -> list[str]:
+        """The Parquet folders that hold a table."""
         if table not in self:
             raise MissingInputError(f"{self.layer.folder} has no table {table}. Run the {self.layer.job} job first.")
-        stored = self.tables[table]["folders"]
-        wanted = stored if partitions is None else map(str, partitions)
-        return [f"{self.layer.folder}/{folder}" for partition in wanted for folder in stored.get(partition, ())]
-
-    def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
-        folders = self.folders(table, partitions)
-        return self.layer.spark.read.schema(StructType.fromJson(self.tables[table]["schema"])).parquet(*folders)
+        return [f"{self.layer.folder}/{folder}" for folder in self.tables[table]["folders"]]
+
+    def read(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
+        """A table, or the part of it in some of its folders."""
+        key = (table, *(self.folders(table) if folders is None else folders))
+        if key not in self._opened:
+            schema = StructType.fromJson(self.tables[table]["schema"])
+            columns = [quoted(name) for name in schema.names]
+            reader = self.layer.spark.read.schema(schema.add(_WRITE, "string"))
+            reader = reader.option("basePath", f"{self.layer.folder}/{table}")
+            self._opened[key] = reader.parquet(*key[1:]).selectExpr(*columns)
+        return self._opened[key]
 
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
@@ -114,60 +129,50 @@ class Snapshot(Mapping[str, DataFrame]):
 
 
 class Draft(Snapshot):
-    """The next state of a layer. It reads its own writes, and different tables may be written side by side.
-
-    ``partition`` is a non-null integer expression. It must be the same in all writes to a table.
-    """
+    """The next state of a layer. It reads its own writes, and different tables may be written side by side."""
 
     def start_over(self) -> None:
         """Begin with no tables and no notes. Readers keep the old ones until this draft is published."""
         self.tables.clear()
         self.notes.clear()
 
-    def replace(self, table: str, rows: DataFrame) -> None:
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table."""
-        self.tables[table] = {"schema": rows.schema.jsonValue(), "folders": self._write(table, rows, None)}
+        self.tables.pop(table, None)
+        self.append(table, rows, partition_by)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
         side_by_side(self.layer.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition: Column) -> list[int]:
-        """Replace the partitions that occur in ``rows``, keep all others, and return which were written."""
-        stored, written = self._entry(table, rows)["folders"], self._write(table, rows, partition)
-        stored.update(written)
-        return [int(name) for name in written]
-
-    def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> None:
-        """Add rows. Columns match by name, and those that only one side has are null in the other."""
-        stored = self._entry(table, rows)["folders"]
-        for name, folders in self._write(table, rows, partition).items():
-            stored.setdefault(name, []).extend(folders)
-
-    def _entry(self, table: str, rows: DataFrame) -> dict:
-        entry = self.tables.setdefault(table, {"schema": rows.schema.jsonValue(), "folders": {}})
-        schema = StructType.fromJson(entry["schema"])
-        for column in rows.schema:
-            if column.name not in schema.names:
-                schema.add(column)
-            elif column.simpleString() != schema[column.name].simpleString():
-                raise SchemaError(f"{table} stores {schema[column.name].simpleString()}, not {column.simpleString()}.")
-        entry["schema"] = schema.jsonValue()
-        return entry
-
-    def _write(self, table: str, rows: DataFrame, partition: Column | None) -> dict[str, list[str]]:
-        folder = f"{table}/{self.number:06d}-{uuid.uuid4().hex[:12]}"
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), gather: bool = True) -> DataFrame:
+        """Add rows with the table's columns and partitioning, and return them as stored.
+
+        ``gather`` shuffles them so that a small partition gets one file and a large one many tasks. Rows that were just
+        read from the same partitions do not need that.
+        """
+        layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
+        stored = self.tables.get(table, layout | {"folders": []})
+        differing = _typed_columns(stored) ^ _typed_columns(layout)
+        if differing:
+            raise SchemaError(f"The stored table {table} and its new rows differ in {', '.join(sorted(differing))}.")
+        folder = f"{table}/{_WRITE}={self.number:06d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.layer.folder}/{folder}"
-        if partition is None:
-            rows.write.parquet(path)
-            return {_WHOLE_TABLE: [folder]}
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
-        written = _partition_folders(self.layer.spark, path)
-        return {name: [inner.removeprefix(f"{self.layer.folder}/")] for name, inner in written.items()}
-
-
-def _partition_folders(spark: SparkSession, path: str) -> dict[str, str]:
-    prefix = f"{_PARTITION}="
-    names = SharedPath(spark, path).child_names()
-    return {name.removeprefix(prefix): f"{path}/{name}" for name in names if name.startswith(prefix)}
+        gathered = rows.hint("rebalance", *partition_by) if partition_by and gather else rows
+        gathered.write.parquet(path, partitionBy=list(partition_by) or None)
+        written = [folder]
+        if partition_by:
+            partitions = SharedPath(self.layer.spark, path).matches("/".join(f"{name}=*" for name in partition_by))
+            written = [f"{folder}/{partition}" for partition in partitions]
+        self.tables[table] = stored | {"folders": stored["folders"] + written}
+        return self.read(table, [f"{self.layer.folder}/{one}" for one in written])
+
+    def drop_partitions(self, table: str, column: str, values: Collection[int]) -> None:
+        """Leave out the partitions in which an integer partition column has one of these values."""
+        dropped, stored = {f"{column}={value}" for value in values}, self.tables[table]
+        stored["folders"] = [folder for folder in stored["folders"] if dropped.isdisjoint(folder.split("/"))]
+
+
+def _typed_columns(table: dict) -> set[str]:
+    columns = {column.simpleString() for column in StructType.fromJson(table["schema"])}
+    return columns | {f"partitioning by {table['partition_by']}"}

@@ -1,5 +1,6 @@
-"""Source tables in Parquet, read with a declared schema."""
+"""Source tables in Parquet, read whole or as a stream, with a declared schema."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,14 @@ from starkiln.errors import naming_missing_input
 from starkiln.operators.cleaning import require_columns
 
 
+@dataclass(frozen=True)
+class Feed:
+    """A stream, and how each of its batches gives the rows to work on."""
+
+    stream: DataFrame
+    rows_of: Callable[[DataFrame], DataFrame] = lambda batch: batch
+
+
 @dataclass(frozen=True)
 class SourceTable:
     """A source's name and its schema as DDL."""
@@ -34,9 +43,9 @@ class SourceTable:
         with naming_missing_input(f"There are no {self.name} at {path}."):
             return spark.read.parquet(path)
 
-    def watch(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    def watch(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> Feed:
         """Stream the Parquet files of this source as they arrive in a folder."""
         reader = spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(folder)
+        return Feed(reader.parquet(folder))

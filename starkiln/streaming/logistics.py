@@ -6,14 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starkiln.functions.dates import hour_start, year_month
 from starkiln.operators.cleaning import keep_first
+from starkiln.operators.joins import lookup
 from starkiln.operators.measures import columns_read, evaluate
-from starkiln.operators.merging import merge_first_rows, merge_table
+from starkiln.operators.merging import in_partitions, merge_first_rows, merge_table, partition_sizes, remove_keys
 from starkiln.plans.logistics.bronze import append_deliveries
 from starkiln.plans.logistics.dashboard import DELAYED_EVENTS, DELAYED_SHARE, EVENTS, MEAN_WAIT, TOTAL_AMOUNT
-from starkiln.plans.logistics.schema import EVENT_KEY, LOAD_ORDER
+from starkiln.plans.logistics.schema import EVENT_KEY, EVENT_MONTH, LOAD_ORDER
 from starkiln.plans.logistics.silver import SILVER_EVENTS, convert_types, flag_delay_rule
-from starkiln.sources.landing import with_line_ids
+from starkiln.session import side_by_side
 from starkiln.sources.layers import Draft, Layer
+from starkiln.sources.scratch import materialize
+from starkiln.sources.tables import Feed
 from starkiln.streaming.updates import keep_updated
 
 HOURLY_KPIS = "hourly_kpis"
@@ -34,46 +37,63 @@ STATE_COLUMNS = (
     "asset_utilization",
 )
 
+_HOUR = "hour_start"
 
-def stream_bronze(lines: DataFrame, layer: Layer, every: str | None = None) -> StreamingQuery:
+
+def stream_bronze(lines: Feed, layer: Layer, every: str | None = None) -> StreamingQuery:
     """Append CSV deliveries to bronze as they land, and quarantine their bad lines. A batch holds whole files."""
-    return keep_updated(lines, layer, lambda draft, batch: append_deliveries(draft, with_line_ids(batch)), every)
+    return keep_updated(lines, layer, append_deliveries, every)
 
 
-def stream_silver(bronze: DataFrame, layer: Layer, every: str | None = None) -> StreamingQuery:
+def stream_silver(bronze: Feed, layer: Layer, every: str | None = None) -> StreamingQuery:
     """Keep a typed, deduplicated and rule-checked silver table current.
 
     A record that was loaded earlier replaces the stored one even if it reaches the stream later.
     """
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        merge_first_rows(draft, SILVER_EVENTS, batch, EVENT_KEY, LOAD_ORDER, year_month("event_time"))
-
-    return keep_updated(flag_delay_rule(convert_types(bronze)), layer, merge, every)
-
+        merge_first_rows(draft, SILVER_EVENTS, flag_delay_rule(_typed(batch)), EVENT_KEY, LOAD_ORDER, EVENT_MONTH)
 
-def stream_hourly_figures(bronze: DataFrame, layer: Layer, every: str | None = None) -> StreamingQuery:
-    """Keep delay, waiting and amount figures per hour and traffic status current, for past hours too.
+    return keep_updated(bronze, layer, merge, every)
 
-    A repeat must not count again and may even replace the event it repeats. The few columns that the figures need
-    are therefore kept per event, and the months that a batch touches are summed afresh from them.
-    """
 
-    def merge(draft: Draft, batch: DataFrame) -> None:
-        months = merge_first_rows(draft, COUNTED_EVENTS, batch, EVENT_KEY, LOAD_ORDER, year_month("event_time"))
-        hours = draft.read(COUNTED_EVENTS, months).withColumn("hour_start", hour_start("event_time"))
-        figures = evaluate(hours, HOURLY_MEASURES, by=["hour_start", "traffic_status"])
-        draft.replace_partitions(HOURLY_KPIS, figures, year_month("hour_start"))
+def stream_hourly_figures(bronze: Feed, layer: Layer, every: str | None = None) -> StreamingQuery:
+    """Keep delay, waiting and amount figures per hour and traffic status current, for past hours too."""
+    return keep_updated(bronze, layer, update_hourly_figures, every)
 
-    needed = (*EVENT_KEY, *LOAD_ORDER, "traffic_status", *columns_read(HOURLY_MEASURES))
-    return keep_updated(convert_types(bronze).dropna(subset="event_time").select(*needed), layer, merge, every)
 
+def update_hourly_figures(draft: Draft, bronze: DataFrame) -> None:
+    """Bring the figures of the hours in which these raw events fall up to date, and leave all others as they are.
 
-def stream_latest_state(bronze: DataFrame, layer: Layer, every: str | None = None) -> StreamingQuery:
+    A repeat must not count again and may even replace the event it repeats. The few columns that the figures need
+    are therefore kept per event, and the touched hours are summed afresh from them.
+    """
+    needed = (*EVENT_KEY, *LOAD_ORDER, "traffic_status", *columns_read(HOURLY_MEASURES), EVENT_MONTH)
+    events, hour = _typed(bronze).dropna(subset="event_time").select(*needed), hour_start("event_time").alias(_HOUR)
+    touched, _ = side_by_side(
+        bronze.sparkSession,
+        lambda: materialize(events.select(hour, EVENT_MONTH).distinct()),
+        lambda: merge_first_rows(draft, COUNTED_EVENTS, events, EVENT_KEY, LOAD_ORDER, EVENT_MONTH),
+    )
+    counted = in_partitions(draft.read(COUNTED_EVENTS), EVENT_MONTH, partition_sizes(touched, EVENT_MONTH))
+    in_hours = lookup(counted.select("*", hour), touched.select(_HOUR), [_HOUR], "left_semi")
+    figures = evaluate(in_hours, HOURLY_MEASURES, by=[_HOUR, "traffic_status"])
+    remove_keys(draft, HOURLY_KPIS, touched, [_HOUR], EVENT_MONTH)
+    draft.append(HOURLY_KPIS, figures.withColumn(EVENT_MONTH, year_month(_HOUR)), [EVENT_MONTH])
+
+
+def stream_latest_state(bronze: Feed, layer: Layer, every: str | None = None) -> StreamingQuery:
     """Keep one row per truck with its latest event, for a live map. A late, older event never replaces a newer one."""
 
     def latest(states: DataFrame) -> DataFrame:
         return keep_first(states, ["asset_id"], [F.desc("event_time"), *LOAD_ORDER])
 
-    states = convert_types(bronze).dropna(subset=list(EVENT_KEY)).select(*STATE_COLUMNS, "ingested_at")
-    return keep_updated(states, layer, lambda draft, batch: merge_table(draft, LATEST_STATE, batch, latest), every)
+    def merge(draft: Draft, batch: DataFrame) -> None:
+        states = convert_types(batch).dropna(subset=list(EVENT_KEY)).select(*STATE_COLUMNS, "ingested_at")
+        merge_table(draft, LATEST_STATE, states, latest)
+
+    return keep_updated(bronze, layer, merge, every)
+
+
+def _typed(bronze: DataFrame) -> DataFrame:
+    return convert_types(bronze).withColumn(EVENT_MONTH, year_month("event_time"))

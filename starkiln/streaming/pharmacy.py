@@ -10,6 +10,7 @@ from starkiln.operators.merging import merge_table
 from starkiln.plans.pharmacy.intake import take_in
 from starkiln.plans.pharmacy.sales import AMOUNTS, MasterData, periods, sales_totals
 from starkiln.sources.layers import Draft, Layer
+from starkiln.sources.tables import Feed
 from starkiln.streaming.updates import keep_updated
 
 MONTHLY_TOTALS = "monthly_totals"
@@ -17,9 +18,7 @@ MONTHLY_TOTALS = "monthly_totals"
 _GRAIN = ("id_sucursal", "tipo", "anio", "mes")
 
 
-def stream_monthly_totals(
-    lines: DataFrame, master: MasterData, layer: Layer, every: str | None = None
-) -> StreamingQuery:
+def stream_monthly_totals(lines: Feed, master: MasterData, layer: Layer, every: str | None = None) -> StreamingQuery:
     """Keep units and amount per branch, product type and month current. A line counts once, however late it is."""
     types = master.products.select("id_producto", "tipo")
     types_fit = fits_broadcast(types)

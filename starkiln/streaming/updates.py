@@ -1,20 +1,22 @@
-"""Applying each micro-batch to a layer exactly once."""
+"""Applying each micro-batch to a layer exactly once, and letting one layer feed the next."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starkiln.errors import JobError
 from starkiln.sources.files import SharedPath
-from starkiln.sources.layers import Draft, Layer
+from starkiln.sources.layers import VERSIONS, Draft, Layer
 from starkiln.sources.scratch import scratch_scope
+from starkiln.sources.tables import Feed
 
 _LAST_BATCH = "last_batch"
 
 
 def keep_updated(
-    stream: DataFrame, layer: Layer, apply: Callable[[Draft, DataFrame], object], every: str | None = None
+    feed: Feed, layer: Layer, apply: Callable[[Draft, DataFrame], object], every: str | None = None
 ) -> StreamingQuery:
     """Start or resume a query that publishes what ``apply`` writes for each batch.
 
@@ -29,8 +31,25 @@ def keep_updated(
     def publish(batch: DataFrame, number: int) -> None:
         if number > layer.current().notes.get(_LAST_BATCH, -1):
             with scratch_scope(), layer.update() as draft:
-                apply(draft, batch)
+                apply(draft, feed.rows_of(batch))
                 draft.notes[_LAST_BATCH] = number
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.foreachBatch(publish).option("checkpointLocation", progress).trigger(**trigger).start()
+    writer = feed.stream.writeStream.foreachBatch(publish)
+    return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+
+
+def follow(layer: Layer, table: str) -> Feed:
+    """Stream the rows that are appended to a layer's table, each once its update is published and never before."""
+    layer.current().folders(table)
+
+    def appended(listings: DataFrame) -> DataFrame:
+        first, last = listings.agg(F.min("number"), F.max("number")).first()
+        before, after = layer.as_of(first - 1), layer.as_of(last)
+        old, new = set(before.folders(table) if table in before else ()), set(after.folders(table))
+        if not old <= new:
+            raise JobError(f"{table} in {layer.folder} was replaced. Start the stream that follows it in a new folder.")
+        return after.read(table, sorted(new - old))
+
+    reader = layer.spark.readStream.schema("number bigint").option("pathGlobFilter", "*.json")
+    return Feed(reader.option("maxFileAge", "36500d").json(f"{layer.folder}/{VERSIONS}", multiLine=True), appended)

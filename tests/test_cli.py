@@ -2,10 +2,11 @@
 
 import csv
 
+import pyarrow.parquet as pq
 import pytest
 
 from starkiln.cli import main
-from starkiln.plans.logistics import refresh_sql
+from starkiln.plans.logistics import gold, refresh_sql
 from starkiln.plans.pharmacy import reports_sql
 from tests.support import assert_same_rows, rows_of, run_sql, write_landing_files
 
@@ -32,6 +33,22 @@ def test_layers_run_alone_and_a_refresh_finishes_the_rest(spark, small_dir, tmp_
     assert "|2025|" in run("kpi", warehouse, "--measures", "events", "--by", "year", "--slicer", "month", "1", "2")
 
 
+def test_a_plain_reader_gets_exactly_the_current_star(tmp_path, run, monkeypatch):
+    def refresh(*trucks):
+        (tmp_path / "landing" / "a.csv").write_text("\n".join(["Asset_ID", *trucks]))
+        run("refresh", tmp_path / "landing", tmp_path / "warehouse", "--export", tmp_path / "star")
+
+    (tmp_path / "landing").mkdir()
+    refresh("A", "B", "C")
+    refresh("D")
+    monkeypatch.setattr(gold, "assign_keys", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        refresh("E", "F")
+    assert len([path for path in (tmp_path / "star").iterdir() if path.is_dir()]) == 6
+    assert rows_of(pq.read_table(tmp_path / "star" / "dim_activo")) == [(1, "D")]
+    assert pq.read_table(tmp_path / "star" / "fact_envio_evento")["asset_key"].to_pylist() == [1]
+
+
 def test_reports_on_csv_exports(small_dir, tmp_path, run):
     lines = run_sql(small_dir, "FROM pizza_lines")
     with open(tmp_path / "pizza.csv", "w", newline="", encoding="utf-8") as file:
@@ -57,7 +74,7 @@ def test_pharmacy_commands(spark, small_dir, tmp_path, run):
 def test_streams_catch_up_and_one_can_feed_another(small_dir, tmp_path, run):
     run("stream", "bronze", write_landing_files(small_dir, tmp_path / "landing"), tmp_path / "bronze")
     assert "bronze_events\t" in run("tables", tmp_path / "bronze")
-    run("stream", "latest-state", tmp_path / "bronze" / "bronze_events" / "*", tmp_path / "map")
+    run("stream", "latest-state", tmp_path / "bronze", tmp_path / "map")
     assert "asset_latest_state\t" in run("tables", tmp_path / "map")
     assert "--master-data" in run("stream", "pharmacy-totals", tmp_path, tmp_path / "totals", status=1)
 

@@ -72,3 +72,39 @@ def test_bad_dates_are_quarantined_or_in_strict_mode_fail_the_job(spark, awkward
     assert_same_rows(rejected.select(*expected.column_names), expected)
     export.clean_export(lines.join(rejected, "pizza_id", "left_anti"), layer, strict=True)
     assert layer.read(export.CLEAN_LINES).count() == lines.count() - expected.num_rows
+
+
+HEADER = ",".join(field.split()[0] for field in export.PIZZA_LINES.schema.split(","))
+GOOD = "1,1,m,1,5/3/2024,9:05:00,inf,-Infinity,M,Classic,Cheese,Plain"
+MALFORMED = {
+    "surplus_fields": "2,1,m,1,5/3/2024,9:05:00,12,50,12,50,M,Classic,Cheese,Plain",
+    "broken_quoting": '3,1,m,1,5/3/2024,9:05:00,12.5,12.5,M,Classic,"Cheese,Plain',
+    "bad_value": "4,1,m,inf,5/3/2024,9:05:00,12.5,12.5,M,Classic,Cheese,Plain",
+}
+
+
+def test_malformed_lines_are_quarantined_and_infinite_prices_are_null(spark, tmp_path):
+    (tmp_path / "till.csv").write_text("\n".join([HEADER, GOOD, "", *MALFORMED.values(), "5,1,m,1,31/2/2024"]))
+    layer = Layer(spark, f"{tmp_path}/clean", "pizza-clean")
+    with pytest.raises(BadDataError, match="till.csv has a line with surplus_fields: '2,1,m"):
+        export.clean_csv(spark, f"{tmp_path}/till.csv", layer, strict=True)
+    export.clean_csv(spark, f"{tmp_path}/till.csv", layer)
+    assert layer.read(export.CLEAN_LINES).select("pizza_id", "unit_price", "total_price").collect() == [(1, None, None)]
+    quarantined = layer.read(export.QUARANTINE).select("reason", "line_text")
+    assert rows_of(quarantined) == sorted([*MALFORMED.items(), ("bad_date", None)])
+
+
+@pytest.mark.parametrize(("line", "reason"), [("a,rojo,1,5", "surplus_fields"), ('"b,azul,7', "broken_quoting")])
+def test_a_report_refuses_a_malformed_line(spark, tmp_path, line, reason):
+    (tmp_path / "shapes.csv").write_text(f"figura,color,tamaño_cm\nrombo,rojo,Inf\n{line}\n", encoding="utf-8-sig")
+    with pytest.raises(BadDataError, match=f"shapes.csv has a line with {reason}"):
+        read_shapes_csv(spark, f"{tmp_path}/shapes.csv")
+
+
+def test_files_with_different_headers_are_not_read_together(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,inf")
+    (tmp_path / "b.csv").write_text("x,y\n2,2")
+    assert rows_of(read_csv(spark, str(tmp_path))) == [(1, None), (2, 2.0)]
+    (tmp_path / "c.csv").write_text("y,x\n3,3")
+    with pytest.raises(SchemaError, match="different headers"):
+        read_csv(spark, str(tmp_path))

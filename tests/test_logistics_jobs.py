@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from starkiln.errors import BadDataError, MissingInputError, SchemaError
+from starkiln.errors import BadDataError, JobError, MissingInputError, SchemaError
 from starkiln.plans.logistics import bronze, bronze_sql, dashboard, dashboard_sql, gold, refresh, silver, silver_sql
 from starkiln.plans.logistics.schema import DASHBOARD_VIEWS, LANDING_LINES, SHIPMENT_EVENTS, Warehouse
-from starkiln.sources.landing import landing_version, read_lines
+from starkiln.sources.files import SharedPath
+from starkiln.sources.landing import landing_version, read_lines, watch_lines
 from tests.support import assert_same_rows, rows_of, run_sql, settings, source_rows, write_landing_files
 
 
@@ -136,12 +137,94 @@ def test_an_incremental_refresh_first_finishes_a_delivery_that_stopped_in_bronze
     assert trucks(warehouse) == [("next", 2, 2), ("stopped", 1, 1)]
 
 
+def test_bronze_keeps_every_delivery_so_that_silver_can_be_traced_and_rebuilt(spark, land, warehouse):
+    def run():
+        return refresh.refresh(read_lines(spark, landing, all_files=True), warehouse, incremental=True)
+
+    def state():
+        versions = [layer.current().version for layer in (warehouse.bronze, warehouse.silver, warehouse.gold)]
+        return versions, Path(warehouse.quality_report_file).read_text()
+
+    landing = land("week1.csv", "Asset_ID,Waiting_Time", "A,1", "bad,x", "B,2")
+    run()
+    land("week2.csv", "Asset_ID,Waiting_Time", "A,9", "C,3", "worse,y")
+    assert run() == ["bronze", "silver", "gold"]
+    traced = ("row_id", "asset_id", "source_file")
+    raw = [(1, "A", "week1.csv"), (2, "B", "week1.csv"), (3, "A", "week2.csv"), (4, "C", "week2.csv")]
+    assert rows_of(warehouse.bronze.read(bronze.BRONZE_EVENTS).select(*traced)) == raw
+    assert rows_of(warehouse.bronze.read(bronze.QUARANTINE).select("line_text")) == [("bad,x",), ("worse,y",)]
+    assert rows_of(warehouse.silver.read(silver.SILVER_EVENTS).select(*traced)) == [*raw[:2], raw[3]]
+
+    before = state()
+    assert "duplicates_removed,1" in before[1].splitlines()
+    assert run() == [] and state() == before
+    silver.load_silver(warehouse)
+    gold.load_gold(warehouse)
+    assert trucks(warehouse) == [("A", 1, 1), ("B", 2, 2), ("C", 3, 3)]
+
+
+def test_a_delivery_and_a_slicer_open_only_the_files_of_their_month(spark, land, warehouse):
+    def run(name, *lines):
+        landing = land(name, "Timestamp,Asset_ID", *lines)
+        refresh.refresh(read_lines(spark, landing, all_files=True), warehouse, incremental=True)
+
+    run("1.csv", "2023-02-01 08:00:00,A", "2024-01-01 08:00:00,A", "2024-02-01 08:00:00,A", "never,A")
+    # The files of all other months are deliberately spoilt, so that opening one fails the test.
+    files = Path(warehouse.folder).glob("**/*month=*/**/*.parquet")
+    others = [path for path in files if "=202402" not in str(path) and "year=2024/month=2" not in str(path)]
+    assert len(others) == 6
+    for path in others:
+        path.write_bytes(b"?" * path.stat().st_size)
+
+    run("2.csv", "2024-02-01 08:00:00,A", "2024-02-01 08:00:00,B", "2024-02-02 08:00:00,A")
+    answer = dashboard.query_star(warehouse.gold.current(), ["events"], ["time_id"], {"year": 2024, "month": [2]})
+    assert rows_of(answer) == [(3, 2), (4, 1)]
+    assert not any(gold.TIME.table in path for path in answer.inputFiles())
+
+
+def test_a_silver_table_from_elsewhere_is_not_extended(spark, small_dir, land, warehouse):
+    silver.write_unflagged_silver(SHIPMENT_EVENTS.read(spark, small_dir).limit(1), warehouse)
+    with pytest.raises(JobError, match="not in bronze"):
+        refresh.refresh(read_lines(spark, land("a.csv", "Asset_ID", "A")), warehouse, incremental=True)
+
+
+def test_no_report_is_written_for_a_table_that_was_not_published(spark, small_dir, warehouse, monkeypatch):
+    monkeypatch.setattr(SharedPath, "rename_if_free", lambda self, target: False)
+    with pytest.raises(JobError):
+        silver.write_silver(SHIPMENT_EVENTS.read(spark, small_dir).limit(1), warehouse)
+    assert not Path(warehouse.quality_report_file).exists()
+
+
+def test_no_landed_file_is_passed_over(spark, land, tmp_path):
+    for name in ("_a.csv", "b.csv", "c.CSV", "n.txt"):
+        landing = land(name, "Asset_ID", f"from {name}")
+    audit = bronze.landing_file_audit(spark, str(tmp_path))
+    assert rows_of(audit.drop("missing_columns")) == [
+        ("_a.csv", 2, True, True, "", 1, 0, 1),
+        ("b.csv", 2, True, False, "", 1, 0, 1),
+        ("c.CSV", 2, False, False, None, None, None, None),
+        ("n.txt", 2, False, False, None, None, None, None),
+    ]
+    assert bronze.bronze_ingest(spark, str(tmp_path)).select("asset_id").collect() == [("from _a.csv",)]
+
+    version = landing_version(spark, landing, all_files=True)
+    land(".d.csv", "Asset_ID", "hidden")
+    assert landing_version(spark, landing, all_files=True) != version
+    land("_e=1.csv", "Asset_ID", "visible")
+    loaded = bronze.bronze_ingest_all_files(spark, str(tmp_path)).select("row_id", "source_file")
+    assert rows_of(loaded) == [(1, ".d.csv"), (2, "_a.csv"), (3, "_e=1.csv"), (4, "b.csv")]
+    with pytest.raises(JobError, match=r"cannot see \.d\.csv, _a\.csv in"):
+        watch_lines(spark, landing)
+
+
 def test_merging_or_extending_twice_changes_nothing(spark, small_dir, warehouse):
-    raw = SHIPMENT_EVENTS.read(spark, small_dir)
-    stored = silver.write_unflagged_silver(raw.where("ingested_at < '2024'"), warehouse).count()
-    new = run_sql(small_dir, silver_sql.SILVER_DEDUPLICATE).num_rows - stored
-    assert silver.merge_into_silver(raw, warehouse) == silver.MergeSummary(2, new, raw.count() - new)
-    assert silver.merge_into_silver(raw, warehouse) == silver.MergeSummary(3, 0, raw.count())
+    bronze.adopt_events(SHIPMENT_EVENTS.read(spark, small_dir), warehouse)
+    stored = silver.load_silver(warehouse).rows_kept
+    delivered = bronze.extend_bronze(LANDING_LINES.read(spark, small_dir), warehouse).rows_ingested
+    new = run_sql(small_dir, silver_sql.SILVER_INCREMENTAL_MERGE).num_rows - stored
+    assert silver.merge_into_silver(warehouse) == silver.MergeSummary(2, new, delivered - new)
+    assert bronze.extend_bronze(LANDING_LINES.read(spark, small_dir), warehouse).rows_ingested == 0
+    assert silver.merge_into_silver(warehouse) == silver.MergeSummary(3, 0, 0)
 
     events = warehouse.silver.read(silver.SILVER_EVENTS)
     with warehouse.gold.update() as draft:

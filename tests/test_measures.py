@@ -62,6 +62,12 @@ def test_only_the_dimensions_that_a_question_needs_are_read(star):
     assert {table for table in star if any(table in path for path in files)} == {"fact_envio_evento", "dim_trafico"}
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_slicer_may_be_a_single_value(star):
+    assert query_star(star, ["events"], slicers={"weekday": "Sunday", "asset_id": None}).collect() == [(1,)]
+    assert query_star(star, ["events"], slicers={"logistics_delay": False, "asset_id": "A"}).collect() == [(1,)]
+
+
 def test_unknown_names_are_refused(star):
     with pytest.raises(SchemaError, match="profit"):
         query_star(star, ["profit"])

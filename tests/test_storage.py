@@ -1,16 +1,19 @@
 """Source tables, layers and scratch space."""
 
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from starkiln.errors import ConcurrentUpdateError, MissingInputError, SchemaError
-from starkiln.operators.merging import merge_first_rows, merge_partitions
+from starkiln.errors import ConcurrentUpdateError, JobError, MissingInputError, SchemaError
+from starkiln.operators.merging import merge_by_key, merge_first_rows
 from starkiln.session import side_by_side
+from starkiln.sources.exports import export_layer
 from starkiln.sources.files import SharedPath
 from starkiln.sources.layers import Layer
-from starkiln.sources.scratch import materialize, scratch_scope, small_table
+from starkiln.sources.scratch import discard, materialize, scratch_scope, small_table
 from starkiln.sources.tables import SourceTable
 from tests.support import rows_of, settings
 
@@ -64,24 +67,33 @@ def test_the_slower_of_two_writers_fails(spark, layer):
     assert layer.read("a").count() == 7
 
 
-def test_an_append_may_add_columns_but_not_change_types(spark, layer):
-    with layer.update() as draft:
-        draft.append("a", spark.sql("SELECT 'new' AS note"))
-        with pytest.raises(SchemaError, match="id:bigint"):
-            draft.append("a", spark.sql("SELECT 'text' AS id"))
-    assert rows_of(layer.read("a")) == [(0, None), (None, "new")]
+@pytest.mark.parametrize(("row", "named"), [("'text' AS id", "id:bigint"), ("1L AS id, 'new' AS note", "note:string")])
+def test_an_append_must_have_the_columns_of_the_table(spark, layer, row, named):
+    with pytest.raises(SchemaError, match=named), layer.update() as draft:
+        draft.append("a", spark.sql(f"SELECT {row}"))
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, layer):
-    def merge(rows):
+def partition(snapshot, table, value) -> list[str]:
+    return [folder for folder in snapshot.folders(table) if folder.endswith(f"/part={value}")]
+
+
+def test_a_merge_sums_only_its_own_keys_and_copies_only_partitions_that_change(spark, layer):
+    combined = []
+
+    def add_up(rows):
+        combined.append(rows.count())
+        return rows.groupBy("id", "part").agg(F.sum("n").alias("n"))
+
+    def merge(ids):
         with layer.update() as draft:
-            merge_partitions(draft, "tens", rows, F.expr("id DIV 10"), lambda both: both.distinct())
+            rows = small_table(spark, [(one, one // 100, 1) for one in ids], "id int, part int, n bigint")
+            merge_by_key(draft, "sums", rows, ["id"], "part", add_up)
         return layer.current()
 
-    before, after = merge(spark.range(25)), merge(spark.range(22, 33))
-    assert sorted(rows_of(after.read("tens"))) == [(number,) for number in range(33)]
-    assert after.folders("tens", [0, 1]) == before.folders("tens", [0, 1])
-    assert layer.unlisted_folders() == before.folders("tens", [2])
+    before, after = merge(range(0, 300, 2)), merge([101, 202, 202, 301])
+    assert dict(after.read("sums").select("id", "n").collect()) == Counter([*range(0, 300, 2), 101, 202, 202, 301])
+    assert after.read("sums").count() == 152 and combined == [150, 4, 4]
+    assert layer.unlisted_folders() == partition(before, "sums", 2)
 
 
 def test_dropped_tables_are_listed_as_unused(layer):
@@ -94,20 +106,30 @@ def test_dropped_tables_are_listed_as_unused(layer):
 def test_a_small_batch_is_appended_unless_it_displaces_a_stored_row(spark, layer):
     def merge(rows):
         with layer.update() as draft:
-            batch = small_table(spark, rows, "key int, place int")
-            touched = merge_first_rows(draft, "firsts", batch, ["key"], ["place"], F.expr("coalesce(key DIV 100, 0)"))
-        return sorted(touched), draft
+            batch = small_table(spark, rows, "key int, place int").selectExpr("*", "coalesce(key DIV 100, 0) AS part")
+            merge_first_rows(draft, "firsts", batch, ["key"], ["place"], "part")
+        return draft
 
     stored = [(key, 5) for key in (None, *range(0, 300, 2))]
-    _, before = merge(stored)
-    touched, after = merge([(1, 9), (1, 8), (2, 6), (None, 7), (100, 4), (101, 9)])
-    assert touched == [0, 1]
-    assert set(rows_of(after.read("firsts"))) == {*stored, (1, 8), (100, 4), (101, 9)} - {(100, 5)}
+    before, after = merge(stored), merge([(1, 9), (1, 8), (2, 6), (None, 7), (100, 4), (101, 9)])
+    assert set(rows_of(after.read("firsts").drop("part"))) == {*stored, (1, 8), (100, 4), (101, 9)} - {(100, 5)}
     assert after.read("firsts").count() == len(stored) + 2
-    kept = [before.folders("firsts", [partition])[0] in after.folders("firsts") for partition in (0, 1, 2)]
+    kept = [partition(before, "firsts", value)[0] in after.folders("firsts") for value in (0, 1, 2)]
     assert kept == [True, False, True]
 
 
+def test_an_export_stays_at_its_path_and_never_takes_over_other_files(spark, layer, tmp_path):
+    assert export_layer(layer.current(), f"{tmp_path}/out") and not export_layer(layer.current(), f"{tmp_path}/out")
+    with layer.update() as draft:
+        draft.start_over()
+        draft.replace("a", spark.range(3).selectExpr("id", "id % 2 AS part"), ["part"])
+    assert export_layer(layer.current(), f"{tmp_path}/out/")
+    assert rows_of(pq.read_table(tmp_path / "out" / "a")) == [(0, 0), (1, 1), (2, 0)]
+    assert not (tmp_path / "out" / "b").exists() and len(list(tmp_path.glob("out.history/*/replaced/b"))) == 1
+    with pytest.raises(JobError, match="no export"):
+        export_layer(layer.current(), layer.folder)
+
+
 def test_tables_can_be_queried_by_name(spark, layer):
     layer.current().register_views()
     assert spark.sql("SELECT count(*) FROM a JOIN b USING (id)").first() == (1,)
@@ -123,6 +145,14 @@ def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark, tmp
             assert all(str(tmp_path) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_discarded_table_frees_its_space_at_once(spark):
+    table = materialize(spark.range(3))
+    stored = SharedPath(spark, table.inputFiles()[0])
+    assert stored.exists()
+    discard(table)
+    assert not stored.exists()
+
+
 def test_a_folder_that_was_there_before_is_never_removed(spark, tmp_path):
     folder = SharedPath(spark, str(tmp_path))
     with pytest.raises(FileExistsError):

@@ -7,17 +7,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starkiln.errors import JobError
+from starkiln.operators.measures import evaluate
 from starkiln.plans.logistics import bronze, bronze_sql, gold, gold_sql
-from starkiln.plans.logistics.schema import SHIPMENT_EVENTS, Warehouse
+from starkiln.plans.logistics.schema import EVENT_MONTH, SHIPMENT_EVENTS, Warehouse
 from starkiln.plans.logistics.silver import SILVER_EVENTS
 from starkiln.plans.logistics.silver_sql import CLEAN_EVENTS
 from starkiln.plans.pharmacy import intake, sales_sql
 from starkiln.plans.pharmacy.sales import TILL_LINES, MasterData
 from starkiln.sources.landing import watch_lines
 from starkiln.sources.layers import Layer
+from starkiln.sources.tables import SourceTable
 from starkiln.streaming import logistics, pharmacy
-from starkiln.streaming.updates import keep_updated
-from tests.support import assert_same_rows, rows_of, run_sql, write_landing_files
+from starkiln.streaming.updates import follow, keep_updated
+from tests.support import assert_same_rows, rows_of, run_sql, source_rows, write_landing_files
 
 
 @pytest.fixture
@@ -41,9 +43,11 @@ def replay(spark, awkward_dir, tmp_path):
 def test_silver_and_a_star_built_on_it(spark, awkward_dir, tmp_path, replay):
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
     replay(SHIPMENT_EVENTS, lambda events: logistics.stream_silver(events, warehouse.silver))
-    assert_same_rows(warehouse.silver.read(SILVER_EVENTS), run_sql(awkward_dir, f"WITH {CLEAN_EVENTS} FROM events"))
+    stored = warehouse.silver.read(SILVER_EVENTS).drop(EVENT_MONTH)
+    assert_same_rows(stored, run_sql(awkward_dir, f"WITH {CLEAN_EVENTS} FROM events"))
     gold.load_gold(warehouse)
-    assert_same_rows(warehouse.gold.read(gold.FACT).drop("load_no"), run_sql(awkward_dir, gold_sql.GOLD_STAR_BUILD))
+    facts = warehouse.gold.read(gold.FACT).select(*gold.FACT_COLUMNS)
+    assert_same_rows(facts, run_sql(awkward_dir, gold_sql.GOLD_STAR_BUILD))
 
 
 def test_hourly_figures(awkward_dir, layer, replay):
@@ -52,17 +56,33 @@ def test_hourly_figures(awkward_dir, layer, replay):
         awkward_dir,
         f"""WITH {CLEAN_EVENTS}
         SELECT date_trunc('hour', event_time) AS hour_start, traffic_status, count(*) AS events,
-            avg(logistics_delay::INT) AS delayed_share, avg(waiting_time) AS mean_waiting_time
+            count(*) FILTER (logistics_delay) AS delayed_events, avg(logistics_delay::INT) AS delayed_share,
+            avg(waiting_time) AS mean_waiting_time, sum(user_transaction_amount) AS total_user_transaction_amount
         FROM events WHERE event_time IS NOT NULL GROUP BY ALL""",
     )
-    assert_same_rows(layer.read(logistics.HOURLY_KPIS).select(*expected.column_names), expected)
+    assert_same_rows(layer.read(logistics.HOURLY_KPIS).drop(EVENT_MONTH), expected)
+
+
+def test_a_late_batch_sums_only_its_own_hours(spark, layer, monkeypatch):
+    def add(*events):
+        names = ("row_id", "ingested_at", "event_time", "traffic_status", "waiting_time")
+        with layer.update() as draft:
+            rows = [dict(zip(names, event, strict=True)) for event in events]
+            logistics.update_hourly_figures(draft, source_rows(spark, SHIPMENT_EVENTS, rows))
+
+    add(*((hour, "2", f"2024-03-01 {hour}:30:00", "Clear", 10) for hour in range(10, 24)))
+    summed = []
+    monkeypatch.setattr(logistics, "evaluate", lambda rows, *a, **b: summed.append(rows.count()) or evaluate(rows, *a, **b))
+    add((30, "1", "2024-03-01 10:30:00", "Heavy", 20), (31, "3", "2024-03-01 10:45:00", "Heavy", 40))
+    figures = rows_of(layer.read(logistics.HOURLY_KPIS).select("traffic_status", "events", "mean_waiting_time"))
+    assert figures == [("Clear", 1, 10.0)] * 13 + [("Heavy", 2, 30.0)] and summed == [2]
 
 
 def test_latest_state(awkward_dir, layer, replay):
     replay(SHIPMENT_EVENTS, lambda events: logistics.stream_latest_state(events, layer))
-    latest = "SELECT asset_id, arg_max(row_id, event_time) AS row_id FROM events GROUP BY ALL"
-    stored = layer.read(logistics.LATEST_STATE).select("asset_id", "row_id")
-    assert_same_rows(stored, run_sql(awkward_dir, f"WITH {CLEAN_EVENTS} {latest}").drop_null())
+    latest = f"""WITH {CLEAN_EVENTS} SELECT {", ".join(logistics.STATE_COLUMNS)}, ingested_at FROM events
+        WHERE asset_id IS NOT NULL QUALIFY event_time = max(event_time) OVER (PARTITION BY asset_id)"""
+    assert_same_rows(layer.read(logistics.LATEST_STATE), run_sql(awkward_dir, latest))
 
 
 def test_pharmacy_totals(spark, awkward_dir, layer, replay):
@@ -97,7 +117,7 @@ def test_a_watched_folder_loads_each_file_once_however_old_its_date(spark, data_
 @pytest.fixture
 def numbers(spark, tmp_path):
     spark.range(30, numPartitions=3).write.parquet(f"{tmp_path}/inbox")
-    return spark.readStream.schema("id bigint").option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/inbox")
+    return SourceTable("numbers", "id bigint").watch(spark, f"{tmp_path}/inbox", files_per_batch=1)
 
 
 def append(draft, batch):
@@ -128,3 +148,26 @@ def test_a_layer_whose_progress_is_lost_is_not_resumed(numbers, layer):
         draft.notes["last_batch"] = 5
     with pytest.raises(JobError, match="Start in a new folder"):
         keep_updated(numbers, layer, append)
+
+
+def test_a_stream_follows_only_what_a_layer_has_published(spark, tmp_path, layer):
+    source = Layer(spark, f"{tmp_path}/source", "source")
+
+    def catch_up():
+        keep_updated(follow(source, "numbers"), layer, append).awaitTermination()
+        return sorted(row.id for row in layer.read("numbers").collect())
+
+    for number in (1, 2):
+        with source.update() as draft:
+            append(draft, spark.range(number, number + 1))
+    with pytest.raises(ZeroDivisionError), source.update() as draft:
+        append(draft, spark.range(99))
+        raise ZeroDivisionError
+    assert catch_up() == [1, 2]
+    with source.update() as draft:
+        append(draft, spark.range(3, 4))
+    assert catch_up() == [1, 2, 3]
+    with source.update() as draft:
+        draft.replace("numbers", spark.range(1))
+    with pytest.raises(StreamingQueryException, match="was replaced"):
+        catch_up()
