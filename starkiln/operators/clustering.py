@@ -1,25 +1,26 @@
 """K-means on points in a plane, with few passes over the data.
 
-The points are first summed into a coarse grid, on which many starts can be tried for next to nothing. The best start
-is then refined on all points, one aggregation per step, which usually takes one or two steps. Unlike Spark's own
-k-means, the result never has an empty cluster and is checked against the points themselves before it is returned.
+The points are first summed into a coarse grid, on which Spark's k-means can try several starts cheaply. The best
+start is then refined on all points, one aggregation per step, which usually takes one or two steps. The result never
+has an empty cluster and is checked against the points themselves before it is returned.
 """
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.functions.columns import quoted
+from starkiln.session import side_by_side
+from starkiln.sources.scratch import materialize, scratch_scope
 
 Point = tuple[float, float]
 
-# Only the start comes from the fullest cells. Every point counts in the steps that follow.
-_SEED_CELLS = 4000
-_STARTS = 8
-_STEPS_PER_START = 30
+_STARTS = 4
 
 
 def nearest_centre(x: str, y: str, centres: Sequence[Point]) -> Column:
@@ -63,32 +64,18 @@ def _farthest(points: DataFrame, centres: Sequence[Point]) -> Point:
     return tuple(points.select("x", "y").orderBy(distance.desc(), "x", "y").first())
 
 
+@scratch_scope()
 def _best_start(points: DataFrame, count: int, cell: float) -> list[Point]:
-    grid = points.groupBy(F.floor(F.col("x") / cell), F.floor(F.col("y") / cell))
-    cells = grid.agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("weight"))
-    fullest = np.array(cells.select("x", "y", "weight").orderBy(F.desc("weight"), "x", "y").take(_SEED_CELLS))
-    if not len(fullest):
-        return []
-    random = np.random.default_rng(0)
-    starts = [_weighted_k_means(fullest[:, :2], fullest[:, 2], count, random) for _ in range(_STARTS)]
-    _, centres = min(starts, key=lambda start: start[0])
-    return [tuple(centre) for centre in centres.tolist()]
-
-
-def _weighted_k_means(
-    places: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """K-means++ (Arthur and Vassilvitskii, 2007) and Lloyd's steps. Returns the cost and the centres."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return (places[:, [0]] - centres[:, 0]) ** 2 + (places[:, [1]] - centres[:, 1]) ** 2
-
-    centres, pull = np.empty((0, 2)), weights
-    while len(centres) < count and pull.sum() > 0:
-        centres = np.vstack([centres, random.choice(places, p=pull / pull.sum())])
-        pull = weights * distances(centres).min(axis=1)
-    for _ in range(_STEPS_PER_START):
-        members = np.eye(len(centres))[distances(centres).argmin(axis=1)] * weights[:, None]
-        members = members[:, members.any(axis=0)]
-        centres = members.T @ places / members.sum(axis=0)[:, None]
-    return float(weights @ distances(centres).min(axis=1)), centres
+    """The best of several k-means runs on all grid cells, each weighted by its points."""
+    grid = points.groupBy(F.floor(F.col("x") / cell).alias("column"), F.floor(F.col("y") / cell).alias("row"))
+    cells = materialize(grid.agg(F.array(F.avg("x"), F.avg("y")).alias("place"), F.count("*").alias("weight")))
+    first = cells.select("place").take(count + 1)
+    if len(first) <= count or count == 1:
+        return [tuple(row.place) for row in first[:count]]
+
+    def run(seed: int) -> tuple[float, list[Point]]:
+        k_means = KMeans(weightCol="weight", k=count, seed=seed, tol=cell / 10)
+        model = k_means.fit(cells.withColumn("features", array_to_vector("place")))
+        return model.summary.trainingCost, [tuple(centre.tolist()) for centre in model.clusterCenters()]
+
+    return min(side_by_side(points.sparkSession, *(partial(run, seed) for seed in range(_STARTS))))[1]

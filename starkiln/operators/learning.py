@@ -14,24 +14,22 @@ from pyspark.sql import functions as F
 from starkiln.functions.columns import as_column, quoted
 from starkiln.functions.numbers import double_sql
 from starkiln.operators.joins import lookup
+from starkiln.operators.numbering import running_total
 from starkiln.operators.outliers import fences, find_quartiles
 from starkiln.operators.sketches import frequent_values
 from starkiln.session import side_by_side
-from starkiln.sources.scratch import materialize
+from starkiln.sources.scratch import materialize, scratch_scope
 
 Family = Literal["gaussian", "binomial"]
 
 # Numbers are clipped this many interquartile ranges beyond their quartiles, which disarms sentinels such as 9999.
 _CLIP_FACTOR = 3
 _RANK_ERROR = 0.01
-# Category values below about this share have no coefficient of their own, which also bounds the model's size.
-_LEVEL_SHARE = 0.01
 _RIDGE = 1e-4
-# Each step of a logistic fit is one scan. It converges quadratically, so after a step this small little is left.
-_TOLERANCE = 0.05
+# A logistic fit converges quadratically and ends by Spark's tolerance long before this.
+_MAX_SCANS = 100
 # A group's effect is shrunk as if it had this many more rows without any.
 _PRIOR_ROWS = 25
-_SCORE_STEPS = 2000
 
 
 @dataclass(frozen=True)
@@ -84,21 +82,30 @@ class LinearModel:
 
 
 def fit_linear_model(
-    training: DataFrame, label: str, family: Family, numbers: Sequence[str], categories: Sequence[str], group: str
+    training: DataFrame,
+    label: str,
+    family: Family,
+    numbers: Sequence[str],
+    categories: Sequence[str],
+    group: str,
+    level_share: float = 0.01,
 ) -> LinearModel:
-    """Learn everything, fill values included, from ``training``, which should be stored and have no null label."""
+    """Learn everything, fill values included, from ``training``, which should be stored and have no null label.
+
+    Category values rarer than about ``level_share`` have no coefficient of their own, which bounds the model's size.
+    """
     target = as_column(label).cast("double")
     (lowest, mean, highest), *inputs = side_by_side(
         training.sparkSession,
         lambda: training.agg(F.min(target), F.avg(target), F.max(target)).first(),
         lambda: _number_inputs(training, numbers),
-        lambda: _category_levels(training, categories),
+        lambda: _category_levels(training, categories, level_share),
     )
     if lowest == highest or not any(inputs):
         margin = F.lit(_constant_margin(family, mean))
     else:
         encoding = _Encoding(*inputs)
-        regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=_TOLERANCE)
+        regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE, maxIter=_MAX_SCANS)
         fitted = regression.fit(encoding.examples(training, target))
         margin = encoding.margin(fitted.intercept, fitted.coefficients.toArray().tolist())
 
@@ -109,15 +116,14 @@ def fit_linear_model(
     return LinearModel(family, margin, group, materialize(effects), (lowest or 0.0, highest or 0.0))
 
 
+@scratch_scope()
 def area_under_roc(rows: DataFrame, label: str, probability: str) -> float | None:
-    """The chance that a true row scores above a false one, with scores in 2,000 steps. ``None`` without both."""
-    step = F.floor(as_column(probability) * _SCORE_STEPS)
-    counts = rows.groupBy(step).agg(F.count_if(as_column(label)), F.count_if(~as_column(label))).collect()
-    trues = falses = wins = 0
-    for _, true_rows, false_rows in sorted(counts):
-        wins += true_rows * (falses + false_rows / 2)
-        trues, falses = trues + true_rows, falses + false_rows
-    return wins / (trues * falses) if trues and falses else None
+    """The exact chance that a true row scores above a false one, a tie counting half. ``None`` without both."""
+    counts = rows.groupBy(as_column(probability).alias("score")).agg(
+        F.count_if(as_column(label)).cast("double").alias("trues"), F.count_if(~as_column(label)).alias("falses")
+    )
+    ranked = running_total(counts, ["score"], "falses", "falses_below")
+    return ranked.selectExpr("try_divide(sum(trues * (falses_below + falses / 2)), sum(trues) * sum(falses))").first()[0]
 
 
 def _number_inputs(training: DataFrame, numbers: Sequence[str]) -> list[str]:
@@ -131,9 +137,9 @@ def _number_inputs(training: DataFrame, numbers: Sequence[str]) -> list[str]:
     return inputs
 
 
-def _category_levels(training: DataFrame, categories: Sequence[str]) -> dict[str, list[str]]:
+def _category_levels(training: DataFrame, categories: Sequence[str], share: float) -> dict[str, list[str]]:
     levels = {}
-    for name, value, _ in sorted(frequent_values(training, categories, _LEVEL_SHARE).collect()) if categories else ():
+    for name, value, _ in sorted(frequent_values(training, categories, share).collect()) if categories else ():
         levels.setdefault(name, []).append(value)
     return levels
 

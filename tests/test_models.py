@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starkiln.operators.learning import area_under_roc
 from starkiln.plans.logistics import error_scoring, geography, geography_sql, models, silver_sql
 from starkiln.plans.logistics.schema import METRICS, OUTLIER_FLAGS
 from starkiln.plans.logistics.silver import read_events
@@ -27,7 +28,14 @@ def test_delay_risk_ranks_and_is_calibrated_without_seeing_the_answers(spark, da
     delayed = flipped == 0
     area = (probability[delayed, None] > probability[None, ~delayed]).mean()
     assert area > 0.75 and probability.mean() == pytest.approx(delayed.mean(), abs=0.03)
-    assert quality.area_under_roc == pytest.approx(1 - area, abs=0.001)
+    assert quality.area_under_roc == pytest.approx(1 - area, abs=1e-9)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_area_under_the_curve_tells_the_closest_scores_apart(spark):
+    rows = small_table(spark, [(False, 0.5), (True, 0.5 + 1e-12), (True, 0.1), (False, 0.1)], "label boolean, p double")
+    assert area_under_roc(rows, "label", "p") == 2.5 / 4
+    assert area_under_roc(rows.where("label"), "label", "p") is None
 
 
 def test_waiting_time_beats_the_median_and_ignores_later_waits(spark, data_dir):
@@ -120,6 +128,17 @@ def test_there_are_fewer_zones_only_with_fewer_places(spark, positions):
     assert_stable_zones(geography.operating_zones(events), np.array(positions))
 
 
+def test_sparse_far_regions_get_zones_however_many_cells_are_fuller(spark):
+    busy = [(latitude / 2, longitude / 2) for latitude in range(65) for longitude in range(65)] * 2
+    far = [(-70, -150), (-70, -60), (-70, 40), (-70, 150), (80, -150), (80, 150)]
+    sparse = [(south + step // 15 / 2, west + step % 15 / 2) for south, west in far for step in range(225)]
+    rows = [(*position, False) for position in busy + sparse]
+    zones = geography.operating_zones(small_table(spark, rows, "latitude double, longitude double, logistics_delay boolean"))
+    assert {(south + 3.5, west + 3.5, 225) for south, west in far} <= {
+        (round(zone.center_latitude, 1), round(zone.center_longitude, 1), zone.events) for zone in zones.collect()
+    }
+
+
 def test_no_places_give_no_zones(spark, empty_dir):
     assert geography.event_location_zones(spark, empty_dir).collect() == []
 
