@@ -24,23 +24,27 @@ def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
     # A row without values counts for nothing, but gives every pair its line even if the table is empty.
     values = values.union(rows.sparkSession.sql("SELECT cast(NULL AS array<double>)"))
     positions = ", ".join(f"struct({names.index(a)} AS a, {names.index(b)} AS b)" for a, b in dict.fromkeys(pairs))
-    points = values.selectExpr("values", f"inline(array({positions}))").selectExpr(
-        "a", "b", "nvl2(values[b], values[a], NULL) AS x", "nvl2(values[a], values[b], NULL) AS y"
-    )
+    points = values.selectExpr("values", f"inline(array({positions}))")
+    points = points.selectExpr("a", "b", "values[a] AS x", "values[b] AS y")
     moments = points.groupBy("a", "b").agg(
-        F.count("x").alias("pair_count"),
-        F.expr("min(x) < max(x) AND min(y) < max(y)").alias("both_vary"),
-        F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))").alias("r"),
+        F.count("x").alias("pair_count"), F.expr(pearson_sql("x", "y")).alias("correlation")
     )
-    correlation = "CASE WHEN NOT both_vary OR isnan(r) THEN NULL WHEN a = b OR abs(r) > 1 THEN signum(r) ELSE r END"
     return moments.select(
         F.get(F.lit(names), F.col("a")).alias("column_a"),
         F.get(F.lit(names), F.col("b")).alias("column_b"),
         "pair_count",
-        F.expr(correlation).alias("correlation"),
+        F.expr("if(a = b, signum(correlation), correlation) AS correlation"),
     )
 
 
+def pearson_sql(a: str, b: str) -> str:
+    """An aggregate: the coefficient of :func:`correlations` for two SQL expressions."""
+    x, y = f"double(nvl2({b}, {a}, NULL))", f"double(nvl2({a}, {b}, NULL))"
+    both_vary = f"min({x}) < max({x}) AND min({y}) < max({y})"
+    r = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+    return f"CASE WHEN NOT ({both_vary}) OR isnan({r}) THEN NULL WHEN abs({r}) > 1 THEN signum({r}) ELSE {r} END"
+
+
 def least_squares(rows: DataFrame, target: str, inputs: Sequence[str]) -> DataFrame:
     """Fit ``target`` on ``inputs`` by ordinary least squares, over the rows that have all of them.
 

@@ -8,8 +8,9 @@ from pyspark.sql.types import NumericType
 
 from starkiln.functions.columns import ColumnOrName, as_column, named, quoted, text_sql
 from starkiln.functions.numbers import double_sql
+from starkiln.operators.joins import lookup
 from starkiln.operators.quantiles import column_quantiles
-from starkiln.sources.scratch import small_table
+from starkiln.sources.scratch import materialize, small_table
 
 # SQL expressions by the name of the column that each gives.
 Figures = dict[str, str]
@@ -71,9 +72,15 @@ def summary_figures(value: str, q1: float | None, median: float | None, q3: floa
 
 
 def duplicate_rows(rows: DataFrame) -> DataFrame:
-    """The rows that occur more than once, nulls equal, each with its number of ``extra_copies``."""
-    copies = rows.groupBy(*map(as_column, rows.columns)).agg((F.count("*") - 1).alias("extra_copies"))
-    return copies.where("extra_copies > 0")
+    """The rows that occur more than once, nulls equal, each with its number of ``extra_copies``.
+
+    Only a hash of each row is shuffled to find the suspects, and only those are compared in full.
+    """
+    columns = list(map(as_column, rows.columns))
+    hashed = rows.withColumn("_row_hash", F.xxhash64(*columns))
+    repeated = materialize(hashed.groupBy("_row_hash").count().where("count > 1").select("_row_hash"))
+    suspects = lookup(hashed, repeated, ["_row_hash"], "left_semi")
+    return suspects.groupBy(*columns).agg((F.count("*") - 1).alias("extra_copies")).where("extra_copies > 0")
 
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:

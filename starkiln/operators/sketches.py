@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.functions.columns import quoted
+from starkiln.functions.numbers import double_sql
 from starkiln.operators.profiling import Figures, per_column
 
 # 2^14 registers give a standard error of 0.8%.
@@ -15,6 +16,9 @@ _LOG_REGISTERS = 14
 _MERGE_GROUPS = 256
 # A frequency is then off by less than a fifth of the share that is asked for.
 _TRACKED_PER_FREQUENT_VALUE = 20
+# A KLL sketch of k items misses a rank by over 3 / k once in a hundred times, and by over 8 / k practically never.
+_KLL_ITEMS_PER_ERROR = 8
+_KLL_MAX_ITEMS = 65_535
 
 
 def distinct_sketch_sql(name: str) -> str:
@@ -39,6 +43,25 @@ def estimate_cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame
     return per_column(_partial_sketches(rows, columns, distinct_sketch_sql), columns, figures)
 
 
+def estimate_quantiles(
+    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float
+) -> dict[str, list[float | None]]:
+    """Quantiles from KLL sketches: values of the column that lie within ``rank_error`` of the wanted ranks."""
+    size = math.ceil(_KLL_ITEMS_PER_ERROR / rank_error)
+    if size > _KLL_MAX_ITEMS:
+        raise ValueError(f"No sketch reaches a rank error of {rank_error}. Use exact quantiles.")
+
+    def sketch_sql(name: str) -> str:
+        return f"kll_sketch_agg_double(double({quoted(name)}), {size})"
+
+    def figures(name: str, part: str) -> Figures:
+        merged, ranks = f"kll_merge_agg_double({part}.sketch, {size})", ", ".join(map(double_sql, probabilities))
+        return {"found": f"if(sum({part}.value_count) > 0, kll_sketch_get_quantile_double({merged}, array({ranks})), NULL)"}
+
+    found = per_column(_partial_sketches(rows, columns, sketch_sql), columns, figures).collect()
+    return {name: values or [None] * len(probabilities) for name, values in found}
+
+
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The dominant values of each column, as ``column_name``, ``frequent_value`` in text and ``count_estimate``.
 

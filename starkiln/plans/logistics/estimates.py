@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.operators.cleaning import null_non_finite
-from starkiln.operators.outliers import QUARTILES, fence_report, find_quartiles
-from starkiln.operators.sketches import estimate_cardinalities, frequent_values
+from starkiln.operators.outliers import QUARTILES, Quartiles, fence_report
+from starkiln.operators.sketches import estimate_cardinalities, estimate_quantiles, frequent_values
 from starkiln.plans.logistics.quality import by_metric, stored_metrics
 from starkiln.plans.logistics.schema import CATEGORIES, EVENT_COLUMNS, METRICS, SHIPMENT_EVENTS
 from starkiln.plans.logistics.silver import convert_types, read_events
@@ -14,7 +14,8 @@ from starkiln.plans.logistics.silver import convert_types, read_events
 def approx_outlier_fences(spark: SparkSession, data_dir: str, rank_error: float = 0.0009) -> DataFrame:
     """Fences from estimated quartiles of every metric, and the exact number of values beyond them."""
     metrics = stored_metrics(spark, data_dir)
-    report = by_metric(fence_report(metrics, find_quartiles(metrics, METRICS, rank_error)))
+    quartiles = estimate_quantiles(metrics, METRICS, QUARTILES, rank_error)
+    report = by_metric(fence_report(metrics, {name: Quartiles(*values) for name, values in quartiles.items()}))
     return report.selectExpr("* EXCEPT (low_outliers, high_outliers)", "low_outliers + high_outliers AS outlier_count")
 
 

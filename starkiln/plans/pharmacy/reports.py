@@ -13,7 +13,15 @@ from starkiln.functions.columns import named
 from starkiln.operators.joins import lookup
 from starkiln.operators.rollups import Levels, totals_by_level
 from starkiln.operators.sketches import distinct_estimate_sql, distinct_sketch_sql
-from starkiln.plans.pharmacy.sales import AMOUNTS, BRANCH_TEXTS, BRANCHES, PRODUCTS, read_sales, sales_totals
+from starkiln.plans.pharmacy.sales import (
+    AMOUNTS,
+    BRANCH_TEXTS,
+    BRANCHES,
+    PRODUCTS,
+    TILL_LINES,
+    read_sales,
+    sales_totals,
+)
 from starkiln.plans.pharmacy.warehouse import BRANCH_DIMENSION, FACT, PRODUCT_DIMENSION, read_flat
 from starkiln.sources.layers import Snapshot
 
@@ -55,9 +63,9 @@ def product_totals(sales: DataFrame) -> DataFrame:
     return by_branch.groupBy("total_level", "id_producto", *_MONTH).agg(*named(figures))
 
 
-def class_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Totals by laboratory and by product type, per branch and period."""
-    classed = lookup(sales, products.select("id_producto", "laboratorio", "tipo"), ["id_producto"])
+def class_totals(sales: DataFrame, products: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Totals by laboratory and by product type, per branch and period. ``stored`` is the table that the sales are of."""
+    classed = lookup(sales, products.select("id_producto", "laboratorio", "tipo"), ["id_producto"], keys_from=stored)
     by_class = monthly_totals(classed, ["laboratorio", "tipo", "id_sucursal"]).unpivot(
         ["id_sucursal", *_MONTH, *AMOUNTS], ["laboratorio", "tipo"], "class_kind", "class_name"
     )
@@ -88,7 +96,8 @@ def warehouse_totals(warehouse: Snapshot, by: str) -> DataFrame:
     if by == "product":
         return product_totals(facts)
     if by == "class":
-        return class_totals(facts, read_flat(warehouse, PRODUCT_DIMENSION, ["id_producto", "laboratorio", "tipo"]))
+        products = read_flat(warehouse, PRODUCT_DIMENSION, ["id_producto", "laboratorio", "tipo"])
+        return class_totals(facts, products, warehouse[FACT])
     branches = read_flat(warehouse, BRANCH_DIMENSION, ["id_sucursal", *BRANCH_TEXTS])
     return {"branch": branch_totals, "place": place_totals}[by](facts, branches)
 
@@ -105,7 +114,7 @@ def pharmacy_consolidated_products(spark: SparkSession, data_dir: str) -> DataFr
 
 def pharmacy_product_class_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by laboratory and by product type, per branch and month, quarter and year."""
-    return class_totals(read_sales(spark, data_dir), PRODUCTS.read(spark, data_dir))
+    return class_totals(read_sales(spark, data_dir), PRODUCTS.read(spark, data_dir), TILL_LINES.read(spark, data_dir))
 
 
 def pharmacy_geography_totals(spark: SparkSession, data_dir: str) -> DataFrame:

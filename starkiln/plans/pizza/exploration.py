@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from starkiln.functions.dates import weekday_name
 from starkiln.functions.text import recode
 from starkiln.operators import profiling
-from starkiln.operators.correlation import correlations, least_squares
+from starkiln.operators.correlation import correlations, least_squares, pearson_sql
 from starkiln.operators.outliers import box_plots, find_quartiles, has_outlier
 from starkiln.plans.pizza.export import SIZE_NAMES, read_lines, repair, spell_out_sizes
+from starkiln.session import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +28,12 @@ def eda_report(lines: DataFrame) -> DataFrame:
     sections = {
         "overview": {"rows": "count(*)", "columns": str(len(lines.columns))},
         "nulls": {name: f"count_if({name} IS NULL)" for name in lines.columns},
+        "correlation": {factor: pearson_sql(factor, "total_price") for factor in PRICE_FACTORS},
     }
-    for price, box in find_quartiles(lines, PRICES).items():
+    quartiles, duplicates = side_by_side(
+        lines.sparkSession, lambda: find_quartiles(lines, PRICES), lambda: profiling.duplicate_rows(lines)
+    )
+    for price, box in quartiles.items():
         summary = profiling.summary_figures(price, box.q1, box.median, box.q3)
         summary["outliers"] = f"count_if({box.outlier_sql(price)})"
         sections[price] = {_REPORT_ITEMS.get(name, name): figure for name, figure in summary.items()}
@@ -39,10 +44,7 @@ def eda_report(lines: DataFrame) -> DataFrame:
     )
     parts = [
         profiling.aggregate_lines(lines, entries),
-        profiling.duplicate_rows(lines).selectExpr("'overview'", "'duplicate_rows'", "coalesce(sum(extra_copies), 0)"),
-        correlations(lines, [(factor, "total_price") for factor in PRICE_FACTORS]).selectExpr(
-            "'correlation'", "column_a", "correlation"
-        ),
+        duplicates.selectExpr("'overview'", "'duplicate_rows'", "coalesce(sum(extra_copies), 0)"),
         _price_by_size(lines).selectExpr(
             "stack(2, 'size_rows', pizza_size, double(row_count), 'size_mean_price', pizza_size, mean)"
         ),

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from starkiln.operators.sketches import estimate_cardinalities, frequent_values
+from starkiln.operators.sketches import estimate_cardinalities, estimate_quantiles, frequent_values
 from starkiln.plans.logistics import estimates, silver_sql
 from starkiln.plans.logistics.schema import CATEGORIES, EVENT_COLUMNS, METRICS
 from starkiln.plans.pharmacy.reports import pharmacy_approx_customers
@@ -89,3 +89,5 @@ def test_sketches_hold_up_with_far_more_values_than_they_track(spark):
     found = {value: estimate for _, value, estimate in frequent_values(rows, ["value"], 0.01).collect()}
     assert found == pytest.approx({"-1": 3000, "-3": 3056}, abs=1500)
     assert estimate_cardinalities(rows, ["value"]).first().distinct_estimate == pytest.approx(292_747, rel=0.03)
+    quartiles = estimate_quantiles(spark.range(300_000, numPartitions=12), ["id"], (0.25, 0.75), 0.001)
+    assert quartiles["id"] == pytest.approx([75_000, 225_000], abs=300)
