@@ -8,7 +8,7 @@ from starkiln.sources.scratch import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From two columns of linked integers: every ``node`` that has a link, and the smallest of its component as ``root``.
+    """From two columns of linked integers: every linked ``node``, and the smallest of its component as ``root``.
 
     No step gathers a node's neighbours, so a node may be linked with any share of the graph.
     """

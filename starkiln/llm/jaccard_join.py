@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starkiln.functions.columns import as_column
 from starkiln.llm.arrays import Texts, offsets_of, ranges, to_lists
 from starkiln.llm.components import connected_components
 from starkiln.llm.metric_join import join_regions
@@ -62,7 +61,7 @@ DEFAULT_SETTINGS = JoinSettings()
 
 
 class SimilarPairs(NamedTuple):
-    """``members`` gives each ``doc_id`` its ``representative``; ``links`` pairs representatives, ``left`` the smaller."""
+    """``members`` gives each ``doc_id`` its ``representative``, and ``links`` pairs those, ``left`` the smaller."""
 
     members: DataFrame
     links: DataFrame
@@ -118,7 +117,7 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = DEFAULT_SETT
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Keep the document with the smallest id of each group, with its columns unchanged. Repeated rows stay once."""
     firsts = near_duplicate_groups(docs, settings).where("is_first").select("row_key").distinct()
-    keyed = docs.select(row_key("text").alias("row_key"), F.struct(*map(as_column, docs.columns)).alias("doc"))
+    keyed = docs.select(row_key("text").alias("row_key"), F.struct("*").alias("doc"))
     return keep_first(keyed, ["row_key"], ["row_key"]).join(firsts, "row_key", "left_semi").select("doc.*")
 
 

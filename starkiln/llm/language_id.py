@@ -102,17 +102,17 @@ class LanguageModel:
         bounds, span_offsets = np.append(spans.starts, len(entries)), np.searchsorted(spans.starts, offsets)
         totals = np.stack([sums(row, bounds, np.float64) for row in scores])
         certainty = np.exp(totals[spans.labels, np.arange(len(spans.labels))] - np.logaddexp.reduce(totals))
-        support = np.zeros((len(batch), len(self.languages)))
-        np.add.at(support, (owners(span_offsets), spans.labels), certainty * sums((n_letters * is_known)[entries], bounds))
+        support, text_of_span = np.zeros((len(batch), len(self.languages))), owners(span_offsets)
+        np.add.at(support, (text_of_span, spans.labels), certainty * sums((n_letters * is_known)[entries], bounds))
         all_letters = sums(n_letters[entries], offsets)
 
         names = pa.array([*self.languages, UNDETERMINED])
         edges = lexicon.words.starts[spoken[spans.starts]], lexicon.words.stops[spoken[spans.stops - 1]]
-        places = (_character_places(texts, edge, owners(span_offsets)) for edge in edges)
+        fields = [names.take(spans.labels), *(_character_places(texts, edge, text_of_span) for edge in edges)]
         return (
             names.take(np.where(all_letters > 0, support.argmax(axis=1), len(self.languages))),
             np.minimum(support.max(axis=1) / np.maximum(all_letters, 1), 1.0),
-            to_lists(pa.StructArray.from_arrays([names.take(spans.labels), *places], ["lang", "start", "stop"]), span_offsets),
+            to_lists(pa.StructArray.from_arrays(fields, ["lang", "start", "stop"]), span_offsets),
         )
 
     def _score(self, lexicon: _Lexicon) -> tuple[np.ndarray, np.ndarray]:

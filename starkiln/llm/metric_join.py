@@ -115,9 +115,8 @@ def _join_in_tasks(regions: DataFrame, sets: DataFrame, rule: LinkRule) -> DataF
     partners = "explode(sequence(0, if(block < hosts, blocks, hosts) - 1)) AS partner"
     # Hosting covers the pairs within a block, so only the last block needs a tile by itself.
     tiles = blocks.selectExpr("*", partners).where("partner <> block OR block = blocks - 1")
-    tiles = tiles.selectExpr(
-        "region", "set_id", "least(block, partner) AS host", "greatest(block, partner) AS guest", "block = host AS resident"
-    )
+    roles = "least(block, partner) AS host", "greatest(block, partner) AS guest", "block = host AS resident"
+    tiles = tiles.selectExpr("region", "set_id", *roles)
     join = partial(_join_tile, rule=rule)
     return map_groups(_with_sets(tiles, sets), ["region", "host", "guest"], join, "left bigint, right bigint")
 

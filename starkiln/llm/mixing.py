@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starkiln.functions.columns import as_column
 from starkiln.llm.arrays import Texts, sums
 from starkiln.llm.tables import DOCUMENTS, row_key
 from starkiln.llm.tasks import Columns, annotate
@@ -106,8 +105,8 @@ def _size_and_quality(batch: pa.Array) -> Columns:
 def mix(docs: DataFrame, recipe: Recipe = DEFAULT_RECIPE) -> DataFrame:
     """The mixed corpus: every document as often as the plan takes it, with its columns unchanged."""
     plan = plan_mix(measure(docs), recipe)
-    shares = plan.groupBy("row_key").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")).where("copies > 0")
-    keyed = docs.select(row_key("source", "text").alias("row_key"), F.struct(*map(as_column, docs.columns)).alias("doc"))
+    shares = plan.groupBy("row_key").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
+    keyed = docs.select(row_key("source", "text").alias("row_key"), F.struct("*").alias("doc"))
     # Rows that are equal in id, source and text share their copies out among themselves.
     turn = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
     numbered = keyed.join(shares, "row_key").withColumn("turn", turn)

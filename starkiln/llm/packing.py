@@ -65,7 +65,8 @@ def pack(
         while some := list(islice(sequences, max(1, _OUTPUT_BATCH_TOKENS // capacity))):
             yield _columns(some)
 
-    return number_in_place(map_batches(docs.select("doc_id", "text"), pack_partition, _SEQUENCE), "sequence_id", start=0)
+    packed = map_batches(docs.select("doc_id", "text"), pack_partition, _SEQUENCE)
+    return number_in_place(packed, "sequence_id", start=0)
 
 
 def harmonic_sequences(documents: Iterable[Piece], capacity: int, max_padding: float) -> Iterator[list[Piece]]:

@@ -79,7 +79,8 @@ class Directory(NamedTuple):
             vectors = _matrix(block["vector"], self.pivots.dimensions).astype(np.float64)
             lengths = np.linalg.norm(vectors, axis=1)
             lengths[lengths == 0] = 1
-            to_pivot = _distances(np.pad(vectors / lengths[:, None], [(0, 0), (0, 1)]), self.pivots.points)[:, self.pivot]
+            on_sphere = np.pad(vectors / lengths[:, None], [(0, 0), (0, 1)])
+            to_pivot = _distances(on_sphere, self.pivots.points)[:, self.pivot]
             gaps = np.maximum(np.maximum(self.inner - to_pivot, to_pivot - self.outer), 0)
             turns = np.lexsort((to_pivot, gaps))[:, first:last]
             cosines = block["to_beat"].to_numpy() / lengths / self.pivots.longest
@@ -123,19 +124,16 @@ class PivotIndex:
         keyed = materialize(map_batches(vectors, pivots.key, schema).withColumn("row", F.monotonically_increasing_id()))
         extents = keyed.groupBy("annulus", "pivot").agg(F.min("distance"), F.max("distance"), F.count("*"))
         *entries, sizes = (column.to_numpy() for column in extents.toArrow().sort_by("annulus").columns)
-        # An annulus is cut into blocks of bounded size, and searched in as many lanes as its share of all tasks.
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        n_lanes = np.ceil(sizes * tasks / max(n_rows, 1)).astype(int)
-        cuts = zip(entries[0].tolist(), n_lanes.tolist(), np.maximum(n_lanes, sizes // block_rows + 1).tolist(), strict=True)
-        cuts = F.broadcast(small_table(spark, cuts, "annulus int, lanes int, blocks int"))
-        dealt = keyed.join(cuts, "annulus").selectExpr("*", "pmod(xxhash64(row), blocks) AS block", "block % lanes AS lane")
-        blocks = dealt.groupBy("annulus", "lane", "block").agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows"))
+        cuts = F.broadcast(_cuts(spark, dict(zip(entries[0].tolist(), sizes.tolist(), strict=True)), block_rows))
+        dealt = keyed.join(cuts, "annulus").withColumn("block", F.expr("pmod(xxhash64(row), blocks)"))
+        by_block = dealt.groupBy("annulus", F.expr("block % lanes AS lane"), "block")
+        blocks = by_block.agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows"))
         index = cls(materialize(blocks.drop("block")), cuts.drop("blocks"), Directory(pivots, *entries))
         discard(vectors, keyed)
         return index
 
     def search(self, queries: DataFrame, k: int, skip_own_id: bool = False) -> DataFrame:
-        """Each query row's ``k`` highest inner products, or all there are: ``query_id``, ``rank``, ``vec_id``, ``score``.
+        """Each query row's highest inner products, ``k`` at most: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         Ties go to the smaller id. Integer vectors give exact integer scores, which must fit 64 bits. No queries or an
         empty index give no rows.
@@ -164,8 +162,16 @@ class PivotIndex:
         return best.select("query_id", "rank", "vec_id", "score")
 
 
+def _cuts(spark: SparkSession, sizes: dict[int, int], block_rows: int) -> DataFrame:
+    """Each annulus is cut into ``blocks`` of bounded size, and searched in as many ``lanes`` as its share of tasks."""
+    rows_per_task = sum(sizes.values()) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lanes = {annulus: math.ceil(size / rows_per_task) for annulus, size in sizes.items()}
+    rows = [(annulus, lanes[annulus], max(lanes[annulus], size // block_rows + 1)) for annulus, size in sizes.items()]
+    return small_table(spark, rows, "annulus int, lanes int, blocks int")
+
+
 def _best_of_blocks(batches: Batches, k: int, skip_own_id: bool) -> Iterator[Columns]:
-    """For each block of queries that meets a block of rows: every query's best ``k`` that can still enter its result."""
+    """Where a block of queries meets a block of rows: every query's best ``k`` that can still enter its result."""
     for batch in batches:
         for query_block, row_block in zip(batch["queries"], batch["rows"], strict=True):
             queries, rows = query_block.values, row_block.values.sort(by="vec_id")

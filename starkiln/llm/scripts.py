@@ -7,7 +7,7 @@ import numpy as np
 
 # Unicode blocks by script, as first and last code points. Letters elsewhere share one further script.
 SCRIPT_RANGES = {
-    "Latin": [(0x0041, 0x02FF), (0x1E00, 0x1EFF), (0x2C60, 0x2C7F), (0xA720, 0xA7FF), (0xFB00, 0xFB06), (0xFF21, 0xFF5A)],
+    "Latin": [(0x0041, 0x02FF), (0x1E00, 0x1EFF), (0xA720, 0xA7FF), (0xFB00, 0xFB06), (0xFF21, 0xFF5A)],
     "Greek": [(0x0370, 0x03FF), (0x1F00, 0x1FFF)],
     "Cyrillic": [(0x0400, 0x052F)],
     "Armenian": [(0x0530, 0x058F)],

@@ -30,7 +30,9 @@ Columns = Sequence[pa.Array | np.ndarray | Sequence]
 _equipped: WeakSet[SparkContext] = WeakSet()
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str | StructType
+) -> DataFrame:
     """Stream each partition through a function that yields the columns of ``schema``, in order."""
     _ship_library(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -91,7 +91,7 @@ class TokenStore:
         return spark.read.schema("doc_id bigint, copy bigint").parquet(f"{self.folder}/keys")
 
     def fetch(self, keys: DataFrame) -> DataFrame:
-        """For each row of ``doc_id`` and ``copy`` that is stored: ``start``, ``n_tokens`` and little-endian uint32 ids."""
+        """For each stored one of these keys: ``start``, ``n_tokens``, and ``ids`` as little-endian uint32."""
         asked = self._hashed(keys.select("doc_id", "copy")).repartition("part").sortWithinPartitions("part")
         located = map_batches(asked, self._locate, ", ".join(f"{name} bigint" for name in ("doc_id", "copy", *_PLACE)))
         in_file_order = located.repartition("shard").sortWithinPartitions("shard", "offset")

@@ -60,7 +60,8 @@ class Vocabulary:
 
     def version(self) -> str:
         """A digest that changes with the file and with the release of the library that reads it."""
-        return hashlib.sha256(f"{self.library} {metadata.version(self.library)} ".encode() + self.definition).hexdigest()
+        release = f"{self.library} {metadata.version(self.library)} "
+        return hashlib.sha256(release.encode() + self.definition).hexdigest()
 
     def largest_id(self) -> int:
         if self.library == "sentencepiece":

@@ -16,7 +16,7 @@ class Spans(NamedTuple):
 
 
 def best_spans(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> Spans:
-    """Maximise each sequence's sum of scores less its penalties. ``scores`` has a row per label; ties take the first."""
+    """Maximise each sequence's scores less its penalties. ``scores`` has a row per label, and ties take the first."""
     lag = _forward(scores, offsets, penalty)
     # A path stays with its label back to where that label lagged by more than the penalty.
     last_lost = np.maximum.accumulate(np.where(lag < -penalty, np.arange(lag.shape[1], dtype=np.int32), -1), axis=1)

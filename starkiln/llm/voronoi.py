@@ -53,7 +53,7 @@ class Sets(NamedTuple):
 
 
 class Division(NamedTuple):
-    """Per member: the pivots that it is ``linked`` with, the cell that is its ``home``, and all ``cells`` it goes to."""
+    """Per member: the pivots that it is ``linked`` with, its ``home`` cell, and all the ``cells`` that it goes to."""
 
     linked: np.ndarray
     home: np.ndarray

@@ -36,7 +36,8 @@ class Record(NamedTuple):
 
         Its length is set here, and its block digest unless it has one. Fields without a value are left out.
         """
-        fields = [(name, value) for name, value in self.headers if value is not None and name.lower() != "content-length"]
+        filled = ((name, value) for name, value in self.headers if value is not None)
+        fields = [(name, value) for name, value in filled if name.lower() != "content-length"]
         if not any(name.lower() == "warc-block-digest" for name, _ in fields):
             fields.append(("WARC-Block-Digest", digest(self.block)))
         lines = (f"{name}: {value}".replace("\r", "%0D").replace("\n", "%0A") for name, value in fields)

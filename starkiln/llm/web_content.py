@@ -18,7 +18,7 @@ _BLOCK_ELEMENTS = (
 
 # Whatever is left open runs to the end of the page, so no pattern scans the same stretch twice.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
-_HIDDEN = re.compile(rf"<(?:!--.*?(?:-->|\Z)|({_HIDDEN_ELEMENTS})\b{_ATTRIBUTES}(?<!/)>?(.*?)(?:</\1\s*>|\Z))", re.I | re.S)
+_HIDDEN = re.compile(rf"(?is)<(?:!--.*?(?:-->|\Z)|({_HIDDEN_ELEMENTS})\b{_ATTRIBUTES}(?<!/)>?(.*?)(?:</\1\s*>|\Z))")
 _BLOCK_TAG = re.compile(rf"</?(?:{_BLOCK_ELEMENTS})\b{_ATTRIBUTES}>?", re.I)
 _ANY_TAG = re.compile(rf"<[/!?a-zA-Z]{_ATTRIBUTES}>?")
 _ANCHOR = re.compile(rf"<[aA](\s{_ATTRIBUTES})")
@@ -71,8 +71,8 @@ class Response(NamedTuple):
 
 def _html_page(markup: str) -> Page:
     parts = _HIDDEN.split(markup)
-    titles = (content for name, content in zip(parts[1::3], parts[2::3], strict=True) if name and name.lower() == "title")
-    title, visible = next(titles, None), "".join(parts[::3])
+    visible, hidden = "".join(parts[::3]), zip(parts[1::3], parts[2::3], strict=True)
+    title = next((content for element, content in hidden if element and element.lower() == "title"), None)
     targets = filter(None, map(_HREF.search, _ANCHOR.findall(visible)))
     lines = _ANY_TAG.sub("", _BLOCK_TAG.sub("\n", visible.replace("\n", " "))).split("\n")
     return Page(

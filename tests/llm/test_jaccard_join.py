@@ -14,10 +14,12 @@ from starkiln.llm.jaccard_join import (
     near_duplicates,
     similar_pairs,
 )
+from starkiln.llm.jaccard_join_sql import NEAR_DUPLICATES
 from starkiln.llm.tables import DOCUMENTS
 from starkiln.llm.voronoi import LinkRule, Sets, join_region
 from starkiln.sources.scratch import small_table
 from tests.llm.corpus import documents, odd_rows, prose, words_of
+from tests.support import assert_same_rows, run_sql
 
 
 def shingles(text, width=5):
@@ -131,7 +133,9 @@ def test_no_documents_give_no_groups(spark):
 
 
 def test_the_corpus_equals_brute_force(spark, data_dir):
-    assert found_groups(near_duplicates(spark, data_dir)) == brute_groups(DOCUMENTS.read(spark, data_dir).collect())
+    found = near_duplicates(spark, data_dir)
+    assert found_groups(found) == brute_groups(DOCUMENTS.read(spark, data_dir).collect())
+    assert_same_rows(found, run_sql(data_dir, NEAR_DUPLICATES))
 
 
 def test_components_of_a_path_and_of_a_star_with_a_late_centre(spark):

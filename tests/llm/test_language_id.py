@@ -16,7 +16,8 @@ LETTERS = {"aa": "abcdefghi", "bb": "ghilmnoéü", "cc": "абвгдежзи"}
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(seed, prose(seed, 200, letters), lang) for lang, letters in LETTERS.items() for seed in range(30)]
-    return train(documents(spark, [*rows, (1, "12 34", "digits"), (2, None, "aa"), (3, "abc", None)]), docs_per_language=20)
+    rows += [(1, "12 34", "digits"), (2, None, "aa"), (3, "abc", None)]
+    return train(documents(spark, rows), docs_per_language=20)
 
 
 def test_viterbi_finds_the_best_of_all_paths():
@@ -27,10 +28,12 @@ def test_viterbi_finds_the_best_of_all_paths():
     labels = np.repeat(spans.labels, spans.stops - spans.starts)
 
     def value(path, start):
-        return sum(scores[label, start + at] for at, label in enumerate(path)) - 2 * sum(a != b for a, b in pairwise(path))
+        switches = sum(a != b for a, b in pairwise(path))
+        return sum(scores[label, at] for at, label in enumerate(path, start)) - 2 * switches
 
     for start, stop in pairwise(offsets):
-        assert value(labels[start:stop], start) == max(value(path, start) for path in product(range(3), repeat=stop - start))
+        paths = product(range(3), repeat=stop - start)
+        assert value(labels[start:stop], start) == max(value(path, start) for path in paths)
 
 
 def test_spans_follow_sentences_and_scripts_but_not_loanwords(spark, model):

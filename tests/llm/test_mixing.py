@@ -57,7 +57,7 @@ def test_odd_rows_are_repeated_as_planned(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_nothing_is_taken_from_a_corpus_without_words(spark, rows):
-    assert [(row.target, row.taken) for row in plan_mix(measure(documents(spark, rows))).collect()] == [(0, 0)] * len(rows)
+    assert plan_mix(measure(documents(spark, rows))).select("target", "taken").collect() == [(0, 0)] * len(rows)
 
 
 def test_the_corpus_meets_its_budget(spark, data_dir):

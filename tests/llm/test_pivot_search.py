@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starkiln.llm.pivot_search import PivotIndex, nearest_embeddings
+from starkiln.llm.pivot_search_sql import NEAREST_EMBEDDINGS
 from starkiln.llm.tables import EMBEDDINGS
 from starkiln.sources.scratch import small_table
+from tests.support import assert_same_rows, run_sql
 
 
 def vectors(spark, rows, component="bigint"):
@@ -73,4 +75,6 @@ def test_nothing_to_find(spark, rows, queries):
 
 def test_the_embeddings_equal_brute_force(spark, data_dir):
     rows = [(row[0], [math.floor(256 * x) for x in row[1]]) for row in EMBEDDINGS.read(spark, data_dir).collect()]
-    assert results(nearest_embeddings(spark, data_dir)) == brute_force([row for row in rows if row[0] % 50 == 0], rows, 5)
+    found = nearest_embeddings(spark, data_dir)
+    assert results(found) == brute_force([row for row in rows if row[0] % 50 == 0], rows, 5)
+    assert_same_rows(found, run_sql(data_dir, NEAREST_EMBEDDINGS))

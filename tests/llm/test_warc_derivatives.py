@@ -74,10 +74,12 @@ def test_derived_records_keep_their_links_headers_and_digests(spark, tmp_path):
 
     report = build_derivatives(spark, str(source), str(tmp_path / "derived"))
     assert report.groupBy().sum().first() == (4, 3, 1)
-    text, about, *images = read_derivatives(spark, str(tmp_path / "derived")).orderBy("refers_to", "warc_type").collect()
+    derived = read_derivatives(spark, str(tmp_path / "derived"))
+    text, about, *images = derived.orderBy("refers_to", "warc_type").collect()
     assert (text.concurrent_to, about.concurrent_to) == (about.record_id, text.record_id)
     for row in (text, about):
-        assert (row.refers_to, row.target_uri, row.date) == ("<urn:test:1>", "http://example.org/é", "2020-02-02T00:00:00Z")
+        assert (row.refers_to, row.target_uri) == ("<urn:test:1>", "http://example.org/é")
+        assert row.date == "2020-02-02T00:00:00Z"
         assert (row.source_payload_digest, row.block_digest) == ("md5:given", digest(row.content.encode()))
     assert text.content.startswith("Menu\n")
     assert ["X-Note", "two lines"] in json.loads(about.content)["warc_headers"]
