@@ -48,7 +48,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored, so a lost executor repeats one stage at most."""
+    """Apply the stages to the folder's documents. Each result is stored, and read back by the next stage."""
     docs, folder = DOCUMENTS.read(spark, sf_dir), work_folder(spark, "corpus")
     for name, stage in STAGES:
         with scratch_scope(), releasing_shuffles(spark):
