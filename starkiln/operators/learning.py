@@ -123,7 +123,8 @@ def area_under_roc(rows: DataFrame, label: str, probability: str) -> float | Non
         F.count_if(as_column(label)).cast("double").alias("trues"), F.count_if(~as_column(label)).alias("falses")
     )
     ranked = running_total(counts, ["score"], "falses", "falses_below")
-    return ranked.selectExpr("try_divide(sum(trues * (falses_below + falses / 2)), sum(trues) * sum(falses))").first()[0]
+    wins, pairs = "sum(trues * (falses_below + falses / 2))", "sum(trues) * sum(falses)"
+    return ranked.selectExpr(f"try_divide({wins}, {pairs})").first()[0]
 
 
 def _number_inputs(training: DataFrame, numbers: Sequence[str]) -> list[str]:

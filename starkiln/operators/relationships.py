@@ -36,7 +36,7 @@ def resolve(
 
     Spark keeps a left join even if nothing uses it, so only the tables on the way to a wanted column are joined.
     In a snowflake, parents are joined to their dimension first, and the fact is joined once per dimension.
-    ``conditions`` select rows by one wanted column each and never by a null. They cut a table down before it is measured.
+    ``conditions`` select non-null values of one wanted column each, and cut its table down before it is measured.
     """
     wanted, conditions = list(dict.fromkeys(columns)), conditions or {}
 

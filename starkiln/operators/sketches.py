@@ -56,7 +56,8 @@ def estimate_quantiles(
 
     def figures(name: str, part: str) -> Figures:
         merged, ranks = f"kll_merge_agg_double({part}.sketch, {size})", ", ".join(map(double_sql, probabilities))
-        return {"found": f"if(sum({part}.value_count) > 0, kll_sketch_get_quantile_double({merged}, array({ranks})), NULL)"}
+        quantiles = f"kll_sketch_get_quantile_double({merged}, array({ranks}))"
+        return {"found": f"if(sum({part}.value_count) > 0, {quantiles}, NULL)"}
 
     found = per_column(_partial_sketches(rows, columns, sketch_sql), columns, figures).collect()
     return {name: values or [None] * len(probabilities) for name, values in found}

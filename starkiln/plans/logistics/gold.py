@@ -2,7 +2,7 @@
 
 The time dimension has a row per timestamp and is nearly as large as the fact. Trucks and free-text reasons grow with
 the data too. No dimension is therefore assumed to be small: each is numbered in parallel and measured before its join.
-The fact is partitioned by ``year`` and ``month``, so a question about some months reads only those, and no time dimension.
+The fact is partitioned by ``year`` and ``month``, so a question about some months reads only those and needs no join.
 """
 
 import logging

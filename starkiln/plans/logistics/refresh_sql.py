@@ -8,7 +8,7 @@ from starkiln.plans.logistics.silver_sql import MERGED_EVENTS, cleaning
 
 
 def _audit(lines: str, silver: str, earlier_rows: str) -> str:
-    """The audit after adding ``lines`` to so many earlier bronze rows, which gave ``silver``. Fences are in ``boxes``."""
+    """The audit of ``silver``, made from so many earlier bronze rows and ``lines``. The fences are in ``boxes``."""
     reading = " ".join(f"WHEN '{name}' THEN {name}::DOUBLE" for name in METRICS)
     return f"""
 SELECT 'bronze' AS table_name, {earlier_rows} + count(*) FILTER (outcome = 'accepted') AS row_count,

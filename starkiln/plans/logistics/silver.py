@@ -178,7 +178,8 @@ def merge_into_silver(warehouse: Warehouse) -> MergeSummary:
         stored = in_partitions(stored, EVENT_MONTH, partition_sizes(incoming, EVENT_MONTH))
         quartiles = {name: Quartiles(*values) for name, values in draft.notes["quartiles"].items()}
         new = flag_outliers(rows_not_in(incoming, stored, EVENT_KEY), quartiles, OUTLIER_PREFIX)
-        added, bronze_rows = draft.append(SILVER_EVENTS, new, _PARTITIONS), origin["last_row_id"] - merged["last_row_id"]
+        added = draft.append(SILVER_EVENTS, new, _PARTITIONS)
+        bronze_rows = origin["last_row_id"] - merged["last_row_id"]
         draft.notes.update(origin=origin, loads=load_no)
         if QUALITY_REPORT in draft:
             merge_table(draft, QUALITY_REPORT, quality_report(added, bronze_rows), _add_up_checks)

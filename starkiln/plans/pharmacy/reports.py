@@ -64,7 +64,7 @@ def product_totals(sales: DataFrame) -> DataFrame:
 
 
 def class_totals(sales: DataFrame, products: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Totals by laboratory and by product type, per branch and period. ``stored`` is the table that the sales are of."""
+    """Totals by laboratory and by product type, per branch and period. Hot products are sought in ``stored``."""
     classed = lookup(sales, products.select("id_producto", "laboratorio", "tipo"), ["id_producto"], keys_from=stored)
     by_class = monthly_totals(classed, ["laboratorio", "tipo", "id_sucursal"]).unpivot(
         ["id_sucursal", *_MONTH, *AMOUNTS], ["laboratorio", "tipo"], "class_kind", "class_name"

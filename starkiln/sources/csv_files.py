@@ -33,7 +33,7 @@ _INFINITY = r"(?i)\A *+[+-]?+inf(?:inity)?+ *+\z"
 
 
 class CsvRecords(NamedTuple):
-    """Each record is among the ``rows``, or ``rejected`` with ``file_name``, ``line_text``, ``reason`` and ``detail``."""
+    """Each record is either among the ``rows``, or ``rejected`` with its file, its text and the ``reason``."""
 
     rows: DataFrame
     rejected: DataFrame
@@ -82,12 +82,14 @@ def parse_csv(
     texts = records.where("reason IS NULL").select("texts.*")
     fields = StructType.fromDDL(schema or _infer_schema(texts))
     require_columns(texts, fields.names, path)
-    typed = records.withColumn("row", F.struct(*(parse_field(_text(one), one.dataType).alias(one.name) for one in fields)))
+    values = (parse_field(_text(field), field.dataType).alias(field.name) for field in fields)
+    typed = records.withColumn("row", F.struct(*values))
     judged = typed.withColumn("detail", F.when(F.isnull("reason"), F.coalesce(*map(_complaint, fields))))
     judged = judged.withColumn("reason", F.expr("nvl2(detail, 'bad_value', reason)"))
     why = ("file_name", "line_id", "line_text", "reason", "detail")
     stored = materialize(judged.select("row", F.when(F.isnotnull("reason"), F.struct(*why)).alias("rejected")))
-    return CsvRecords(stored.where("rejected IS NULL").select("row.*"), stored.dropna(subset="rejected").select("rejected.*"))
+    is_read = F.isnull("rejected")
+    return CsvRecords(stored.where(is_read).select("row.*"), stored.where(~is_read).select("rejected.*"))
 
 
 def _shared_header(lines: DataFrame, path: str) -> str:

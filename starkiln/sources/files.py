@@ -79,7 +79,8 @@ class SharedPath:
         context.rename(pending._path, self._path, overwrite)
 
     def copy_to(self, target: "SharedPath") -> None:
-        self._hadoop.FileUtil.copy(self._system, self._path, target._system, target._path, False, self._system.getConf())
+        delete_source, settings = False, self._system.getConf()
+        self._hadoop.FileUtil.copy(self._system, self._path, target._system, target._path, delete_source, settings)
 
     def rename_if_free(self, target: "SharedPath") -> bool:
         """Give this file another name, unless that name is taken."""

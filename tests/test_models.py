@@ -133,7 +133,8 @@ def test_sparse_far_regions_get_zones_however_many_cells_are_fuller(spark):
     far = [(-70, -150), (-70, -60), (-70, 40), (-70, 150), (80, -150), (80, 150)]
     sparse = [(south + step // 15 / 2, west + step % 15 / 2) for south, west in far for step in range(225)]
     rows = [(*position, False) for position in busy + sparse]
-    zones = geography.operating_zones(small_table(spark, rows, "latitude double, longitude double, logistics_delay boolean"))
+    events = small_table(spark, rows, "latitude double, longitude double, logistics_delay boolean")
+    zones = geography.operating_zones(events)
     assert {(south + 3.5, west + 3.5, 225) for south, west in far} <= {
         (round(zone.center_latitude, 1), round(zone.center_longitude, 1), zone.events) for zone in zones.collect()
     }

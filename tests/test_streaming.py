@@ -72,7 +72,12 @@ def test_a_late_batch_sums_only_its_own_hours(spark, layer, monkeypatch):
 
     add(*((hour, "2", f"2024-03-01 {hour}:30:00", "Clear", 10) for hour in range(10, 24)))
     summed = []
-    monkeypatch.setattr(logistics, "evaluate", lambda rows, *a, **b: summed.append(rows.count()) or evaluate(rows, *a, **b))
+
+    def counting(rows, measures, by):
+        summed.append(rows.count())
+        return evaluate(rows, measures, by)
+
+    monkeypatch.setattr(logistics, "evaluate", counting)
     add((30, "1", "2024-03-01 10:30:00", "Heavy", 20), (31, "3", "2024-03-01 10:45:00", "Heavy", 40))
     figures = rows_of(layer.read(logistics.HOURLY_KPIS).select("traffic_status", "events", "mean_waiting_time"))
     assert figures == [("Clear", 1, 10.0)] * 13 + [("Heavy", 2, 30.0)] and summed == [2]
