@@ -20,9 +20,10 @@ from starkiln.functions.csv_fields import (
     split_fields,
     undouble,
 )
-from starkiln.operators.joins import lookup
-from starkiln.operators.numbering import number_in_place
-from starkiln.sources.landing import CSV_SUFFIX
+from starkiln.operators.cleaning import present_columns
+from starkiln.operators.joins import fits_broadcast, lookup
+from starkiln.operators.numbering import number_in_place, number_runs
+from starkiln.sources.landing import CSV_SUFFIX, SPLIT_START
 from starkiln.sources.scratch import materialize
 
 # What becomes of a line. Every outcome but the first two is a reason to reject it.
@@ -92,6 +93,9 @@ class Deliveries:
 
     def numbered_records(self, layout: Layout, name: str, start: int = 1) -> DataFrame:
         """Like :meth:`records`, stored, with the accepted lines numbered by file name and then in line order."""
+        if SPLIT_START in self.lines.columns and fits_broadcast(self._header_columns(**_places(layout))):
+            splits = ("file_name", SPLIT_START)
+            return number_runs(self.records(layout), splits, ["line_id"], name, start, only=is_accepted())
         # A range shuffle reads its input twice, once for a sample, so the costly parsing comes after it.
         lines = self._with_header(**_places(layout)).repartitionByRange(*_LINE_ORDER)
         records = _typed(_split(lines), layout).sortWithinPartitions(~is_accepted(), *_LINE_ORDER)
@@ -135,11 +139,13 @@ class Deliveries:
 
     def _with_header(self, **from_header: Column) -> DataFrame:
         """The CSV lines with ``is_skipped``, their header's ``width`` and whatever else is derived from it."""
-        headers = self.headers.select("file_name", "header_text", F.size("header").alias("width"), *named(from_header))
-        lines = lookup(self.lines.where(is_csv()), headers, ["file_name"], "inner")
+        lines = lookup(self.lines.where(is_csv()), self._header_columns(**from_header), ["file_name"], "inner")
         is_skipped = F.expr("line_text = header_text OR trim(line_text) = ''")
         return lines.withColumn("is_skipped", is_skipped).drop("header_text")
 
+    def _header_columns(self, **from_header: Column) -> DataFrame:
+        return self.headers.select("file_name", "header_text", F.size("header").alias("width"), *named(from_header))
+
 
 def _find_headers(lines: DataFrame) -> DataFrame:
     """Each CSV file's ``fingerprint``, ``header_text`` and the ``header``'s names. A broken one is cut at commas."""
@@ -171,14 +177,15 @@ def _typed(lines: DataFrame, layout: Layout) -> DataFrame:
     texts = {f"_{name}": _field(F.expr(f"places[{place}]")) for place, name in enumerate(types)}
     values = {name: parse_field(f"_{name}" if name in numbers else undouble(f"_{name}"), types[name]) for name in types}
     extra = F.transform_values("extra_places", lambda name, place: undouble(_field(place))).alias(EXTRA_COLUMNS)
-    typed = lines.select("line_id", "file_name", "line_text", "unusable", extra, *named(texts)).withColumns(values)
+    position = present_columns(lines, ("line_id", "file_name", SPLIT_START))
+    typed = lines.select(*position, "line_text", "unusable", extra, *named(texts)).withColumns(values)
 
     unreadable = F.expr(" OR ".join(["false", *(f"{name} IS NULL AND _{name} IS NOT NULL" for name in numbers)]))
     outcome = F.coalesce("unusable", F.when(unreadable, BAD_NUMBER).otherwise(ACCEPTED))
     # Exploding a single element keeps the optimizer from repeating all this work inside a filter on the outcome.
     judged = typed.withColumn("outcome", F.explode(F.array(outcome)))
     line_text = F.when(is_rejected(), F.col("line_text")).alias("line_text")
-    return judged.select("line_id", "file_name", line_text, "outcome", *values, EXTRA_COLUMNS)
+    return judged.select(*position, line_text, "outcome", *values, EXTRA_COLUMNS)
 
 
 def _places(layout: Layout) -> dict[str, Column]:

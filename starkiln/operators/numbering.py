@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkiln.functions.columns import ColumnOrName, as_column
+from starkiln.operators.joins import lookup
 from starkiln.sources.scratch import materialize, small_table
 
 # Spark's increasing id holds the task's number above bit 33, and the row's place in the task below it.
@@ -41,6 +42,21 @@ def number_in_place(ordered: DataFrame, name: str, start: int = 1, only: Column
     return placed.select(F.when(counted, number).alias(name), "*").drop("_place", "_task", "_task_offset")
 
 
+def number_runs(
+    rows: DataFrame, runs: Sequence[str], order: Sequence[str], name: str, start: int, only: Column
+) -> DataFrame:
+    """Number the rows that meet ``only`` by ``runs`` and then by ``order``, where each run lies within one partition.
+
+    That holds for the splits of freshly scanned files. Only one count per run is shuffled, and none of the rows.
+    """
+    ordered = rows.sortWithinPartitions(~only, *runs, *order)
+    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
+    sizes = placed.where(only).groupBy(*runs).agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
+    shifts = running_total(materialize(sizes), runs, "_size", "_before").selectExpr(*runs, "_before - _first AS _shift")
+    number = F.when(only, F.col("_place") + F.col("_shift") + start)
+    return lookup(placed, materialize(shifts), runs).select(number.alias(name), *rows.columns)
+
+
 def running_total(
     rows: DataFrame, order: Sequence[ColumnOrName], amount: ColumnOrName, name: str, by: Sequence[str] = ()
 ) -> DataFrame:

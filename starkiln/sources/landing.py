@@ -17,6 +17,8 @@ from starkiln.sources.scratch import small_table, work_folder
 from starkiln.sources.tables import Feed
 
 CSV_SUFFIX = ".csv"
+# Lines that come straight from files also say at which byte their split begins. A split lies in one partition.
+SPLIT_START = "split_start"
 
 # The names that Spark's file sources leave out, and a glob that finds at least those.
 _HIDDEN_NAME = re.compile(r"(?!_metadata|_common_metadata)(?:_[^=]*|\..*|.*\._COPYING_)", re.S)
@@ -106,13 +108,13 @@ def _read(spark: SparkSession, folder: str, pattern: str, hidden: Sequence[str])
 
 def _with_line_ids(lines: DataFrame) -> DataFrame:
     """Order freshly scanned lines by their split and their place in it, without a shuffle."""
-    line_id = F.col("split_start") * _IDS_PER_BYTE + F.monotonically_increasing_id().bitwiseAND(_ROWS_PER_TASK - 1)
-    return lines.select(line_id.alias("line_id"), "file_name", "line_text")
+    line_id = F.col(SPLIT_START) * _IDS_PER_BYTE + F.monotonically_increasing_id().bitwiseAND(_ROWS_PER_TASK - 1)
+    return lines.select(line_id.alias("line_id"), "file_name", "line_text", SPLIT_START)
 
 
 def _with_position(text: DataFrame) -> DataFrame:
     return text.select(
-        _file_name(), F.col("_metadata.file_block_start").alias("split_start"), F.col("value").alias("line_text")
+        _file_name(), F.col("_metadata.file_block_start").alias(SPLIT_START), F.col("value").alias("line_text")
     )
 
 

@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -67,11 +67,15 @@ def discard(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the tables that a block or decorated job materializes once it ends, so that they do not pile up."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that a block or decorated job materializes once it ends, so that they do not pile up.
+
+    Gives the block a function that materializes its results, which outlast it.
+    """
+    outside = copy_context()
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
-        yield
+        yield lambda rows: outside.copy().run(materialize, rows)
 
 
 @contextmanager

@@ -142,6 +142,11 @@ def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark, tmp
                 (rows,) = side_by_side(spark, lambda: materialize(spark.range(3)))
                 assert rows.count() == 3 and len(list(tmp_path.iterdir())) == 1
             assert not list(tmp_path.iterdir())
+            with scratch_scope():
+                with scratch_scope() as keep:
+                    result = keep(materialize(spark.range(3)))
+                assert result.count() == 3 and len(list(tmp_path.iterdir())) == 1
+            assert not list(tmp_path.iterdir())
             assert all(str(tmp_path) in path for path in materialize(spark.range(3)).inputFiles())
 
 
