@@ -122,24 +122,27 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = DEFAULT_SETTI
 
 
 def _join(docs: DataFrame, settings: JoinSettings, spanning: bool) -> _Joined:
+    """Every row with the digest of its set, each distinct set with its first row, and the links between those sets."""
     keyed = docs.select("doc_id", row_key("text").alias("row_key"), "text")
-    sketched = materialize(_shingled(keyed, ["doc_id", "row_key"], settings.width, settings.sketch_percent))
-    rows = materialize(sketched.drop("shingles"))
-    distinct = keep_first(sketched.where("n_shingles > 0"), ["digest"], [F.asc_nulls_last("doc_id"), "row_key"])
-    sketches = materialize(distinct.withColumn("set_id", F.monotonically_increasing_id()))
-    discard(sketched)
-
-    if settings.by_rare_shingles:
-        whole = materialize(_whole_sets(keyed, materialize(_possibly_linked(sketches, settings)), settings.width))
-        members = _first_regions(whole, settings.min_percent)
-    else:
-        whole = materialize(_whole_sets(keyed, sketches.withColumn("priority", F.xxhash64("digest")), settings.width))
-        members = whole.withColumn("region", F.lit(0).cast("bigint"))
-    links = join_regions(whole, members, LinkRule(settings.min_percent, spanning), settings.task_sets)
-    links = links.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-    links = materialize(links.distinct())
-    discard(whole)
-    return _Joined(rows, sketches.select("set_id", "digest", "doc_id", "row_key"), links)
+    with scratch_scope() as keep:
+        sketched = materialize(_shingled(keyed, ["doc_id", "row_key"], settings.width, settings.sketch_percent))
+        rows = keep(sketched.drop("shingles"))
+        distinct = keep_first(sketched.where("n_shingles > 0"), ["digest"], [F.asc_nulls_last("doc_id"), "row_key"])
+        sketches = materialize(distinct.withColumn("set_id", F.monotonically_increasing_id()))
+        sets = keep(sketches.drop("shingles", "n_shingles"))
+        discard(sketched)
+
+        if settings.by_rare_shingles:
+            wanted = materialize(_possibly_linked(sketches, settings))
+            discard(sketches)
+            whole = materialize(_whole_sets(keyed, wanted, settings.width))
+            members = _first_regions(whole, settings.min_percent)
+        else:
+            whole = materialize(_whole_sets(keyed, sets.withColumn("priority", F.xxhash64("digest")), settings.width))
+            members = whole.withColumn("region", F.lit(0).cast("bigint"))
+        links = join_regions(whole, members, LinkRule(settings.min_percent, spanning), settings.task_sets)
+        links = links.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
+        return _Joined(rows, sets, keep(links.distinct()))
 
 
 def _shingled(texts: DataFrame, keep: list[str], width: int, percent: int) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.types import IntegralType
 from starkiln.llm.arrays import from_lists, offsets_of, owners, ranges, to_lists
 from starkiln.llm.tables import EMBEDDINGS, bounded_sample
 from starkiln.llm.tasks import Batches, Columns, map_batches
-from starkiln.sources.scratch import discard, materialize, releasing_shuffles, small_table
+from starkiln.sources.scratch import discard, materialize, releasing_shuffles, scratch_scope, small_table
 
 _QUERY_BLOCK = 512
 _FIRST_ANNULI = 2
@@ -148,7 +148,7 @@ class PivotIndex:
 
         best = small_table(queries.sparkSession, [], f"{schema}, rank int")
         first, last = 0, _FIRST_ANNULI
-        with releasing_shuffles(queries.sparkSession):
+        with scratch_scope() as keep, releasing_shuffles(queries.sparkSession):
             while first < len(self.directory.annulus):
                 to_beat = best.where(F.col("rank") == k).selectExpr("query", "double(score) AS to_beat")
                 searching = asked.join(to_beat, "query", "left").fillna(-math.inf, "to_beat")
@@ -159,7 +159,7 @@ class PivotIndex:
                 found = map_batches(meetings, partial(_best_of_blocks, k=k, skip_own_id=skip_own_id), schema)
                 best = materialize(best.drop("rank").union(found).withColumn("rank", rank).where(F.col("rank") <= k))
                 first, last = last, last * _EXPANSION
-        return best.select("query_id", "rank", "vec_id", "score")
+            return keep(best.select("query_id", "rank", "vec_id", "score"))
 
 
 def _cuts(spark: SparkSession, sizes: dict[int, int], block_rows: int) -> DataFrame:

@@ -45,31 +45,32 @@ class CountCache:
             content.alias("text"),
         )
         rows = materialize(digested.drop("text"))
-        before = self.entries()
-        with scratch_scope(), releasing_shuffles(self._spark):
-            misses = materialize(rows.select("content_digest").distinct().join(before, "content_digest", "left_anti"))
+        stored = self.entries()
+        with scratch_scope() as keep, releasing_shuffles(self._spark):
+            misses = materialize(rows.select("content_digest").distinct().join(stored, "content_digest", "left_anti"))
+            counts = stored.withColumn("cached", F.lit(True))
             if not misses.isEmpty():
-                self._add(digested, misses)
-        entries = before.withColumn("cached", F.lit(True)).union(self.entries().withColumn("cached", F.lit(False)))
-        counts = entries.groupBy("content_digest").agg(*(F.max(name).alias(name) for name in ("n_tokens", "cached")))
-        return lookup(rows, counts, ["content_digest"], small=False).drop("content_digest")
+                added = keep(self._encode(digested, misses))
+                added.write.mode("append").parquet(self._partition)
+                counts = counts.union(added.withColumn("cached", F.lit(False)))
+        counted = lookup(rows, counts.dropDuplicates(["content_digest"]), ["content_digest"], small=False)
+        return counted.drop("content_digest")
 
     def _normalised(self, text: Column) -> Column:
         """Remove only differences that the tokenizer cannot see. For a byte-level one, every byte counts."""
         return F.regexp_replace(text, r"[\x20\x09-\x0D]+", " ") if self._vocabulary.ignores_spacing() else text
 
-    def _add(self, digested: DataFrame, misses: DataFrame) -> None:
+    def _encode(self, digested: DataFrame, misses: DataFrame) -> DataFrame:
         # Copies collapse before the shuffle. Where the misses are few, Spark moves their filter to the scan as well.
         distinct = digested.groupBy("content_digest").agg(F.first("text").alias("text"))
         vocabulary = self._vocabulary
-        counts = annotate(
+        return annotate(
             distinct.join(misses, "content_digest", "left_semi"),
             lambda texts: [np.diff(vocabulary.encode(texts)[1])],
             "n_tokens bigint",
             keep=["content_digest"],
             batch_bytes=TOKENIZER_BATCH_BYTES,
         )
-        counts.write.mode("append").parquet(self._partition)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,14 @@ A store is a folder of:
 - ``shards/<n>.bin``: nothing but little-endian ids. In the order of their numbers, they hold the documents by id.
 - ``index/<n>.bin``: for the keys that hash to this part, their perfect hash function and then one slot for each.
 - ``keys/``: the keys as Parquet, since the index holds only their fingerprints.
-- ``store.json``: the type of the ids and the number of index parts. It is written last; without it there is no store.
+- ``store.json``: a build id, the type of the ids and the number of index parts. It is written last.
 
 A key is a ``doc_id`` and a ``copy`` number, which is 0 unless several rows have that id.
 """
 
 import hashlib
 import json
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -46,6 +47,7 @@ class TokenStore:
     """A finished store. It holds no session, so it can be handed to a task or a training process."""
 
     folder: str
+    build: str
     id_type: str
     index_parts: int
 
@@ -64,10 +66,10 @@ class TokenStore:
         with scratch_scope(), releasing_shuffles(spark):
             places = materialize(_write_shards(docs, folder, vocabulary, end_id, id_type))
             entries = materialize(_index_entries(places))
-            store = cls(folder, id_type, entries.count() // keys_per_part + 1)
+            store = cls(folder, uuid.uuid4().hex, id_type, entries.count() // keys_per_part + 1)
             store._write_index(entries)
             entries.select("doc_id", "copy").write.parquet(f"{folder}/keys")
-        manifest = json.dumps({"id_type": id_type, "index_parts": store.index_parts})
+        manifest = json.dumps({"build": store.build, "id_type": id_type, "index_parts": store.index_parts})
         SharedPath(spark, f"{folder}/store.json").write_text(manifest)
         return store
 
@@ -124,7 +126,7 @@ class TokenStore:
     def _find(self, part: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the keys are stored in this part of the index, and their slots."""
         address = f"{self.folder}/index/{part:06d}.bin"
-        function, slots_begin = _index_function(address)
+        function, slots_begin = _index_function(address, self.build)
         places = function.slots(keys)
         found = np.flatnonzero(places >= 0)
         if not len(found):
@@ -184,7 +186,8 @@ def _index_entries(places: DataFrame) -> DataFrame:
 
 
 @lru_cache(maxsize=1024)
-def _index_function(address: str) -> tuple[PerfectHash, int]:
+def _index_function(address: str, build: str) -> tuple[PerfectHash, int]:
+    """A part's function and where its slots begin. The build tells stores apart that followed each other at a path."""
     with open_file(address) as stream:
         return PerfectHash.read(stream), stream.tell()
 
