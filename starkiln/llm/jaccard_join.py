@@ -29,7 +29,7 @@ from starkiln.llm.tasks import Columns, annotate
 from starkiln.llm.voronoi import LinkRule
 from starkiln.operators.cleaning import keep_first
 from starkiln.operators.joins import lookup
-from starkiln.sources.scratch import discard, materialize, releasing_shuffles
+from starkiln.sources.scratch import discard, materialize, releasing_shuffles, scratch_scope
 
 # A sketch holds this many percent of a set beyond those that a partner may lack.
 _SKETCH_MARGIN = 8
