@@ -27,7 +27,7 @@ def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
     points = values.selectExpr("values", f"inline(array({positions}))")
     points = points.selectExpr("a", "b", "values[a] AS x", "values[b] AS y")
     moments = points.groupBy("a", "b").agg(
-        F.count("x").alias("pair_count"), F.expr(pearson_sql("x", "y")).alias("correlation")
+        F.expr("count(x, y)").alias("pair_count"), F.expr(pearson_sql("x", "y")).alias("correlation")
     )
     return moments.select(
         F.get(F.lit(names), F.col("a")).alias("column_a"),
