@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.errors import BadDataError
-from starkiln.llm.arrays import Texts, Words, offsets_of, owners, sums, to_binary, to_lists
+from starkiln.llm.arrays import Texts, Words, owners, sums, to_binary, to_lists
 from starkiln.llm.scripts import N_SCRIPTS, NO_LETTER, script_numbers
 from starkiln.llm.tables import DOCUMENTS, in_fold
 from starkiln.llm.tasks import BATCH_BYTES, Batches, Columns, annotate, map_batches, text_batches

@@ -7,6 +7,7 @@ as trusted text does (Garg et al., 2021).
 """
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,27 +18,36 @@ from starkiln.llm.tables import DOCUMENTS, LABELS, bounded_sample, in_fold
 from starkiln.llm.tasks import annotate
 from starkiln.llm.text_features import FEATURES, text_features
 from starkiln.operators.joins import lookup
-from starkiln.sources.scratch import materialize
+from starkiln.sources.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.3
 
-_STEPS = 600
+_FIRST_STEPS = 600
+_CORPUS_PASSES = 3
+_STEPS_PER_PASS = 100
 _STEP_SIZE = 0.05
 _SCORE_BINS = 1000
 _BOUND_FAILS = 0.1
 
-# Given the scores of trusted and of unlabelled rows: the derivative of a risk by each row's margin.
-Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-
 
 class LinearModel(NamedTuple):
+    """A weight for each standardised feature, and last the bias."""
+
+    centre: np.ndarray
+    spread: np.ndarray
     weights: np.ndarray
-    bias: float
+
+    def inputs(self) -> list[Column]:
+        scales = zip(FEATURES, self.centre.tolist(), self.spread.tolist(), strict=True)
+        return [*((F.col(name) - centre) / spread for name, centre, spread in scales), F.lit(1.0)]
 
     def score(self) -> Column:
-        margin = sum((F.col(name) * float(w) for name, w in zip(FEATURES, self.weights, strict=True)), F.lit(self.bias))
+        margin = sum(column * weight for column, weight in zip(self.inputs(), self.weights.tolist(), strict=True))
         return (1 + F.tanh(margin / 2)) / 2
 
+    def standardised(self, features: np.ndarray) -> np.ndarray:
+        return np.column_stack([(features - self.centre) / self.spread, np.ones(len(features))])
+
 
 class QualityModel(NamedTuple):
     """The estimated share of good documents in the corpus, and the classifier trained under it."""
@@ -57,23 +67,34 @@ def describe(docs: DataFrame) -> DataFrame:
     return materialize(annotate(docs, lambda texts: list(text_features(texts).T.copy()), schema, keep=["doc_id"]))
 
 
+@scratch_scope()
 def train(described: DataFrame, trusted: DataFrame, sample_rows: int = 20_000) -> QualityModel:
     """Learn from the ``doc_id`` of ``trusted`` documents, with the whole corpus as unlabelled text.
 
-    Weights are fitted on at most ``sample_rows`` trusted and as many unlabelled rows; the prior is counted over all
-    rows. Trusted ids that are null, repeated or unknown change nothing. Without a trusted text, texts score 0.5.
+    The prior and the risk cover all rows. Single steps are taken on at most ``sample_rows`` trusted and as many
+    unlabelled rows, corrected by what the last pass over all rows showed those samples to miss (Johnson and Zhang,
+    2013). Trusted ids that are null, repeated or unknown change nothing. Without a trusted text, texts score 0.5.
     """
-    worded = described.where("log_words > 0")
     marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    rows = materialize(lookup(worded, marks, ["doc_id"], small=False).fillna(False, "trusted"))
-    positive, unlabelled = (
+    rows = lookup(described.where("log_words > 0"), marks, ["doc_id"], small=False)
+    rows = materialize(rows.fillna(False, "trusted"))
+    samples = [
         np.column_stack(bounded_sample(some, sample_rows, "doc_id", *FEATURES).select(*FEATURES).toArrow().columns)
         for some in (rows.where("trusted"), rows)
-    )
-    if not len(positive):
-        return QualityModel(0.5, LinearModel(np.zeros(len(FEATURES)), 0.0))
-    prior = estimate_prior(rows, _minimise(_telling_apart, positive, unlabelled, decay=0.01))
-    return QualityModel(prior, _minimise(non_negative_risk(prior), positive, unlabelled, decay=0.001))
+    ]
+    model = LinearModel(np.zeros(len(FEATURES)), np.ones(len(FEATURES)), np.zeros(len(FEATURES) + 1))
+    if not len(samples[0]):
+        return QualityModel(0.5, model)
+    model = model._replace(centre=samples[1].mean(axis=0), spread=np.maximum(samples[1].std(axis=0), 1e-3))
+    positive, unlabelled = map(model.standardised, samples)
+
+    def telling_apart(weights: np.ndarray) -> np.ndarray:
+        """The gradient of the logistic loss of trusted against unlabelled rows."""
+        of_positive = (_scores(positive, weights) - 1) @ positive / len(positive)
+        return of_positive + _scores(unlabelled, weights) @ unlabelled / len(unlabelled)
+
+    prior = estimate_prior(rows, _descend(model, telling_apart, _FIRST_STEPS, decay=0.01))
+    return QualityModel(prior, _minimise_risk(model, rows, [positive, unlabelled], prior))
 
 
 def estimate_prior(rows: DataFrame, ranking: LinearModel) -> float:
@@ -89,37 +110,50 @@ def estimate_prior(rows: DataFrame, ranking: LinearModel) -> float:
     return float(corpus_share[best] / trusted_share[best])
 
 
-def non_negative_risk(prior: float) -> Slopes:
-    """The slopes of ``prior * R(trusted as good) + max(0, R(corpus as bad) - prior * R(trusted as bad))``.
+def non_negative_gradient(prior: float, trusted: np.ndarray, corpus: np.ndarray) -> np.ndarray:
+    """The gradient of ``prior * R(trusted as good) + max(0, R(corpus as bad) - prior * R(trusted as bad))``.
 
-    ``R`` is the mean sigmoid loss. While the second term is below 0, a step goes back up it instead.
+    ``R`` is the mean sigmoid loss, so each argument is a mean score followed by its gradient. While the second term is
+    below 0, a step goes back up it instead.
     """
+    on_bad_text = corpus - prior * trusted
+    return -on_bad_text[1:] if on_bad_text[0] < 0 else on_bad_text[1:] - prior * trusted[1:]
+
+
+def _minimise_risk(model: LinearModel, rows: DataFrame, samples: list[np.ndarray], prior: float) -> LinearModel:
+    def of_samples(weights: np.ndarray) -> np.ndarray:
+        scored = ((_scores(sample, weights), sample) for sample in samples)
+        return np.array([[score.mean(), *(score * (1 - score)) @ sample / len(sample)] for score, sample in scored])
+
+    def gradient(weights: np.ndarray, missed: np.ndarray | float = 0.0) -> np.ndarray:
+        return non_negative_gradient(prior, *(of_samples(weights) + missed))
+
+    model = _descend(model, gradient, _FIRST_STEPS, decay=0.001)
+    for _ in range(_CORPUS_PASSES):
+        missed = _of_all_rows(rows, model) - of_samples(model.weights)
+        model = _descend(model, partial(gradient, missed=missed), _STEPS_PER_PASS, decay=0.001)
+    return model
 
-    def slopes(positive: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        of_positive, of_unlabelled = (scores * (1 - scores) / len(scores) for scores in (positive, unlabelled))
-        if unlabelled.mean() - prior * positive.mean() < 0:
-            return prior * of_positive, -of_unlabelled
-        return -2 * prior * of_positive, of_unlabelled
 
-    return slopes
+def _of_all_rows(rows: DataFrame, model: LinearModel) -> np.ndarray:
+    """The mean score and its gradient, over the trusted rows and over the corpus."""
+    terms = [F.col("score"), *(F.expr("score * (1 - score)") * column for column in model.inputs())]
+    means = (F.array(*(F.avg(F.when(among, term)) for term in terms)) for among in (F.col("trusted"), F.lit(True)))
+    return np.array(rows.withColumn("score", model.score()).agg(*means).first())
 
 
-def _telling_apart(positive: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slopes of the logistic loss of trusted against unlabelled rows."""
-    return (positive - 1) / len(positive), unlabelled / len(unlabelled)
+def _scores(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(inputs @ weights / 2)) / 2
 
 
-def _minimise(slopes: Slopes, positive: np.ndarray, unlabelled: np.ndarray, decay: float) -> LinearModel:
-    """Adam with weight decay, on standardised features."""
-    centre, spread = unlabelled.mean(axis=0), np.maximum(unlabelled.std(axis=0), 1e-3)
-    samples = [np.column_stack([(rows - centre) / spread, np.ones(len(rows))]) for rows in (positive, unlabelled)]
-    weights, momentum, energy = np.zeros((3, len(centre) + 1))
-    for step in range(1, _STEPS + 1):
-        by_row = slopes(*((1 + np.tanh(rows @ weights / 2)) / 2 for rows in samples))
-        gradient = by_row[0] @ samples[0] + by_row[1] @ samples[1] + decay * np.append(weights[:-1], 0)
-        momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.999 * energy + 0.001 * gradient**2
-        weights = weights - _STEP_SIZE * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-8)
-    return LinearModel(weights[:-1] / spread, float(weights[-1] - weights[:-1] @ (centre / spread)))
+def _descend(model: LinearModel, gradient: Callable[[np.ndarray], np.ndarray], steps: int, decay: float) -> LinearModel:
+    """Adam with weight decay, and with a step size that falls to nothing."""
+    weights, (momentum, energy) = model.weights, np.zeros((2, len(model.weights)))
+    for step, size in enumerate(np.linspace(_STEP_SIZE, 0, steps), 1):
+        slope = gradient(weights) + decay * np.append(weights[:-1], 0)
+        momentum, energy = 0.9 * momentum + 0.1 * slope, 0.999 * energy + 0.001 * slope**2
+        weights = weights - size * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-8)
+    return model._replace(weights=weights)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,8 +73,8 @@ class CountCache:
         )
 
 
-def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's size in bytes and tokens, and whether it overflows a context of 512, from an empty cache."""
-    cache = CountCache(spark, work_folder(spark, "token-counts"), Vocabulary.load("byte_bpe_50k.json"))
+def document_token_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
+    """Every document's bytes and tokens, and whether it overflows a context of 512. By default the cache is new."""
+    cache = CountCache(spark, cache_dir or work_folder(spark, "token-counts"), Vocabulary.load("byte_bpe_50k.json"))
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     return cache.count_tokens(DOCUMENTS.read(spark, data_dir)).select("doc_id", "n_bytes", "n_tokens", over_limit)

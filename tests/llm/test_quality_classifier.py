@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starkiln.llm.quality_classifier import describe, non_negative_risk, quality_scores, train
+from starkiln.llm.quality_classifier import describe, non_negative_gradient, quality_scores, train
 from starkiln.llm.tables import LABELS
 from starkiln.llm.text_features import FEATURES, text_features
 from starkiln.sources.scratch import small_table
@@ -28,9 +28,9 @@ def test_features_are_shares_of_bytes_and_words():
 
 
 def test_a_negative_risk_is_climbed_back():
-    trusted, slopes = np.array([0.9, 0.9]), non_negative_risk(prior=0.5)
-    assert [np.sign(part[0]) for part in slopes(trusted, np.array([0.9, 0.5]))] == [-1, 1]
-    assert [np.sign(part[0]) for part in slopes(trusted, np.array([0.5, 0.1]))] == [1, -1]
+    trusted = np.array([0.9, 2.0])
+    assert non_negative_gradient(0.5, trusted, corpus=np.array([0.7, 5.0])) == [5 - 2 * 0.5 * 2]
+    assert non_negative_gradient(0.5, trusted, corpus=np.array([0.3, 5.0])) == [-(5 - 0.5 * 2)]
 
 
 def test_junk_and_its_share_are_learned_without_one_bad_label(spark, like_a_cluster):
