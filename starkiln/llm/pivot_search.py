@@ -9,7 +9,7 @@ annulus's radii are to the query's own distance from the pivot. The query stops
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -132,23 +132,29 @@ class PivotIndex:
         discard(vectors, keyed)
         return index
 
-    def search(self, queries: DataFrame, k: int, skip_own_id: bool = False) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, skip_own_id: bool = False, wave_queries: int = 100_000) -> DataFrame:
         """Each query row's highest inner products, ``k`` at most: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         Ties go to the smaller id. Integer vectors give exact integer scores, which must fit 64 bits. No queries or an
-        empty index give no rows.
+        empty index give no rows. Queries are copied to their annuli, so they go in waves that bound the disk in use.
         """
         if k < 1:
             raise ValueError("k must be positive.")
         asked = _usable(queries).select(F.monotonically_increasing_id().alias("query"), "*")
         asked = materialize(asked.withColumnRenamed("vec_id", "query_id"))
+        n_waves = asked.count() // wave_queries + 1
+        waves = (asked.where(f"pmod(xxhash64(query), {n_waves}) = {wave}") for wave in range(n_waves))
+        with releasing_shuffles(queries.sparkSession):
+            return reduce(DataFrame.union, (self._expand(wave, k, skip_own_id) for wave in waves))
+
+    def _expand(self, asked: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
+        """Visit ever more annuli in each round, under the k-th score that the rounds before have found."""
         score_type = "double" if "double" in f"{asked.dtypes} {self.blocks.dtypes}" else "bigint"
         schema = f"query bigint, query_id bigint, vec_id bigint, score {score_type}"
         rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-
-        best = small_table(queries.sparkSession, [], f"{schema}, rank int")
+        best = small_table(asked.sparkSession, [], f"{schema}, rank int")
         first, last = 0, _FIRST_ANNULI
-        with scratch_scope() as keep, releasing_shuffles(queries.sparkSession):
+        with scratch_scope() as keep:
             while first < len(self.directory.annulus):
                 to_beat = best.where(F.col("rank") == k).selectExpr("query", "double(score) AS to_beat")
                 searching = asked.join(to_beat, "query", "left").fillna(-math.inf, "to_beat")

@@ -40,7 +40,7 @@ def test_search_is_exact_with_a_third_of_the_rows_equal(spark, like_a_cluster):
     rows = clustered(2000)
     rows += [(2000 + copy, rows[0][1]) for copy in range(1000)]
     index = PivotIndex.build(vectors(spark, rows), block_rows=50, sample_rows=300)
-    found = index.search(vectors(spark, rows[::60]), k=7, skip_own_id=True)
+    found = index.search(vectors(spark, rows[::60]), k=7, skip_own_id=True, wave_queries=30)
     assert results(found) == brute_force(rows[::60], rows, 7)
     assert index.blocks.selectExpr("max(size(rows)) < 100", "sum(size(rows))").first() == (True, 3000)
 
