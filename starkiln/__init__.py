@@ -1,3 +1,3 @@
 """From raw CSV deliveries to star schemas and KPIs, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -36,7 +36,9 @@ def run_refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Take landed CSV deliveries through bronze, silver and gold, and audit the result. Resumes a stopped run."""
     warehouse = Warehouse(spark, args.warehouse)
     source = None if args.force else landing.landing_version(spark, args.landing, args.all_files)
-    refresh.refresh(landing.read_lines(spark, args.landing, args.all_files), warehouse, source, args.incremental)
+    loaded = bronze.loaded_files(warehouse) if args.incremental else None
+    lines = landing.read_lines(spark, args.landing, args.all_files, loaded)
+    refresh.refresh(lines, warehouse, source, args.incremental)
     if args.export:
         export_layer(warehouse.gold.current(), args.export)
     return refresh.audit_layers(warehouse)

@@ -23,7 +23,7 @@ from starkiln.functions.csv_fields import (
 from starkiln.operators.cleaning import present_columns
 from starkiln.operators.joins import fits_broadcast, lookup
 from starkiln.operators.numbering import number_in_place, number_runs
-from starkiln.sources.landing import CSV_SUFFIX, SPLIT_START
+from starkiln.sources.landing import CSV_SUFFIX, FILE_STAMP, SPLIT_START
 from starkiln.sources.scratch import materialize
 
 # What becomes of a line. Every outcome but the first two is a reason to reject it.
@@ -75,8 +75,8 @@ class Deliveries:
         return cls(lines, materialize(_find_headers(lines)))
 
     def fingerprints(self) -> DataFrame:
-        """Each CSV file's ``file_name`` and a ``fingerprint`` of its lines."""
-        return self.headers.select(*_IDENTITY)
+        """Each CSV file's ``file_name``, a ``fingerprint`` of its lines, and its ``file_stamp`` if that is known."""
+        return self.headers.select(*_IDENTITY, FILE_STAMP)
 
     def without(self, loaded: DataFrame) -> "Deliveries":
         """Leave out the files that are among earlier :meth:`fingerprints`. A file that has changed is a new one."""
@@ -103,15 +103,15 @@ class Deliveries:
 
     def audit(self, layout: Layout) -> DataFrame:
         """One row per file: whether it is loaded, how its header differs from the layout, and its lines by outcome."""
-        other_lines = self.lines.where(~is_csv()).selectExpr("file_name", "cast(NULL AS string) AS outcome")
-        outcomes = self.records(layout).select("file_name", "outcome").union(other_lines)
+        other_lines = self.lines.where(~is_csv()).selectExpr("file_name", "line_id", "cast(NULL AS string)")
+        outcomes = self.records(layout).select("file_name", "line_id", "outcome").union(other_lines)
         kinds = {
             "accepted_lines": is_accepted(),
             "rejected_lines": is_rejected(),
-            "skipped_lines": F.col("outcome") == SKIPPED,
+            "skipped_lines": (F.col("outcome") == SKIPPED) & F.isnotnull("line_id"),
         }
         counts = outcomes.groupBy("file_name").agg(
-            F.count("*").alias("line_count"),
+            F.count("line_id").alias("line_count"),
             *(F.when(is_csv(), F.count_if(is_kind)).alias(name) for name, is_kind in kinds.items()),
         )
         expected = F.lit(list(layout))
@@ -119,7 +119,7 @@ class Deliveries:
             "file_name",
             "line_count",
             is_csv().alias("is_csv"),
-            F.col("file_name").eqNullSafe(first_csv_name(self.headers)).alias("is_selected"),
+            F.col("file_name").eqNullSafe(first_csv_name(self.headers.dropna(subset="header"))).alias("is_selected"),
             F.array_join(F.sort_array(F.array_except(expected, "header")), ",").alias("missing_columns"),
             F.array_join(F.sort_array(F.array_except("header", expected)), ",").alias("unknown_columns"),
             *kinds,
@@ -153,6 +153,7 @@ def _find_headers(lines: DataFrame) -> DataFrame:
     first_lines = first_lines.agg(
         F.min_by("line_text", "line_id").alias("header_text"),
         F.expr("xxhash64(count(*), sum(hash(line_text)), bit_xor(xxhash64(line_text))) AS fingerprint"),
+        (F.max(FILE_STAMP) if FILE_STAMP in lines.columns else F.lit(None).cast("bigint")).alias(FILE_STAMP),
     )
     names = F.when(is_well_quoted("header_text"), F.transform(split_fields("header_text"), undouble))
     return first_lines.withColumn("header", names.otherwise(F.split("header_text", ",")))

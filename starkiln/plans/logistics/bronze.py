@@ -85,6 +85,12 @@ def adopt_events(events: DataFrame, warehouse: Warehouse) -> None:
         draft.notes.update(build=draft.version, last_row_id=stored.agg(F.max("row_id")).first()[0] or 0)
 
 
+def loaded_files(warehouse: Warehouse) -> DataFrame | None:
+    """The record of the files that bronze holds, if it holds any."""
+    bronze = warehouse.bronze.current()
+    return bronze.read(LOADED_FILES) if LOADED_FILES in bronze else None
+
+
 def extend_bronze(lines: DataFrame, warehouse: Warehouse, run_time: datetime | None = None) -> BronzeSummary:
     """Add the CSV files among ``lines`` that bronze does not hold yet. Without any, it stays as it is."""
     with warehouse.bronze.update() as draft:

@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def escape_glob(name: str) -> str:
+def _escape_glob(name: str) -> str:
     """A Hadoop glob that matches exactly this name."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", name)
 
@@ -42,7 +42,7 @@ class SharedPath:
 
     def matches(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob, relative to it and sorted."""
-        found = self._system.globStatus(self._hadoop.Path(f"{escape_glob(self._path.toString())}/{pattern}"))
+        found = self._system.globStatus(self._hadoop.Path(f"{_escape_glob(self._path.toString())}/{pattern}"))
         depth = pattern.count("/") + 1
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found or ())
 

@@ -6,19 +6,22 @@ or ``.``. No delivery is passed over for that: a load reads it through a copy, a
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Set
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.errors import JobError, MissingInputError
-from starkiln.sources.files import SharedPath, escape_glob
+from starkiln.sources.files import SharedPath
 from starkiln.sources.scratch import small_table, work_folder
 from starkiln.sources.tables import Feed
 
 CSV_SUFFIX = ".csv"
 # Lines that come straight from files also say at which byte their split begins. A split lies in one partition.
 SPLIT_START = "split_start"
+# They carry a hash of their file's length and time of writing too.
+FILE_STAMP = "file_stamp"
 
 # The names that Spark's file sources leave out, and a glob that finds at least those.
 _HIDDEN_NAME = re.compile(r"(?!_metadata|_common_metadata)(?:_[^=]*|\..*|.*\._COPYING_)", re.S)
@@ -32,13 +35,15 @@ _IDS_PER_BYTE = 1 << 16
 
 
 def list_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """The folder's files as ``file_name``, ``length`` and ``modified`` in milliseconds. Their content is not read."""
+    """The ``file_name`` and ``file_stamp`` of the folder's files that have any content, which is not read."""
     if not SharedPath(spark, folder).exists():
         raise MissingInputError(f"The landing folder {folder} does not exist.")
     visible = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
     files = visible.select(_file_name(), "length", F.unix_millis("modificationTime").alias("modified"))
     hidden = [(name, *SharedPath(spark, f"{folder}/{name}").status()) for name in _hidden_files(spark, folder, suffix)]
-    return files.union(small_table(spark, hidden, files.schema.toDDL())) if hidden else files
+    if hidden:
+        files = files.union(small_table(spark, hidden, files.schema.toDDL()))
+    return files.where("length > 0").select("file_name", F.xxhash64("length", "modified").alias(FILE_STAMP))
 
 
 def landing_version(spark: SparkSession, folder: str, all_files: bool = False) -> str:
@@ -50,20 +55,29 @@ def landing_version(spark: SparkSession, folder: str, all_files: bool = False) -
     return f"{folder}:{count}:{digest}"
 
 
-def read_lines(spark: SparkSession, folder: str, all_files: bool = False) -> DataFrame:
-    """The lines of the folder's first CSV file by name, or of all its CSV files."""
-    first = list_files(spark, folder, CSV_SUFFIX).agg(F.min("file_name")).first()[0]
+def read_lines(spark: SparkSession, folder: str, all_files: bool = False, loaded: DataFrame | None = None) -> DataFrame:
+    """The lines of the folder's first CSV file by name, or of all its CSV files.
+
+    Files that ``loaded`` has under their ``file_name`` and ``file_stamp`` are left out, and are not even opened.
+    """
+    files = list_files(spark, folder, CSV_SUFFIX)
+    first = files.agg(F.min("file_name")).first()[0]
     if first is None:
         raise MissingInputError(f"The landing folder {folder} holds no CSV file.")
-    hidden = [name for name in _hidden_files(spark, folder, CSV_SUFFIX) if all_files or name == first]
-    return _read(spark, folder, f"*{CSV_SUFFIX}" if all_files else escape_glob(first), hidden)
+    names = None if all_files else {first}
+    if loaded is not None:
+        new = files.join(loaded, ["file_name", FILE_STAMP], "left_anti").collect()
+        names = {row.file_name for row in new if all_files or row.file_name == first}
+    return _read(spark, folder, CSV_SUFFIX, names)
 
 
 def read_every_file(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all the folder's files, CSV or not. A file of no bytes has no lines."""
-    if not SharedPath(spark, folder).exists():
-        raise MissingInputError(f"The landing folder {folder} does not exist.")
-    return _read(spark, folder, "*", _hidden_files(spark, folder))
+    """The lines of all the folder's files, CSV or not. A file of no bytes has one row without a ``line_id``."""
+    filled = list_files(spark, folder)
+    visible = [unquote(address.rpartition("/")[2]) for address in spark.read.text(folder).inputFiles()]
+    blanks = [(name, "") for name in visible + _hidden_files(spark, folder)]
+    empty = small_table(spark, blanks, "file_name string, line_text string").join(filled, "file_name", "left_anti")
+    return _read(spark, folder, "").unionByName(empty, allowMissingColumns=True)
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> Feed:
@@ -95,26 +109,31 @@ def _hidden_files(spark: SparkSession, folder: str, suffix: str = "") -> list[st
     return [name for name in names if name.endswith(suffix) and SharedPath(spark, f"{folder}/{name}").is_file()]
 
 
-def _read(spark: SparkSession, folder: str, pattern: str, hidden: Sequence[str]) -> DataFrame:
-    lines = as_lines(spark.read.option("pathGlobFilter", pattern).text(folder))
+def _read(spark: SparkSession, folder: str, suffix: str, names: Set[str] | None = None) -> DataFrame:
+    text = spark.read.option("pathGlobFilter", f"*{suffix}").text(folder)
+    lines = as_lines(text if names is None else text.where(_file_name().isin(*names)))
+    hidden = [name for name in _hidden_files(spark, folder, suffix) if names is None or name in names]
     if not hidden:
         return lines
     copies = work_folder(spark, "landing")
     for number, name in enumerate(hidden):
         SharedPath(spark, f"{folder}/{name}").copy_to(SharedPath(spark, f"{copies}/{_COPY_PREFIX}{number}"))
     number = F.substring("file_name", len(_COPY_PREFIX) + 1, 10).cast("int")
-    return lines.union(as_lines(spark.read.text(copies)).withColumn("file_name", F.lit(list(hidden))[number]))
+    return lines.union(as_lines(spark.read.text(copies)).withColumn("file_name", F.lit(hidden)[number]))
 
 
 def _with_line_ids(lines: DataFrame) -> DataFrame:
     """Order freshly scanned lines by their split and their place in it, without a shuffle."""
     line_id = F.col(SPLIT_START) * _IDS_PER_BYTE + F.monotonically_increasing_id().bitwiseAND(_ROWS_PER_TASK - 1)
-    return lines.select(line_id.alias("line_id"), "file_name", "line_text", SPLIT_START)
+    return lines.select(line_id.alias("line_id"), "file_name", "line_text", SPLIT_START, FILE_STAMP)
 
 
 def _with_position(text: DataFrame) -> DataFrame:
     return text.select(
-        _file_name(), F.col("_metadata.file_block_start").alias(SPLIT_START), F.col("value").alias("line_text")
+        _file_name(),
+        F.col("_metadata.file_block_start").alias(SPLIT_START),
+        F.xxhash64("_metadata.file_size", F.unix_millis("_metadata.file_modification_time")).alias(FILE_STAMP),
+        F.col("value").alias("line_text"),
     )
 
 

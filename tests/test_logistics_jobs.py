@@ -163,6 +163,19 @@ def test_bronze_keeps_every_delivery_so_that_silver_can_be_traced_and_rebuilt(sp
     assert trucks(warehouse) == [("A", 1, 1), ("B", 2, 2), ("C", 3, 3)]
 
 
+def test_files_that_bronze_holds_are_not_opened_again(spark, land, warehouse):
+    def new_lines():
+        return read_lines(spark, landing, all_files=True, loaded=bronze.loaded_files(warehouse))
+
+    landing = land("old, 1.csv", "Asset_ID", "A")
+    bronze.extend_bronze(new_lines(), warehouse)
+    land("new +1.csv", "Asset_ID", "B")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert new_lines().rdd.getNumPartitions() == 1
+    assert bronze.extend_bronze(new_lines(), warehouse) == bronze.BronzeSummary("new +1.csv", "new +1.csv", 1, 0)
+    assert new_lines().isEmpty() and bronze.extend_bronze(new_lines(), warehouse).rows_ingested == 0
+
+
 def test_a_delivery_and_a_slicer_open_only_the_files_of_their_month(spark, land, warehouse):
     def run(name, *lines):
         landing = land(name, "Timestamp,Asset_ID", *lines)
@@ -213,6 +226,9 @@ def test_no_landed_file_is_passed_over(spark, land, tmp_path):
     land("_e=1.csv", "Asset_ID", "visible")
     loaded = bronze.bronze_ingest_all_files(spark, str(tmp_path)).select("row_id", "source_file")
     assert rows_of(loaded) == [(1, ".d.csv"), (2, "_a.csv"), (3, "_e=1.csv"), (4, "b.csv")]
+    Path(landing, "empty.csv").touch()
+    empty = bronze.landing_file_audit(spark, str(tmp_path)).where("file_name = 'empty.csv'")
+    assert rows_of(empty.drop("missing_columns")) == [("empty.csv", 0, True, False, None, 0, 0, 0)]
     with pytest.raises(JobError, match=r"cannot see \.d\.csv, _a\.csv in"):
         watch_lines(spark, landing)
 
