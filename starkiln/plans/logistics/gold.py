@@ -111,7 +111,7 @@ def extend_star(draft: Draft, events: DataFrame, on_written: Progress = log_prog
     added = draft.append(FACT, keyed.select(*FACT_COLUMNS, *stamps), ["year", "month"])
     row_counts[FACT] = row_counts.get(FACT, 0) + added.count()
     on_written(FACT)
-    return dict(row_counts)
+    return {table: row_counts[table] for table in (*(dimension.table for dimension in DIMENSIONS), FACT)}
 
 
 def _in_months(months: Iterable[int]) -> Column:
