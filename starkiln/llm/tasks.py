@@ -24,6 +24,9 @@ from starkiln.sources.scratch import work_folder
 # Array code takes some tens of bytes for each byte of text, so this keeps a Python worker near 100 MB.
 BATCH_BYTES = 2 << 20
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 4_000_000
+
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
@@ -34,7 +37,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """Stream each partition through a function that yields the columns of ``schema``, in order."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow = to_arrow_schema(struct)
     return rows.mapInArrow(lambda batches: (_batch(columns, arrow) for columns in function(batches)), struct)
@@ -42,7 +45,7 @@ def map_batches(
 
 def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Apply a function to each whole group. The caller must have bounded the size of the groups."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(group: pa.Table) -> pa.Table:
@@ -95,6 +98,16 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and have Spark send small batches unless the session says otherwise.
+
+    Spark holds each batch several times over outside its heap, where a container's memory limit still counts it.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Let executors import starkiln without having it installed. It is sent once per application."""
     if spark.sparkContext in _equipped:
