@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starkiln.errors import BadDataError
 from starkiln.llm.arrays import Texts, Words, owners, sums, to_binary, to_lists
 from starkiln.llm.scripts import N_SCRIPTS, NO_LETTER, script_numbers
-from starkiln.llm.tables import DOCUMENTS, in_fold
+from starkiln.llm.tables import DOCUMENTS, in_fold, uniform
 from starkiln.llm.tasks import BATCH_BYTES, Batches, Columns, annotate, map_batches, text_batches
 from starkiln.llm.viterbi import best_spans
 from starkiln.sources.scratch import small_table
@@ -146,7 +146,7 @@ def train(labelled: DataFrame, docs_per_language: int = 5000) -> LanguageModel:
         raise BadDataError(f"The column lang has over {MAX_LANGUAGES} values.")
     rates = [(lang, number, docs_per_language / size) for number, (lang, size) in enumerate(sizes)]
     rates = small_table(labelled.sparkSession, rates, "lang string, language int, rate double")
-    drawn = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / float(1 << 53) < F.col("rate")
+    drawn = uniform("doc_id", "text") < F.col("rate")
     sample = labelled.join(F.broadcast(rates), "lang").where(drawn).select("text", "language")
     counted = map_batches(sample, _count_features, "language int, feature int, count double")
     totals = counted.groupBy("language", "feature").sum("count").toArrow()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starkiln.llm.arrays import Texts, sums
-from starkiln.llm.tables import DOCUMENTS, row_key
+from starkiln.llm.tables import DOCUMENTS, row_key, uniform
 from starkiln.llm.tasks import Columns, annotate
 from starkiln.operators.joins import lookup
 from starkiln.operators.numbering import number_rows, running_total
@@ -49,8 +49,8 @@ def plan_mix(sized: DataFrame, recipe: Recipe = DEFAULT_RECIPE) -> DataFrame:
     rows each count, other columns are dropped, and no rows give no rows. The result depends on the seed alone.
     """
     size = F.coalesce("size", F.lit(0)).cast("bigint")
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "row_key"), 11) + 1) / float(1 << 53)
-    key = F.when(F.nanvl("quality", F.lit(0.0)) > 0, -F.log(uniform) / F.col("quality")).otherwise(math.inf)
+    exponential = -F.log1p(-uniform(F.lit(recipe.seed), "row_key"))
+    key = F.when(F.nanvl("quality", F.lit(0.0)) > 0, exponential / F.col("quality")).otherwise(math.inf)
     keyed = materialize(sized.select("doc_id", "row_key", "source", size.alias("size"), key.alias("key")))
     ranked = running_total(keyed, ["key", "row_key"], "size", "size_before", by=["source"])
     placed = lookup(ranked, source_targets(keyed, recipe), ["source"], null_safe=True, keys_from=keyed)

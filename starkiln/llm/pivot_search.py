@@ -117,7 +117,7 @@ class PivotIndex:
             "count(*)", "max(size(vector))", "sqrt(max(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x)))"
         ).first()
         sample = bounded_sample(vectors, sample_rows, "vec_id").toArrow()["vector"]
-        sample = _matrix(sample, dimensions) if n_rows else np.zeros((1, 0))
+        sample = _matrix(sample, dimensions) if len(sample) else np.zeros((1, dimensions or 0))
         pivots = Pivots.fit(sample, longest or 1.0, min(max_pivots, math.isqrt(n_rows) // 8 + 1), annuli)
 
         schema = f"vec_id bigint, vector {dict(vectors.dtypes)['vector']}, pivot int, distance double, annulus int"

@@ -21,6 +21,15 @@ def row_key(*content: str) -> Column:
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64(*content))
 
 
+def uniform(*keys: Column | str) -> Column:
+    """A number from 0 up to but not including 1 that looks random, yet depends on the keys alone."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
+
+
 def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
-    """At most ``size`` rows, drawn by a hash of the keys, so the same ones however the table is partitioned."""
-    return rows.orderBy(F.xxhash64(*keys)).limit(size)
+    """At most ``size`` rows of a stored table, the same ones however it is partitioned.
+
+    Only about twice as many leave the scan, where a plain top-k would send that many from every task.
+    """
+    likely = rows.where(uniform(*keys) * rows.count() < 2 * size + 50)
+    return likely.orderBy(uniform(*keys)).limit(size)
