@@ -179,8 +179,8 @@ def _possibly_linked(sketches: DataFrame, settings: JoinSettings) -> DataFrame:
 
 def _whole_sets(keyed: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """Shingle the wanted sets' texts again, which is cheaper than having stored all shingles of all texts."""
-    wanted = wanted.selectExpr("row_key", "set_id", "priority")
-    texts = keep_first(lookup(keyed.drop("doc_id"), wanted, ["row_key"], "inner"), ["row_key"], ["set_id"])
+    texts = keep_first(keyed.drop("doc_id"), ["row_key"], ["row_key"])
+    texts = texts.join(wanted.select("row_key", "set_id", "priority"), "row_key")
     return _shingled(texts, ["set_id", "priority"], width, 100).drop("digest")
 
 
