@@ -19,6 +19,7 @@ from starkiln.plans.logistics.geography import map_grid
 from starkiln.plans.logistics.gold import ASSET, RELATIONSHIPS, star_columns, stored_star
 from starkiln.plans.logistics.schema import DASHBOARD_VIEWS, MISMATCH_FLAG, SHIPMENT_EVENTS, Warehouse
 from starkiln.plans.logistics.silver import convert_types, read_events
+from starkiln.session import side_by_side
 from starkiln.sources.scratch import materialize, scratch_scope
 
 UTILIZATION_TARGET = 80.0
@@ -162,9 +163,12 @@ def _wide_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored star, check that its relationships are many-to-one, and evaluate every saved view."""
     star = stored_star(spark, data_dir)
-    require_unique_keys(star, RELATIONSHIPS)
-    events = star_columns(star, [*VIEW_LISTS, *m.columns_read(EVENT_MEASURES)])
-    return view_measures(events, star[ASSET.table], DASHBOARD_VIEWS.read(spark, data_dir))
+
+    def panel() -> DataFrame:
+        events = star_columns(star, [*VIEW_LISTS, *m.columns_read(EVENT_MEASURES)])
+        return view_measures(events, star[ASSET.table], DASHBOARD_VIEWS.read(spark, data_dir))
+
+    return side_by_side(spark, panel, lambda: require_unique_keys(star, RELATIONSHIPS))[0]
 
 
 def adhoc_kpi_query(
