@@ -2,19 +2,21 @@
 
 Text is stored exactly as it came. Only numbers are typed, and a line that cannot be read is set aside whole, so that
 its sender can repair it. Bronze holds every delivery since it was last replaced, so silver can always be rebuilt from
-it and traced back to it. Its notes name that ``build`` and the ``last_row_id`` so far.
+it and traced back to it. Its notes name that ``build``, the ``last_row_id`` so far, and any ``withdrawn`` deliveries.
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.errors import MissingInputError
 from starkiln.operators.deliveries import (
     EXTRA_COLUMNS,
+    SKIPPED,
     Deliveries,
     first_csv_name,
     is_accepted,
@@ -25,14 +27,17 @@ from starkiln.plans.logistics.schema import BRONZE_COLUMNS, EVENT_LAYOUT, LANDIN
 from starkiln.session import side_by_side
 from starkiln.sources.files import SharedPath
 from starkiln.sources.landing import read_every_file, read_lines
-from starkiln.sources.layers import Draft
+from starkiln.sources.layers import Draft, Snapshot
 from starkiln.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
 BRONZE_EVENTS = "bronze_events"
 QUARANTINE = "rejected_lines"
+SKIPPED_LINES = "skipped_lines"
 LOADED_FILES = "loaded_files"
+# The note that gives each withdrawn file name its last withdrawn ``row_id``.
+WITHDRAWN = "withdrawn"
 
 
 @dataclass(frozen=True)
@@ -59,6 +64,12 @@ def read_deliveries(spark: SparkSession, data_dir: str, all_files: bool = True)
     return lines if all_files else first_delivery(lines, LANDING_LINES.path(data_dir))
 
 
+def read_all_landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`read_deliveries`, with the lines of all files that are no CSV as well."""
+    folder = _landing_folder(spark, data_dir)
+    return read_every_file(spark, folder) if folder else LANDING_LINES.read(spark, data_dir)
+
+
 def _landing_folder(spark: SparkSession, data_dir: str) -> str | None:
     return None if SharedPath(spark, LANDING_LINES.path(data_dir)).exists() else f"{data_dir}/landing"
 
@@ -81,7 +92,8 @@ def adopt_events(events: DataFrame, warehouse: Warehouse) -> None:
     with warehouse.bronze.update() as draft:
         draft.start_over()
         no_extras = F.lit(None).cast("map<string, string>").alias(EXTRA_COLUMNS)
-        stored = draft.append(BRONZE_EVENTS, events.select(*BRONZE_COLUMNS, no_extras))
+        no_line = F.lit(None).cast("bigint").alias("line_id")
+        stored = draft.append(BRONZE_EVENTS, events.select(*BRONZE_COLUMNS, no_extras, no_line))
         draft.notes.update(build=draft.version, last_row_id=stored.agg(F.max("row_id")).first()[0] or 0)
 
 
@@ -100,6 +112,36 @@ def extend_bronze(lines: DataFrame, warehouse: Warehouse, run_time: datetime | N
     return summary
 
 
+def withdraw_from_bronze(warehouse: Warehouse, file_name: str) -> bool:
+    """Mark the rows that a file has brought so far as withdrawn. False if they already were.
+
+    The rows stay for audit and the file still counts as loaded, while a corrected one of the same name is taken in.
+    """
+    with warehouse.bronze.update() as draft:
+        delivered = draft.read(BRONZE_EVENTS).where(F.col("source_file") == file_name)
+        last_row_id = delivered.agg(F.max("row_id")).first()[0]
+        if last_row_id is None:
+            raise MissingInputError(f"{warehouse.bronze.folder} holds no row of {file_name}.")
+        before = draft.notes.get(WITHDRAWN, {})
+        draft.notes[WITHDRAWN] = before | {file_name: last_row_id}
+    return draft.notes[WITHDRAWN] != before
+
+
+def is_withdrawn(notes: Mapping) -> Column:
+    """Whether a bronze or silver row is withdrawn according to these notes."""
+    last_row_ids = notes.get(WITHDRAWN)
+    if not last_row_ids:
+        return F.lit(False)
+    by_file = F.create_map(*(F.lit(part) for entry in last_row_ids.items() for part in entry))
+    is_listed = F.isnotnull("source_file") & F.col("source_file").isin(*last_row_ids)
+    return is_listed & (F.col("row_id") <= by_file[F.col("source_file")])
+
+
+def standing_events(bronze: Snapshot) -> DataFrame:
+    """The bronze rows that are not withdrawn, from which silver is made."""
+    return bronze.read(BRONZE_EVENTS).where(~is_withdrawn(bronze.notes)).drop("line_id")
+
+
 @scratch_scope()
 def append_deliveries(draft: Draft, lines: DataFrame, run_time: datetime | None = None) -> BronzeSummary:
     """Add the CSV files that are new by name or content. ``row_id`` goes on without gaps, by file and then by line."""
@@ -116,6 +158,7 @@ def append_deliveries(draft: Draft, lines: DataFrame, run_time: datetime | None
         lambda: BronzeSummary(*records.agg(*figures).first()),
         lambda: draft.append(BRONZE_EVENTS, _accepted_events(records, run_time or datetime.now(UTC))),
         lambda: draft.append(QUARANTINE, rejected_lines(records)),
+        lambda: draft.append(SKIPPED_LINES, records.where(F.col("outcome") == SKIPPED).select("line_id", "file_name")),
         lambda: draft.append(LOADED_FILES, deliveries.fingerprints()),
     )
     draft.notes.setdefault("build", draft.version)
@@ -127,7 +170,7 @@ def append_deliveries(draft: Draft, lines: DataFrame, run_time: datetime | None
 def _accepted_events(records: DataFrame, run_time: datetime) -> DataFrame:
     stamp = run_time.astimezone(UTC).isoformat(timespec="microseconds")
     lineage = {"source_file": F.col("file_name"), "ingested_at": F.lit(stamp)}
-    return records.where(is_accepted()).withColumns(lineage).select(*BRONZE_COLUMNS, EXTRA_COLUMNS)
+    return records.where(is_accepted()).withColumns(lineage).select(*BRONZE_COLUMNS, EXTRA_COLUMNS, "line_id")
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +189,7 @@ def bronze_ingest_all_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every landed file before loading: is it taken, does its header fit, and how many lines are usable?"""
-    folder = _landing_folder(spark, data_dir)
-    lines = read_every_file(spark, folder) if folder else LANDING_LINES.read(spark, data_dir)
-    return Deliveries.of(lines).audit(EVENT_LAYOUT)
+    return Deliveries.of(read_all_landed(spark, data_dir)).audit(EVENT_LAYOUT)
 
 
 def landing_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starkiln.functions.dates import calendar_attributes, year_month
 from starkiln.operators.cleaning import require_columns
 from starkiln.operators.dimensions import Dimension, assign_keys
-from starkiln.operators.joins import TableSize, measure, rows_not_in
+from starkiln.operators.joins import TableSize, fits_broadcast, lookup, measure, rows_not_in
 from starkiln.operators.merging import partition_sizes
 from starkiln.operators.relationships import Relationship, Tables, audit_relationships, resolve
 from starkiln.plans.logistics.schema import (
@@ -26,7 +26,13 @@ from starkiln.plans.logistics.schema import (
     SHIPMENT_EVENTS,
     Warehouse,
 )
-from starkiln.plans.logistics.silver import SILVER_EVENTS, convert_types, read_events, write_unflagged_silver
+from starkiln.plans.logistics.silver import (
+    REMOVED_EVENTS,
+    SILVER_EVENTS,
+    convert_types,
+    read_events,
+    write_unflagged_silver,
+)
 from starkiln.session import side_by_side
 from starkiln.sources.layers import Draft
 from starkiln.sources.scratch import materialize, scratch_scope
@@ -45,6 +51,8 @@ FOREIGN_KEYS = tuple(dimension.key for dimension in DIMENSIONS)
 FACT_COLUMNS = ("row_id", *FOREIGN_KEYS, *METRICS, MISMATCH_FLAG)
 RELATIONSHIPS = tuple(Relationship(FACT, dimension.key, dimension.table) for dimension in DIMENSIONS)
 
+_FACT_PARTITIONS = ("year", "month")
+
 # Called with a table's name once that table is written, and before any of them is published.
 Progress = Callable[[str], None]
 
@@ -56,7 +64,7 @@ def log_progress(table: str) -> None:
 def load_gold(warehouse: Warehouse, on_written: Progress = log_progress) -> dict[str, int]:
     """Bring the star up to the stored silver table, and return each table's row count.
 
-    If silver has only been merged into since the star was built from it, the star is extended and keeps its keys.
+    If silver has only been merged into since the star was built from it, the star follows and keeps its keys.
     Otherwise it is replaced. Either way, readers see all six tables change at once.
     """
     silver = warehouse.silver.current()
@@ -64,7 +72,10 @@ def load_gold(warehouse: Warehouse, on_written: Progress = log_progress) -> dict
     build = silver.notes.get("build")
     with warehouse.gold.update() as draft:
         if build and build == draft.notes.get("silver_build"):
-            events = events.where(F.col("load_no") > draft.notes["silver_loads"])
+            is_later = F.col("load_no") > draft.notes["silver_loads"]
+            events = events.where(is_later)
+            if REMOVED_EVENTS in silver:
+                _remove_facts(draft, silver.read(REMOVED_EVENTS).where(is_later))
         else:
             draft.start_over()
         row_counts = extend_star(draft, events, on_written)
@@ -108,12 +119,24 @@ def extend_star(draft: Draft, events: DataFrame, on_written: Progress = log_prog
     load_no = draft.notes["loads"] = draft.notes.get("loads", 0) + 1
     stamps = {"load_no": F.lit(load_no), "year": F.year("event_time"), "month": F.month("event_time")}
     keyed = assign_keys(new_events.withColumns(stamps), dict(zip(DIMENSIONS, measured, strict=True)))
-    added = draft.append(FACT, keyed.select(*FACT_COLUMNS, *stamps), ["year", "month"])
+    added = draft.append(FACT, keyed.select(*FACT_COLUMNS, *stamps), _FACT_PARTITIONS)
     row_counts[FACT] = row_counts.get(FACT, 0) + added.count()
     on_written(FACT)
     return {table: row_counts[table] for table in (*(dimension.table for dimension in DIMENSIONS), FACT)}
 
 
+def _remove_facts(draft: Draft, events: DataFrame) -> None:
+    """Copy the months of some events without them. Their members stay, so that no key is ever given out twice."""
+    sizes = partition_sizes(events, year_month("event_time"))
+    months = [divmod(month, 100) if month else (None, None) for month in sizes]
+    if folders := draft.take_partitions(FACT, _FACT_PARTITIONS, months):
+        touched, unwanted = draft.read(FACT, folders), events.select("row_id")
+        small = fits_broadcast(unwanted)
+        others = lookup(touched, unwanted, ["row_id"], "left_anti", small=small)
+        kept = draft.append(FACT, others, _FACT_PARTITIONS, gather=not small)
+        draft.notes["row_counts"][FACT] -= touched.count() - kept.count()
+
+
 def _in_months(months: Iterable[int]) -> Column:
     """A condition that prunes both partitions and Parquet row groups. Month 0 stands for a missing time."""
     each = (f"year = {month // 100} AND month = {month % 100}" if month else "year IS NULL" for month in months)

@@ -5,7 +5,8 @@ restart needs: a layer is complete exactly if that version is still the current
 """
 
 import logging
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from starkiln.plans.logistics.bronze import (
     extend_bronze,
     load_bronze,
     read_deliveries,
+    standing_events,
+    withdraw_from_bronze,
 )
 from starkiln.plans.logistics.gold import (
     DIMENSIONS,
@@ -30,8 +33,23 @@ from starkiln.plans.logistics.gold import (
     log_progress,
     star_columns,
 )
-from starkiln.plans.logistics.schema import EVENT_COLUMNS, MISMATCH_FLAG, OUTLIER_FLAGS, SHIPMENT_EVENTS, Warehouse
-from starkiln.plans.logistics.silver import SILVER_EVENTS, export_report, load_silver, merge_into_silver, origin_of
+from starkiln.plans.logistics.schema import (
+    EVENT_COLUMNS,
+    LOAD_ORDER,
+    METRICS,
+    MISMATCH_FLAG,
+    OUTLIER_FLAGS,
+    SHIPMENT_EVENTS,
+    Warehouse,
+)
+from starkiln.plans.logistics.silver import (
+    SILVER_EVENTS,
+    export_report,
+    load_silver,
+    merge_into_silver,
+    origin_of,
+    write_unflagged_silver,
+)
 from starkiln.sources.layers import Layer
 
 log = logging.getLogger(__name__)
@@ -50,18 +68,45 @@ def refresh(
     by starting it again; without it, everything is redone. ``incremental`` replaces nothing: it appends the files that
     bronze does not hold yet, merges their rows into silver, and extends the star.
     """
-    done, silver = [], warehouse.silver.current()
-    merged = silver.notes.get("origin")
-    if incremental and SILVER_EVENTS in silver and not merged:
-        raise JobError(f"{warehouse.silver.folder} holds events that are not in bronze, so it cannot be extended.")
+    done = []
     if incremental:
+        _require_silver_from_bronze(warehouse)
         if extend_bronze(lines, warehouse).first_file:
             done.append("bronze")
     elif not _is_made_from(warehouse.bronze, source):
         load_bronze(lines, warehouse, source=source)
         done.append("bronze")
+    return _follow_bronze(warehouse, done, incremental, on_written)
+
+
+def withdraw_delivery(warehouse: Warehouse, file_name: str, on_written: Progress = log_progress) -> list[str]:
+    """Take a faulty delivery out of silver and the star, and return the layers that changed.
+
+    Where another file has sent the same event, its record comes back; the other events of the delivery disappear.
+    No surrogate key changes. Bronze keeps the rows for audit, but no later run uses them. Withdrawing the file again
+    finishes a stopped run, and otherwise changes nothing.
+    """
+    _require_silver_from_bronze(warehouse)
+    done = ["bronze"] if withdraw_from_bronze(warehouse, file_name) else []
+    return _follow_bronze(warehouse, done, incremental=True, on_written=on_written)
+
+
+def is_up_to_date(warehouse: Warehouse) -> bool:
+    """Whether silver and the star show exactly what bronze holds."""
+    silver = warehouse.silver.current()
+    follows_bronze = silver.notes.get("origin") == origin_of(warehouse.bronze.current())
+    return follows_bronze and _is_made_from(warehouse.gold, silver.version)
+
+
+def _require_silver_from_bronze(warehouse: Warehouse) -> None:
+    silver = warehouse.silver.current()
+    if SILVER_EVENTS in silver and not silver.notes.get("origin"):
+        raise JobError(f"{warehouse.silver.folder} holds events that are not in bronze, so it cannot be extended.")
 
-    origin = origin_of(warehouse.bronze.current())
+
+def _follow_bronze(warehouse: Warehouse, done: list[str], incremental: bool, on_written: Progress) -> list[str]:
+    """Run silver and gold where they lag behind, adding them to the layers that are ``done``."""
+    merged, origin = warehouse.silver.current().notes.get("origin"), origin_of(warehouse.bronze.current())
     if merged == origin:
         # The last run may have stopped between publishing silver and writing its report.
         export_report(warehouse)
@@ -120,14 +165,21 @@ class _PlannedStop(Exception):
     """Ends a run on purpose."""
 
 
-def rehearse_restart(lines: DataFrame, warehouse: Warehouse, source: str, stop_after: str) -> list[str]:
-    """Try out recovery: stop a refresh once a given gold table is written, start it again, and return what it redid."""
+@contextmanager
+def stopping_after(last_table: str) -> Iterator[Progress]:
+    """For a recovery drill: gives the block an ``on_written`` that ends it once a given table is written."""
 
     def stop(table: str) -> None:
-        if table == stop_after:
+        if table == last_table:
             raise _PlannedStop(table)
 
     with suppress(_PlannedStop):
+        yield stop
+
+
+def rehearse_restart(lines: DataFrame, warehouse: Warehouse, source: str, stop_after: str) -> list[str]:
+    """Try out recovery: stop a refresh once a given gold table is written, start it again, and return what it redid."""
+    with stopping_after(stop_after) as stop:
         refresh(lines, warehouse, source, on_written=stop)
     return refresh(lines, warehouse, source)
 
@@ -154,3 +206,21 @@ def logistics_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, lines = Warehouse.temporary(spark), read_deliveries(spark, data_dir, all_files=False)
     rehearse_restart(lines, warehouse, data_dir, stop_after=DIMENSIONS[0].table)
     return star_columns(warehouse.gold.current(), ("row_id", *FOREIGN_KEYS, *EVENT_COLUMNS))
+
+
+def logistics_delivery_rollback(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
+    """Store all layers from the raw events, withdraw a delivery (by default the first), and return the fact.
+
+    ``is_restored`` marks the records that the delivery had displaced.
+    """
+    warehouse, events = Warehouse.temporary(spark), SHIPMENT_EVENTS.read(spark, data_dir)
+    adopt_events(events, warehouse)
+    bronze = warehouse.bronze.current()
+    write_unflagged_silver(standing_events(bronze), warehouse, origin_of(bronze))
+    load_gold(warehouse)
+    if file_name is None:
+        file_name = events.agg(F.min_by("source_file", F.struct(*LOAD_ORDER))).first()[0]
+    if file_name is not None:
+        withdraw_delivery(warehouse, file_name)
+    is_restored = (F.col("load_no") > 1).alias("is_restored")
+    return warehouse.gold.read(FACT).select("row_id", is_restored, *FOREIGN_KEYS, *METRICS)

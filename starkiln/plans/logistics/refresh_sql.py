@@ -4,7 +4,7 @@ from starkiln.operators.outliers_sql import boxes
 from starkiln.plans.logistics.bronze_sql import PARSED_LINES
 from starkiln.plans.logistics.gold_sql import KEYED_EVENTS, KEYS
 from starkiln.plans.logistics.schema import EVENT_COLUMNS, METRICS
-from starkiln.plans.logistics.silver_sql import MERGED_EVENTS, cleaning
+from starkiln.plans.logistics.silver_sql import CLEAN_EVENTS, MERGED_EVENTS, cleaning
 
 
 def _audit(lines: str, silver: str, earlier_rows: str) -> str:
@@ -46,3 +46,36 @@ WITH {MERGED_EVENTS}, {boxes("events", METRICS)} {_audit("parsed", "merged", "(S
 """
 
 LOGISTICS_REFRESH_RESTART = f"{_FIRST_FILE}, {KEYED_EVENTS} SELECT row_id, {', '.join(KEYS + EVENT_COLUMNS)} FROM keyed"
+
+_NATURAL_KEYS = {
+    "time_id": "event_time",
+    "asset_key": "asset_id",
+    "shipment_status_key": "shipment_status",
+    "traffic_status_key": "traffic_status",
+    "delay_key": "concat(logistics_delay, '/' || logistics_delay_reason)",
+}
+# Each ``<key>s`` has the stored members, and after them those that only restored rows have.
+_EXTENDED_MEMBERS = ",\n".join(
+    f"""{key}s AS (
+    SELECT member, row_number() OVER (ORDER BY min(place)) AS {key}
+    FROM (SELECT {member} AS member, place FROM ever_stored) WHERE member IS NOT NULL GROUP BY member
+)"""
+    for key, member in _NATURAL_KEYS.items()
+)
+
+LOGISTICS_DELIVERY_ROLLBACK = f"""
+WITH {CLEAN_EVENTS},
+other_files AS (
+    FROM shipment_events
+    WHERE source_file <> (SELECT source_file FROM shipment_events ORDER BY ingested_at, row_id LIMIT 1)
+),
+{cleaning("other_files", "other_")},
+remaining AS (SELECT *, row_id NOT IN (SELECT row_id FROM events) AS is_restored FROM other_events),
+ever_stored AS (
+    SELECT *, row_number() OVER (ORDER BY is_restored, ingested_at, row_id) AS place
+    FROM (SELECT *, false AS is_restored FROM events UNION ALL FROM remaining WHERE is_restored)
+),
+{_EXTENDED_MEMBERS}
+SELECT row_id, is_restored, {", ".join(KEYS + METRICS)}
+FROM remaining {" ".join(f"LEFT JOIN {key}s ON {key}s.member = {member}" for key, member in _NATURAL_KEYS.items())}
+"""

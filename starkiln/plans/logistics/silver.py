@@ -17,11 +17,19 @@ from starkiln.functions.dates import parse_timestamp, year_month
 from starkiln.functions.numbers import is_nonzero
 from starkiln.functions.text import has_text, strip
 from starkiln.operators.cleaning import keep_first, null_non_finite, present_columns, require_columns
-from starkiln.operators.joins import rows_not_in
+from starkiln.operators.joins import lookup, rows_not_in
 from starkiln.operators.merging import in_partitions, merge_table, partition_sizes
 from starkiln.operators.outliers import Quartiles, find_quartiles, flag_outliers
 from starkiln.operators.profiling import aggregate_lines
-from starkiln.plans.logistics.bronze import BRONZE_EVENTS, adopt_events, extend_bronze, read_deliveries
+from starkiln.plans.logistics.bronze import (
+    BRONZE_EVENTS,
+    WITHDRAWN,
+    adopt_events,
+    extend_bronze,
+    is_withdrawn,
+    read_deliveries,
+    standing_events,
+)
 from starkiln.plans.logistics.schema import (
     BRONZE_COLUMNS,
     CATEGORIES,
@@ -46,6 +54,8 @@ log = logging.getLogger(__name__)
 
 SILVER_EVENTS = "silver_events"
 QUALITY_REPORT = "dq_report"
+# Which rows each load took out of the table, so that the star can follow.
+REMOVED_EVENTS = "removed_events"
 
 _REQUIRED = (*EVENT_KEY, "logistics_delay", "logistics_delay_reason")
 _PARTITIONS = (EVENT_MONTH, "load_no")
@@ -121,13 +131,13 @@ def quality_report(silver: DataFrame, bronze_rows: int) -> DataFrame:
 
 def origin_of(bronze: Snapshot) -> dict:
     """Which rows a bronze layer holds. Silver notes this as its ``origin``."""
-    return {name: bronze.notes.get(name) for name in ("build", "last_row_id")}
+    return {name: bronze.notes[name] for name in ("build", "last_row_id", WITHDRAWN) if name in bronze.notes}
 
 
 def load_silver(warehouse: Warehouse) -> SilverSummary:
     """Rebuild the silver layer from the stored bronze table."""
     bronze = warehouse.bronze.current()
-    return write_silver(bronze.read(BRONZE_EVENTS), warehouse, origin_of(bronze))
+    return write_silver(standing_events(bronze), warehouse, origin_of(bronze))
 
 
 @scratch_scope()
@@ -138,6 +148,7 @@ def write_silver(bronze: DataFrame, warehouse: Warehouse, origin: dict | None =
     quartiles = find_quartiles(events, present_columns(events, METRICS))
     silver = flag_outliers(events, quartiles, OUTLIER_PREFIX)
     with warehouse.silver.update() as draft:
+        draft.start_over()
         side_by_side(
             warehouse.spark,
             lambda: _start_table(draft, silver, origin, quartiles),
@@ -160,36 +171,69 @@ def write_unflagged_silver(bronze: DataFrame, warehouse: Warehouse, origin: dict
 
 @scratch_scope()
 def merge_into_silver(warehouse: Warehouse) -> MergeSummary:
-    """Take in the rows that bronze has gained, under the next ``load_no``. Without any, nothing changes.
+    """Follow what bronze has withdrawn and gained, under the next ``load_no``. Without either, nothing changes.
 
-    A stored row was loaded first and so always wins, which makes the merge an append. Only the months of the new rows
-    are read. They are flagged by the fences of the last full build, and add to its report.
+    A stored row was loaded first and so always wins, which makes the merge an append. Only the months of the changed
+    rows are read. New rows are flagged by the fences of the last full build, and its report is kept up to date.
     """
     bronze = warehouse.bronze.current()
     with warehouse.silver.update() as draft:
-        stored, merged, origin = draft.read(SILVER_EVENTS), draft.notes.get("origin"), origin_of(bronze)
-        if not merged or merged["build"] != origin["build"]:
+        merged, origin = draft.notes.get("origin"), origin_of(bronze)
+        if not merged or merged["build"] != origin.get("build"):
             raise JobError(f"{warehouse.silver.folder} was not made from this bronze table. Run the silver job first.")
         load_no = draft.notes["loads"] + 1
         if merged == origin:
             return MergeSummary(load_no, 0, 0)
-        gained = bronze.read(BRONZE_EVENTS).where(F.col("row_id") > merged["last_row_id"])
-        incoming = materialize(_as_load(clean_events(gained), load_no))
-        stored = in_partitions(stored, EVENT_MONTH, partition_sizes(incoming, EVENT_MONTH))
-        quartiles = {name: Quartiles(*values) for name, values in draft.notes["quartiles"].items()}
-        new = flag_outliers(rows_not_in(incoming, stored, EVENT_KEY), quartiles, OUTLIER_PREFIX)
-        added = draft.append(SILVER_EVENTS, new, _PARTITIONS)
-        bronze_rows = origin["last_row_id"] - merged["last_row_id"]
         draft.notes.update(origin=origin, loads=load_no)
-        if QUALITY_REPORT in draft:
-            merge_table(draft, QUALITY_REPORT, quality_report(added, bronze_rows), _add_up_checks)
+        if merged.get(WITHDRAWN) != origin.get(WITHDRAWN):
+            _take_out_withdrawn(draft, bronze, merged)
+        gained = standing_events(bronze).where(F.col("row_id") > merged["last_row_id"])
+        bronze_rows, inserted = gained.count(), 0
+        if bronze_rows:
+            incoming = materialize(_as_load(clean_events(gained), load_no))
+            stored = in_partitions(draft.read(SILVER_EVENTS), EVENT_MONTH, partition_sizes(incoming, EVENT_MONTH))
+            inserted = _add_events(draft, rows_not_in(incoming, stored, EVENT_KEY), bronze_rows).count()
     export_report(warehouse)
-    inserted = added.count()
     summary = MergeSummary(load_no, inserted, bronze_rows - inserted)
     log.info("%s", summary)
     return summary
 
 
+def _take_out_withdrawn(draft: Draft, bronze: Snapshot, merged: dict) -> None:
+    """Put the next-loaded record of its event, if there is one, in the place of every withdrawn row.
+
+    ``merged`` is the origin so far. The touched months are copied without a shuffle, and of bronze only the records
+    of the affected events are deduplicated.
+    """
+    load_no, month = draft.notes["loads"], year_month("event_time")
+    is_gone, was_merged = is_withdrawn(bronze.notes), (F.col("row_id") <= merged["last_row_id"]) & ~is_withdrawn(merged)
+    months = partition_sizes(convert_types(bronze.read(BRONZE_EVENTS).where(was_merged & is_gone)), month)
+    touched = draft.read(SILVER_EVENTS, draft.take_partitions(SILVER_EVENTS, [EVENT_MONTH], zip(months)))
+    gone = touched.where(is_gone)
+    others = in_partitions(convert_types(standing_events(bronze).where(was_merged)), month, months)
+    _, removed = side_by_side(
+        touched.sparkSession,
+        lambda: draft.append(SILVER_EVENTS, touched.where(~is_gone), _PARTITIONS, gather=False),
+        lambda: draft.append(REMOVED_EVENTS, gone.select("row_id", *EVENT_KEY, F.lit(load_no).alias("load_no"))),
+    )
+    displaced = lookup(others, removed.select(*EVENT_KEY), EVENT_KEY, "left_semi", null_safe=True)
+    _add_events(draft, _as_load(flag_delay_rule(deduplicate(displaced)), load_no), bronze_rows=0)
+    _change_report(draft, gone, sum(months.values()), sign=-1)
+
+
+def _add_events(draft: Draft, events: DataFrame, bronze_rows: int) -> DataFrame:
+    quartiles = {name: Quartiles(*values) for name, values in draft.notes["quartiles"].items()}
+    added = draft.append(SILVER_EVENTS, flag_outliers(events, quartiles, OUTLIER_PREFIX), _PARTITIONS)
+    _change_report(draft, added, bronze_rows, sign=1)
+    return added
+
+
+def _change_report(draft: Draft, events: DataFrame, bronze_rows: int, sign: int) -> None:
+    if QUALITY_REPORT in draft:
+        change = quality_report(events, bronze_rows).withColumn("check_count", F.col("check_count") * sign)
+        merge_table(draft, QUALITY_REPORT, change, _add_up_checks)
+
+
 def export_report(warehouse: Warehouse) -> dict[str, int]:
     """Write the published quality report, if there is one, as a CSV file, and return its counts."""
     silver = warehouse.silver.current()
@@ -255,7 +299,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     history = warehouse.bronze.current()
     side_by_side(
         spark,
-        lambda: write_unflagged_silver(history.read(BRONZE_EVENTS), warehouse, origin_of(history)),
+        lambda: write_unflagged_silver(standing_events(history), warehouse, origin_of(history)),
         lambda: extend_bronze(read_deliveries(spark, data_dir), warehouse),
     )
     merge = merge_into_silver(warehouse)

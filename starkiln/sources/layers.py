@@ -10,7 +10,7 @@ The folders are ordinary Spark partitions, ``<table>/_write=<id>/<column>=<value
 import copy
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -26,6 +26,7 @@ from starkiln.sources.files import SharedPath
 VERSIONS = "_versions"
 
 _WRITE = "_write"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -111,6 +112,9 @@ class Snapshot(Mapping[str, DataFrame]):
             raise MissingInputError(f"{self.layer.folder} has no table {table}. Run the {self.layer.job} job first.")
         return [f"{self.layer.folder}/{folder}" for folder in self.tables[table]["folders"]]
 
+    def partition_columns(self, table: str) -> list[str]:
+        return self.tables[table]["partition_by"]
+
     def read(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
         """A table, or the part of it in some of its folders."""
         key = (table, *(self.folders(table) if folders is None else folders))
@@ -169,8 +173,17 @@ class Draft(Snapshot):
 
     def drop_partitions(self, table: str, column: str, values: Collection[int]) -> None:
         """Leave out the partitions in which an integer partition column has one of these values."""
-        dropped, stored = {f"{column}={value}" for value in values}, self.tables[table]
-        stored["folders"] = [folder for folder in stored["folders"] if dropped.isdisjoint(folder.split("/"))]
+        self.take_partitions(table, [column], [(value,) for value in values])
+
+    def take_partitions(self, table: str, columns: Sequence[str], values: Iterable[Sequence[int | None]]) -> list[str]:
+        """Leave out the partitions with these values in some partition columns, and return their folders."""
+        wanted = {tuple(_NULL_PARTITION if part is None else str(part) for part in value) for value in values}
+        stored, kept, taken = self.tables[table], [], []
+        for folder in stored["folders"]:
+            partition = dict(level.split("=") for level in folder.split("/")[1:])
+            (taken if tuple(partition[name] for name in columns) in wanted else kept).append(folder)
+        stored["folders"] = kept
+        return [f"{self.layer.folder}/{folder}" for folder in taken]
 
 
 def _typed_columns(table: dict) -> set[str]:
