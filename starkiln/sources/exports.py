@@ -1,6 +1,7 @@
 """Handing a layer to tools that know nothing of its versions: plainly named Parquet tables at a path that stays."""
 
 import uuid
+from collections.abc import Callable
 from functools import partial
 
 from starkiln.errors import ConcurrentUpdateError, JobError, MissingInputError
@@ -11,12 +12,17 @@ from starkiln.sources.layers import Snapshot
 _MARKER = "_exported_version"
 
 
-def export_layer(snapshot: Snapshot, folder: str) -> bool:
-    """Make ``<folder>/<table>`` hold each published table with all its columns. False if it already did.
+def exported_path(folder: str, table: str) -> str:
+    return f"{folder.rstrip('/')}/{table}.parquet"
+
+
+def export_layer(snapshot: Snapshot, folder: str, on_written: Callable[[str], None] = lambda table: None) -> bool:
+    """Make ``<folder>/<table>.parquet`` hold each published table with all its columns. False if it already did.
 
     The tables are written beside the folder and then renamed into its place together, so a reader finds either all
     old ones or all new ones, or for an instant no folder. The earlier export moves to ``<folder>.history``, for a
-    retention policy to clear. A folder that holds anything but an export is refused.
+    retention policy to clear. A folder that holds anything but an export is refused. ``on_written`` is told of each
+    table once it is written, and before any is in its place.
     """
     spark, folder = snapshot.layer.spark, folder.rstrip("/")
     if not snapshot:
@@ -28,7 +34,16 @@ def export_layer(snapshot: Snapshot, folder: str) -> bool:
         return False
 
     attempt = f"{folder}.history/{snapshot.number:06d}-{uuid.uuid4().hex[:12]}"
-    side_by_side(spark, *(partial(rows.write.parquet, f"{attempt}/new/{table}") for table, rows in snapshot.items()))
+
+    def write(table: str) -> None:
+        snapshot[table].write.parquet(exported_path(f"{attempt}/new", table))
+        on_written(table)
+
+    # A partitioned table keeps the cluster busy on its own, and the others only together.
+    partitioned = [table for table in snapshot if snapshot.partition_columns(table)]
+    side_by_side(spark, *(partial(write, table) for table in snapshot if table not in partitioned))
+    for table in partitioned:
+        write(table)
     SharedPath(spark, f"{attempt}/new/{_MARKER}").write_text(snapshot.version)
     if target.exists():
         target.rename_if_free(SharedPath(spark, f"{attempt}/replaced"))

@@ -45,8 +45,8 @@ def test_a_plain_reader_gets_exactly_the_current_star(tmp_path, run, monkeypatch
     with pytest.raises(ZeroDivisionError):
         refresh("E", "F")
     assert len([path for path in (tmp_path / "star").iterdir() if path.is_dir()]) == 6
-    assert rows_of(pq.read_table(tmp_path / "star" / "dim_activo")) == [(1, "D")]
-    assert pq.read_table(tmp_path / "star" / "fact_envio_evento")["asset_key"].to_pylist() == [1]
+    assert rows_of(pq.read_table(tmp_path / "star" / "dim_activo.parquet")) == [(1, "D")]
+    assert pq.read_table(tmp_path / "star" / "fact_envio_evento.parquet")["asset_key"].to_pylist() == [1]
 
 
 def test_reports_on_csv_exports(small_dir, tmp_path, run):

@@ -124,8 +124,9 @@ def test_an_export_stays_at_its_path_and_never_takes_over_other_files(spark, lay
         draft.start_over()
         draft.replace("a", spark.range(3).selectExpr("id", "id % 2 AS part"), ["part"])
     assert export_layer(layer.current(), f"{tmp_path}/out/")
-    assert rows_of(pq.read_table(tmp_path / "out" / "a")) == [(0, 0), (1, 1), (2, 0)]
-    assert not (tmp_path / "out" / "b").exists() and len(list(tmp_path.glob("out.history/*/replaced/b"))) == 1
+    assert rows_of(pq.read_table(tmp_path / "out" / "a.parquet")) == [(0, 0), (1, 1), (2, 0)]
+    assert not (tmp_path / "out" / "b.parquet").exists()
+    assert len(list(tmp_path.glob("out.history/*/replaced/b.parquet"))) == 1
     with pytest.raises(JobError, match="no export"):
         export_layer(layer.current(), layer.folder)
 
