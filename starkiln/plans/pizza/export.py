@@ -10,7 +10,7 @@ from starkiln.functions.text import recode
 from starkiln.operators.cleaning import null_non_finite
 from starkiln.sources.csv_files import parse_csv, read_csv
 from starkiln.sources.layers import Layer
-from starkiln.sources.scratch import work_folder
+from starkiln.sources.scratch import scratch_scope, work_folder
 from starkiln.sources.tables import SourceTable
 
 PIZZA_LINES = SourceTable(
@@ -25,6 +25,8 @@ SIZE_NAMES = {"S": "Small", "M": "Medium", "L": "Large", "XL": "Extra Large", "X
 
 CLEAN_LINES = "pizza_lines"
 QUARANTINE = "rejected_rows"
+RAW_LINES = "raw_lines"
+MALFORMED_LINES = "malformed_lines"
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +39,21 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return null_non_finite(read_csv(spark, path, PIZZA_LINES.schema))
 
 
+@scratch_scope()
+def ingest_csv(spark: SparkSession, path: str, layer: Layer, strict: bool = False) -> DataFrame:
+    """Store a CSV export unrepaired, and its malformed lines apart with their text and reason.
+
+    Returns one stored row per data line. A malformed one has only its ``pizza_id`` and a ``reject_reason``. In
+    ``strict`` mode it fails the load, which then names its file and stores nothing.
+    """
+    records = parse_csv(spark, path, PIZZA_LINES.schema, id_column="pizza_id")
+    accepted = null_non_finite(records.all_rows() if strict else records.rows)
+    with layer.update() as draft:
+        draft.replace_all({RAW_LINES: accepted, MALFORMED_LINES: records.rejected})
+    refused = draft.read(MALFORMED_LINES).selectExpr("pizza_id", "reason AS reject_reason")
+    return draft.read(RAW_LINES).unionByName(refused, allowMissingColumns=True)
+
+
 def spell_out_sizes(lines: DataFrame) -> DataFrame:
     """Replace the size codes by their names. Other spellings stay, so that they show up in the counts."""
     return lines.withColumn("pizza_size", recode("pizza_size", SIZE_NAMES))

@@ -62,12 +62,14 @@ def parse_csv(
     schema: str | None = None,
     renames: Mapping[str, str] | None = None,
     multi_line: bool = False,
+    id_column: str | None = None,
 ) -> CsvRecords:
     """Parse UTF-8 CSV files that share one header, once, and store the outcome. Blank lines are no records.
 
     Missing marks, infinite numbers and the fields that a short line lacks become null. Columns of ``schema`` are found
     by header name, after ``renames``. Without a schema, each column gets the narrowest type that fits all its values,
     at the cost of one more pass; dates and times then stay text. ``multi_line`` allows line breaks inside quotes.
+    A rejected record keeps its ``id_column`` if no other value can have slipped into it, as holds for the first field.
     """
     with naming_missing_input(f"There is no CSV file at {path}."):
         lines = as_lines(spark.read.text(path))
@@ -86,7 +88,10 @@ def parse_csv(
     typed = records.withColumn("row", F.struct(*values))
     judged = typed.withColumn("detail", F.when(F.isnull("reason"), F.coalesce(*map(_complaint, fields))))
     judged = judged.withColumn("reason", F.expr("nvl2(detail, 'bad_value', reason)"))
-    why = ("file_name", "line_id", "line_text", "reason", "detail")
+    why = ["file_name", "line_id", "line_text", "reason", "detail"]
+    if id_column:
+        leads = F.lit(names[0] == id_column) & is_well_quoted(F.substring_index("line_text", ",", 1))
+        why.append(F.when(leads | F.isnotnull("detail"), F.col("row")[id_column]).alias(id_column))
     stored = materialize(judged.select("row", F.when(F.isnotnull("reason"), F.struct(*why)).alias("rejected")))
     is_read = F.isnull("rejected")
     return CsvRecords(stored.where(is_read).select("row.*"), stored.where(~is_read).select("rejected.*"))
