@@ -14,7 +14,7 @@ from starkiln.errors import JobError
 from starkiln.operators import profiling
 from starkiln.operators.cleaning import null_non_finite
 from starkiln.operators.deliveries import Deliveries
-from starkiln.plans.logistics import bronze, dashboard, gold, refresh, silver
+from starkiln.plans.logistics import bronze, dashboard, gold, lineage, refresh, silver
 from starkiln.plans.logistics.schema import DASHBOARD_VIEWS, EVENT_LAYOUT, SHIPMENT_EVENTS, Warehouse
 from starkiln.plans.pharmacy import catalogue, reports, sales
 from starkiln.plans.pharmacy import warehouse as pharmacy
@@ -64,6 +64,21 @@ def run_gold(spark: SparkSession, args: Namespace) -> None:
         export_layer(warehouse.gold.current(), args.export)
 
 
+def run_withdraw(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take a faulty delivery out of silver and the star, restore the records it displaced, and audit the result."""
+    warehouse = Warehouse(spark, args.warehouse)
+    refresh.withdraw_delivery(warehouse, args.file_name)
+    if args.export:
+        export_layer(warehouse.gold.current(), args.export)
+    return refresh.audit_layers(warehouse)
+
+
+def run_trace(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Tell what became of every loaded line, and which fact row stands for it."""
+    landed = landing.read_every_file(spark, args.landing) if args.landing else None
+    return lineage.trace_lines(Warehouse(spark, args.warehouse), landed)
+
+
 def run_landing_audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """List all landed files, and check the headers and lines of the CSV ones without loading them."""
     deliveries = Deliveries.of(landing.read_every_file(spark, args.landing))
@@ -88,6 +103,11 @@ def run_profile(spark: SparkSession, args: Namespace) -> DataFrame:
     return profiling.describe(rows) if args.numbers else profiling.column_profile(rows)
 
 
+def run_pizza_ingest(spark: SparkSession, args: Namespace) -> None:
+    """Store a till export unrepaired, and quarantine its malformed lines."""
+    export.ingest_csv(spark, args.csv, Layer(spark, args.layer, "pizza-ingest"), args.strict)
+
+
 def run_pizza_clean(spark: SparkSession, args: Namespace) -> None:
     """Repair a till export's dates and sizes, and quarantine the rows that cannot be repaired."""
     export.clean_csv(spark, args.csv, Layer(spark, args.layer, "pizza-clean"), args.strict)
@@ -209,6 +229,8 @@ def build_parser() -> argparse.ArgumentParser:
     flag(add(run_bronze, "landing", "warehouse"), *all_files)
     add(run_silver, "warehouse")
     add(run_gold, "warehouse").add_argument("--export", help=export_help)
+    add(run_withdraw, "warehouse", "file_name", gives_table=True).add_argument("--export", help=export_help)
+    add(run_trace, "warehouse", gives_table=True).add_argument("--landing", help="add this folder's ignored lines")
     flag(add(run_landing_audit, "landing", gives_table=True), "--types", "infer each file's column types instead")
     add(run_dashboard, "warehouse").add_argument("--views", help="a Parquet table of saved slicer settings")
     command = add(run_kpi, "warehouse", gives_table=True)
@@ -217,6 +239,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--slicer", nargs="+", action="append", default=[], metavar=("COLUMN", "VALUE"))
 
     flag(add(run_profile, "csv", gives_table=True), "--numbers", "describe the numeric columns instead")
+    flag(add(run_pizza_ingest, "csv", "layer"), "--strict", "fail on any malformed line")
     flag(add(run_pizza_clean, "csv", "layer"), "--strict", "fail on any malformed line, bad date or bad time")
     add(run_pizza_report, "csv", gives_table=True)
     add(run_shapes_report, "csv", gives_table=True)
