@@ -1,5 +1,6 @@
 """From an archived HTTP response to the text, title and links of its page."""
 
+import codecs
 import html
 import io
 import re
@@ -7,6 +8,8 @@ import zlib
 from contextlib import suppress
 from typing import NamedTuple, Self
 
+import pyarrow as pa
+
 from starkiln.llm.warc import Headers, by_name, read_headers
 
 # HTML elements whose content is not text of the page, and those that start a new line.
@@ -18,16 +21,26 @@ _BLOCK_ELEMENTS = (
 
 # Whatever is left open runs to the end of the page, so no pattern scans the same stretch twice.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
-_HIDDEN = re.compile(rf"(?is)<(?:!--.*?(?:-->|\Z)|({_HIDDEN_ELEMENTS})\b{_ATTRIBUTES}(?<!/)>?(.*?)(?:</\1\s*>|\Z))")
-_BLOCK_TAG = re.compile(rf"</?(?:{_BLOCK_ELEMENTS})\b{_ATTRIBUTES}>?", re.I)
+_AFTER_NAME = rf"(?![^\s/>]){_ATTRIBUTES}"
+_HIDDEN = re.compile(rf"(?is)<(?:!--.*?(?:-->|\Z)|({_HIDDEN_ELEMENTS}){_AFTER_NAME}(?<!/)>?(.*?)(?:</\1\s*>|\Z))")
+_BLOCK_TAG = re.compile(rf"</?(?:{_BLOCK_ELEMENTS}){_AFTER_NAME}>?", re.I)
 _ANY_TAG = re.compile(rf"<[/!?a-zA-Z]{_ATTRIBUTES}>?")
 _ANCHOR = re.compile(rf"<[aA](\s{_ATTRIBUTES})")
 _HREF = re.compile(r"""\shref\s*=\s*(?:"([^"]*)|'([^']*)|(\S+))""", re.I)
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.I)
+# Eight digits already lie beyond Unicode, and Python refuses to read a number of thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # HTML allows a page to declare its encoding only this early.
 _CHARSET_BYTES = 1024
+# As in browsers, a byte order mark overrules any declaration, and some encodings stand for their extensions.
+_BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
+_EXTENDED_ENCODINGS = {"ascii": "cp1252", "iso8859-1": "cp1252", "gb2312": "gbk", "shift_jis": "cp932"}
+
+# HTTP content codings by the names that Arrow gives them.
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
 _GZIP_OR_ZLIB = 47
+_BARE_DEFLATE = -15
 
 
 class Page(NamedTuple):
@@ -55,16 +68,16 @@ class Response(NamedTuple):
         fields = by_name(self.headers)
         content_type, coding = fields.get("content-type", "").lower(), fields.get("content-encoding", "").lower()
         is_html = "html" in content_type or (not content_type and self.body.lstrip().startswith(b"<"))
-        if not (is_html or content_type.startswith("text/plain")) or coding in ("br", "compress", "zstd"):
+        if not (is_html or content_type.startswith("text/plain")) or "compress" in coding:
             return None
         # Crawlers often store a body already decoded and keep its headers, so one that does not decode is taken as is.
         body = self.body
         if "chunked" in fields.get("transfer-encoding", "").lower():
             with suppress(ValueError, OverflowError):
                 body = _unchunk(body)
-        if coding:
-            with suppress(zlib.error):
-                body = zlib.decompress(body, _GZIP_OR_ZLIB)
+        for applied in reversed(coding.replace(",", " ").split()):
+            with suppress(zlib.error, OSError):
+                body = _decompress(body, applied)
         content = _decode(body, content_type)
         return _html_page(content) if is_html else Page(content, None, [])
 
@@ -78,19 +91,40 @@ def _html_page(markup: str) -> Page:
     return Page(
         "\n".join(filter(None, map(_tidy, filter(None, lines)))),
         title and _tidy(title),
-        [html.unescape(target[target.lastindex]) for target in targets],
+        [_unescape(target[target.lastindex]) for target in targets],
     )
 
 
 def _tidy(line: str) -> str:
-    return " ".join(html.unescape(line).split())
+    return " ".join(_unescape(line).split())
+
+
+def _unescape(text: str) -> str:
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _decompress(body: bytes, coding: str) -> bytes:
+    """Undo one content coding. A gzip or zlib body that the crawler cut off gives all that it holds."""
+    if coding in _ARROW_CODECS:
+        return pa.CompressedInputStream(pa.BufferReader(body), _ARROW_CODECS[coding]).read()
+    try:
+        return zlib.decompressobj(_GZIP_OR_ZLIB).decompress(body)
+    except zlib.error:
+        # Many servers send deflate without its header. Only a stream that ends with the body can be one.
+        bare = zlib.decompressobj(_BARE_DEFLATE)
+        content = bare.decompress(body)
+        return content if bare.eof and not bare.unused_data else body
 
 
 def _decode(body: bytes, content_type: str) -> str:
+    for mark, encoding in _BYTE_ORDER_MARKS.items():
+        if body.startswith(mark):
+            return body.decode(encoding, "replace")
     if declared := _CHARSET.search(content_type.encode()) or _CHARSET.search(body[:_CHARSET_BYTES]):
         with suppress(LookupError, UnicodeError):
-            return body.decode(declared[1].decode(), "replace")
-    return body.decode("utf-8-sig", "replace")
+            encoding = codecs.lookup(declared[1].decode()).name
+            return body.decode(_EXTENDED_ENCODINGS.get(encoding, encoding), "replace")
+    return body.decode(errors="replace")
 
 
 def _unchunk(body: bytes) -> bytes:
