@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.llm.arrays import Texts, sums
@@ -103,14 +103,25 @@ def _size_and_quality(batch: pa.Array) -> Columns:
 
 
 def mix(docs: DataFrame, recipe: Recipe = DEFAULT_RECIPE) -> DataFrame:
-    """The mixed corpus: every document as often as the plan takes it, with its columns unchanged."""
-    plan = plan_mix(measure(docs), recipe)
-    shares = plan.groupBy("row_key").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
+    """The mixed corpus: every document as often as the plan takes it, with its columns unchanged.
+
+    Rows that are equal in id, source and text are spread over many tasks, however many they are.
+    """
+    plan = materialize(plan_mix(measure(docs), recipe).select("row_key", "copies"))
+    extra = (F.sum("copies") - F.min("copies") * F.count("*")).alias("extra")
+    shares = materialize(plan.groupBy("row_key").agg(F.min("copies").alias("copies"), extra))
     keyed = docs.select(row_key("source", "text").alias("row_key"), F.struct("*").alias("doc"))
-    # Rows that are equal in id, source and text share their copies out among themselves.
-    turn = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    numbered = keyed.join(shares, "row_key").withColumn("turn", turn)
-    return numbered.selectExpr("doc", "explode(array_repeat(0, int((copies + turn - 1) div rows)))").select("doc.*")
+    planned = lookup(keyed, shares, ["row_key"], "inner", small=False, keys_from=plan)
+    mixed = planned.selectExpr("doc", "explode(array_repeat(0, int(copies)))").select("doc.*")
+
+    # Where a source's budget ends among equal rows, only some of them are taken once more.
+    divided = shares.where("extra > 0")
+    if divided.isEmpty():
+        return mixed
+    equals = lookup(keyed, divided, ["row_key"], "inner", keys_from=plan)
+    equals = materialize(equals.withColumn("place", F.monotonically_increasing_id()))
+    in_turn = running_total(equals, ["place"], F.lit(1), "turn", by=["row_key"])
+    return mixed.union(in_turn.where("turn < extra").select("doc.*"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,3 +66,13 @@ def test_the_corpus_meets_its_budget(spark, data_dir):
     assert {row.doc_id: row.size for row in plan} == sizes
     assert sum({row.source: row.target for row in plan}.values()) == pytest.approx(1.5 * sum(sizes.values()))
     assert_near_targets(plan)
+
+
+def test_a_row_that_makes_up_half_the_corpus_is_spread_over_tasks(spark):
+    rows = spark.range(0, 8000, 1, 8).selectExpr("id * (id % 2) AS doc_id", "'a few words' AS text", "'web' AS source")
+    with settings(spark, LIKE_A_CLUSTER | {"spark.sql.shuffle.partitions": "8"}):
+        planned = plan_mix(measure(rows)).where("doc_id = 0").selectExpr("sum(copies)").first()[0]
+        placed = mix(rows).selectExpr("doc_id", "spark_partition_id() AS task").collect()
+    by_task = Counter(row.task for row in placed if row.doc_id == 0)
+    assert len(placed) == 12_000 and by_task.total() == planned
+    assert max(by_task.values()) < planned / 2
