@@ -172,8 +172,10 @@ def _write_shards(docs: DataFrame, folder: str, vocabulary: Vocabulary, end_id:
                 yield batch["doc_id"], np.full(len(batch), shard), np.diff(offsets), written + offsets[:-1]
                 written += len(ids)
 
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    # Equal rows are ordered by where they came from, so that many of them can fill several shards.
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin"]
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text", F.spark_partition_id().alias("origin"))
+    texts = texts.repartitionByRange(*order).sortWithinPartitions(*order).drop("origin")
     return map_batches(texts, write_shard, "doc_id bigint, shard bigint, n_tokens bigint, offset bigint")
 
 

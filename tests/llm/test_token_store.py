@@ -11,7 +11,9 @@ from starkiln.llm.perfect_hash import PerfectHash
 from starkiln.llm.tables import DOCUMENTS
 from starkiln.llm.token_store import TokenStore, stored_tokens
 from starkiln.sources.scratch import small_table
+from starkiln.llm.tokenizing import Vocabulary
 from tests.llm.corpus import documents, library_ids, odd_rows, prose
+from tests.support import LIKE_A_CLUSTER, settings
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 65, 50_000])
@@ -68,3 +70,13 @@ def test_the_corpus_makes_the_round_trip(spark, small_dir, word_bpe):
     starts = accumulate(map(len, ids), initial=0)
     expected = [(row.doc_id, start, len(own), zlib.crc32(own)) for row, start, own in zip(docs, starts, ids)]
     assert sorted(map(tuple, stored_tokens(spark, small_dir).collect())) == expected
+
+
+def test_a_row_that_makes_up_half_the_corpus_is_spread_over_shards(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 8).selectExpr("id * (id % 2) AS doc_id", "'a few words' AS text")
+    with settings(spark, LIKE_A_CLUSTER | {"spark.sql.shuffle.partitions": "8"}):
+        store = TokenStore.write(rows, f"{tmp_path}/store", Vocabulary.load("word_bpe_49k.json"), end_id=1)
+    sizes = [shard.stat().st_size for shard in tmp_path.glob("store/shards/*.bin")]
+    assert max(sizes) < sum(sizes) / 3
+    fetched = store.fetch(store.keys(spark)).orderBy("doc_id", "copy").collect()
+    assert [row.start for row in fetched] == list(range(0, 4 * 4000, 4))
