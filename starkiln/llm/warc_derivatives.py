@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkiln.errors import BadDataError
 from starkiln.functions.columns import named
 from starkiln.llm.binary_files import claim_folder, create_file
 from starkiln.llm.tasks import Batches, Columns, map_batches
@@ -25,7 +26,7 @@ from starkiln.llm.warc import (
     record_id,
     records_in,
 )
-from starkiln.llm.web_content import Response
+from starkiln.llm.web_content import MAX_INFLATED_BYTES, Response
 from starkiln.sources.scratch import materialize
 
 _COLUMN_FIELDS = {
@@ -40,18 +41,21 @@ _COLUMN_FIELDS = {
 }
 
 
-def build_derivatives(spark: SparkSession, source_folder: str, target_folder: str) -> DataFrame:
+def build_derivatives(
+    spark: SparkSession, source_folder: str, target_folder: str, max_inflated_bytes: int = MAX_INFLATED_BYTES
+) -> DataFrame:
     """Convert every archive of a folder into a new one. Returns each ``source`` with its counts of records.
 
     Every response gives a metadata record, and one of HTML or plain text also a conversion record, however long or
     empty it is. Other kinds of record give none. A field that a response lacks is left out, but for its payload digest,
     which is computed. A repeated response gives the same records again, and no archives give an empty folder.
+    A compressed body that inflates beyond ``max_inflated_bytes`` stops the job, which names its archive and record.
     """
     target_folder = claim_folder(spark, target_folder)
 
     def convert(batches: Batches) -> Iterator[Columns]:
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            yield [[value] for value in (path, *_convert_file(path, target_folder))]
+            yield [[value] for value in (path, *_convert_file(path, target_folder, max_inflated_bytes))]
 
     schema = "source string, records bigint, responses bigint, conversions bigint"
     report = materialize(map_batches(list_archives(spark, source_folder), convert, schema))
@@ -59,7 +63,7 @@ def build_derivatives(spark: SparkSession, source_folder: str, target_folder: st
     return report
 
 
-def _convert_file(path: str, target_folder: str) -> tuple[int, int, int]:
+def _convert_file(path: str, target_folder: str, max_inflated_bytes: int) -> tuple[int, int, int]:
     stem = f"{target_folder}/{posixpath.basename(path)}"
     n_records = n_responses = n_conversions = 0
     with create_file(f"{stem}.wat.gz") as metadata_file, create_file(f"{stem}.wet.gz") as text_file:
@@ -67,7 +71,10 @@ def _convert_file(path: str, target_folder: str) -> tuple[int, int, int]:
             n_records += 1
             if by_name(record.headers).get("warc-type") != "response":
                 continue
-            metadata, conversion = derive(record)
+            try:
+                metadata, conversion = derive(record, max_inflated_bytes)
+            except BadDataError as error:
+                raise BadDataError(f"Record {n_records} of {path} cannot be converted: {error}") from error
             metadata_file.write(metadata.compressed())
             n_responses += 1
             if conversion:
@@ -76,10 +83,10 @@ def _convert_file(path: str, target_folder: str) -> tuple[int, int, int]:
     return n_records, n_responses, n_conversions
 
 
-def derive(source: Record) -> tuple[Record, Record | None]:
+def derive(source: Record, max_inflated_bytes: int = MAX_INFLATED_BYTES) -> tuple[Record, Record | None]:
     """A response's metadata record, which holds all its WARC and HTTP fields in order, and its conversion if any."""
     fields, response = by_name(source.headers), Response.parse(source.block)
-    page = response.page()
+    page = response.page(max_inflated_bytes)
     source_id, uri, date = (fields.get(name) for name in ("warc-record-id", "warc-target-uri", "warc-date"))
     payload_digest = fields.get("warc-payload-digest") or digest(response.body)
     metadata_id, text_id = (record_id(kind, source_id, uri, payload_digest) for kind in ("metadata", "conversion"))

@@ -5,13 +5,19 @@ import html
 import io
 import re
 import zlib
+from collections.abc import Callable
 from contextlib import suppress
+from functools import partial
 from typing import NamedTuple, Self
 
 import pyarrow as pa
 
+from starkiln.errors import BadDataError
 from starkiln.llm.warc import Headers, by_name, read_headers
 
+# A few compressed kilobytes can stand for more than a worker has memory.
+MAX_INFLATED_BYTES = 128 << 20
+
 # HTML elements whose content is not text of the page, and those that start a new line.
 _HIDDEN_ELEMENTS = "script|style|title|noscript|template|svg"
 _BLOCK_ELEMENTS = (
@@ -41,6 +47,7 @@ _EXTENDED_ENCODINGS = {"ascii": "cp1252", "iso8859-1": "cp1252", "gb2312": "gbk"
 _ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
 _GZIP_OR_ZLIB = 47
 _BARE_DEFLATE = -15
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;.*)?\r?\n")
 
 
 class Page(NamedTuple):
@@ -63,8 +70,11 @@ class Response(NamedTuple):
         stream = io.BytesIO(block)
         return cls(stream.readline().decode(errors="replace").strip(), read_headers(stream), stream.read())
 
-    def page(self) -> Page | None:
-        """The body as a page, if it is HTML or plain text in a known encoding. Undecodable bytes become U+FFFD."""
+    def page(self, max_inflated_bytes: int = MAX_INFLATED_BYTES) -> Page | None:
+        """The body as a page, if it is HTML or plain text in a known encoding. Undecodable bytes become U+FFFD.
+
+        A compressed body that holds more than ``max_inflated_bytes`` is an error, and is never cut short.
+        """
         fields = by_name(self.headers)
         content_type, coding = fields.get("content-type", "").lower(), fields.get("content-encoding", "").lower()
         is_html = "html" in content_type or (not content_type and self.body.lstrip().startswith(b"<"))
@@ -73,11 +83,10 @@ class Response(NamedTuple):
         # Crawlers often store a body already decoded and keep its headers, so one that does not decode is taken as is.
         body = self.body
         if "chunked" in fields.get("transfer-encoding", "").lower():
-            with suppress(ValueError, OverflowError):
-                body = _unchunk(body)
+            body = _unchunk(body)
         for applied in reversed(coding.replace(",", " ").split()):
             with suppress(zlib.error, OSError):
-                body = _decompress(body, applied)
+                body = _decompress(body, applied, max_inflated_bytes)
         content = _decode(body, content_type)
         return _html_page(content) if is_html else Page(content, None, [])
 
@@ -103,16 +112,22 @@ def _unescape(text: str) -> str:
     return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _decompress(body: bytes, coding: str) -> bytes:
+def _decompress(body: bytes, coding: str, limit: int) -> bytes:
     """Undo one content coding. A gzip or zlib body that the crawler cut off gives all that it holds."""
+
+    def whole(read: Callable[[int], bytes]) -> bytes:
+        if len(content := read(limit + 1)) > limit:
+            raise BadDataError(f"its body inflates to more than max_inflated_bytes = {limit}")
+        return content
+
     if coding in _ARROW_CODECS:
-        return pa.CompressedInputStream(pa.BufferReader(body), _ARROW_CODECS[coding]).read()
+        return whole(pa.CompressedInputStream(pa.BufferReader(body), _ARROW_CODECS[coding]).read)
     try:
-        return zlib.decompressobj(_GZIP_OR_ZLIB).decompress(body)
+        return whole(partial(zlib.decompressobj(_GZIP_OR_ZLIB).decompress, body))
     except zlib.error:
         # Many servers send deflate without its header. Only a stream that ends with the body can be one.
         bare = zlib.decompressobj(_BARE_DEFLATE)
-        content = bare.decompress(body)
+        content = whole(partial(bare.decompress, body))
         return content if bare.eof and not bare.unused_data else body
 
 
@@ -128,8 +143,12 @@ def _decode(body: bytes, content_type: str) -> str:
 
 
 def _unchunk(body: bytes) -> bytes:
+    """Join the chunks, also of a body that the crawler cut off. A body that is not in chunks stays as it is."""
     stream, chunks = io.BytesIO(body), []
-    while size := int(stream.readline().partition(b";")[0], 16):
+    while announced := _CHUNK_SIZE.fullmatch(line := stream.readline()):
+        if not (size := int(announced[1], 16)):
+            return b"".join(chunks)
         chunks.append(stream.read(size))
-        stream.readline()
-    return b"".join(chunks)
+        if stream.readline().strip():
+            return body
+    return b"".join(chunks) if chunks and not line.endswith(b"\n") else body

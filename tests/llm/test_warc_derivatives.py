@@ -5,6 +5,7 @@ import json
 import time
 
 import pytest
+from pyspark.errors import PythonException
 
 from starkiln.errors import BadDataError, JobError, MissingInputError
 from starkiln.llm.warc import Record, digest, read_archives, records_in, write_archives
@@ -113,3 +114,10 @@ def test_a_damaged_archive_fails_by_name(tmp_path, damage):
     (tmp_path / "bad.warc").write_bytes(damage(raw_record("response", 1, PAGE)))
     with pytest.raises(BadDataError, match="bad.warc"):
         list(records_in(str(tmp_path / "bad.warc")))
+
+
+def test_a_decompression_bomb_fails_by_archive_and_record(spark, tmp_path):
+    bomb = http(gzip.compress(bytes(1 << 22)), HTML, "Content-Encoding: gzip")
+    (tmp_path / "bomb.warc").write_bytes(raw_record("warcinfo", 0, b"") + raw_record("response", 1, bomb))
+    with pytest.raises(PythonException, match="Record 2 of .*bomb.warc"):
+        build_derivatives(spark, str(tmp_path), str(tmp_path / "derived"), max_inflated_bytes=1 << 20)

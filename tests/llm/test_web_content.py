@@ -6,6 +6,7 @@ import zlib
 import pyarrow as pa
 import pytest
 
+from starkiln.errors import BadDataError
 from starkiln.llm.web_content import Response
 from tests.llm.corpus import prose
 
@@ -51,3 +52,27 @@ def test_encodings_are_read_as_browsers_read_them():
     assert text_of("“5 €”".encode("cp1252"), "text/html; charset=ISO-8859-1") == "“5 €”"
     assert text_of("<p>año".encode("utf-16"), "text/html; charset=utf-8") == "año"
     assert text_of("<p>año".encode("utf-8-sig"), "text/html; charset=latin1") == "año"
+
+
+@pytest.mark.parametrize("coding", [coding for coding in ENCODED if coding != "identity"])
+def test_a_body_is_inflated_whole_or_refused(coding):
+    fields = [("Content-Type", "text/html"), ("Content-Encoding", coding)]
+    assert Response("", fields, ENCODED[coding]).page(len(MARKUP)).text == TEXT
+    assert Response("", fields, MARKUP).page(len(MARKUP) - 1).text == TEXT
+    with pytest.raises(BadDataError, match="inflates"):
+        Response("", fields, ENCODED[coding]).page(len(MARKUP) - 1)
+
+
+@pytest.mark.parametrize(
+    ("body", "text"),
+    [
+        (b"4\r\none \r\n3\r\ntwo\r\n0\r\nExpires: 0\r\n\r\n", "one two"),
+        (b"4\r\none \r\n3\r\ntwo\r\n", "one two"),
+        (b"4\r\none \r\n1f\r\ntw", "one tw"),
+        (b"4\r\none \r\n1", "one "),
+        (b"1\nfirst line\n2\nsecond line\n", "1\nfirst line\n2\nsecond line\n"),
+        (b"face", "face"),
+    ],
+)
+def test_chunks_are_joined_even_if_the_crawler_cut_them_off(body, text):
+    assert Response("", [("Content-Type", "text/plain"), ("Transfer-Encoding", "chunked")], body).page().text == text
