@@ -35,6 +35,11 @@ class Recipe:
     max_epochs: int = 2
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        weights = list(self.weights.values() if isinstance(self.weights, Mapping) else self.weights)
+        if not weights or not all(0 <= number < math.inf for number in (*weights, self.budget, self.max_epochs)):
+            raise ValueError("Give at least one weight. Weights, budget and epochs must be finite and not negative.")
+
 
 DEFAULT_RECIPE = Recipe()
 

@@ -76,3 +76,11 @@ def test_a_row_that_makes_up_half_the_corpus_is_spread_over_tasks(spark):
     by_task = Counter(row.task for row in placed if row.doc_id == 0)
     assert len(placed) == 12_000 and by_task.total() == planned
     assert max(by_task.values()) < planned / 2
+
+
+@pytest.mark.parametrize(
+    "options", [{"weights": ()}, {"weights": {"web": -1}}, {"budget": float("nan")}, {"max_epochs": -1}]
+)
+def test_a_recipe_that_cannot_be_followed_is_refused(options):
+    with pytest.raises(ValueError, match="not negative"):
+        Recipe(**options)
