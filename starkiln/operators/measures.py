@@ -99,6 +99,13 @@ def evaluate(
     return _finish(sums, measures, by)
 
 
+def evaluate_with_distinct(rows: DataFrame, measures: Sequence[Measure], column: str, name: str) -> DataFrame:
+    """One row from one scan: the measures, and as ``name`` how many distinct values but null ``column`` has."""
+    tallies = _tallies(measures)
+    sums = _cells(rows, tallies, [column]).agg(*_added_up(tallies), F.count(column).alias(name))
+    return _finish(sums, [*measures, Measure(name, name, ())], by=())
+
+
 def evaluate_levels(rows: DataFrame, measures: Sequence[Measure], levels: Levels, label: str) -> DataFrame:
     """The measures at several levels of grouping, named in ``label``. Rows are summed to the finest grain first."""
     tallies, columns = _tallies(measures), level_columns(levels)

@@ -17,8 +17,8 @@ from starkiln.operators.relationships import Tables, require_unique_keys
 from starkiln.operators.rollups import every_subset
 from starkiln.plans.logistics.geography import map_grid
 from starkiln.plans.logistics.gold import ASSET, RELATIONSHIPS, star_columns, stored_star
-from starkiln.plans.logistics.schema import DASHBOARD_VIEWS, MISMATCH_FLAG, SHIPMENT_EVENTS, Warehouse
-from starkiln.plans.logistics.silver import convert_types, read_events
+from starkiln.plans.logistics.schema import DASHBOARD_VIEWS, MISMATCH_FLAG, Warehouse
+from starkiln.plans.logistics.silver import read_events
 from starkiln.session import side_by_side
 from starkiln.sources.scratch import materialize, scratch_scope
 
@@ -98,9 +98,13 @@ def view_traffic_shares(events: DataFrame, views: DataFrame) -> DataFrame:
 
 def overview(events: DataFrame, assets: DataFrame) -> DataFrame:
     """The headline panels as one row: all measures, and mean utilisation against its target."""
-    return m.evaluate(events, EVENT_MEASURES).withColumns(
+    fleet_size = m.evaluate(assets, [TOTAL_ASSETS]).scalar()
+    return _against_target(m.evaluate(events, EVENT_MEASURES).withColumn(TOTAL_ASSETS.name, fleet_size))
+
+
+def _against_target(figures: DataFrame) -> DataFrame:
+    return figures.withColumns(
         {
-            TOTAL_ASSETS.name: m.evaluate(assets, [TOTAL_ASSETS]).scalar(),
             "utilization_target": F.lit(UTILIZATION_TARGET),
             "utilization_gap": F.col("mean_asset_utilization") - UTILIZATION_TARGET,
         }
@@ -183,10 +187,9 @@ def adhoc_kpi_query(
 
 
 def fleet_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline panels over all events."""
-    # Deduplication keeps a row of every truck, so the trucks can be counted without it.
-    assets = convert_types(SHIPMENT_EVENTS.read(spark, data_dir)).select("asset_id").distinct().dropna()
-    return overview(read_events(spark, data_dir), assets)
+    """The headline panels over all events. Without a truck dimension, the same scan counts the trucks."""
+    events = read_events(spark, data_dir)
+    return _against_target(m.evaluate_with_distinct(events, EVENT_MEASURES, "asset_id", TOTAL_ASSETS.name))
 
 
 def traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
