@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkiln.errors import SchemaError
-from starkiln.functions.columns import ColumnOrName
+from starkiln.functions.columns import ColumnOrName, quoted
 from starkiln.functions.numbers import finite
+from starkiln.operators.joins import hot_keys
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
@@ -39,3 +40,16 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNam
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
+
+
+def keep_first_in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """:func:`keep_first` that leaves every task an even stretch of the key order, ready to be stored by such ranges.
+
+    Spark sets no group limit before a range shuffle, so keys that would overload a task are cut down to their first
+    row beforehand. ``rows`` is read up to five times, so it should be stored or cheap.
+    """
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    if hot := [key for key, _ in hot_keys(rows, key_hash)]:
+        is_hot = F.expr(key_hash).isin(hot)
+        rows = rows.where(~is_hot).union(keep_first(rows.where(is_hot), keys, order))
+    return keep_first(rows.repartitionByRange(*keys), keys, order)

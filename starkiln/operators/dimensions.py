@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.operators.joins import TableSize, lookup, probe
+from starkiln.operators.joins import TableSize, lookup, lookup_in_ranges, probe
 from starkiln.operators.numbering import number_rows
 from starkiln.sources.scratch import materialize
 
@@ -53,15 +53,23 @@ class Dimension:
         return numbered.drop("_first").withColumns(dict(self.attributes()))
 
 
-def assign_keys(rows: DataFrame, key_maps: Mapping[Dimension, tuple[DataFrame, TableSize]]) -> DataFrame:
-    """Put each dimension's surrogate key in place of its natural key, given its measured key map."""
+def assign_keys(
+    rows: DataFrame, key_maps: Mapping[Dimension, tuple[DataFrame, TableSize]], ranged_by: Dimension | None = None
+) -> DataFrame:
+    """Put each dimension's surrogate key in place of its natural key, given its measured key map.
+
+    The dimension ``ranged_by`` is looked up last, by a shuffle that leaves every task a stretch of its natural key.
+    """
     keyed = rows
     # Broadcast lookups come first: they swap texts for keys, so the joins that shuffle move narrower rows.
     for small in (True, False):
         for dimension, (key_map, size) in key_maps.items():
-            if size.fits_broadcast == small:
+            if size.fits_broadcast == small and dimension != ranged_by:
                 on = dimension.natural_key
                 keyed = lookup(keyed, key_map, on, "left", dimension.keeps_nulls, small, keys_from=rows).drop(*on)
+    if ranged_by:
+        (key_map, _), on = key_maps[ranged_by], ranged_by.natural_key
+        keyed = lookup_in_ranges(keyed, key_map, on, keys_from=rows).drop(*on)
     return keyed
 
 

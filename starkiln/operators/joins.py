@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from starkiln.functions.columns import quoted
+from starkiln.functions.columns import as_column, quoted
 from starkiln.sources.scratch import small_table
 
 BROADCAST_BYTES_SETTING = "spark.starkiln.broadcastBytes"
@@ -63,21 +63,26 @@ def lookup(
         small = fits_broadcast(table)
     if small:
         return _join(rows, F.broadcast(table), on, how, null_safe)
-    # Equal keys must hash alike on both sides, also where one side has the wider type.
-    key_types = rows.select(*on).union(table.select(*on)).dtypes
-    key_hash = f"xxhash64({', '.join(f'cast({quoted(name)} AS {data_type})' for name, data_type in key_types)})"
-    hot = _hot_keys(rows if keys_from is None else keys_from, key_hash)
-    if not hot:
-        return _join(rows, table, on, how, null_safe)
-    pieces = F.broadcast(small_table(rows.sparkSession, hot, "_hash bigint, _pieces int"))
+    salted, copied, keys = _spread_hot_keys(rows, table, on, keys_from)
+    return _join(salted, copied, keys, how, null_safe).drop(*keys[len(on) :])
 
-    def with_salt(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(pieces, F.expr(f"{key_hash} = _hash"), "left").fillna(1, "_pieces")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_hash", "_pieces")
 
-    salted = with_salt(rows, "spark_partition_id() % _pieces")
-    copied = with_salt(table, "explode(sequence(0, _pieces - 1))")
-    return _join(salted, copied, [*on, "_salt"], how, null_safe).drop("_salt")
+def lookup_in_ranges(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], keys_from: DataFrame | None = None
+) -> DataFrame:
+    """A left :func:`lookup`, with nulls equal, in a large ``table`` that has one row per key at most.
+
+    It leaves every task an even stretch of the key order, so the result can be stored by ranges of the key without
+    another shuffle. A join would scatter the keys by hash; here a table row is sorted ahead of the rows that want it.
+    """
+    salted, copied, keys = _spread_hot_keys(rows, table, on, keys_from)
+    keys, values = [quoted(name) for name in keys], [quoted(name) for name in table.columns if name not in on]
+    both = salted.unionByName(copied.select(*keys, F.struct(*values).alias("_entry")), allowMissingColumns=True)
+    is_row = F.isnull("_entry")
+    entry_first = Window.partitionBy(*keys).orderBy(is_row).rowsBetween(Window.unboundedPreceding, 0)
+    found = both.repartitionByRange(*keys).withColumn("_found", F.first("_entry").over(entry_first))
+    own_types = {name: as_column(name).cast(rows.schema[name].dataType) for name in on}
+    return found.where(is_row).withColumns(own_types).select(*map(quoted, rows.columns), "_found.*")
 
 
 def probe(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -97,10 +102,10 @@ def rows_not_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return probe(rows, stored.select(*keys), keys, "left_anti")
 
 
-def _hot_keys(rows: DataFrame, key_hash: str) -> list[tuple[int, int]]:
+def hot_keys(rows: DataFrame, key_hash: str) -> list[tuple[int, int]]:
     """The hashes of the keys that would overload a task, each with the number of pieces to cut it into.
 
-    They are at most a few per task. The sample only decides how rows are spread; every row is joined either way.
+    They are at most a few per task. The sample only decides how rows are spread; no result depends on it.
     """
     all_pieces = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.selectExpr(f"{key_hash} AS key").sample(_HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
@@ -108,6 +113,27 @@ def _hot_keys(rows: DataFrame, key_hash: str) -> list[tuple[int, int]]:
     return counts.where("count > 1").select("key", pieces.alias("pieces")).where("pieces > 1").collect()
 
 
+def _spread_hot_keys(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], keys_from: DataFrame | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the columns on which they now match: ``on``, and after it a salt if any key is hot."""
+    # Equal keys must hash alike on both sides, also where one side has the wider type.
+    key_types = rows.select(*on).union(table.select(*on)).dtypes
+    key_hash = f"xxhash64({', '.join(f'cast({quoted(name)} AS {data_type})' for name, data_type in key_types)})"
+    hot = hot_keys(rows if keys_from is None else keys_from, key_hash)
+    if not hot:
+        return rows, table, list(on)
+    pieces = F.broadcast(small_table(rows.sparkSession, hot, "_hash bigint, _pieces int"))
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(pieces, F.expr(f"{key_hash} = _hash"), "left").fillna(1, "_pieces")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_hash", "_pieces")
+
+    salted = with_salt(rows, "spark_partition_id() % _pieces")
+    copied = with_salt(table, "explode(sequence(0, _pieces - 1))")
+    return salted, copied, [*on, "_salt"]
+
+
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:
     # Renaming keeps the condition unambiguous when the table was derived from the rows.
     aliases = {name: f"_key_{number}" for number, name in enumerate(on)}

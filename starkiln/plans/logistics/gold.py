@@ -118,8 +118,11 @@ def extend_star(draft: Draft, events: DataFrame, on_written: Progress = log_prog
     )
     load_no = draft.notes["loads"] = draft.notes.get("loads", 0) + 1
     stamps = {"load_no": F.lit(load_no), "year": F.year("event_time"), "month": F.month("event_time")}
-    keyed = assign_keys(new_events.withColumns(stamps), dict(zip(DIMENSIONS, measured, strict=True)))
-    added = draft.append(FACT, keyed.select(*FACT_COLUMNS, *stamps), _FACT_PARTITIONS)
+    key_maps = dict(zip(DIMENSIONS, measured, strict=True))
+    # Where the events must be shuffled to meet their times, that same shuffle brings each month together.
+    few_times = key_maps[TIME][1].fits_broadcast
+    keyed = assign_keys(new_events.withColumns(stamps), key_maps, None if few_times else TIME)
+    added = draft.append(FACT, keyed.select(*FACT_COLUMNS, *stamps), _FACT_PARTITIONS, gather=few_times)
     row_counts[FACT] = row_counts.get(FACT, 0) + added.count()
     on_written(FACT)
     return {table: row_counts[table] for table in (*(dimension.table for dimension in DIMENSIONS), FACT)}

@@ -16,7 +16,13 @@ from starkiln.errors import JobError
 from starkiln.functions.dates import parse_timestamp, year_month
 from starkiln.functions.numbers import is_nonzero
 from starkiln.functions.text import has_text, strip
-from starkiln.operators.cleaning import keep_first, null_non_finite, present_columns, require_columns
+from starkiln.operators.cleaning import (
+    keep_first,
+    keep_first_in_ranges,
+    null_non_finite,
+    present_columns,
+    require_columns,
+)
 from starkiln.operators.joins import lookup, rows_not_in
 from starkiln.operators.merging import in_partitions, merge_table, partition_sizes
 from starkiln.operators.outliers import Quartiles, find_quartiles, flag_outliers
@@ -90,10 +96,10 @@ def convert_types(bronze: DataFrame, time_pattern: str | None = None, delay_if_m
     )
 
 
-def deduplicate(typed: DataFrame) -> DataFrame:
+def deduplicate(typed: DataFrame, in_time_order: bool = False) -> DataFrame:
     """Keep the first-loaded row per truck and time. Nulls are equal, so a truck's unreadable times become one row."""
     require_columns(typed, LOAD_ORDER, "The bronze table")
-    return keep_first(typed, EVENT_KEY, LOAD_ORDER)
+    return (keep_first_in_ranges if in_time_order else keep_first)(typed, EVENT_KEY, LOAD_ORDER)
 
 
 def flag_delay_rule(typed: DataFrame) -> DataFrame:
@@ -101,9 +107,12 @@ def flag_delay_rule(typed: DataFrame) -> DataFrame:
     return typed.withColumn(MISMATCH_FLAG, ~F.col("logistics_delay") & has_text("logistics_delay_reason"))
 
 
-def clean_events(bronze: DataFrame) -> DataFrame:
-    """The typed, deduplicated and rule-checked events on which all later work rests."""
-    return bronze.transform(convert_types).transform(deduplicate).transform(flag_delay_rule)
+def clean_events(bronze: DataFrame, in_time_order: bool = False) -> DataFrame:
+    """The typed, deduplicated and rule-checked events on which all later work rests.
+
+    ``in_time_order`` takes further scans of ``bronze``, but spares a write by month its own shuffle.
+    """
+    return bronze.transform(convert_types).transform(deduplicate, in_time_order).transform(flag_delay_rule)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +152,7 @@ def load_silver(warehouse: Warehouse) -> SilverSummary:
 @scratch_scope()
 def write_silver(bronze: DataFrame, warehouse: Warehouse, origin: dict | None = None) -> SilverSummary:
     """Replace the silver table, outlier flags included, and its quality report. No count ever fails the run."""
-    events = clean_events(bronze)
+    events = clean_events(bronze, in_time_order=True)
     events, bronze_rows = side_by_side(warehouse.spark, lambda: materialize(events), bronze.count)
     quartiles = find_quartiles(events, present_columns(events, METRICS))
     silver = flag_outliers(events, quartiles, OUTLIER_PREFIX)
@@ -165,7 +174,7 @@ def write_unflagged_silver(bronze: DataFrame, warehouse: Warehouse, origin: dict
     """Replace the silver layer with the clean events alone, which is all that the star needs, and return them."""
     with warehouse.silver.update() as draft:
         draft.start_over()
-        _start_table(draft, clean_events(bronze), origin, {})
+        _start_table(draft, clean_events(bronze, in_time_order=True), origin, {})
     return draft.read(SILVER_EVENTS)
 
 
@@ -245,8 +254,11 @@ def export_report(warehouse: Warehouse) -> dict[str, int]:
 
 
 def _start_table(draft: Draft, silver: DataFrame, origin: dict | None, quartiles: dict[str, Quartiles]) -> None:
-    """``build`` stays the same through later merges, so gold can tell more rows from a table that was replaced."""
-    draft.replace(SILVER_EVENTS, _as_load(silver, 1), _PARTITIONS)
+    """Store events that lie in time order as the first load.
+
+    ``build`` stays the same through later merges, so gold can tell more rows from a table that was replaced.
+    """
+    draft.replace(SILVER_EVENTS, _as_load(silver, 1), _PARTITIONS, gather=False)
     fences = {name: astuple(box) for name, box in quartiles.items()}
     draft.notes.update(origin=origin, build=draft.version, loads=1, quartiles=fences)
 

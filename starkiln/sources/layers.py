@@ -140,10 +140,10 @@ class Draft(Snapshot):
         self.tables.clear()
         self.notes.clear()
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), gather: bool = True) -> None:
         """Make ``rows`` the whole table."""
         self.tables.pop(table, None)
-        self.append(table, rows, partition_by)
+        self.append(table, rows, partition_by, gather)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
@@ -153,7 +153,7 @@ class Draft(Snapshot):
         """Add rows with the table's columns and partitioning, and return them as stored.
 
         ``gather`` shuffles them so that a small partition gets one file and a large one many tasks. Rows that were just
-        read from the same partitions do not need that.
+        read from the same partitions, or that already lie in their order, do not need that.
         """
         layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
         stored = self.tables.get(table, layout | {"folders": []})

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starkiln.operators import sequences
-from starkiln.operators.joins import BROADCAST_BYTES_SETTING, lookup, measure, rows_not_in
+from starkiln.operators import cleaning, sequences
+from starkiln.operators.joins import BROADCAST_BYTES_SETTING, lookup, lookup_in_ranges, measure, rows_not_in
 from starkiln.operators.numbering import number_rows
 from starkiln.plans.logistics.dashboard import monthly_wait_and_demand
 from starkiln.plans.logistics.timelines import delay_reason_early_warning
@@ -54,6 +54,24 @@ def test_a_lookup_that_cannot_broadcast_spreads_the_hot_key(spark, skewed, names
         assert largest_task_share(joined) < 0.12
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_lookup_in_ranges_equals_a_left_join_and_spreads_the_hot_key(spark, skewed, names):
+    other = names.withColumnRenamed("key", "other")
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        found = lookup_in_ranges(skewed, names, ["key"])
+        assert_same_rows(found, skewed.join(other, F.expr("key <=> other"), "left").drop("other"))
+        assert largest_task_share(found) < 0.12
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_deduplication_in_ranges_cuts_hot_keys_down_before_its_shuffle(spark, skewed, monkeypatch):
+    received, keep_first, by = [], cleaning.keep_first, (["key"], [F.desc("id")])
+    monkeypatch.setattr(cleaning, "keep_first", lambda rows, *by: received.append(rows) or keep_first(rows, *by))
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        assert_same_rows(cleaning.keep_first_in_ranges(skewed, *by), keep_first(skewed, *by))
+        assert received[-1].where("key = 7 OR key IS NULL").count() == 2
+
+
 def test_size_is_measured_in_uncompressed_bytes(spark):
     with settings(spark, {BROADCAST_BYTES_SETTING: "100000"}):
         assert measure(spark.range(100).selectExpr("repeat('a', 10) AS text")) == (100, True)
